@@ -28,12 +28,9 @@ ROWS_PER_SALT = Limit("citeloom.rowsPerSalt", 50_000)
 # The longest list of values that is written into a query plan instead of being joined.
 INLINE_VALUES = Limit("citeloom.inlineValues", 5_000)
 
-# Per-term model weights above this size stay on the cluster, in shards.
+# Per-term model weights above this size stay on the cluster, as a table.
 MODEL_BYTES = Limit("citeloom.modelBytes", 128 << 20)
 
-# The number of terms in one shard of such weights.
-SHARD_TERMS = Limit("citeloom.shardTerms", 65_536)
-
 # The number of non-zero entries in one block of a document-term matrix.
 BLOCK_ENTRIES = Limit("citeloom.blockEntries", 1_000_000)
 

@@ -108,6 +108,12 @@ class Lookup:
         (size,) = self.table.agg(F.sum(sum(columns, F.lit(_ROW_OVERHEAD_BYTES)))).first()
         return (size or 0) <= BROADCAST_BYTES.of(self.table.sparkSession)
 
+    def renamed(self, names: dict[str, str]) -> "Lookup":
+        """The same table under other column names, without measuring it again."""
+        other = Lookup(self.table.withColumnsRenamed(names), *(names.get(k, k) for k in self.keys))
+        other.is_small = self.is_small
+        return other
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)

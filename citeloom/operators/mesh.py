@@ -1,0 +1,85 @@
+"""t-SNE's repulsion between all points, as a convolution on a grid (Linderman et al., 2019).
+
+Places on the map are complex numbers. A *mass* is a pair of places and their weights.
+"""
+
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+
+Mass = tuple[np.ndarray, np.ndarray]
+
+# Points that share a cell much wider than the kernel are still about this many cells apart.
+_SOFTENING = 0.25
+
+
+@dataclass(frozen=True)
+class Mesh:
+    """A square grid of ``size`` by ``size`` nodes."""
+
+    corner: complex
+    spacing: float
+    size: int
+
+    @classmethod
+    def around(cls, places: np.ndarray, size: int, margin: float) -> "Mesh":
+        """The grid that covers ``places`` and a further ``margin`` of their extent on each side."""
+        low = complex(places.real.min(), places.imag.min())
+        high = complex(places.real.max(), places.imag.max())
+        side = max((high - low).real, (high - low).imag, 1e-6) * (1 + 2 * margin)
+        return cls((low + high - side * (1 + 1j)) / 2, side / (size - 1), size)
+
+    def covers(self, places: np.ndarray) -> bool:
+        steps = ((places - self.corner) / self.spacing).view(places.real.dtype)
+        return bool(steps.min() >= 0 and steps.max() <= self.size - 1)
+
+    def stencil(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The four nodes around each place and their bilinear shares, as 4-by-n arrays."""
+        steps = (places - self.corner) / self.spacing
+        x, y = (np.clip(part, 0, self.size - 1.001) for part in (steps.real, steps.imag))
+        i, j = x.astype(np.intp), y.astype(np.intp)
+        u, v = x - i, y - j
+        nodes = i * self.size + j + np.array([0, 1, self.size, self.size + 1])[:, None]
+        return nodes, np.array([(1 - u) * (1 - v), (1 - u) * v, u * (1 - v), u * v])
+
+    def density(self, places: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
+        nodes, shares = self.stencil(places)
+        return np.bincount(nodes.ravel(), (shares * weights).ravel(), self.size**2)
+
+    def sample(self, field: np.ndarray, places: np.ndarray) -> np.ndarray:
+        nodes, shares = self.stencil(places)
+        return (field[nodes] * shares).sum(axis=0)
+
+    def push(self, density: np.ndarray) -> np.ndarray:
+        """At each node, the sum over all mass of ``offset / (1 + |offset|²)²``."""
+        return self._convolve(density, self._push_spectrum)
+
+    def closeness(self, density: np.ndarray) -> float:
+        """The sum of ``1 / (1 + |offset|²)`` over all pairs, which normalises the similarities."""
+        return float(self._convolve(density, np.fft.fft2(self._kernel[1])).real @ density)
+
+    @cached_property
+    def _kernel(self) -> tuple[np.ndarray, np.ndarray]:
+        steps = np.fft.fftfreq(2 * self.size, 1 / (2 * self.size)).astype(np.float32)
+        offsets = (steps[:, None] + 1j * steps) * self.spacing
+        return offsets, 1 / (1 + np.abs(offsets) ** 2 + (_SOFTENING * self.spacing) ** 2)
+
+    @cached_property
+    def _push_spectrum(self) -> np.ndarray:
+        offsets, similarity = self._kernel
+        return np.fft.fft2(offsets * similarity**2)
+
+    def _convolve(self, density: np.ndarray, spectrum: np.ndarray) -> np.ndarray:
+        grid = density.reshape(self.size, self.size).astype(np.complex64)
+        product = np.fft.fft2(grid, spectrum.shape) * spectrum
+        return np.fft.ifft(np.fft.ifft(product)[:, : self.size], axis=0)[: self.size].ravel()
+
+
+def coarsen(masses: list[Mass], size: int) -> Mass:
+    """Join masses into at most ``size`` squared centres of gravity."""
+    places, weights = map(np.concatenate, zip(*masses))
+    cells = Mesh.around(places, size, margin=0).stencil(places)[0][0]
+    totals = np.bincount(cells, weights)
+    x, y = (np.bincount(cells, weights * part)[totals > 0] for part in (places.real, places.imag))
+    return (x + 1j * y) / totals[totals > 0], totals[totals > 0]

@@ -26,8 +26,9 @@ class _Stored:
 class DeliveryLog(_Stored):
     """An append-only table in which each delivery owns, and may rewrite, one partition."""
 
-    def append(self, rows: DataFrame, delivery: int) -> None:
-        self._conform(rows).write.mode("overwrite").parquet(f"{self.folder}/delivery={delivery}")
+    def append(self, rows: DataFrame, delivery: int) -> DataFrame:
+        """Store a delivery's rows and return them as stored."""
+        return storage.save_table(self._conform(rows), f"{self.folder}/delivery={delivery}")
 
     def read(self, before: int | None = None) -> DataFrame:
         rows = storage.read_stored(self.spark, self.folder, f"{self.schema}, delivery long")
