@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.operators.seeding import Seeds
 from citeloom.operators.sparse import Block, noise
 from citeloom.operators.term_matrix import TermMatrix, TermWeights
 from citeloom.storage import save_table
@@ -45,16 +46,22 @@ class Lda:
     prior: float = 0.1
     seed: int = 100
     passes: int = 10
-    batches: int = 2
+    batches: int = 1
     decay: float = 0.5
     max_iterations: int = 100
 
     def start(self, matrix: TermMatrix) -> TermWeights:
-        """Nearly flat topics, before any learning."""
-        return matrix.new_weights(
-            lambda _, ids: 1 + _START_SPREAD * noise(ids, self.n_topics, self.seed),
-            peak_width=2 * self.n_topics,
-        )
+        """Topics that lean toward the clusters of a sample.
+
+        From flat topics, short titles tend to settle with subjects merged or split.
+        """
+        seeds = Seeds.of(matrix, self.n_topics, self.seed)
+
+        def initial(fit: int, ids: np.ndarray) -> np.ndarray:
+            flat = 1 + _START_SPREAD * noise(ids, self.n_topics, self.seed)
+            return flat + seeds.centres(fit, ids) * seeds.sizes[fit]
+
+        return matrix.new_weights(initial, peak_width=2 * self.n_topics)
 
     def resume(self, matrix: TermMatrix, model: "TopicModel") -> TermWeights:
         """The strengths of a stored model, for documents counted by that model's dictionary."""
@@ -62,11 +69,11 @@ class Lda:
         return matrix.stored_weights(table, self.n_topics, peak_width=2 * self.n_topics)
 
     def fit(self, matrix: TermMatrix) -> TermWeights:
-        """Visit all documents ``passes`` times, updating the topics after each mini-batch."""
+        """Visit all documents ``passes`` times, updating the topics ``batches`` times a pass."""
         strengths = self.start(matrix)
         for number in range(self.passes * self.batches):
             counts = self.expected_counts(strengths, number, self.batches)
-            rate = (1 + number) ** -self.decay
+            rate = max((1 + number) ** -self.decay, 1 / self.batches)
             strengths = self._blend(strengths, 1 - rate, counts, rate * self.batches)
         return strengths
 

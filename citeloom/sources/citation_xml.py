@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
-from citeloom.functions.links import DATA_SUFFIX
+from citeloom.functions.links import DATA_SUFFIX, scanned_file_name
 
 FILE, RECORD, DELETION = "file", "record", "deletion"
 READABLE = "ok"
@@ -95,7 +95,7 @@ def _as_files(reader, folder: str) -> DataFrame:
     files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     # Taking the name from the metadata column lets a filter on it skip files unread.
     return files.load(folder, pathGlobFilter=f"*{DATA_SUFFIX}").select(
-        F.col("_metadata.file_name").alias("file_name"),
+        scanned_file_name().alias("file_name"),
         F.col("modificationTime").alias("landed_at"),
         "content",
     )

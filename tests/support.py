@@ -2,13 +2,20 @@
 
 import math
 import os
+import random
+import unicodedata
 from datetime import UTC, datetime, timedelta
+from itertools import groupby
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from citeloom.jobs.article_files import ArticleFiles
+from citeloom.sources.csv_files import write_by_source
+from citeloom.sources.tables import read_table
 from citeloom.storage import local_table
 
 START = datetime(2024, 3, 4, 6, tzinfo=UTC)
@@ -31,6 +38,51 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in records(rows)]
 
 
+def evaluate(spark: SparkSession, function, texts) -> list:
+    """A column function's value for each text, in order."""
+    rows = local_table(spark, list(enumerate(texts)), "n int, text string")
+    return [value for _, value in sorted(tuples(rows.select("n", function(rows.text))))]
+
+
+def words_of(spark: SparkSession, *words: str) -> DataFrame:
+    return local_table(spark, [(word,) for word in words], "word string")
+
+
+def runs_of(text: str, categories: str) -> list[str]:
+    """The maximal runs of underscores and of characters in the given Unicode categories."""
+    grouped = groupby(text, lambda c: c == "_" or unicodedata.category(c)[0] in categories)
+    return ["".join(run) for is_word, run in grouped if is_word]
+
+
+def planted_titles(n: int) -> list[tuple[int, str]]:
+    """Titles of made-up words; title ``i`` draws on the vocabulary of subject ``i % 3`` alone."""
+    rng = random.Random(0)
+    subjects = [[first + second * 2 for second in "mnopqrst"] for first in "abc"]
+    return [(i, " ".join(rng.choices(subjects[i % 3], k=8))) for i in range(n)]
+
+
+def export_articles(spark: SparkSession, data_dir: str, folder: Path) -> ArticleFiles:
+    write_by_source(read_table(spark, data_dir, "articles"), str(folder))
+    return ArticleFiles(spark, str(folder), has_ids=True)
+
+
+def squared_distances(vectors: np.ndarray) -> np.ndarray:
+    """Between all pairs of rows; infinite from a row to itself."""
+    squares = np.array([((vectors - vector) ** 2).sum(axis=1) for vector in vectors])
+    np.fill_diagonal(squares, np.inf)
+    return squares
+
+
+def trustworthiness(vectors: np.ndarray, places: np.ndarray, k: int = 10) -> float:
+    """How far a point's neighbours on the map are true ones (Venna and Kaski, 2001)."""
+    assert np.isfinite(places).all()
+    excess, n = 0, len(vectors)
+    for true, mapped in zip(squared_distances(vectors), squared_distances(places)):
+        ranks = np.searchsorted(np.sort(true), true[np.argpartition(mapped, k)[:k]]) + 1
+        excess += np.maximum(ranks - k, 0).sum()
+    return 1 - 2 * excess / (n * k * (2 * n - 3 * k - 1))
+
+
 def _sort_key(value):
     if isinstance(value, (list, tuple)):
         return (1, [_sort_key(item) for item in value])
