@@ -9,7 +9,6 @@ EDGE_HEADER = ("Source", "Target")
 
 # What stands for a quote or a line break inside the quoted id of a rank line.
 _ESCAPES = (("'", "\\'"), ("\n", "\\n"), ("\r", "\\r"))
-_RANK_LINE = r"(?s)\A\('(.*)', ([^ ]+)\)\z"
 
 
 def is_publication_id(text: Column) -> Column:
@@ -23,18 +22,27 @@ def cited_ids(reference_ids: Column) -> Column:
     return F.filter(pieces, is_publication_id)
 
 
-def edge_field(line: Column, index: int) -> Column:
-    """Field 0 (the source) or 1 (the target) of an edge line, exactly as written."""
-    return F.get(F.split(line, ",", 3), index)
+def _first_two_fields(line: Column) -> Column:
+    return F.substring_index(line, ",", 2)
 
 
-def edge_fault(source: Column, target: Column) -> Column:
-    """Why two fields of a line are no edge, or null if they are one."""
+def edge_source(line: Column) -> Column:
+    return F.substring_index(line, ",", 1)
+
+
+def edge_target(line: Column) -> Column:
+    """The second field of a line that has no ``edge_fault``, exactly as written."""
+    return F.substring_index(_first_two_fields(line), ",", -1)
+
+
+def edge_fault(line: Column) -> Column:
+    """Why a line is no edge, or null if it is one."""
+    pair = _first_two_fields(line)
     return (
-        F.when(~is_filled(source) & target.isNull(), "blank_line")
-        .when(~is_filled(source), "no_source")
-        .when(~is_filled(target), "no_target")
-        .when((source == EDGE_HEADER[0]) & (target == EDGE_HEADER[1]), "header")
+        F.when(~is_filled(line), "blank_line")
+        .when(line.startswith(","), "no_source")
+        .when(~line.contains(",") | pair.endswith(","), "no_target")
+        .when(pair == ",".join(EDGE_HEADER), "header")
     )
 
 
@@ -54,10 +62,15 @@ def rank_line_node(line: Column) -> Column:
             piece = F.replace(piece, F.lit(escape), F.lit(plain))
         return piece
 
-    pieces = F.split(F.regexp_extract(line, _RANK_LINE, 1), r"\\\\")
-    return F.array_join(F.transform(pieces, unescape), "\\")
+    frame = len("('', ") + F.length(_after_node(line))
+    escaped = F.substring(line, 3, F.length(line) - frame)
+    plain = F.array_join(F.transform(F.split(escaped, r"\\\\"), unescape), "\\")
+    return F.when(line.contains("\\"), plain).otherwise(escaped)
 
 
 def rank_line_value(line: Column) -> Column:
-    """The rank of a ``rank_line``, or null for a line of another form."""
-    return F.regexp_extract(line, _RANK_LINE, 2).try_cast("double")
+    return F.replace(_after_node(line), F.lit(")")).cast("double")
+
+
+def _after_node(line: Column) -> Column:
+    return F.substring_index(line, " ", -1)

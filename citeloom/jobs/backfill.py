@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.links import source_file_of
 from citeloom.operators import articles
+from citeloom.sources.tables import ARTICLE_COLUMNS, ARTICLE_SCHEMA
 from citeloom.storage import cached, read_stored, replace_partitions
 
 
@@ -27,9 +28,9 @@ def backfill(files: DataFrame, folder: str) -> DataFrame:
 
 
 def read_articles(spark: SparkSession, folder: str) -> DataFrame:
-    schema = f"{articles.ARTICLE_SCHEMA}, source_file string"
+    schema = f"{ARTICLE_SCHEMA}, source_file string"
     stored = read_stored(spark, f"{folder}/articles", schema).fillna("", "source_file")
-    return stored.select("source_file", *articles.ARTICLE_COLUMNS)
+    return stored.select("source_file", *ARTICLE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,8 @@ from citeloom.functions import records
 from citeloom.functions.dates import parse_issue_date, parse_numeric_date
 from citeloom.functions.links import source_file_of
 from citeloom.operators.ordering import top_per_group
-from citeloom.sources.citation_xml import DELETION, FILE, READABLE, RECORD, read_entries
+from citeloom.sources.citation_xml import DELETION, READABLE, RECORD, read_entries
+from citeloom.sources.tables import ARTICLE_COLUMNS
 
 _Rule = tuple[str, Callable[[Column], Column]]
 
@@ -30,7 +31,7 @@ def _cited(references: Column) -> Column:
     return F.array_compact(references["first_id"])
 
 
-# The columns of the flat table, in order: the record field each one reads, and how.
+# For each column of the flat table, the record field that it reads, and how.
 _FLAT_RULES: dict[str, _Rule] = {
     "pmid": ("pmid", _unchanged),
     "date_completed": ("completed", records.date_text),
@@ -65,8 +66,6 @@ _LIST_RULES: dict[str, _Rule] = {
 _RULES = _FLAT_RULES | _LIST_RULES
 _VALIDATED_FIELDS = ("pmid", "journal", "language", "journal_info", "publication_status")
 
-ARTICLE_COLUMNS = tuple(_FLAT_RULES)
-ARTICLE_SCHEMA = ", ".join(f"{name} string" for name in ARTICLE_COLUMNS)
 FAULT_SCHEMA = "file_name string, position long, pmid string, reason string"
 
 

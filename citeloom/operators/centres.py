@@ -64,6 +64,7 @@ class CentreIndex:
         Ties go to the smallest cluster.
         """
         keys = [name for name in vectors.columns if name not in ("term", "term_id", "weight")]
+        vectors = self._postings.ready(vectors)
         product = F.coalesce(F.sum(F.col("weight") * F.col("entry")), F.lit(0.0))
         candidates = (
             self._postings.join(vectors.fillna(_ANY_DOCUMENT, "term"), "left")

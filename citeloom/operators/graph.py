@@ -6,12 +6,12 @@ operators accept repeated rows and count each pair once.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from citeloom.functions.edges import edge_fault, edge_field, is_publication_id
+from citeloom.functions.edges import edge_fault, edge_source, edge_target, is_publication_id
 from citeloom.functions.text import is_filled, trim_white_space
-from citeloom.operators.joins import N_SALTS, SALT, HotKeys, salted_join
+from citeloom.operators.joins import SALT, HotKeys
 from citeloom.operators.ordering import descending_score, top_per_group
 from citeloom.storage import cached, stage
 
@@ -46,8 +46,9 @@ def keep_valid(edges: DataFrame) -> DataFrame:
 def parse_edge_lines(lines: DataFrame) -> DataFrame:
     """Add ``source``, ``target`` and ``reason``, which is null where ``line_text`` is an edge."""
     line = F.col("line_text")
-    fields = lines.withColumns({"source": edge_field(line, 0), "target": edge_field(line, 1)})
-    return fields.withColumn("reason", edge_fault(F.col("source"), F.col("target")))
+    return lines.withColumns(
+        {"source": edge_source(line), "target": edge_target(line), "reason": edge_fault(line)}
+    )
 
 
 def edges_of_lines(lines: DataFrame) -> DataFrame:
@@ -70,8 +71,8 @@ def target_pieces(edges: DataFrame, hot: HotKeys) -> DataFrame:
     """
     return (
         hot.scatter(edges.select(*hot.keys, "target"), by=["target"])
-        .groupBy(*hot.keys, SALT)
-        .agg(F.max(N_SALTS).alias(N_SALTS), F.collect_set("target").alias("targets"))
+        .groupBy(*hot.salted_keys)
+        .agg(F.collect_set("target").alias("targets"))
     )
 
 
@@ -80,13 +81,11 @@ def weighted_pieces(edges: DataFrame, hot: HotKeys) -> DataFrame:
     pieces = target_pieces(edges, hot)
     # At most one row per hot key, which bounds the broadcast.
     split_degrees = (
-        pieces.where(F.col(N_SALTS) > 1)
-        .groupBy(*hot.keys)
-        .agg(F.sum(F.size("targets")).alias("out_degree"))
+        hot.rows_of(edges).groupBy(*hot.keys).agg(F.count_distinct("target").alias("out_degree"))
     )
     share = 1.0 / F.coalesce("out_degree", F.size("targets"))
     return pieces.join(F.broadcast(split_degrees), list(hot.keys), "left").select(
-        *hot.keys, SALT, "targets", share.alias("share")
+        *hot.salted_keys, "targets", share.alias("share")
     )
 
 
@@ -101,14 +100,13 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
 
     The result itself holds a whole list in one row; all other operators work on pieces instead.
     """
-    pieces = target_pieces(edges, HotKeys.of(edges, ["source"]))
-    whole = pieces.where(F.col(N_SALTS) == 1).select("source", "targets")
-    rejoined = (
-        pieces.where(F.col(N_SALTS) > 1)
-        .groupBy("source")
-        .agg(F.flatten(F.collect_list("targets")).alias("targets"))
-    )
-    return whole.unionByName(rejoined).select(
+    hot = HotKeys.of(edges, ["source"])
+    lists = target_pieces(edges, hot)
+    if hot.table is not None:
+        pieces = target_pieces(hot.rows_of(edges), hot).groupBy("source")
+        rejoined = pieces.agg(F.flatten(F.collect_list("targets")).alias("targets"))
+        lists = lists.where(F.col(SALT) == 0).drop(SALT).unionByName(rejoined)
+    return lists.select(
         F.col("source").alias("node"),
         F.sort_array("targets").alias("neighbors"),
         F.size("targets").cast("long").alias("out_degree"),
@@ -147,9 +145,9 @@ def rank_contributions(edges: DataFrame) -> DataFrame:
     """Each pair's ``share`` and the part of the target's rank that it makes up."""
     passed = shares(edges)
     ranks = passed.groupBy("target").agg(F.sum("share").alias("rank"))
-    return salted_join(passed, ranks, ["target"]).select(
-        "source", "target", "share", (F.col("share") / F.col("rank")).alias("part_of_rank")
-    )
+    with_ranks = HotKeys.of(edges, ["target"]).join(passed, ranks, "left")
+    part = (F.col("share") / F.col("rank")).alias("part_of_rank")
+    return with_ranks.select("source", "target", "share", part)
 
 
 def damped_ranks(edges: DataFrame, iterations: int = 10, damping: float = DAMPING) -> DataFrame:
@@ -160,24 +158,25 @@ def damped_ranks(edges: DataFrame, iterations: int = 10, damping: float = DAMPIN
     of papers that cite nothing without ever listing them. The edges are shuffled once and stay
     in place while the inflows move.
     """
-    if iterations < 1:
-        raise ValueError("PageRank needs at least one iteration.")
-    hot = HotKeys.of(edges, ["source"]).staged()
-    with cached(weighted_pieces(edges, hot)) as pieces:
+    hot = HotKeys.of(edges, ["source"])
+    with cached(weighted_pieces(edges, hot).sortWithinPartitions(*hot.salted_keys)) as pieces:
         ends = F.explode(F.array_prepend("targets", F.col("source")))
         nodes = stage(pieces.select(ends.alias("source")).distinct())
-        n_nodes = max(nodes.count(), 1)
+        n_nodes = nodes.count()
         senders, rank = pieces, F.lit(1.0)
+        if not n_nodes or not iterations:
+            return nodes.select("source", rank).toDF("node", "rank")
         for _ in range(iterations):
             sent = senders.select("targets", (rank * F.col("share") * damping).alias("flow"))
+            total = Observation()
             inflows = stage(
                 sent.select(F.explode("targets").alias("source"), "flow")
                 .groupBy("source")
                 .agg(F.sum("flow").alias("inflow"))
+                .observe(total, F.sum("inflow").alias("inflow"))
             )
-            (total,) = inflows.agg(F.sum("inflow")).first()
-            rank = F.coalesce("inflow", F.lit(0.0)) + (1.0 - (total or 0.0) / n_nodes)
-            senders = pieces.join(hot.replicate(inflows), ["source", SALT], "left")
+            rank = F.coalesce("inflow", F.lit(0.0)) + (1.0 - total.get["inflow"] / n_nodes)
+            senders = pieces.join(hot.replicate(inflows), hot.salted_keys, "left")
     return nodes.join(inflows, "source", "left").select(
         F.col("source").alias("node"), rank.alias("rank")
     )

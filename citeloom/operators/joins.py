@@ -6,7 +6,7 @@ counts), so they split hot keys themselves.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -14,68 +14,89 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from citeloom.limits import BROADCAST_BYTES, INLINE_VALUES, ROWS_PER_SALT
-from citeloom.storage import stage
+from citeloom.storage import local_table, stage
 
 SALT = "_salt"
-N_SALTS = "_n_salts"
+_N_SALTS = "_n_salts"
 _KEY_HASH = "_key_hash"
 
-# The list of hot keys is broadcast, at twelve bytes a key. A key that misses the list holds less
-# than one row in _MAX_HOT_KEYS and is joined whole.
+# The list of hot keys is collected and broadcast, at twelve bytes a key. A key that misses the
+# list holds less than one row in _MAX_HOT_KEYS and is handled whole.
 _MAX_HOT_KEYS = 100_000
 _MAX_SALTS = 1 << 20
+_SAMPLED_ROWS_PER_SALT = 100
 _ROW_OVERHEAD_BYTES = 32
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent keys of a table, each with the number of pieces to split it into."""
+    """The most frequent keys of a table, each with the number of pieces to split it into.
+
+    The list decides only where rows are processed, never what comes out. Without hot keys
+    ``table`` is None, and plans carry no trace of salting.
+    """
 
     keys: Sequence[str]
-    table: DataFrame
+    table: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        piece = ROWS_PER_SALT.of(rows.sparkSession)
+        """Estimate the counts from a sample, which costs a scan and next to no shuffle."""
+        spark = rows.sparkSession
+        sampled_per_salt = min(_SAMPLED_ROWS_PER_SALT, ROWS_PER_SALT.of(spark))
         hottest = (
-            rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH))
+            rows.select(*keys)
+            .sample(sampled_per_salt / ROWS_PER_SALT.of(spark), seed=0)
+            .groupBy(F.xxhash64(*keys))
             .count()
-            .where(F.col("count") > piece)
-            .orderBy(F.desc("count"), _KEY_HASH)
-            .limit(_MAX_HOT_KEYS)
+            .where(F.col("count") > sampled_per_salt)
+            .orderBy(F.desc("count"))
+            .take(_MAX_HOT_KEYS)
         )
-        n_salts = F.least(F.ceil(F.col("count") / piece), F.lit(_MAX_SALTS)).cast("int")
-        return cls(keys, hottest.select(_KEY_HASH, n_salts.alias(N_SALTS)))
+        splits = [(key, min(-(-n // sampled_per_salt), _MAX_SALTS)) for key, n in hottest]
+        schema = f"{_KEY_HASH} long, {_N_SALTS} int"
+        return cls(keys, local_table(spark, splits, schema) if splits else None)
 
-    def staged(self) -> "HotKeys":
-        """The same list, counted once for use in many queries."""
-        return replace(self, table=stage(self.table))
+    @property
+    def salted_keys(self) -> list[str]:
+        """The columns to group or join by after ``scatter`` and ``replicate``."""
+        return list(self.keys) if self.table is None else [*self.keys, SALT]
 
     def scatter(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Add ``SALT`` and ``N_SALTS``. The salt hashes ``by``, so a retried task repeats it."""
-        salt = F.pmod(F.xxhash64(*by), F.col(N_SALTS)).cast("int")
-        return self._with_n_salts(rows).withColumn(SALT, salt)
+        """Salt the rows of hot keys, from 1 up, by a hash that a retried task repeats."""
+        if self.table is None:
+            return rows
+        salt = F.coalesce(F.pmod(F.xxhash64(*by), F.col(_N_SALTS)) + 1, F.lit(0)).cast("int")
+        return self._match(rows, "left").select(*rows.columns, salt.alias(SALT))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every ``SALT`` of its key."""
-        salts = F.sequence(F.lit(0), F.col(N_SALTS) - 1)
-        return self._with_n_salts(rows).withColumn(SALT, F.explode(salts)).drop(N_SALTS)
-
-    def _with_n_salts(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.withColumn(_KEY_HASH, F.xxhash64(*self.keys))
-            .join(F.broadcast(self.table), _KEY_HASH, "left")
-            .select(*rows.columns, F.coalesce(N_SALTS, F.lit(1)).alias(N_SALTS))
-        )
+        """Repeat each row for every salt of its key."""
+        if self.table is None:
+            return rows
+        salts = F.coalesce(F.sequence(F.lit(1), _N_SALTS), F.array(F.lit(0)))
+        return self._match(rows, "left").select(*rows.columns, F.explode(salts).alias(SALT))
+
+    def rows_of(self, rows: DataFrame) -> DataFrame:
+        """Just the rows that have a hot key."""
+        if self.table is None:
+            return rows.limit(0)
+        return self._match(rows, "left_semi").drop(_KEY_HASH)
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join that spreads each hot key over many tasks."""
+        scattered = self.scatter(rows, rows.columns)
+        return scattered.join(self.replicate(table), self.salted_keys, how).drop(SALT)
+
+    def _match(self, rows: DataFrame, how: str) -> DataFrame:
+        hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*self.keys))
+        return hashed.join(F.broadcast(self.table), _KEY_HASH, how)
 
 
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over many tasks."""
-    hot = HotKeys.of(rows, keys)
-    joined = hot.scatter(rows, rows.columns).join(hot.replicate(table), [*keys, SALT], how)
-    return joined.drop(SALT, N_SALTS)
+    """Find the hot keys of ``rows``, which reads them once more, and join without skew."""
+    return HotKeys.of(rows, keys).join(rows, table, how)
 
 
 def _bytes_of(value: Column, data_type: DataType) -> Column:
@@ -119,6 +140,10 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.keys, how)
         return salted_join(rows, self.table, self.keys, how)
 
+    def ready(self, rows: DataFrame) -> DataFrame:
+        """Store costly rows if ``join`` is going to read them twice."""
+        return rows if self.is_small else stage(rows)
+
 
 def few_values(values: DataFrame) -> list | None:
     """The sorted, distinct values of a one-column table, or None if it is too long to inline."""
@@ -127,6 +152,11 @@ def few_values(values: DataFrame) -> list | None:
     return sorted({value for (value,) in head}) if len(head) <= limit else None
 
 
+def is_among(text: Column, values: Sequence[str]) -> Column:
+    """``isin`` for long lists: the values reach the JVM in one call rather than one each."""
+    return Column(text._jc.isInCollection(list(values)))
+
+
 def restrict(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a large stored table whose key is in ``wanted``, skipping what the scan can.
 
@@ -136,7 +166,7 @@ def restrict(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     keys = wanted.select(key).distinct()
     values = few_values(keys)
     if values is not None:
-        return table.where(F.col(key).isin(values))
+        return table.where(is_among(F.col(key), values))
     low, high = keys.agg(F.min(key), F.max(key)).first()
     in_range = table.where(F.col(key).between(F.lit(low), F.lit(high)))
     return Lookup(keys, key).join(in_range, "left_semi").select(*table.columns)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.text import is_filled
 from citeloom.operators import graph
-from citeloom.operators.joins import SALT, HotKeys, salted_join
+from citeloom.operators.joins import HotKeys
 
 UNKNOWN_JOURNAL = "0"
 
@@ -65,13 +65,14 @@ def journal_flows(articles: DataFrame) -> DataFrame:
     citing = hot.replicate(journals.toDF("source", "citing_journal"))
     to_papers = (
         graph.weighted_pieces(edges, hot)
-        .join(citing, ["source", SALT], "left")
+        .join(citing, hot.salted_keys, "left")
         .select("citing_journal", F.explode("targets").alias("target"), "share")
         .groupBy("citing_journal", "target")
         .agg(F.count("*").alias("n_citations"), F.sum("share").alias("weight"))
     )
     return (
-        salted_join(to_papers, journals.toDF("target", "cited_journal"), ["target"], "left")
+        HotKeys.of(edges, ["target"])
+        .join(to_papers, journals.toDF("target", "cited_journal"), "left")
         .fillna(UNKNOWN_JOURNAL, ["citing_journal", "cited_journal"])
         .groupBy("citing_journal", "cited_journal")
         .agg(F.sum("n_citations").alias("n_citations"), F.sum("weight").alias("weight"))

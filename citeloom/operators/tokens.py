@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.text import is_filled, scrub, word_tokens
 from citeloom.limits import shuffle_width
-from citeloom.operators.joins import Lookup, few_values
-from citeloom.storage import stage
+from citeloom.operators.joins import Lookup, few_values, is_among
 
 # The parts of speech that carry a title's subject.
 CONTENT_TAGS = ("NOUN", "ADJ", "VERB", "ADV")
@@ -41,9 +40,7 @@ def rewrite(documents: DataFrame, lookup: Lookup, replacement: Column) -> DataFr
     The lookup is keyed by ``token``, or by ``token`` and ``next``. Order is kept, and so are
     documents that end up empty.
     """
-    if not lookup.is_small:
-        # A salted join reads its input twice, which would double at each step of a chain.
-        documents = stage(documents)
+    documents = lookup.ready(documents)
     keys = [name for name in documents.columns if name != "tokens"]
     places = documents.select(*keys, F.posexplode_outer(with_successors(F.col("tokens"))))
     matched = lookup.join(places.select(*keys, "pos", "col.token", "col.next"), "left")
@@ -60,7 +57,7 @@ class StopWords:
 
     def remove_from(self, documents: DataFrame) -> DataFrame:
         if self._inline is not None:
-            kept = F.filter("tokens", lambda token: ~token.isin(self._inline))
+            kept = F.filter("tokens", lambda token: ~is_among(token, self._inline))
             return documents.withColumn("tokens", kept)
         table = self.words.toDF("token").distinct().withColumn("is_stop_word", F.lit(True))
         unless_listed = F.when(F.col("is_stop_word").isNull(), F.col("token"))

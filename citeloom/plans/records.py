@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citeloom.jobs.backfill import backfill
 from citeloom.operators import articles
 from citeloom.sources import csv_files
-from citeloom.sources.tables import read_table, stream_table
+from citeloom.sources.tables import ARTICLE_COLUMNS, ARTICLE_SCHEMA, read_table, stream_table
 from citeloom.storage import save_table, scratch_folder
 from citeloom.streaming.current import CurrentArticles, CurrentEdges
 
@@ -114,6 +114,6 @@ def article_csv_roundtrip(
 ) -> DataFrame:
     """Export the article table as CSV per source file; returns what the files hold."""
     folder = f"{output_dir or scratch_folder(spark, 'export')}/articles"
-    flat = read_table(spark, data_dir, "articles").select("source_file", *articles.ARTICLE_COLUMNS)
+    flat = read_table(spark, data_dir, "articles").select("source_file", *ARTICLE_COLUMNS)
     csv_files.write_by_source(csv_files.gather_by_source(flat), folder)
-    return csv_files.read_by_source(spark, folder, articles.ARTICLE_SCHEMA)
+    return csv_files.read_by_source(spark, folder, ARTICLE_SCHEMA)

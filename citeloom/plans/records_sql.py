@@ -1,6 +1,6 @@
 """The queries over the flat article table in DuckDB SQL, which cannot unpack citation files."""
 
-from citeloom.operators.articles import ARTICLE_COLUMNS
+from citeloom.sources.tables import ARTICLE_COLUMNS
 
 ARTICLES_AS_EXPORTED = f"""
 SELECT source_file, {", ".join(f"nullif({name}, '') AS {name}" for name in ARTICLE_COLUMNS)}

@@ -4,24 +4,65 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.storage import stored_bytes
 
-# A table with less than this per core has too few row groups to keep every core busy.
-_SPREAD_BELOW_BYTES_PER_CORE = 16 << 20
+ARTICLE_COLUMNS = (
+    "pmid",
+    "date_completed",
+    "date_revised",
+    "journal_issn",
+    "journal_volume",
+    "journal_issue",
+    "journal_pub_date",
+    "journal_title",
+    "journal_iso_abbr",
+    "article_title",
+    "authors",
+    "language",
+    "pub_types",
+    "country",
+    "medline_ta",
+    "nlm_unique_id",
+    "issn_linking",
+    "mesh_headings",
+    "pubmed_pub_date",
+    "publication_status",
+    "article_id",
+    "reference_ids",
+)
+ARTICLE_SCHEMA = ", ".join(f"{name} string" for name in ARTICLE_COLUMNS)
+
+SCHEMAS = {
+    "listing_polls": "base_url string, polled_at timestamp, html string",
+    "link_ledger": "file_name string",
+    "link_messages": (
+        "msg_offset long, msg_partition int, sent_at timestamp, msg_key binary, msg_value binary"
+    ),
+    "citation_files": "file_name string, landed_at timestamp, content binary",
+    "articles": f"doc_id long, source_file string, {ARTICLE_SCHEMA}",
+    "edges": "source_id string, target_id string, source_file string",
+    "edge_lines": "file_name string, arrived_at timestamp, line_no int, line_text string",
+    "title_files": "file_path string, content binary",
+    "point_lines": "point_id long, file_name string, arrived_at timestamp, line_text string",
+    "topic_mixes": "mix_id long, weights array<double>",
+    "stop_words": "word string, list_name string",
+    "lexicon": "token string, lemma string, pos string",
+}
+
+# A table with less than this per core is read by too few tasks to keep every core busy.
+_SPREAD_BELOW_BYTES_PER_CORE = 8 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table. ``spread`` deals a small one out to all cores, ahead of costly parsing."""
     path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.parquet(path)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     return _spread(rows, path) if spread else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Follow a table as a stream: every Parquet file added to it is a new delivery."""
-    path = f"{data_dir}/{name}.parquet"
+    """Follow a table as a stream: every Parquet file added to it is new input."""
     # The file source takes a plain path for a folder; as a pattern it may also name one file.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    rows = spark.readStream.schema(spark.read.parquet(path).schema).parquet(pattern)
-    return _spread(rows, path) if spread else rows
+    rows = spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _spread(rows, f"{data_dir}/{name}.parquet") if spread else rows
 
 
 def _spread(rows: DataFrame, path: str) -> DataFrame:

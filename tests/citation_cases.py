@@ -7,7 +7,7 @@ from collections import defaultdict
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
-from citeloom.operators.articles import ARTICLE_COLUMNS
+from citeloom.sources.tables import ARTICLE_COLUMNS
 
 FILE_SCHEMA = "file_name string, landed_at timestamp, content binary"
 
