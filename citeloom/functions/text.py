@@ -3,6 +3,7 @@
 import unicodedata
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -19,6 +20,8 @@ MAX_TOKEN_LENGTH = 15
 
 # The look-behind tries each word once, which keeps the search linear in very long words.
 _WORD_WITH_AT_SIGN = r"(?U)(?<!\S)[^\s@]*+@\S*+\s?"
+# Any white space but a single plain space, which needs no replacing.
+_UNUSUAL_SPACE = r"(?U)\s{2,}+|[\s&&[^ ]]"
 _LETTER_RUN = r"[\p{L}_]++"
 _TERM = r"[\p{L}\p{N}_]{2,}+"
 
@@ -34,17 +37,23 @@ def trim_white_space(text: Column) -> Column:
 
 def scrub(title: Column) -> Column:
     """Drop mail addresses and apostrophes, and shrink each run of white space to one space."""
-    without_mail = F.regexp_replace(F.coalesce(title, F.lit("")), _WORD_WITH_AT_SIGN, "")
-    return F.replace(F.regexp_replace(without_mail, r"(?U)\s+", " "), F.lit("'"))
+    text = F.coalesce(title, F.lit(""))
+    without_mail = F.regexp_replace(text, _WORD_WITH_AT_SIGN, "")
+    text = F.when(text.contains("@"), without_mail).otherwise(text)
+    return F.replace(F.regexp_replace(text, _UNUSUAL_SPACE, " "), F.lit("'"))
 
 
 def _drop_marks(texts: pa.Array) -> pa.Array:
     def plain(text: str) -> str:
-        kept = (c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn")
-        return unicodedata.normalize("NFC", "".join(kept))
-
-    values = [text if text is None or text.isascii() else plain(text) for text in texts.to_pylist()]
-    return pa.array(values, texts.type)
+        text = unicodedata.normalize("NFD", text)
+        for character in set(text):
+            if not character.isascii() and unicodedata.category(character) == "Mn":
+                text = text.replace(character, "")
+        return unicodedata.normalize("NFC", text)
+
+    accented = pc.invert(pc.string_is_ascii(texts)).fill_null(False)
+    replacements = pa.array(map(plain, texts.filter(accented).to_pylist()), texts.type)
+    return pc.replace_with_mask(texts, accented, replacements)
 
 
 def strip_accents(text: Column) -> Column:

@@ -35,7 +35,7 @@ MODEL_BYTES = Limit("citeloom.modelBytes", 128 << 20)
 BLOCK_ENTRIES = Limit("citeloom.blockEntries", 1_000_000)
 
 # The number of vectors in one cell of a neighbour search or a t-SNE layout.
-CELL_POINTS = Limit("citeloom.cellPoints", 16_384)
+CELL_POINTS = Limit("citeloom.cellPoints", 8_192)
 
 # The most distinct positions that one CURE task clusters.
 CURE_POINTS = Limit("citeloom.curePoints", 500_000)

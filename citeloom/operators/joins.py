@@ -26,6 +26,8 @@ _MAX_HOT_KEYS = 100_000
 _MAX_SALTS = 1 << 20
 _SAMPLED_ROWS_PER_SALT = 100
 _ROW_OVERHEAD_BYTES = 32
+# Files this many times smaller than the broadcast limit need no closer measuring.
+_UNPACKED_PER_FILE_BYTE = 16
 
 
 @dataclass(frozen=True)
@@ -99,6 +101,10 @@ def salted_join(
     return HotKeys.of(rows, keys).join(rows, table, how)
 
 
+def _scan_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     word = F.lit(8).cast("long")
     if isinstance(data_type, (StringType, BinaryType)):
@@ -125,9 +131,12 @@ class Lookup:
 
     @cached_property
     def is_small(self) -> bool:
+        limit = BROADCAST_BYTES.of(self.table.sparkSession)
+        if self.table.inputFiles() and _scan_bytes(self.table) * _UNPACKED_PER_FILE_BYTE <= limit:
+            return True
         columns = (_bytes_of(F.col(field.name), field.dataType) for field in self.table.schema)
         (size,) = self.table.agg(F.sum(sum(columns, F.lit(_ROW_OVERHEAD_BYTES)))).first()
-        return (size or 0) <= BROADCAST_BYTES.of(self.table.sparkSession)
+        return (size or 0) <= limit
 
     def renamed(self, names: dict[str, str]) -> "Lookup":
         """The same table under other column names, without measuring it again."""

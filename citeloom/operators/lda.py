@@ -33,11 +33,6 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return np.log(far) - 0.5 / far - r * (1 / 12 - r * (1 / 120 - r / 252)) - skipped
 
 
-def count_matrix(bags: DataFrame, dictionary: DataFrame) -> TermMatrix:
-    """The matrix of ``(doc_id, term_id, n)`` rows over their dictionary."""
-    return TermMatrix.of(bags.withColumnRenamed("n", "weight"), dictionary)
-
-
 @dataclass(frozen=True)
 class Lda:
     """The settings of a model. Its state is one column of term ``strengths`` per topic."""
@@ -155,9 +150,8 @@ class TopicModel:
     table: DataFrame
 
     @classmethod
-    def of(cls, strengths: TermWeights, dictionary: DataFrame) -> "TopicModel":
-        learned = strengths.to_table().select("term_id", F.col("values").alias("strengths"))
-        return cls(dictionary.join(learned, "term_id"))
+    def of(cls, strengths: TermWeights) -> "TopicModel":
+        return cls(strengths.to_table().drop("fit").withColumnRenamed("values", "strengths"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TopicModel":

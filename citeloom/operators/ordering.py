@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.storage import local_table, stage
+from citeloom.storage import stage
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add a column that counts from 0 without gaps along ``order``, which must have no ties.
 
     Ranges of the order are sorted in parallel and stored. Each range is then shifted by the rows
-    before it, so only one number per partition is collected and broadcast.
+    before it, so only one number per partition is collected.
     """
     ranges = stage(
         rows.repartitionByRange(*order)
@@ -20,14 +21,12 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         .withColumns({"_range": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
     )
     extents = ranges.groupBy("_range").agg(F.min("_seq"), F.count("*")).collect()
-    shifts, rows_before = [], 0
+    shifts, rows_before = [0] * (1 + max((row[0] for row in extents), default=0)), 0
     for index, first, size in sorted(extents):
-        shifts.append((index, rows_before - first))
+        shifts[index] = rows_before - first
         rows_before += size
-    shift_table = local_table(rows.sparkSession, shifts, "_range int, _shift long")
-    return ranges.join(F.broadcast(shift_table), "_range").select(
-        *rows.columns, (F.col("_seq") + F.col("_shift")).alias(name)
-    )
+    shift = F.lit(np.array(shifts, dtype=np.int64))[F.col("_range")]
+    return ranges.select(*rows.columns, (F.col("_seq") + shift).alias(name))
 
 
 def top_per_group(

@@ -3,18 +3,18 @@
 The score is that of Mikolov et al. (2013), scaled by the number of distinct words and pairs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.joins import Lookup
-from citeloom.operators.tokens import rewrite, with_successors
+from citeloom.operators.tokens import with_successors
 from citeloom.storage import stage
 
 MIN_COUNT = 5
 THRESHOLD = 100.0
 
-# Control characters, which no token holds: one follows a token that starts a phrase, the other
-# follows any other token.
+# Control characters, which no token holds: one stands between the words of a phrase, the other
+# between any other two.
 _JOINT, _GAP = "\x1e", "\x1f"
 
 
@@ -55,8 +55,8 @@ class Phrases:
 
     def __init__(self, pairs: DataFrame):
         self.pairs = pairs
-        table = pairs.select("word_a", "word_b", F.lit(_JOINT)).toDF("token", "next", "joint")
-        self._lookup = Lookup(table, "token", "next")
+        table = pairs.select("word_a", "word_b", F.lit(True).alias("is_phrase"))
+        self._lookup = Lookup(table, "word_a", "word_b")
 
     @classmethod
     def fit(
@@ -67,13 +67,39 @@ class Phrases:
     def merge(self, documents: DataFrame) -> DataFrame:
         """Join the words of each phrase by ``_``, from the left and without overlap.
 
-        Tokens are marked by a join, and one left-to-right replacement then resolves overlaps: a
-        joint consumes the next token together with that token's own mark. That is linear in a
+        A join finds the places where a phrase could start. Only those rows, and one that carries
+        the list, are regrouped. One left-to-right replacement then resolves overlaps: a joint
+        consumes the next token together with whatever follows it. All of this is linear in a
         document's length, whereas folding over an array would copy it at every step.
         """
-        marked = F.concat("token", F.coalesce("joint", F.lit(_GAP)))
-        text = F.regexp_replace(
-            F.array_join("tokens", ""), f"{_JOINT}([^{_JOINT}{_GAP}]*+).", f"_$1{_GAP}"
+        keys = [name for name in documents.columns if name != "tokens"]
+        is_first = F.coalesce("pos", F.lit(0)) == 0
+        places = (
+            self._lookup.ready(documents)
+            .select(*keys, "tokens", F.posexplode_outer("tokens").alias("pos", "word_a"))
+            .withColumn("word_b", F.get("tokens", F.col("pos") + 1))
+            .withColumn("tokens", F.when(is_first, F.col("tokens")))
         )
-        merged = F.array_remove(F.split(text, _GAP), "")
-        return rewrite(documents, self._lookup, marked).withColumn("tokens", merged)
+        is_joint = F.col("is_phrase").isNotNull()
+        found = (
+            self._lookup.join(places, "left")
+            .where(is_first | is_joint)
+            .groupBy(*keys)
+            .agg(
+                F.first("tokens", ignorenulls=True).alias("tokens"),
+                F.sort_array(F.collect_list(F.when(is_joint, F.col("pos") + 1))).alias("joints"),
+            )
+        )
+        return found.select(*keys, _merged(F.col("tokens"), F.col("joints")).alias("tokens"))
+
+
+def _merged(tokens: Column, joints: Column) -> Column:
+    """``joints`` are the ascending numbers of the tokens that may be joined to the next."""
+    stretches = F.zip_with(
+        F.array_prepend(joints, 0),
+        F.array_append(joints, F.size(tokens)),
+        lambda start, end: F.array_join(F.slice(tokens, start + 1, end - start), _GAP),
+    )
+    text = F.concat(F.array_join(stretches, _JOINT), F.lit(_GAP))
+    resolved = F.regexp_replace(text, f"{_JOINT}([^{_JOINT}{_GAP}]*+).", f"_$1{_GAP}")
+    return F.when(F.size(joints) > 0, F.array_remove(F.split(resolved, _GAP), "")).otherwise(tokens)

@@ -1,7 +1,7 @@
 """A first clustering of a bounded sample, from which k-means and LDA start."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -32,8 +32,7 @@ class Seeds:
                 yield block.fit, block.index, block.documents(0, per_block[block.fit]).entries()
 
         def cluster(fit: int, drawn: blocks.Parts) -> Iterator[blocks.Row]:
-            raw = Block.of(fit, 0, *map(np.concatenate, zip(*drawn.values())))
-            sample = replace(raw, values=raw.values / np.sqrt(raw.squared_lengths[raw.rows]))
+            sample = Block.of(fit, 0, *map(np.concatenate, zip(*drawn.values()))).normalized()
             rng = np.random.default_rng(seed)
             tries = (_refine(sample, _spread_seeds(sample, k, rng), rng) for _ in range(_TRIES))
             centres, sizes = min(tries, key=lambda t: _distances(sample, t[0]).min(axis=1).sum())

@@ -40,14 +40,18 @@ class Block:
     def of(
         cls, fit: int, index: int, doc_ids: np.ndarray, term_ids: np.ndarray, values: np.ndarray
     ) -> "Block":
-        """From entries in any order. A negative term id only says that its document exists."""
+        """From entries in any order; repeated ones, which must be equal, add up.
+
+        A negative term id only says that its document exists.
+        """
         _, first, rows = np.unique(scramble(doc_ids), return_index=True, return_inverse=True)
         real = np.flatnonzero(term_ids >= 0)
         terms, columns = np.unique(term_ids[real], return_inverse=True)
-        order = np.argsort(rows[real] * len(terms) + columns)
-        starts = np.searchsorted(rows[real][order], np.arange(len(first) + 1))
-        columns = columns[order].astype(np.int32)
-        return cls(fit, index, doc_ids[first], starts, terms, columns, values[real][order])
+        cells, cell = np.unique(rows[real] * len(terms) + columns, return_inverse=True)
+        rows, columns = np.divmod(cells, max(len(terms), 1))
+        starts = np.searchsorted(rows, np.arange(len(first) + 1))
+        sums = np.bincount(cell, values[real]).astype(float)
+        return cls(fit, index, doc_ids[first], starts, terms, columns.astype(np.int32), sums)
 
     def payload(self) -> tuple:
         """The block as plain values, in the order that the constructor takes them."""
@@ -91,6 +95,10 @@ class Block:
     def squared_lengths(self) -> np.ndarray:
         return np.bincount(self.rows, self.values**2, self.n_docs)
 
+    def normalized(self) -> "Block":
+        """The same documents scaled to length 1."""
+        return replace(self, values=self.values / np.sqrt(self.squared_lengths[self.rows]))
+
     def vectors(self, rows: np.ndarray) -> np.ndarray:
         """A few documents as the columns of a dense terms-by-documents array."""
         dense = np.zeros((len(self.terms), len(rows)))

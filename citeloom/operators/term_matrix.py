@@ -51,11 +51,14 @@ class TermMatrix:
     blocks_per_fit: np.ndarray
 
     @classmethod
-    def of(cls, entries: DataFrame, terms: DataFrame, n_fits: int = 1) -> "TermMatrix":
+    def of(
+        cls, entries: DataFrame, terms: DataFrame, n_fits: int = 1, normalize: bool = False
+    ) -> "TermMatrix":
         """Build from ``(doc_id, term_id, weight)`` and ``(term_id, term, doc_freq)`` rows.
 
-        A null ``term_id`` only says that the document exists. With several fits, both tables
-        also have a ``fit`` column, and term ids ascend with it.
+        Repeated entries add up, and ``normalize`` then scales each document to length 1. A null
+        ``term_id`` only says that the document exists. With several fits, both tables also have
+        a ``fit`` column, and term ids ascend with it.
         """
         if "fit" not in terms.columns:
             entries, terms = entries.withColumn("fit", F.lit(0)), terms.withColumn("fit", F.lit(0))
@@ -71,15 +74,15 @@ class TermMatrix:
             fit = int(np.searchsorted(first_key, key, side="right")) - 1
             columns = (rows["doc_id"], rows["term_id"].fill_null(-1), rows["weight"].fill_null(0))
             arrays = (column.to_numpy() for column in columns)
-            yield key, 0, Block.of(fit, key - int(first_key[fit]), *arrays).payload()
+            block = Block.of(fit, key - int(first_key[fit]), *arrays)
+            yield key, 0, (block.normalized() if normalize else block).payload()
 
         fit = F.col("fit")
         offset = F.pmod(F.xxhash64("doc_id"), F.lit(per_fit.tolist())[fit])
         key = (F.lit(first_key.tolist())[fit] + offset).cast("int").alias("key")
         keyed = entries.select(key, "doc_id", "term_id", F.col("weight").cast("double"))
         packed = checkpoint(blocks.build(keyed, int(per_fit.sum()), pack))
-        named = terms.select("fit", "term_id", "term")
-        return cls(packed, named, np.cumsum([0, *n_terms]), per_fit)
+        return cls(packed, terms, np.cumsum([0, *n_terms]), per_fit)
 
     @property
     def n_fits(self) -> int:
@@ -164,7 +167,7 @@ class TermWeights(ABC):
 
     @abstractmethod
     def to_table(self) -> DataFrame:
-        """The weights as ``(fit, term_id, term, values)``."""
+        """The matrix's table of terms, with each term's weights as ``values``."""
 
 
 def _rows(fit: int, ids: np.ndarray, values: np.ndarray, id_name: str = "term_id") -> pa.Table:

@@ -35,17 +35,16 @@ def with_successors(tokens: Column) -> Column:
 
 
 def rewrite(documents: DataFrame, lookup: Lookup, replacement: Column) -> DataFrame:
-    """Replace each token by an expression over its row in ``lookup``; null drops the token.
+    """Replace each ``token`` by an expression over its row in ``lookup``; null drops the token.
 
-    The lookup is keyed by ``token``, or by ``token`` and ``next``. Order is kept, and so are
-    documents that end up empty.
+    Order is kept, and so are documents that end up empty.
     """
-    documents = lookup.ready(documents)
     keys = [name for name in documents.columns if name != "tokens"]
-    places = documents.select(*keys, F.posexplode_outer(with_successors(F.col("tokens"))))
-    matched = lookup.join(places.select(*keys, "pos", "col.token", "col.next"), "left")
+    each_token = F.posexplode_outer("tokens").alias("pos", "token")
+    places = lookup.ready(documents).select(*keys, each_token)
     placed = F.when(replacement.isNotNull(), F.struct("pos", replacement.alias("token")))
-    return matched.groupBy(*keys).agg(F.sort_array(F.collect_list(placed))["token"].alias("tokens"))
+    in_order = F.sort_array(F.collect_list(placed))["token"]
+    return lookup.join(places, "left").groupBy(*keys).agg(in_order.alias("tokens"))
 
 
 class StopWords:

@@ -67,6 +67,11 @@ def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.rank_step(_edges(spark, data_dir)).select("node", "rank")
 
 
+def rank_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-ranked papers of the whole graph."""
+    return graph.top_ranks(pagerank_step(spark, data_dir)).select("place", "node", "rank")
+
+
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each paper's rank comes from each paper that cites it."""
     return graph.rank_contributions(_edges(spark, data_dir))

@@ -49,6 +49,12 @@ PAGERANK_STEP = f"""
 SELECT target AS node, sum(share) AS rank FROM ({_shares(DISTINCT_EDGES)}) GROUP BY ALL
 """
 
+TOP_TEN = f"""
+SELECT row_number() OVER (ORDER BY round(rank, 6) DESC, node)::INT AS place, node, rank
+FROM ({PAGERANK_STEP})
+QUALIFY place <= 10
+"""
+
 RANK_CONTRIBUTIONS = f"""
 SELECT source, target, share, share / sum(share) OVER (PARTITION BY target) AS part_of_rank
 FROM ({_shares(DISTINCT_EDGES)})

@@ -15,6 +15,14 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.documents(articles(spark, data_dir))
 
 
+def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus.with_labels(documents(spark, data_dir))
+
+
+def title_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus.lines_by_folder(read_table(spark, data_dir, "title_files"))
+
+
 def tfidf_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return stop_list(read_table(spark, data_dir, "stop_words"), "tfidf")
 

@@ -19,6 +19,13 @@ def labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.with_labels(corpus.documents(read_table(spark, data_dir, "articles")))
 
 
+def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legend of the labelled corpus: each publication type with its size and number."""
+    documents = corpus.documents(read_table(spark, data_dir, "articles"))
+    sizes = stage(documents.groupBy("category").agg(F.count("*").alias("n_docs")))
+    return corpus.with_labels(sizes)
+
+
 def category_title_folders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -30,7 +37,7 @@ def category_title_folders(
 
 def labelled_dir_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled title per line of a corpus kept as text files in category folders."""
-    lines = corpus.lines_by_folder(read_table(spark, data_dir, "title_files"))
+    lines = inputs.title_lines(spark, data_dir)
     return corpus.with_labels(lines).select("file_path", "line_no", "category", "label", "title")
 
 
@@ -129,5 +136,5 @@ def tfidf_transform(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Weight the titles of the text corpus with the model saved from the articles."""
     output_dir = output_dir or scratch_folder(spark, "tfidf")
     tfidf_vocabulary(spark, data_dir, output_dir)
-    lines = corpus.lines_by_folder(read_table(spark, data_dir, "title_files")).drop("category")
+    lines = inputs.title_lines(spark, data_dir).drop("category")
     return TfidfModel.load(spark, f"{output_dir}/vocabulary").transform(with_terms(lines))

@@ -9,6 +9,7 @@ FROM articles
 WHERE pub_types <> '' AND article_title <> ''
 """
 
+CATEGORY_SIZES = f"SELECT category, count(*) AS n_docs, label FROM ({LABELLED_CORPUS}) GROUP BY ALL"
 TITLES_BY_CATEGORY = f"SELECT doc_id, category, title FROM ({LABELLED_CORPUS})"
 
 SCRUBBED_TITLES = f"""

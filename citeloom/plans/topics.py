@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.dates import leading_year
-from citeloom.jobs.topic_map import LearnedTopics
-from citeloom.operators import mixtures, pca, tsne
+from citeloom.jobs.topic_map import LearnedTopics, infer_mixtures
+from citeloom.operators import mixtures, pca, scores, tsne
 from citeloom.operators.lda import N_TOPICS
 from citeloom.operators.neighbours import neighbour_rows
+from citeloom.operators.preparation import TopicVocabulary
 from citeloom.plans import inputs
 from citeloom.sources.tables import read_table, stream_table
-from citeloom.storage import scratch_folder
-from citeloom.streaming.models import TopicUpdates, save_topic_vocabulary
+from citeloom.storage import exists, scratch_folder, stage
+from citeloom.streaming.models import TopicUpdates
 
 N_NEIGHBOURS = 90
 
@@ -35,7 +36,7 @@ def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def lda_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and save ten topics of the titles; returns each term's weight in each topic."""
     folder = f"{output_dir or scratch_folder(spark, 'lda')}/model"
-    return _learn(spark, data_dir).model().save(folder).topics()
+    return _learn(spark, data_dir).save(folder).topics()
 
 
 def topic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,23 @@ def topic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _learn(spark, data_dir).mixtures()
 
 
+def topic_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten likeliest terms of each learned topic, by which a reader can name it."""
+    return scores.leading_terms(_learn(spark, data_dir).model().topics(), "topic")
+
+
+def new_title_topics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The topic mixtures of the text corpus's titles, under the model saved from the articles."""
+    folder = f"{output_dir or scratch_folder(spark, 'lda')}/model"
+    _learn(spark, data_dir).save(folder)
+    lines = inputs.title_lines(spark, data_dir).withColumnRenamed("title", "article_title")
+    titles = stage(lines.withColumn("doc_id", F.monotonically_increasing_id()))
+    inferred = mixtures.with_dominant_topic(infer_mixtures(titles, folder))
+    return titles.join(inferred, "doc_id").select("file_path", "line_no", "weights", "topic")
+
+
 def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the weight of each topic changes over the years of publication."""
     year = leading_year(F.col("pubmed_pub_date")).alias("year")
@@ -56,8 +74,10 @@ def stream_lda_update(
     """Learn ten topics from the stream of articles; returns the stored model's term weights."""
     folder = output_dir or scratch_folder(spark, "topic-updates")
     vocabulary = f"{folder}/vocabulary"
-    save_topic_vocabulary(inputs.articles(spark, data_dir), *_language(spark, data_dir), vocabulary)
-    job = TopicUpdates(spark, folder, vocabulary)
+    if not exists(spark, f"{folder}/checkpoint"):
+        articles = inputs.articles(spark, data_dir)
+        TopicVocabulary.fit(articles, *_language(spark, data_dir))[0].save(vocabulary)
+    job = TopicUpdates(spark, folder, TopicVocabulary.load(spark, vocabulary))
     job.catch_up(stream_table(spark, data_dir, "articles", spread=True))
     return job.model().topics()
 

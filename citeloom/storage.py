@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -112,7 +114,21 @@ def read_stored(
     """Read a table by its schema; one that was never written is empty."""
     if not exists(spark, folder):
         return local_table(spark, [], schema)
-    return spark.read.format(file_format).schema(schema).options(**options or {}).load(folder)
+    with _listing_by_cores(spark):
+        return spark.read.format(file_format).schema(schema).options(**options or {}).load(folder)
+
+
+@contextmanager
+def _listing_by_cores(spark: SparkSession) -> Iterator[None]:
+    """Unless told otherwise, list partitions with a task per core instead of a task per folder."""
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
 
 
 def partition_folder(folder: str, column: str, value: object) -> str:

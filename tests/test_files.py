@@ -4,6 +4,7 @@ import ast
 import csv
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -44,6 +45,13 @@ def test_csv_is_what_a_standard_reader_expects(spark, tmp_path_factory, values):
     assert_same_rows(by_schema, [row[1:] for row in rows])
 
 
+def test_header_files_are_checked_against_a_schema_or_typed_by_inference(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"id,score\r\n007,1.5\r\n")
+    assert_same_rows(csv_files.read_header_files(spark, str(tmp_path)), [(7, 1.5)])
+    with pytest.raises(Exception, match="header does not conform"):
+        csv_files.read_header_files(spark, str(tmp_path), "score string, id string").collect()
+
+
 def test_writing_a_source_again_replaces_only_its_own_output(spark, tmp_path):
     folder = str(tmp_path / "edges")
     first = [("kept", "1", "2"), ("changed", "1", "3"), ("emptied: a/b", "1", "4")]

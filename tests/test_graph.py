@@ -11,7 +11,9 @@ from tests.support import assert_same_rows, physical_plan, table, tuples
 
 
 def edges_of(spark, pairs):
-    return local_table(spark, [tuple(map(str, pair)) for pair in pairs], "source string, target string")
+    return local_table(
+        spark, [tuple(map(str, pair)) for pair in pairs], "source string, target string"
+    )
 
 
 def test_a_source_splits_its_rank_over_distinct_targets(spark):

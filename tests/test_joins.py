@@ -21,8 +21,12 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, at_scale, skewed, how):
-    names = spark.range(0, 600, 2).select((F.col("id") % 400).alias("key"), F.hex("id").alias("name"))
-    assert_same_rows(salted_join(skewed, names, ["key"], how), tuples(skewed.join(names, "key", how)))
+    names = spark.range(0, 600, 2).select(
+        (F.col("id") % 400).alias("key"), F.hex("id").alias("name")
+    )
+    assert_same_rows(
+        salted_join(skewed, names, ["key"], how), tuples(skewed.join(names, "key", how))
+    )
 
 
 def test_hot_keys_are_cut_into_small_pieces(at_scale, skewed):

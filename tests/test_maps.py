@@ -26,7 +26,9 @@ def points_of(spark, vectors: np.ndarray):
 def crowded(n: int) -> np.ndarray:
     """A third of the points are copies of one, a third lie on a grid and so tie in distance."""
     rng = np.random.default_rng(0)
-    parts = [np.full((n // 3, 3), 0.5), rng.integers(0, 3, (n // 3, 3)) / 2, rng.random((n // 3, 3))]
+    parts = [
+        np.full((n // 3, 3), 0.5), rng.integers(0, 3, (n // 3, 3)) / 2, rng.random((n // 3, 3))
+    ]
     return rng.permutation(np.vstack(parts))
 
 
@@ -82,14 +84,18 @@ def test_affinities_of_the_mixtures(spark, data_dir, mixes):
 
 @pytest.mark.parametrize("n", [3, 120, 600])
 def test_affinities_where_the_perplexity_is_out_of_reach(spark, n):
-    assert_are_affinities(tsne.affinities(points_of(spark, crowded(n)), 3), np.arange(n), crowded(n))
+    assert_are_affinities(
+        tsne.affinities(points_of(spark, crowded(n)), 3), np.arange(n), crowded(n)
+    )
 
 
 @pytest.mark.parametrize("n", [0, 1, 2])
 def test_hardly_any_points(spark, n):
     points = points_of(spark, np.eye(3)[:n])
     assert tsne.affinities(points, 3).count() == n * (n - 1)
-    places = tuples(tsne.Tsne(exaggerations=(2, 1)).layout(points, "id", "vector", 3).select("x", "y"))
+    places = tuples(
+        tsne.Tsne(exaggerations=(2, 1)).layout(points, "id", "vector", 3).select("x", "y")
+    )
     assert len(places) == n and np.isfinite(places).all()
 
 
@@ -103,7 +109,9 @@ def test_dense_projection_matches_an_eigendecomposition(spark, data_dir, mixes):
 
 def test_a_direction_without_variance_gives_zero(spark):
     line = points_of(spark, np.array([[0.1, 0.7, 0.2], [0.4, 0.3, 0.2]]))
-    assert_same_rows(pca.project_dense(line, "vector", 3).drop("vector"), [(0, 0.25, 0.0), (1, -0.25, 0.0)])
+    assert_same_rows(
+        pca.project_dense(line, "vector", 3).drop("vector"), [(0, 0.25, 0.0), (1, -0.25, 0.0)]
+    )
     copies = points_of(spark, np.array([[0.1, 0.7, 0.2]] * 3))
     assert tuples(pca.project_dense(copies, "vector", 3).select("x", "y")) == [(0, 0)] * 3
 

@@ -144,7 +144,9 @@ def test_the_tagger_tells_an_unknown_word_by_its_neighbours(spark, either_path):
     training = documents_of(spark, ["the cat", "to dig"] * 50)
     tagger = ContextTagger.fit(training, local_table(spark, entries, LEXICON_SCHEMA))
     tagged = tagger.content_lemmas(documents_of(spark, ["the mix", "to mix", "to", ""]))
-    assert_same_rows(tagged, [(0, ["mix"], ["NOUN"]), (1, ["mix"], ["VERB"]), (2, [], []), (3, [], [])])
+    assert_same_rows(
+        tagged, [(0, ["mix"], ["NOUN"]), (1, ["mix"], ["VERB"]), (2, [], []), (3, [], [])]
+    )
 
 
 def test_the_tagger_beats_the_baselines_on_words_held_out_of_the_lexicon(spark, data_dir):

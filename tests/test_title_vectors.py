@@ -188,13 +188,17 @@ def test_the_kmeans_job_and_its_cluster_profiles(spark, data_dir, dense, tmp_pat
 def test_the_category_sweep_refits_every_step(spark, data_dir, dense, tmp_path, monkeypatch):
     monkeypatch.setattr(title_clusters, "_STEPS_PER_MATRIX", 9)
     steps = defaultdict(list)
-    for step, *row in sorted(tuples(plans.cumulative_category_clustering(spark, data_dir, str(tmp_path)))):
+    for step, *row in sorted(
+        tuples(plans.cumulative_category_clustering(spark, data_dir, str(tmp_path)))
+    ):
         steps[step].append(row)
     assert list(steps) == sorted(set(dense.labels))
     for step, rows in steps.items():
         labels, n_docs, n_terms, sizes, score = zip(*rows)
         assert labels == tuple(range(step + 1))
-        assert list(n_docs) == list(map(sum, sizes)) == np.bincount(dense.labels)[: step + 1].tolist()
+        assert list(n_docs) == list(
+            map(sum, sizes)
+        ) == np.bincount(dense.labels)[: step + 1].tolist()
         assert set(n_terms) == {dense.vectors[dense.labels <= step].any(axis=0).sum()}
         assert np.array(score) == pytest.approx(plain_homogeneity(np.array(sizes)))
 
