@@ -29,7 +29,7 @@ ROWS_PER_SALT = Limit("citeloom.rowsPerSalt", 50_000)
 INLINE_VALUES = Limit("citeloom.inlineValues", 5_000)
 
 # Per-term model weights above this size stay on the cluster, as a table.
-MODEL_BYTES = Limit("citeloom.modelBytes", 128 << 20)
+MODEL_BYTES = Limit("citeloom.modelBytes", 256 << 20)
 
 # The number of non-zero entries in one block of a document-term matrix.
 BLOCK_ENTRIES = Limit("citeloom.blockEntries", 1_000_000)

@@ -16,7 +16,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.limits import BLOCK_ENTRIES, MODEL_BYTES
@@ -41,6 +41,11 @@ PerDocument = Callable[[Block, np.ndarray], np.ndarray]
 Kernel = Callable[[Block, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
+def broadcast_capacity(spark: SparkSession, width: int) -> int:
+    """The most terms whose weights of ``width`` columns are held in memory."""
+    return MODEL_BYTES.of(spark) // (8 * width)
+
+
 @dataclass(frozen=True)
 class TermMatrix:
     """Checkpointed ``Block`` rows. Fit ``f`` owns term ids ``bounds[f]`` to ``bounds[f + 1]``."""
@@ -129,7 +134,7 @@ class TermMatrix:
         return BroadcastWeights(self, values)
 
     def _can_broadcast(self, width: int) -> bool:
-        return self.bounds[-1] * width * 8 <= MODEL_BYTES.of(self.blocks.sparkSession)
+        return self.bounds[-1] <= broadcast_capacity(self.blocks.sparkSession, width)
 
 
 class TermWeights(ABC):
@@ -219,7 +224,7 @@ class BroadcastWeights(TermWeights):
                 yield shard, block.index, (ids[rows], sums[rows])
 
         # Each remaining part is at most one copy of the weights, which bounds what is collected.
-        copies = min(MODEL_BYTES.of(spark) // max(self.values.nbytes, 1), blocks.FAN_IN)
+        copies = min(MODEL_BYTES.of(spark) // max(2 * self.values.nbytes, 1), blocks.FAN_IN)
         n_parts = int(self.matrix.blocks_per_fit.max())
         partials = self.matrix.each(task)
         collected = blocks.collect(blocks.reduce_parts(partials, n_parts, copies, _add_sparse))

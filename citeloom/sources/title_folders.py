@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
-from citeloom.storage import BLANK_PARTITION, partition_folder, read_stored
+from citeloom.storage import BLANK_PARTITION, partition_folder, read_stored, replacing
 
 _TITLE_SCHEMA = "doc_id long, title string"
 
@@ -14,15 +14,9 @@ def write_title_folders(corpus: DataFrame, folder: str, titles_per_file: int = 2
 
     Rebalancing shares a dominant category among several tasks.
     """
-    (
-        corpus.select("doc_id", "title", "category")
-        .hint("rebalance", "category")
-        .write.mode("overwrite")
-        .options(**WRITE_OPTIONS, maxRecordsPerFile=titles_per_file)
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("category")
-        .csv(folder)
-    )
+    titles = corpus.select("doc_id", "title", "category").hint("rebalance", "category")
+    writer = replacing(titles, folder).options(**WRITE_OPTIONS, maxRecordsPerFile=titles_per_file)
+    writer.partitionBy("category").csv(folder)
 
 
 def read_title_folders(spark: SparkSession, folder: str) -> DataFrame:

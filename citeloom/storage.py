@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_SPARK_OUTPUT = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -40,9 +41,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier result in ``folder``, but never any other files."""
+    file_system, location = _locate(rows.sparkSession, folder)
+    if file_system.exists(location):
+        own = file_system.globStatus(location.suffix(f"/{_SPARK_OUTPUT}")) or []
+        if len(own) < len(file_system.listStatus(location)):
+            raise FileExistsError(f"{folder} holds files that are not the result of a job.")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def save_table(rows: DataFrame, folder: str) -> DataFrame:
     """Make ``rows`` the content of a Parquet table and return that table."""
-    rows.write.mode("overwrite").parquet(folder)
+    replacing(rows, folder).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from citeloom import storage
+from citeloom.operators.joins import Lookup
 
 _MARKER = "_delivery-"
+_PILE_RATIO = 4
 
 
 @dataclass(frozen=True)
@@ -71,70 +73,77 @@ class Snapshot(_Stored):
     good state survives a crash in mid-write, and storage does not grow with the deliveries.
     """
 
+    def last_delivery(self) -> int:
+        """The delivery that wrote the current state, or -1."""
+        return self._latest()[0]
+
     def has_applied(self, delivery: int) -> bool:
-        latest = self._latest()
-        return latest is not None and latest[0] >= delivery
+        return self.last_delivery() >= delivery
+
+    def stored_bytes(self) -> int:
+        _, slot = self._latest()
+        return storage.stored_bytes(self.spark, f"{self.folder}/{slot}") if slot else 0
 
     def read(self) -> DataFrame:
-        latest = self._latest()
-        if latest is None:
+        _, slot = self._latest()
+        if not slot:
             return storage.local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{latest[1]}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{slot}")
 
     def replace(self, rows: DataFrame, delivery: int) -> None:
-        latest = self._latest()
-        spare = f"{self.folder}/{'b' if latest and latest[1] == 'a' else 'a'}"
-        self._conform(rows).write.mode("overwrite").parquet(spare)
+        spare = f"{self.folder}/{'b' if self._latest()[1] == 'a' else 'a'}"
+        storage.save_table(self._conform(rows), spare)
         storage.touch(self.spark, f"{spare}/{_MARKER}{delivery}")
 
-    def _latest(self) -> tuple[int, str] | None:
+    def _latest(self) -> tuple[int, str]:
         markers = storage.paths_matching(self.spark, f"{self.folder}/[ab]/{_MARKER}*")
         slots = (path.rsplit("/", 2)[1:] for path in markers)
-        return max(((int(name.removeprefix(_MARKER)), slot) for slot, name in slots), default=None)
+        written = [(int(marker.removeprefix(_MARKER)), slot) for slot, marker in slots]
+        return max(written, default=(-1, ""))
 
 
 @dataclass(frozen=True)
 class MergedTable(_Stored):
     """A table with one row per ``key``, into which deliveries are merged.
 
-    It is plain Parquet, divided into hash buckets of the key; a merge rewrites only the buckets it
-    touches. Choose ``buckets`` for the table's final size and keep it.
+    ``combine`` reduces the stored and new rows of each key to one. Rewriting the table for every
+    delivery would cost its whole size each time. So a delivery's rows are stored beside the table
+    and laid over it on reading, and the table is rewritten only when they have piled up to a
+    quarter of its size. Over time, a merge thus costs in proportion to the delivery.
     """
 
     key: str
-    buckets: int = 16
+    combine: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
-        return self._bucketed(self.folder).drop("bucket")
-
-    def merge(
-        self, changes: DataFrame, delivery: int, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Merge ``changes`` in. ``combine`` reduces stored and new rows to one row per key.
-
-        Buckets cannot be replaced atomically, so their new rows are first written aside. A
-        repeated delivery finds them there and only publishes them again.
-        """
-        pending = f"{self.folder}-pending"
-        if delivery == 0 and not storage.exists(self.spark, pending):
-            self._publish(self._with_bucket(combine(changes)))
+        recent = self._recent()
+        if not storage.exists(self.spark, recent.folder):
+            return self._base.read()
+        return self._overlaid(recent.read())
+
+    def merge(self, changes: DataFrame, delivery: int) -> None:
+        if self._base.has_applied(delivery):
+            return
+        combined = self.combine(self._conform(changes))
+        if self._base.last_delivery() < 0:
+            self._base.replace(combined, delivery)
             return
-        marker = f"{pending}/{_MARKER}{delivery}"
-        if not storage.exists(self.spark, marker):
-            touched = self._with_bucket(changes).select("bucket").distinct().collect()
-            in_touched = F.col("bucket").isin([row.bucket for row in touched])
-            stored = self._bucketed(self.folder).where(in_touched).drop("bucket")
-            merged = combine(self._conform(changes).unionByName(stored))
-            self._with_bucket(merged).write.mode("overwrite").parquet(pending)
-            storage.touch(self.spark, marker)
-        self._publish(self._bucketed(pending))
-
-    def _bucketed(self, folder: str) -> DataFrame:
-        return storage.read_stored(self.spark, folder, f"{self.schema}, bucket int")
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
-        return self._conform(rows, bucket.alias("bucket"))
-
-    def _publish(self, rows: DataFrame) -> None:
-        storage.replace_partitions(rows.hint("rebalance", "bucket"), self.folder, "bucket")
+        recent = self._recent()
+        recent.append(combined, delivery)
+        piled_up = storage.stored_bytes(self.spark, recent.folder)
+        if piled_up * _PILE_RATIO > self._base.stored_bytes():
+            self._base.replace(self.read(), delivery)
+
+    @property
+    def _base(self) -> Snapshot:
+        return Snapshot(self.spark, f"{self.folder}/base", self.schema)
+
+    def _recent(self) -> DeliveryLog:
+        folder = f"{self.folder}/changes-after-{self._base.last_delivery()}"
+        return DeliveryLog(self.spark, folder, self.schema)
+
+    def _overlaid(self, changes: DataFrame) -> DataFrame:
+        """Only the rows of changed keys are shuffled, as long as those keys can be broadcast."""
+        changed, base = Lookup(changes.select(self.key), self.key), self._base.read()
+        merged = self.combine(changed.join(base, "left_semi").unionByName(changes))
+        return self._conform(changed.join(base, "left_anti").unionByName(merged))

@@ -103,6 +103,15 @@ def test_points_keep_every_digit_in_bounded_files(spark, tmp_path):
     assert sorted(path.read_text().count("\n") for path in tmp_path.glob("*.csv")) == [1, 4, 4]
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    located = local_table(spark, [(0.0, 0.0)], "x double, y double")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            line_files.write_points(located, str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_point_is_exactly_two_finite_decimal_numbers(spark):
     good = {"1 2": (1, 2), "  -.5   +4.2E-4 ": (-0.5, 4.2e-4), "3. 1e3": (3, 1000)}
     bad = [None, "", "1", "1 2 3", "1,2", "NaN 1", "1 Infinity", "1e999 1", "1\t2", "1 2\n", "1d 2"]
