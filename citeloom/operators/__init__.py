@@ -1 +1,10 @@
-"""Transformations from DataFrames to DataFrames, and the models fitted on them."""
+"""Transformations from DataFrames to DataFrames, and the models fitted on them.
+
+Feed:       links, articles
+Graph:      graph, publications
+Text:       corpus, tokens, phrases, tagger, preparation, tfidf
+Vectors:    kmeans, pca and lda, all on term_matrix (with sparse and seeding); centres, scores
+Points:     points, cure (with agglomerate)
+Mixtures:   mixtures, neighbours (with cells), tsne (with mesh)
+Shared:     joins, ordering, blocks
+"""

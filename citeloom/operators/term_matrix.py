@@ -57,10 +57,16 @@ class TermMatrix:
 
     @classmethod
     def of(
-        cls, entries: DataFrame, terms: DataFrame, n_fits: int = 1, normalize: bool = False
+        cls,
+        entries: DataFrame,
+        terms: DataFrame,
+        size: Column,
+        n_fits: int = 1,
+        normalize: bool = False,
     ) -> "TermMatrix":
-        """Build from ``(doc_id, term_id, weight)`` and ``(term_id, term, doc_freq)`` rows.
+        """Build from ``(doc_id, term_id, weight)`` and ``(term_id, term)`` rows.
 
+        ``size``, an aggregate over a fit's terms, gives its number of entries.
         Repeated entries add up, and ``normalize`` then scales each document to length 1. A null
         ``term_id`` only says that the document exists. With several fits, both tables also have
         a ``fit`` column, and term ids ascend with it.
@@ -68,7 +74,7 @@ class TermMatrix:
         if "fit" not in terms.columns:
             entries, terms = entries.withColumn("fit", F.lit(0)), terms.withColumn("fit", F.lit(0))
         n_terms, n_entries = np.zeros((2, n_fits), dtype=np.int64)
-        for fit, *sizes in terms.groupBy("fit").agg(F.count("*"), F.sum("doc_freq")).collect():
+        for fit, *sizes in terms.groupBy("fit").agg(F.count("*"), size).collect():
             n_terms[fit], n_entries[fit] = sizes
         even_share = max(-(-n_entries.sum() // _MIN_BLOCKS), _MIN_BLOCK_ENTRIES)
         block_entries = min(even_share, BLOCK_ENTRIES.of(entries.sparkSession))

@@ -9,9 +9,10 @@ defaults and formatting are Spark expressions in ``citeloom.operators.articles``
 import gzip
 import io
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Generator, Iterable, Iterator
 from itertools import batched
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,14 @@ from citeloom.functions.links import DATA_SUFFIX, scanned_file_name
 FILE, RECORD, DELETION = "file", "record", "deletion"
 READABLE = "ok"
 
+_RECORD_TAG, _DELETION_TAG = "PubmedArticle", "DeleteCitation"
+_ENTRY_TAGS = {_RECORD_TAG, _DELETION_TAG, "PubmedBookArticle"}
 _READ_BYTES = 1 << 20
 _ENTRIES_PER_BATCH = 2_000
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
+_Reader = Callable[[Element], object]
+
 
 def _at(name: str, path: str, data_type: DataType | None = None) -> StructField:
     return StructField(name, data_type or StringType(), metadata={"path": path})
@@ -106,8 +111,9 @@ def read_entries(files: DataFrame, fields: Iterable[str] | None = None) -> DataF
 
     Every file gives one ``FILE`` entry with its ``status``. A readable file also gives a
     ``RECORD`` per citation, with the ``fields`` of ``RECORD_SCHEMA`` that were asked for, and a
-    ``DELETION`` per withdrawn ``pmid``; ``position`` keeps their document order. Files are
-    streamed, so a task holds one compressed file and one batch of entries, never a whole tree.
+    ``DELETION`` per withdrawn ``pmid``; ``position`` keeps their document order. The XML is
+    streamed, never held as a tree. Only a file's extracted values wait in memory until its end
+    shows it to be sound, and they are about as large as the compressed file.
     """
     wanted = {"pmid", *(RECORD_SCHEMA.names if fields is None else fields)}
     record_schema = _struct(*(field for field in RECORD_SCHEMA if field.name in wanted))
@@ -118,21 +124,17 @@ def read_entries(files: DataFrame, fields: Iterable[str] | None = None) -> DataF
         StructField("position", LongType()),
         *(StructField(field.name, _plain(field.dataType)) for field in record_schema),
     )
-    arrow_schema = to_arrow_schema(schema)
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for name, packed in zip(batch["file_name"].to_pylist(), batch["content"]):
-                content = packed.as_py()
-                status = _status(content)
-                yield {"file_name": name, "kind": FILE, "status": status}
-                if status == READABLE:
-                    for position, entry in enumerate(_walk(content, record_schema)):
-                        yield {"file_name": name, "position": position, **entry}
+    arrow_schema, read_record = to_arrow_schema(schema), _reader(record_schema)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in batched(entries(batches), _ENTRIES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(group, arrow_schema)
+        for batch in batches:
+            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+                numbered = enumerate(_entries(content.as_py(), read_record))
+                entries = ({"file_name": name, "position": n, **entry} for n, entry in numbered)
+                groups = batched(entries, _ENTRIES_PER_BATCH)
+                held = [pa.RecordBatch.from_pylist(group, arrow_schema) for group in groups]
+                verdict = held[-1][-1:]
+                yield from held if verdict["status"][0].as_py() == READABLE else [verdict]
 
     return files.select("file_name", "content").mapInArrow(unpack, schema)
 
@@ -146,56 +148,59 @@ def _plain(data_type: DataType) -> DataType:
     return data_type
 
 
-def _status(content: bytes | None) -> str:
-    """Check a whole file without building a tree. A gzip fault outranks an XML fault."""
-    if not content:
-        return "missing"
-    with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
-        pieces = iter(lambda: stream.read(_READ_BYTES), b"")
+def _entries(content: bytes | None, read_record: _Reader) -> Iterator[dict]:
+    """A file's entries up to any fault, then its status. A gzip fault outranks an XML fault."""
+    status = "missing"
+    if content:
         try:
-            well_formed = _is_well_formed(pieces)
-            for _ in pieces:
-                pass
+            with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
+                status = yield from _walk(stream, read_record)
+                while stream.read(_READ_BYTES):
+                    pass
         except (OSError, EOFError, zlib.error):
-            return "bad_gzip"
-    return READABLE if well_formed else "bad_xml"
+            status = "bad_gzip"
+    yield {"kind": FILE, "status": status, "position": None}
 
 
-def _is_well_formed(pieces: Iterator[bytes]) -> bool:
-    parser = ElementTree.XMLParser(target=object())
+def _walk(stream: io.IOBase, read_record: _Reader) -> Generator[dict, None, str]:
     try:
-        for piece in pieces:
-            parser.feed(piece)
-        parser.close()
+        for _, element in ElementTree.iterparse(stream):
+            if element.tag not in _ENTRY_TAGS:
+                continue
+            if element.tag == _RECORD_TAG:
+                yield {"kind": RECORD, **read_record(element)}
+            elif element.tag == _DELETION_TAG:
+                yield from ({"kind": DELETION, "pmid": _text(e)} for e in element.iter("PMID"))
+            element.clear()
     except (ElementTree.ParseError, LookupError, ValueError):
-        return False
-    return True
+        # The last two are how the parser reports an encoding that it does not know.
+        return "bad_xml"
+    return READABLE
 
 
-def _walk(content: bytes, record_schema: StructType) -> Iterator[dict]:
-    with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == "PubmedArticle":
-                yield {"kind": RECORD, **_value(element, record_schema)}
-                element.clear()
-            elif element.tag == "DeleteCitation":
-                for pmid in element.iter("PMID"):
-                    yield {"kind": DELETION, "pmid": _value(pmid, StringType())}
-                element.clear()
-            elif element.tag == "PubmedBookArticle":
-                element.clear()
-
-
-def _value(element: ElementTree.Element | None, data_type: DataType):
-    if element is None:
-        return None
-    if isinstance(data_type, StringType):
-        return ("".join(element.itertext()) if len(element) else element.text) or None
-    values = {}
-    for field in data_type.fields:
-        path, inner = field.metadata["path"], field.dataType
-        if isinstance(inner, ArrayType):
-            values[field.name] = [_value(e, inner.elementType) for e in element.findall(path)]
-        else:
-            values[field.name] = _value(element.find(path), inner)
-    return values
+def _text(element: Element) -> str | None:
+    return ("".join(element.itertext()) if len(element) else element.text) or None
+
+
+def _reader(data_type: DataType) -> _Reader:
+    """The function that turns an element into a value of a declared type."""
+    if not isinstance(data_type, StructType):
+        return _text
+    readers = [(field.name, _field_reader(field)) for field in data_type]
+    return lambda element: {name: read(element) for name, read in readers}
+
+
+def _field_reader(field: StructField) -> _Reader:
+    path = field.metadata["path"]
+    if isinstance(field.dataType, ArrayType):
+        read_item = _reader(field.dataType.elementType)
+        return lambda parent: [read_item(element) for element in parent.findall(path)]
+    tags, read = path.split("/"), _reader(field.dataType)
+
+    def read_first(element: Element):
+        for tag in tags:
+            if (element := element.find(tag)) is None:
+                return None
+        return read(element)
+
+    return read_first
