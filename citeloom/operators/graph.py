@@ -29,7 +29,7 @@ def edges_of_articles(articles: DataFrame) -> DataFrame:
         "source_file",
         trim_white_space(F.col("pmid")).alias("source"),
         F.split("reference_ids", ",").alias("pieces"),
-    ).select("source_file", "source", F.explode("pieces").alias("target"))
+    ).select("source_file", "source", F.explode_outer("pieces").alias("target"))
     return keep_numeric_targets(pieces.withColumn("target", trim_white_space(F.col("target"))))
 
 

@@ -86,7 +86,8 @@ class Phrases:
             .where(is_first | is_joint)
             .groupBy(*keys)
             .agg(
-                F.first("tokens", ignorenulls=True).alias("tokens"),
+                # Not ``first``, which copies the list again for every further row of the group.
+                F.flatten(F.collect_list("tokens")).alias("tokens"),
                 F.sort_array(F.collect_list(F.when(is_joint, F.col("pos") + 1))).alias("joints"),
             )
         )
@@ -95,11 +96,13 @@ class Phrases:
 
 def _merged(tokens: Column, joints: Column) -> Column:
     """``joints`` are the ascending numbers of the tokens that may be joined to the next."""
-    stretches = F.zip_with(
-        F.array_prepend(joints, 0),
-        F.array_append(joints, F.size(tokens)),
-        lambda start, end: F.array_join(F.slice(tokens, start + 1, end - start), _GAP),
-    )
-    text = F.concat(F.array_join(stretches, _JOINT), F.lit(_GAP))
+
+    def marks_up_to(joint: Column, index: Column) -> Column:
+        n_plain = joint - F.coalesce(F.get(joints, index - 1), F.lit(0)) - 1
+        return F.array_append(F.array_repeat(F.lit(_GAP), n_plain), _JOINT)
+
+    marks = F.flatten(F.transform(joints, marks_up_to))
+    marked = F.zip_with(tokens, marks, lambda t, mark: F.concat(t, F.coalesce(mark, F.lit(_GAP))))
+    text = F.array_join(marked, "")
     resolved = F.regexp_replace(text, f"{_JOINT}([^{_JOINT}{_GAP}]*+).", f"_$1{_GAP}")
     return F.when(F.size(joints) > 0, F.array_remove(F.split(resolved, _GAP), "")).otherwise(tokens)

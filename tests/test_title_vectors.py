@@ -144,6 +144,13 @@ def test_tiny_corpora(spark, titles, n_axes):
     assert loadings.T @ loadings == pytest.approx(np.diag(np.arange(2) < n_axes) * 1.0, abs=1e-9)
 
 
+def test_rare_titles_among_many_copies_still_set_the_components(spark):
+    n_copies = 20_000
+    plane = pca.fit_plane(matrix_of(spark, ["aa bb cc"] * n_copies + ["dd", "ee", "ee"]))
+    exact = np.linalg.eigvalsh(np.cov(np.eye(3), fweights=[n_copies, 1, 2], ddof=0))[:0:-1]
+    assert numbers(plane.documents().drop("fit")).var(axis=0) == pytest.approx(exact, rel=0.005)
+
+
 def test_titles_that_share_no_term_go_to_the_shortest_centre(spark, either_path):
     entries = [(0, "aa", 1.0), (1, "bb", 0.5), (2, "cc", 0.5), (3, "aa", 1.0)]
     index = CentreIndex.of(local_table(spark, entries, "cluster int, term string, weight double"))
