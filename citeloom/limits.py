@@ -37,6 +37,9 @@ BLOCK_ENTRIES = Limit("citeloom.blockEntries", 1_000_000)
 # The number of vectors in one cell of a neighbour search or a t-SNE layout.
 CELL_POINTS = Limit("citeloom.cellPoints", 8_192)
 
+# The number of links that one task reduces in a search for connected components.
+LINKS_PER_TASK = Limit("citeloom.linksPerTask", 1_000_000)
+
 # The most distinct positions that one CURE task clusters.
 CURE_POINTS = Limit("citeloom.curePoints", 500_000)
 

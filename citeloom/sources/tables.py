@@ -45,6 +45,10 @@ SCHEMAS = {
     "topic_mixes": "mix_id long, weights array<double>",
     "stop_words": "word string, list_name string",
     "lexicon": "token string, lemma string, pos string",
+    "article_stream": "doc_id long, source_file string, arrived_at timestamp, article_title string",
+    "tagged_titles": (
+        "title_id long, split string, words array<struct<token string, pos string, lemma string>>"
+    ),
 }
 
 # A table with less than this per core is read by too few tasks to keep every core busy.
@@ -55,17 +59,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """Read a table. ``spread`` deals a small one out to all cores, ahead of costly parsing."""
     path = f"{data_dir}/{name}.parquet"
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _spread(rows, path) if spread else rows
+    return spread_out(rows, path) if spread else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Follow a table as a stream: every Parquet file added to it is new input."""
     # The file source takes a plain path for a folder; as a pattern it may also name one file.
     rows = spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _spread(rows, f"{data_dir}/{name}.parquet") if spread else rows
+    return spread_out(rows, f"{data_dir}/{name}.parquet") if spread else rows
 
 
-def _spread(rows: DataFrame, path: str) -> DataFrame:
+def spread_out(rows: DataFrame, path: str) -> DataFrame:
+    """Deal rows read from ``path`` out to all cores, if the files there are small."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if stored_bytes(spark, path) >= cores * _SPREAD_BELOW_BYTES_PER_CORE:
