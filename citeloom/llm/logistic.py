@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 
@@ -9,17 +10,17 @@ import numpy as np
 SparseRow = tuple[np.ndarray, np.ndarray]
 
 _MIN_EXAMPLES = 5
-_CALIBRATION_EVERY = 4
-_PASSES = 3
-_LEARNING_RATE = 1.0
-_L1_PENALTY = 1.0
+_FOLDS = 3
+_RIDGE = 0.1
+_MAX_WEIGHTS = 400
 # A feature needs this chi-squared statistic, which chance gives to about one in a million.
 _MIN_EVIDENCE = 24.0
+_SETTLED = 1e-4
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A linear model whose logistic output is a calibrated probability."""
+    """A linear model whose logistic output is a probability."""
 
     weights: np.ndarray
     bias: float
@@ -33,21 +34,21 @@ class Classifier:
 
 
 def fit(rows: Sequence[SparseRow], labels: np.ndarray, n_features: int) -> Classifier | None:
-    """Learn boolean ``labels`` from rows in random order; None if a class has under five rows.
+    """Learn boolean ``labels``; None if a class has under five rows.
 
-    Every fourth row of each class is held out and used only to calibrate the scores.
+    The model is calibrated on the scores that each row gets from a model fitted without it.
     """
     if min(labels.sum(), (~labels).sum()) < _MIN_EXAMPLES:
         return None
-    place_in_class = np.where(labels, np.cumsum(labels), np.cumsum(~labels))
-    is_held_out = place_in_class % _CALIBRATION_EVERY == 0
-    training = [row for row, held in zip(rows, is_held_out, strict=True) if not held]
-    is_telling = _telling_features(training, labels[~is_held_out], n_features)
-    training = [(at[is_telling[at]], values[is_telling[at]]) for at, values in training]
-    raw = _follow_the_leader(training, labels[~is_held_out], n_features)
-    scores = np.array([raw.score(rows[place]) for place in np.flatnonzero(is_held_out)])
-    slope, intercept = calibrate(scores, labels[is_held_out])
-    return Classifier((slope * raw.weights).astype(np.float32), slope * raw.bias + intercept)
+    folds = np.where(labels, np.cumsum(labels), np.cumsum(~labels)) % _FOLDS
+    scores = np.zeros(len(rows))
+    for fold in range(_FOLDS):
+        others = folds != fold
+        model = _regress(list(compress(rows, others)), labels[others], n_features)
+        scores[~others] = [model.score(row) for row in compress(rows, ~others)]
+    slope, intercept = calibrate(scores, labels)
+    model = _regress(rows, labels, n_features)
+    return Classifier(slope * model.weights, slope * model.bias + intercept)
 
 
 def calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -58,53 +59,59 @@ def calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """
     n_true, n_false = labels.sum(), (~labels).sum()
     targets = np.where(labels, (n_true + 1) / (n_true + 2), 1 / (n_false + 2))
-    inputs = np.column_stack([scores, np.ones(len(scores))])
-    prior = np.array([0.0, np.log((n_true + 1) / (n_false + 1))])
-
-    def loss(line: np.ndarray) -> float:
-        odds = inputs @ line
-        return (np.logaddexp(0, odds) - targets * odds).sum()
-
-    line, step = prior, np.ones(2)
-    while np.abs(step).max() > 1e-8:
-        predicted = _sigmoid(inputs @ line)
-        curvature = inputs.T * (predicted * (1 - predicted)) @ inputs + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (predicted - targets))
-        while np.abs(step).max() > 1e-8 and loss(line - step) >= loss(line):
-            step /= 2
-        line = line - step
-    return tuple(map(float, line if line[0] > 0 else prior))
+    slope, intercept = _newton(scores[:, None], targets).tolist()
+    return (slope, intercept) if slope > 0 else (0.0, float(np.log(n_true / n_false)))
 
 
-def _sigmoid(odds):
-    return 0.5 + 0.5 * np.tanh(0.5 * odds)
+def _regress(rows: Sequence[SparseRow], labels: np.ndarray, n_features: int) -> Classifier:
+    chosen = _telling_features(rows, labels, n_features)
+    columns = np.full(n_features, len(chosen), np.int16)
+    columns[chosen] = np.arange(len(chosen))
+    inputs = np.zeros((len(rows), len(chosen) + 1))
+    for dense, (places, values) in zip(inputs, rows, strict=True):
+        dense[columns.take(places)] = values
+    *learned, bias = _newton(inputs[:, :-1], labels).tolist()
+    weights = np.zeros(n_features, np.float32)
+    weights[chosen] = learned
+    return Classifier(weights, bias)
 
 
 def _telling_features(rows: Sequence[SparseRow], labels: np.ndarray, n_features: int) -> np.ndarray:
-    """Which features occur in one class so much more often that chance cannot explain it."""
+    """The features that most clearly occur more in one class. All others keep weight zero.
+
+    Without this, the many words of a long text would add up to a score by chance alone.
+    """
     counts = np.zeros((2, n_features), np.float32)
     for (places, _), label in zip(rows, labels, strict=True):
-        counts[int(label), places] += 1
-    present, share = counts.sum(axis=0), labels.mean()
-    variance = present * (1 - present / len(rows)) * share * (1 - share)
-    excess = np.maximum(np.abs(counts[1] - present * share) - 0.5, 0)
-    return excess**2 > _MIN_EVIDENCE * variance
-
-
-def _follow_the_leader(rows: Sequence[SparseRow], labels: np.ndarray, n_features: int) -> Classifier:
-    """Minimise log loss with an L1 penalty by FTRL-Proximal (McMahan et al., 2013)."""
-    pulls, squares = np.zeros((2, n_features + 1))
-
-    def weights_at(places) -> np.ndarray:
-        shrunk = np.maximum(np.abs(pulls[places]) - _L1_PENALTY, 0)
-        return -np.sign(pulls[places]) * shrunk * _LEARNING_RATE / (1 + np.sqrt(squares[places]))
-
-    with_bias = [(np.append(places, n_features), np.append(values, 1)) for places, values in rows]
-    for _ in range(_PASSES):
-        for (places, values), label in zip(with_bias, labels, strict=True):
-            weights, before = weights_at(places), squares[places]
-            gradient = (_sigmoid(weights @ values) - label) * values
-            squares[places] = after = before + gradient**2
-            pulls[places] += gradient - (np.sqrt(after) - np.sqrt(before)) / _LEARNING_RATE * weights
-    weights = weights_at(slice(None))
-    return Classifier(weights[:-1], float(weights[-1]))
+        counts[int(label)][places] += 1
+    seen = np.flatnonzero(counts.sum(axis=0) >= _MIN_EXAMPLES)
+    present, share = counts[:, seen].sum(axis=0), labels.mean()
+    variance = present * (1 - present / (len(rows) + 1)) * share * (1 - share)
+    evidence = np.maximum(np.abs(counts[1, seen] - present * share) - 0.5, 0) ** 2 / variance
+    strongest = np.argsort(-evidence, kind="stable")[:_MAX_WEIGHTS]
+    return seen[strongest[evidence[strongest] > _MIN_EVIDENCE]]
+
+
+def _newton(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The weights, and last the bias, with the least log loss plus a ridge penalty."""
+    inputs = np.column_stack([inputs, np.ones(len(inputs))])
+    ridge = np.append(np.full(inputs.shape[1] - 1, _RIDGE), 1e-9)
+
+    def loss(weights: np.ndarray) -> float:
+        odds = inputs @ weights
+        return (np.logaddexp(0, odds) - targets * odds).sum() + ridge @ weights**2 / 2
+
+    weights, step = np.zeros(len(ridge)), np.ones(len(ridge))
+    while np.abs(step).max() > _SETTLED:
+        predicted = _sigmoid(inputs @ weights)
+        scaled = inputs * np.sqrt(predicted * (1 - predicted))[:, None]
+        gradient = inputs.T @ (predicted - targets) + ridge * weights
+        step = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), gradient)
+        while np.abs(step).max() > _SETTLED and loss(weights - step) >= loss(weights):
+            step /= 2
+        weights = weights - step
+    return weights
+
+
+def _sigmoid(odds):
+    return 0.5 + 0.5 * np.tanh(0.5 * odds)

@@ -1,7 +1,7 @@
 """Keeping documents that are fit for training: two fixed rules, then learned probabilities.
 
 The learned part is logistic regression on hashed word and character n-grams, fitted to labelled
-documents and calibrated on a held-out part of them. Scoring is one pass over Arrow batches, with
+documents and calibrated by cross-validation. Scoring is one pass over Arrow batches, with
 no shuffle, and the model has a fixed size of 4 MiB per label.
 """
 
@@ -76,8 +76,13 @@ def features(text: bytes) -> SparseRow:
     """Which word n-grams occur, and the root of each character n-gram's share.
 
     The first lets a single word weigh in a long text; the second describes the text as a whole.
+    A word that repeats the one before it is replaced by the length of the run so far, so that
+    stuffing is learned for all words at once.
     """
-    words, _ = bucket_counts(word_hashes(plain_words(text)), _WORD_ORDERS, _BUCKET_BITS)
+    hashes = word_hashes(plain_words(text))
+    positions = np.arange(len(hashes), dtype=np.uint64)
+    repeats = positions - np.maximum.accumulate(positions * (hashes != np.roll(hashes, 1)))
+    words, _ = bucket_counts(np.where(repeats > 0, repeats, hashes), _WORD_ORDERS, _BUCKET_BITS)
     characters = code_points(text.decode(errors="replace"))
     grams, counts = bucket_counts(characters, _CHARACTER_ORDERS, _BUCKET_BITS)
     shares = _CHARACTER_WEIGHT * np.sqrt(counts / counts.sum())
