@@ -110,17 +110,25 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return pack_for_training(read_documents(spark, data_dir), tokenizer_dir).drop("ids")
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    pieces = training_pieces(read_documents(spark, data_dir), tokenizer_dir)
+    return packing.place_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def pack_for_training(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of a corpus in sequences of 1024 tokens, with their ids and a checksum of them."""
+def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """A corpus encoded and cut to fit the sequences, with each piece's ids and their checksum."""
     encoder = Encoder(documents.sparkSession, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
-    placed = packing.pack(documents, encoder, SEQUENCE_TOKENS, END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return placed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    pieces = packing.cut_pieces(documents, encoder, SEQUENCE_TOKENS, END_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def pack_for_training(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The columns of ``packed_pieces`` for any corpus, followed by the ``ids`` themselves."""
+    placed = packing.place_pieces(training_pieces(documents, tokenizer_dir), SEQUENCE_TOKENS)
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
