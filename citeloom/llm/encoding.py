@@ -103,7 +103,7 @@ def _segments(
 ) -> Segments:
     """Cut before the last white space of a run, and between a letter and punctuation."""
     data, bounds = utf8_buffer(texts)
-    kinds = byte_kinds.take(data)
+    kinds = np.frombuffer(data.tobytes().translate(byte_kinds), np.uint8)
     here, following = kinds[:-1], kinds[1:]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = (here & _SPACE != 0) & (following & _VISIBLE != 0)
@@ -112,7 +112,8 @@ def _segments(
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     segments = binary_array(data, cuts).dictionary_encode()
-    encoded = pa.array(_look_up(tokenizer, known, segments.dictionary.to_pylist()), pa.binary())
+    distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
+    encoded = pa.array(_look_up(tokenizer, known, distinct), pa.binary())
     ids, id_bounds = utf8_buffer(encoded.take(segments.indices))
     return Segments(
         data, ids.view(ID_TYPE), cuts, id_bounds // ID_TYPE.itemsize, np.searchsorted(cuts, bounds)
@@ -122,8 +123,10 @@ def _segments(
 def _look_up(tokenizer: Tokenizer, known: dict[bytes, bytes], segments: list[bytes]) -> list[bytes]:
     found = list(map(known.get, segments))
     missing = [place for place, ids in enumerate(found) if ids is None]
-    if len(known) + len(missing) > _REMEMBERED_SEGMENTS:
-        known.clear()
+    if len(known) > _REMEMBERED_SEGMENTS:
+        # Common segments are met first, so the later half is the one to forget.
+        for _ in range(len(known) // 2):
+            known.popitem()
     texts = [segments[place].decode(errors="replace") for place in missing]
     encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
     for place, encoding in zip(missing, encodings, strict=True):
