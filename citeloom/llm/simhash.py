@@ -14,7 +14,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.llm.batches import ids_and_texts, text_slices, utf8_list
@@ -145,26 +145,25 @@ class SimHash:
         Each split hides under half as many bits as the last, and a bucket with ``h`` hidden bits
         holds at most ``2 ** h`` distinct fingerprints, so three or four depths always suffice.
         """
-        spark = prints.sparkSession
-        crowd, masks = prints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0]
-        while masks:
-            finer = [(mask, covering_masks(self.radius, mask)) for mask in masks]
-            families = local_table(spark, finer, "mask long, family array<long>")
-            entries = (
-                crowd.join(F.broadcast(families), "mask")
-                .select("fingerprint", F.explode("family").alias("mask"))
-                .withColumn("shown", F.col("fingerprint").bitwiseAND(F.col("mask")))
-            )
-            if masks != [0]:
-                entries = stage(entries.distinct())
+        entries = _entries(prints, F.lit(np.array(covering_masks(self.radius), np.int64)))
+        while True:
             sizes = entries.groupBy("mask", "shown").count()
             crowded = stage(sizes.where(F.col("count") > self.bucket_size).drop("count"))
-            masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
-            if masks:
-                is_crowded = Lookup(crowded, "mask", "shown")
-                crowd = is_crowded.join(entries, "left_semi")
-                entries = is_crowded.join(entries, "left_anti")
-            yield entries
+            masks = crowded.select("mask").distinct().collect()
+            if not masks:
+                yield entries
+                return
+            is_crowded = Lookup(crowded, "mask", "shown")
+            yield is_crowded.join(entries, "left_anti")
+            finer = [(mask, covering_masks(self.radius, mask)) for (mask,) in masks]
+            families = local_table(prints.sparkSession, finer, "mask long, family array<long>")
+            crowd = Lookup(families, "mask").join(is_crowded.join(entries, "left_semi"))
+            entries = stage(_entries(crowd, F.col("family")).distinct())
+
+
+def _entries(prints: DataFrame, masks: Column) -> DataFrame:
+    masked = prints.select("fingerprint", F.explode(masks).alias("mask"))
+    return masked.withColumn("shown", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
 def _link_buckets(buckets: pa.ListArray, radius: int) -> pa.RecordBatch:
