@@ -34,14 +34,17 @@ MODEL_BYTES = Limit("citeloom.modelBytes", 256 << 20)
 # The number of non-zero entries in one block of a document-term matrix.
 BLOCK_ENTRIES = Limit("citeloom.blockEntries", 1_000_000)
 
-# The number of vectors in one cell of a neighbour search or a t-SNE layout.
-CELL_POINTS = Limit("citeloom.cellPoints", 8_192)
+# The number of vectors in one cell of a neighbour search or a t-SNE layout, at every size.
+CELL_POINTS = Limit("citeloom.cellPoints", 4_096)
+
+# The longest reference list whose pairs are all counted in a search for co-cited papers.
+SHORT_LIST = Limit("citeloom.shortList", 500)
 
 # The number of links that one task reduces in a search for connected components.
 LINKS_PER_TASK = Limit("citeloom.linksPerTask", 1_000_000)
 
-# The most distinct positions that one CURE task clusters.
-CURE_POINTS = Limit("citeloom.curePoints", 500_000)
+# The most distinct positions that one CURE task accepts. It never changes a result.
+CURE_POINTS = Limit("citeloom.curePoints", 2_000_000)
 
 
 def shuffle_width(spark: SparkSession) -> int:

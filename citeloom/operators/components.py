@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from citeloom.limits import LINKS_PER_TASK
 from citeloom.operators.joins import Lookup
-from citeloom.storage import stage
+from citeloom.storage import Relay, scratch_scope, stage
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -26,15 +26,17 @@ def component_roots(links: DataFrame) -> DataFrame:
     to itself and links with a null end change nothing.
     """
     one, other = (links[name] for name in links.columns)
-    forest = stage(
+    relay = Relay(links.sparkSession)
+    forest = relay.stage(
         links.where(one != other).select(
             F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
         )
     )
     tasks = 1 + forest.count() // LINKS_PER_TASK.of(links.sparkSession)
-    forest = _contract(forest.repartition(tasks))
+    forest = relay.stage(_contract(forest.repartition(tasks)))
     while not _is_flat(forest):
-        forest = _contract(_to_grandparents(forest).repartition(tasks, "node"))
+        with scratch_scope(links.sparkSession):
+            forest = relay.stage(_contract(_to_grandparents(forest).repartition(tasks, "node")))
     return forest
 
 
@@ -59,7 +61,7 @@ def _contract(links: DataFrame) -> DataFrame:
         if held := list(batches):
             yield stars(*pa.concat_batches(held).columns)
 
-    return stage(links.mapInArrow(task, links.schema))
+    return links.mapInArrow(task, links.schema)
 
 
 def _to_grandparents(forest: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,6 +19,22 @@ BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _SPARK_OUTPUT = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_GLOB_CHARACTERS = re.compile(r"[\\{}\[\]*?]")
+# Beyond this many paths, listing their folder once is cheaper than asking about each.
+_PATHS_ASKED_SINGLY = 100
+
+
+class _OpenScope:
+    """The folders made in the current ``scratch_scope``. A copy sent along with a task is blank."""
+
+    def __init__(self):
+        self.made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+    def __reduce__(self):
+        return type(self), ()
+
+
+_scope = _OpenScope()
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -57,15 +74,67 @@ def save_table(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a table was written to its end."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def load_or_save(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table in ``folder``, which is computed only if no complete one is there."""
+    if is_complete(spark, folder):
+        return spark.read.parquet(folder)
+    return save_table(compute(), folder)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives any executor."""
-    return save_table(rows, scratch_folder(rows.sparkSession, "stage"))
+    return save_table(rows, _scoped(scratch_folder(rows.sparkSession, "stage")))
+
+
+def stage_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like ``stage``, but a filter on ``column`` then opens only the files that it needs."""
+    folder = _scoped(scratch_folder(rows.sparkSession, "stage"))
+    rows.write.partitionBy(column).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``stage`` for binary blocks, which gain nothing from a columnar format."""
     scratch_root(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _scoped(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
+
+
+class Relay:
+    """``stage`` for a loop. Two folders take turns, so a table lasts until the next but one."""
+
+    def __init__(self, spark: SparkSession):
+        self._folders = [_scoped(scratch_folder(spark, "relay")) for _ in range(2)]
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        self._folders.reverse()
+        return save_table(rows, self._folders[0])
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, delete the scratch tables and checkpoints made within, and no others."""
+    made: list[str] = []
+    token = _scope.made.set(made)
+    try:
+        yield
+    finally:
+        _scope.made.reset(token)
+        for folder in made:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+
+
+def _scoped(new_folder: str) -> str:
+    if (made := _scope.made.get()) is not None:
+        made.append(new_folder)
+    return new_folder
 
 
 @contextmanager
@@ -115,6 +184,20 @@ def paths_matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def existing_children(spark: SparkSession, folder: str, names: Sequence[str]) -> list[str]:
+    """The paths of those ``names`` that exist in a folder, without listing it for just a few."""
+    file_system, location = _locate(spark, folder)
+    if len(names) > _PATHS_ASKED_SINGLY and file_system.exists(location):
+        present = {status.getPath().getName() for status in file_system.listStatus(location)}
+        return [f"{folder}/{name}" for name in names if name in present]
+    return [f"{folder}/{name}" for name in names if exists(spark, f"{folder}/{name}")]
+
+
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers see no wildcards."""
+    return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it exists."""
     file_system, location = _locate(spark, path)
@@ -150,8 +233,19 @@ def _listing_by_cores(spark: SparkSession) -> Iterator[None]:
 
 def partition_folder(folder: str, column: str, value: object) -> str:
     """The folder in which a partitioned write puts the rows with ``column = value``."""
+    return f"{folder}/{_partition_name(column, value)}"
+
+
+def existing_partitions(
+    spark: SparkSession, folder: str, column: str, values: Sequence[object]
+) -> list[str]:
+    """The folders of those ``values`` that have been written."""
+    return existing_children(spark, folder, [_partition_name(column, value) for value in values])
+
+
+def _partition_name(column: str, value: object) -> str:
     name = _ESCAPED_IN_FOLDER_NAMES.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
-    return f"{folder}/{column}={name or BLANK_PARTITION}"
+    return f"{column}={name or BLANK_PARTITION}"
 
 
 def replace_partitions(
@@ -178,7 +272,6 @@ def replace_partitions(
         return
     key = columns[0]
     emptied = covering.select(key).distinct().join(rows.select(key).distinct(), key, "left_anti")
-    for (value,) in emptied.toLocalIterator():
-        partition = partition_folder(folder, key, value)
-        if exists(spark, partition):
-            writer(local_table(spark, [], rows.drop(*columns).schema)).save(partition)
+    values = emptied.toArrow()[key].to_pylist()
+    for partition in existing_partitions(spark, folder, key, values):
+        writer(local_table(spark, [], rows.drop(*columns).schema)).save(partition)
