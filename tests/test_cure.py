@@ -108,14 +108,21 @@ def test_copies_are_fused_exactly_before_a_chunk_counts_as_too_large(spark, sett
     )
 
 
-def test_a_chunk_too_large_for_a_task_still_counts_every_point(spark, settings):
+@pytest.mark.parametrize("limit", [300, 10**6])
+def test_no_limit_changes_the_representatives_of_overlapping_groups(spark, settings, limit):
+    settings(limits.CURE_POINTS, limit)
+    xy = np.random.default_rng(0).normal(np.repeat([[0, 0], [1, 0], [0, 2]], 100, axis=0))
+    points = dict(enumerate(map(tuple, np.vstack([xy, xy[:60]]).tolist())))
+    rows = local_table(spark, [("big", n, *point) for n, point in points.items()], POINT_SCHEMA)
+    found = chunk_representatives(rows, "chunk").drop("chunk")
+    assert_same_rows(found, plain_cure.local_rows(points))
+
+
+def test_a_chunk_too_large_for_a_task_is_refused(spark, settings):
     settings(limits.CURE_POINTS, 100)
-    xy = blobs(300)
-    points = local_table(spark, [("big", n, *p) for n, p in enumerate(xy.tolist())], POINT_SCHEMA)
-    clusters = chunk_representatives(points, "chunk").where("rep_no = 0")
-    means = xy.reshape(7, 300, 2).mean(axis=1).tolist()
-    expected = [(300 * n, 300, *mean) for n, mean in enumerate(means)]
-    assert_same_rows(clusters.select("cluster", "n_points", "mean_x", "mean_y"), expected)
+    rows = [("big", n, *point) for n, point in enumerate(blobs(15).tolist())]
+    with pytest.raises(ValueError, match="'big' has 105 distinct positions"):
+        chunk_representatives(local_table(spark, rows, POINT_SCHEMA), "chunk")
 
 
 def test_a_large_pool_is_reduced_in_levels(spark):
