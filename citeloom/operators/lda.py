@@ -41,12 +41,12 @@ class Lda:
     prior: float = 0.1
     seed: int = 100
     passes: int = 10
-    batches: int = 1
+    batches: int = 3
     decay: float = 0.5
     max_iterations: int = 100
 
     def start(self, matrix: TermMatrix) -> TermWeights:
-        """Topics that lean toward the clusters of a sample.
+        """Topics that lean toward a first clustering of the documents.
 
         From flat topics, short titles tend to settle with subjects merged or split.
         """
@@ -64,13 +64,16 @@ class Lda:
         return matrix.stored_weights(table, self.n_topics, peak_width=2 * self.n_topics)
 
     def fit(self, matrix: TermMatrix) -> TermWeights:
-        """Visit all documents ``passes`` times, updating the topics ``batches`` times a pass."""
-        strengths = self.start(matrix)
-        for number in range(self.passes * self.batches):
-            counts = self.expected_counts(strengths, number, self.batches)
-            rate = max((1 + number) ** -self.decay, 1 / self.batches)
+        """Visit all documents ``passes`` times, updating the topics ``batches`` times a pass.
+
+        Update ``t`` moves the topics by the share ``(2 + t) ** -decay`` toward what its batch
+        says. The last pass counts all documents at once, so that each weighs the same in the end.
+        """
+        strengths, shares = self.start(matrix), matrix.mini_batches(self.batches)
+        for number, batch in enumerate(shares * (self.passes - 1)):
+            counts, rate = self.expected_counts(strengths, batch), (2 + number) ** -self.decay
             strengths = self._blend(strengths, 1 - rate, counts, rate * self.batches)
-        return strengths
+        return self._blend(strengths, 0, self.expected_counts(strengths), 1)
 
     def absorb(self, strengths: TermWeights) -> TermWeights:
         """Add what new documents teach to what is known (Broderick et al., 2013).
@@ -83,18 +86,18 @@ class Lda:
             posterior = self._blend(strengths, 1, self.expected_counts(posterior), 1)
         return posterior
 
-    def expected_counts(self, strengths: TermWeights, number: int = 0, of: int = 1) -> TermWeights:
-        """How often each topic is expected to have produced each term, in one mini-batch."""
+    def expected_counts(self, strengths: TermWeights, batch: TermMatrix | None = None):
+        """How often each topic is expected to have produced each term, in a batch or in all."""
         totals = _topic_totals(strengths)
 
         def expect(block: Block, rows: np.ndarray):
-            batch, term_odds = block.mini_batch(number, of), _odds(rows, totals)
-            topic_odds = np.exp(digamma(self._infer(batch, term_odds)))
-            chance = np.einsum("nk,nk->n", topic_odds[batch.rows], term_odds[batch.columns])
-            explained = replace(batch, values=batch.values / (chance + _TINY))
+            term_odds = _odds(rows, totals)
+            topic_odds = np.exp(digamma(self._infer(block, term_odds)))
+            chance = np.einsum("nk,nk->n", topic_odds[block.rows], term_odds[block.columns])
+            explained = replace(block, values=block.values / (chance + _TINY))
             return explained.transposed_times(topic_odds) * term_odds, np.zeros(self.n_topics)
 
-        return strengths.sweep(expect)[0]
+        return strengths.sweep(expect, batch)[0]
 
     def mixtures(self, strengths: TermWeights) -> DataFrame:
         """``(doc_id, weights)``: each document's share of every topic, by topic number."""

@@ -1,4 +1,9 @@
-"""A first clustering of a bounded sample, from which k-means and LDA start."""
+"""A first clustering of all documents in one pass, from which k-means and LDA start.
+
+Every block clusters its own documents. The centres, weighted by their sizes, are then clustered in
+turn, level by level (Guha et al., "Clustering Data Streams", 2003). So every document has a say,
+and no task sees more than a block or a few hundred centres.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -9,84 +14,121 @@ from citeloom.operators import blocks
 from citeloom.operators.sparse import Block
 from citeloom.operators.term_matrix import TermMatrix
 
-_SAMPLE_DOCS = 2_048
-_TRIES = 3
-_CANDIDATES_PER_SEED = 8
-_REFINEMENTS = 20
+# A summary has this many times more clusters than are wanted, so that merging has a choice.
+_SPARE_CLUSTERS = 2
+_MERGE_TRIES = 3
+_CANDIDATES_PER_SEED = 4
+_REFINEMENTS = 15
+# A centre is passed on with its heaviest terms only; the passes that follow fill in the rest.
+_TERMS_PER_CENTRE = 500
+
+# The sizes of some clusters, and their centres' entries: cluster, term id and value.
+_Summary = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Seeds:
-    """For each fit, the sizes of ``k`` clusters, and their centres on the sample's terms."""
+    """For each fit, the sizes of ``k`` clusters and the entries of their centres."""
 
     sizes: np.ndarray
-    sparse_centres: dict[int, tuple[np.ndarray, np.ndarray]]
+    entries: dict[int, list[np.ndarray]]
 
     @classmethod
     def of(cls, matrix: TermMatrix, k: int, seed: int) -> "Seeds":
-        """Cluster each fit's sample, scaled to unit vectors, several times and keep the best."""
-        per_block = -(-_SAMPLE_DOCS // matrix.blocks_per_fit)
-
-        def draw(block: Block) -> Iterator[blocks.Row]:
-            if block.index < _SAMPLE_DOCS:
-                yield block.fit, block.index, block.documents(0, per_block[block.fit]).entries()
-
-        def cluster(fit: int, drawn: blocks.Parts) -> Iterator[blocks.Row]:
-            sample = Block.of(fit, 0, *map(np.concatenate, zip(*drawn.values()))).normalized()
-            rng = np.random.default_rng(seed)
-            tries = (_refine(sample, _spread_seeds(sample, k, rng), rng) for _ in range(_TRIES))
-            centres, sizes = min(tries, key=lambda t: _distances(sample, t[0]).min(axis=1).sum())
-            yield fit, 0, (sizes, (sample.terms, centres))
-
-        found = blocks.collect(blocks.gather(matrix.each(draw), matrix.n_fits, cluster))
+        """Cluster each fit's documents, scaled to unit vectors."""
+        ample = _SPARE_CLUSTERS * k
+
+        def summarise(block: Block) -> Iterator[blocks.Row]:
+            rng = np.random.default_rng([seed, block.index])
+            summary = _summarise(block.normalized(), np.ones(block.n_docs), ample, rng, tries=1)
+            yield block.fit, block.index, summary
+
+        def conclude(fit: int, summaries: blocks.Parts) -> Iterator[blocks.Row]:
+            yield fit, 0, _merge(list(summaries.values()), k, seed)
+
+        few = blocks.reduce_parts(
+            matrix.each(summarise),
+            int(matrix.blocks_per_fit.max()),
+            at_most=blocks.FAN_IN,
+            combine=lambda summaries: _merge(summaries, ample, seed),
+        )
         seeds = cls(np.zeros((matrix.n_fits, k)), {})
-        for fit, [outcome] in found.items():
-            seeds.sizes[fit], seeds.sparse_centres[fit] = outcome
+        for fit, [summary] in blocks.collect(blocks.gather(few, matrix.n_fits, conclude)).items():
+            seeds.sizes[fit], *seeds.entries[fit] = summary
         return seeds
 
     def centres(self, fit: int, term_ids: np.ndarray) -> np.ndarray:
         """The centres' entries for some terms, as a terms-by-k array."""
-        values = np.zeros((len(term_ids), self.sizes.shape[1]))
-        if fit in self.sparse_centres:
-            known_ids, known_values = self.sparse_centres[fit]
-            _, asked, known = np.intersect1d(term_ids, known_ids, return_indices=True)
-            values[asked] = known_values[known]
-        return values
-
-
-def _distances(sample: Block, centres: np.ndarray) -> np.ndarray:
-    squared = sample.squared_lengths[:, None] - 2 * sample.times(centres) + (centres**2).sum(axis=0)
+        dense = np.zeros((len(term_ids), self.sizes.shape[1]))
+        if fit in self.entries:
+            clusters, terms, values = self.entries[fit]
+            asked, order = np.isin(terms, term_ids), np.argsort(term_ids)
+            rows = order[np.searchsorted(term_ids, terms[asked], sorter=order)]
+            dense[rows, clusters[asked]] = values[asked]
+        return dense
+
+
+def _merge(summaries: list[_Summary], k: int, seed: int) -> _Summary:
+    sizes, _, terms, values = map(np.concatenate, zip(*summaries))
+    ids = np.concatenate([n * len(own) + ids for n, (own, ids, _, _) in enumerate(summaries)])
+    filled = np.flatnonzero(sizes)
+    centres = Block.of(
+        0,
+        0,
+        np.append(ids, filled),
+        np.append(terms, np.full(len(filled), -1)),
+        np.append(values, np.zeros(len(filled))),
+    )
+    return _summarise(centres, sizes[centres.doc_ids], k, np.random.default_rng(seed), _MERGE_TRIES)
+
+
+def _summarise(
+    points: Block, weights: np.ndarray, k: int, rng: np.random.Generator, tries: int
+) -> _Summary:
+    """The best of several clusterings of weighted points."""
+    starts = (_spread_seeds(points, weights, k, rng) for _ in range(tries))
+    outcomes = (_refine(points, weights, start, rng) for start in starts)
+    centres, sizes = min(outcomes, key=lambda o: weights @ _distances(points, o[0]).min(axis=1))
+    heaviest = np.argsort(-centres, axis=0, kind="stable")[:_TERMS_PER_CENTRE]
+    values = np.take_along_axis(centres, heaviest, axis=0)
+    kept = (values > 0) & (sizes > 0)
+    return sizes, np.nonzero(kept)[1], points.terms[heaviest[kept]], values[kept]
+
+
+def _distances(points: Block, centres: np.ndarray) -> np.ndarray:
+    squared = points.squared_lengths[:, None] - 2 * points.times(centres) + (centres**2).sum(axis=0)
     return np.maximum(squared, 0)
 
 
-def _spread_seeds(sample: Block, k: int, rng: np.random.Generator) -> np.ndarray:
+def _spread_seeds(points: Block, weights: np.ndarray, k: int, rng: np.random.Generator):
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
-    seeds = sample.vectors(rng.integers(sample.n_docs, size=1))
-    costs = _distances(sample, seeds)[:, 0]
+    seeds = points.vectors(rng.choice(points.n_docs, 1, p=weights / weights.sum()))
+    gaps = _distances(points, seeds)[:, 0]
     while seeds.shape[1] < k:
-        odds = costs / costs.sum() if costs.any() else None
-        candidates = sample.vectors(rng.choice(sample.n_docs, _CANDIDATES_PER_SEED, p=odds))
-        outcomes = np.minimum(_distances(sample, candidates), costs[:, None])
-        best = outcomes.sum(axis=0).argmin()
-        seeds, costs = np.column_stack([seeds, candidates[:, best]]), outcomes[:, best]
+        odds = weights * gaps / (weights @ gaps) if gaps.any() else None
+        candidates = points.vectors(rng.choice(points.n_docs, _CANDIDATES_PER_SEED, p=odds))
+        outcomes = np.minimum(_distances(points, candidates), gaps[:, None])
+        best = (weights @ outcomes).argmin()
+        seeds, gaps = np.column_stack([seeds, candidates[:, best]]), outcomes[:, best]
     return seeds
 
 
-def _refine(sample: Block, centres: np.ndarray, rng: np.random.Generator):
-    """Improve seeds by Hartigan's rule, moving a random half of the documents at a time.
+def _refine(points: Block, weights: np.ndarray, centres: np.ndarray, rng: np.random.Generator):
+    """Improve seeds by Hartigan's rule, moving a random half of the points at a time.
 
     Short titles mostly share no term with any seed. Nearest-centre steps would then pour them all
     into the first cluster, whose short mean keeps attracting the rest. Hartigan's rule charges a
-    document the true change in cost of joining or leaving a cluster, which lets small ones grow.
+    point the true change in cost of joining or leaving a cluster, which lets small ones grow.
     """
-    k = centres.shape[1]
-    costs = _distances(sample, centres)
+    k, own = centres.shape[1], weights[:, None]
+    costs = _distances(points, centres)
     clusters = (costs + 1e-9 * rng.random(costs.shape)).argmin(axis=1)
+    weighted = points.scaled(weights)
     for _ in range(_REFINEMENTS):
-        sums, sizes = sample.sums_by(clusters, k)
+        sums, sizes = weighted.sums_by(clusters, k)[0], np.bincount(clusters, weights, k)
         centres = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
         is_own = clusters[:, None] == np.arange(k)
-        charge = np.where(is_own, sizes / np.maximum(sizes - 1, 1), sizes / (sizes + 1))
-        cheapest = (_distances(sample, centres) * charge - 1e-12 * is_own).argmin(axis=1)
-        clusters = np.where(rng.random(sample.n_docs) < 0.5, cheapest, clusters)
+        charge = sizes / np.where(is_own, np.maximum(sizes - own, 1), sizes + own)
+        cheapest = (_distances(points, centres) * charge - 1e-12 * is_own).argmin(axis=1)
+        clusters = np.where(rng.random(points.n_docs) < 0.5, cheapest, clusters)
     return centres, sizes

@@ -25,7 +25,7 @@ class Block:
     """Documents in compressed sparse rows, in a fixed pseudo-random order.
 
     ``columns`` index into ``terms``, the block's own term ids in ascending order. ``index``
-    counts the blocks of one ``fit``.
+    counts the blocks of one ``fit``. ``labels``, if any, has a number for each document.
     """
 
     fit: int
@@ -35,10 +35,17 @@ class Block:
     terms: np.ndarray
     columns: np.ndarray
     values: np.ndarray
+    labels: np.ndarray | None = None
 
     @classmethod
     def of(
-        cls, fit: int, index: int, doc_ids: np.ndarray, term_ids: np.ndarray, values: np.ndarray
+        cls,
+        fit: int,
+        index: int,
+        doc_ids: np.ndarray,
+        term_ids: np.ndarray,
+        values: np.ndarray,
+        labels: np.ndarray | None = None,
     ) -> "Block":
         """From entries in any order; repeated ones, which must be equal, add up.
 
@@ -51,7 +58,8 @@ class Block:
         rows, columns = np.divmod(cells, max(len(terms), 1))
         starts = np.searchsorted(rows, np.arange(len(first) + 1))
         sums = np.bincount(cell, values[real]).astype(float)
-        return cls(fit, index, doc_ids[first], starts, terms, columns.astype(np.int32), sums)
+        own = None if labels is None else labels[first]
+        return cls(fit, index, doc_ids[first], starts, terms, columns.astype(np.int32), sums, own)
 
     def payload(self) -> tuple:
         """The block as plain values, in the order that the constructor takes them."""
@@ -66,31 +74,22 @@ class Block:
         """The document of each entry."""
         return np.repeat(np.arange(self.n_docs), np.diff(self.starts))
 
-    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The block as arguments for ``of``."""
-        return (
-            np.append(self.doc_ids[self.rows], self.doc_ids),
-            np.append(self.terms[self.columns], np.full(self.n_docs, -1)),
-            np.append(self.values, np.zeros(self.n_docs)),
-        )
-
-    def documents(self, start: int, stop: int) -> "Block":
-        """A run of the documents, which thanks to their order is a random sample."""
+    def mini_batch(self, number: int, of: int) -> "Block":
+        """One of ``of`` runs of the documents, each a random sample, with just its own terms."""
+        start, stop = self.n_docs * number // of, self.n_docs * (number + 1) // of
         starts = self.starts[start : stop + 1]
         held = slice(starts[0], starts[-1])
-        return replace(
-            self,
-            doc_ids=self.doc_ids[start:stop],
-            starts=starts - starts[0],
-            columns=self.columns[held],
-            values=self.values[held],
+        used, columns = np.unique(self.columns[held], return_inverse=True)
+        return Block(
+            self.fit,
+            self.index,
+            self.doc_ids[start:stop],
+            starts - starts[0],
+            self.terms[used],
+            columns.astype(np.int32),
+            self.values[held],
         )
 
-    def mini_batch(self, number: int, per_pass: int) -> "Block":
-        """One of ``per_pass`` runs that together hold every document once."""
-        turn = number % per_pass
-        return self.documents(self.n_docs * turn // per_pass, self.n_docs * (turn + 1) // per_pass)
-
     @cached_property
     def squared_lengths(self) -> np.ndarray:
         return np.bincount(self.rows, self.values**2, self.n_docs)
@@ -99,6 +98,10 @@ class Block:
         """The same documents scaled to length 1."""
         return replace(self, values=self.values / np.sqrt(self.squared_lengths[self.rows]))
 
+    def scaled(self, factors: np.ndarray) -> "Block":
+        """The same documents, each multiplied by its factor."""
+        return replace(self, values=self.values * factors[self.rows])
+
     def vectors(self, rows: np.ndarray) -> np.ndarray:
         """A few documents as the columns of a dense terms-by-documents array."""
         dense = np.zeros((len(self.terms), len(rows)))

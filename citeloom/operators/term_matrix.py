@@ -11,7 +11,7 @@ term ids. They then share every pass over the data.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -24,7 +24,7 @@ from citeloom.operators import blocks
 from citeloom.operators.blocks import Row
 from citeloom.operators.joins import salted_join
 from citeloom.operators.sparse import Block
-from citeloom.storage import checkpoint, stage
+from citeloom.storage import checkpoint, stage, stage_by
 
 # Small matrices are still cut into this many blocks, unless those would be tiny. The cut depends
 # on the data alone, so results are the same on any cluster.
@@ -69,7 +69,7 @@ class TermMatrix:
         ``size``, an aggregate over a fit's terms, gives its number of entries.
         Repeated entries add up, and ``normalize`` then scales each document to length 1. A null
         ``term_id`` only says that the document exists. With several fits, both tables also have
-        a ``fit`` column, and term ids ascend with it.
+        a ``fit`` column, and term ids ascend with it. A ``label`` column stays with the documents.
         """
         if "fit" not in terms.columns:
             entries, terms = entries.withColumn("fit", F.lit(0)), terms.withColumn("fit", F.lit(0))
@@ -80,18 +80,19 @@ class TermMatrix:
         block_entries = min(even_share, BLOCK_ENTRIES.of(entries.sparkSession))
         per_fit = np.maximum(-(-n_entries // block_entries), 1)
         first_key = np.cumsum(per_fit) - per_fit
+        carried = ["label"] if "label" in entries.columns else []
 
         def pack(key: int, rows: pa.Table) -> Iterator[Row]:
             fit = int(np.searchsorted(first_key, key, side="right")) - 1
             columns = (rows["doc_id"], rows["term_id"].fill_null(-1), rows["weight"].fill_null(0))
-            arrays = (column.to_numpy() for column in columns)
+            arrays = (column.to_numpy() for column in (*columns, *rows.select(carried).columns))
             block = Block.of(fit, key - int(first_key[fit]), *arrays)
             yield key, 0, (block.normalized() if normalize else block).payload()
 
         fit = F.col("fit")
         offset = F.pmod(F.xxhash64("doc_id"), F.lit(per_fit.tolist())[fit])
         key = (F.lit(first_key.tolist())[fit] + offset).cast("int").alias("key")
-        keyed = entries.select(key, "doc_id", "term_id", F.col("weight").cast("double"))
+        keyed = entries.select(key, "doc_id", "term_id", F.col("weight").cast("double"), *carried)
         packed = checkpoint(blocks.build(keyed, int(per_fit.sum()), pack))
         return cls(packed, terms, np.cumsum([0, *n_terms]), per_fit)
 
@@ -121,6 +122,17 @@ class TermMatrix:
         """The block rows that ``task`` yields for every block."""
         return blocks.each(self.blocks, lambda _, payload: task(Block(*payload)))
 
+    def mini_batches(self, count: int) -> list["TermMatrix"]:
+        """Random shares of the documents, stored apart so that sweeping one reads no other."""
+
+        def split(key: int, payload: tuple) -> Iterator[Row]:
+            for number in range(count):
+                if (batch := Block(*payload).mini_batch(number, count)).n_docs:
+                    yield key, number, batch.payload()
+
+        stored = stage_by(blocks.each(self.blocks, split), "part")
+        return [replace(self, blocks=stored.where(F.col("part") == n)) for n in range(count)]
+
     def new_weights(self, initial: PerTerm, peak_width: int) -> "TermWeights":
         """Weights set to ``initial(fit, term ids)`` that may grow to ``peak_width`` columns."""
         if self._can_broadcast(peak_width):
@@ -162,11 +174,13 @@ class TermWeights(ABC):
 
     @abstractmethod
     def beside(self, other: "TermWeights") -> "TermWeights":
-        """These columns followed by those of other weights from the same sweep or update."""
+        """These columns followed by those of other weights for the same matrix."""
 
     @abstractmethod
-    def sweep(self, kernel: Kernel) -> tuple["TermWeights", np.ndarray]:
-        """One pass over the matrix.
+    def sweep(
+        self, kernel: Kernel, batch: TermMatrix | None = None
+    ) -> tuple["TermWeights", np.ndarray]:
+        """One pass over the matrix, or over one of its ``mini_batches``.
 
         ``kernel(block, weights of its terms)`` returns an array of the same shape and a tally of
         ``width`` numbers. The result is the arrays summed per term and the tallies per fit.
@@ -215,9 +229,13 @@ class BroadcastWeights(TermWeights):
         return np.stack([function(*fit) for fit in self._by_fit()])
 
     def beside(self, other: TermWeights) -> TermWeights:
+        if isinstance(other, TableWeights):
+            return TableWeights.of(self).beside(other)
         return BroadcastWeights(self.matrix, np.hstack([self.values, other.values]))
 
-    def sweep(self, kernel: Kernel) -> tuple[TermWeights, np.ndarray]:
+    def sweep(
+        self, kernel: Kernel, batch: TermMatrix | None = None
+    ) -> tuple[TermWeights, np.ndarray]:
         spark = self.matrix.blocks.sparkSession
         shared = spark.sparkContext.broadcast(self.values)
 
@@ -232,7 +250,7 @@ class BroadcastWeights(TermWeights):
         # Each remaining part is at most one copy of the weights, which bounds what is collected.
         copies = min(MODEL_BYTES.of(spark) // max(2 * self.values.nbytes, 1), blocks.FAN_IN)
         n_parts = int(self.matrix.blocks_per_fit.max())
-        partials = self.matrix.each(task)
+        partials = (batch or self.matrix).each(task)
         collected = blocks.collect(blocks.reduce_parts(partials, n_parts, copies, _add_sparse))
         shared.destroy()
         sums, tallies = np.zeros_like(self.values), np.zeros((self.matrix.n_fits, self.width))
@@ -269,6 +287,13 @@ class TableWeights(TermWeights):
     table: DataFrame
     width: int
 
+    @classmethod
+    def of(cls, weights: TermWeights) -> "TableWeights":
+        if isinstance(weights, cls):
+            return weights
+        table = weights.to_table().select("fit", "term_id", "values")
+        return cls(weights.matrix, table, weights.width)
+
     def _map(self, function: Callable[[int, np.ndarray, np.ndarray], pa.Table]) -> DataFrame:
         width = self.width
 
@@ -297,14 +322,16 @@ class TableWeights(TermWeights):
         return totals
 
     def beside(self, other: TermWeights) -> TermWeights:
-        right = other.table.select("term_id", F.col("values").alias("more"))
+        right = TableWeights.of(other).table.select("term_id", F.col("values").alias("more"))
         joined = self.table.join(right, "term_id").select(
             "fit", "term_id", F.concat("values", "more").alias("values")
         )
         return TableWeights(self.matrix, joined, self.width + other.width)
 
-    def _visit(self, task: Callable[[Block, np.ndarray], pa.Table], schema: str) -> DataFrame:
-        width, matrix = self.width, self.matrix
+    def _visit(
+        self, matrix: TermMatrix, task: Callable[[Block, np.ndarray], pa.Table], schema: str
+    ) -> DataFrame:
+        width = self.width
 
         def run(own: pa.Table, received: pa.Table) -> pa.Table:
             block = Block(*blocks.parts(own)[0])
@@ -315,14 +342,16 @@ class TableWeights(TermWeights):
         own_side, routed_side = (side.groupBy("key") for side in sides)
         return own_side.cogroup(routed_side).applyInArrow(run, schema)
 
-    def sweep(self, kernel: Kernel) -> tuple[TermWeights, np.ndarray]:
+    def sweep(
+        self, kernel: Kernel, batch: TermMatrix | None = None
+    ) -> tuple[TermWeights, np.ndarray]:
         def task(block: Block, weights: np.ndarray) -> pa.Table:
             sums, tally = kernel(block, weights)
             return _rows(block.fit, np.append(block.terms, _TALLY), np.vstack([sums, tally]))
 
         zeros = self.matrix.term_ids.withColumn("values", F.lit([0.0] * self.width))
         added = F.array(*(F.sum(F.col("values")[i]) for i in range(self.width))).alias("values")
-        partials = self._visit(task, _WEIGHT_SCHEMA).unionByName(zeros)
+        partials = self._visit(batch or self.matrix, task, _WEIGHT_SCHEMA).unionByName(zeros)
         sums = stage(partials.groupBy("fit", "term_id").agg(added))
         tallies = np.zeros((self.matrix.n_fits, self.width))
         for fit, _, values in sums.where(F.col("term_id") == _TALLY).collect():
@@ -334,7 +363,7 @@ class TableWeights(TermWeights):
         def task(block: Block, weights: np.ndarray) -> pa.Table:
             return _rows(block.fit, block.doc_ids, function(block, weights), "doc_id")
 
-        return self._visit(task, _DOCUMENT_SCHEMA)
+        return self._visit(self.matrix, task, _DOCUMENT_SCHEMA)
 
     def to_table(self) -> DataFrame:
         return self.matrix.terms.join(self.table, ["fit", "term_id"])
