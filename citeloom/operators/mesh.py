@@ -3,6 +3,7 @@
 Places on the map are complex numbers. A *mass* is a pair of places and their weights.
 """
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -30,6 +31,28 @@ class Mesh:
         side = max((high - low).real, (high - low).imag, 1e-6) * (1 + 2 * margin)
         return cls((low + high - side * (1 + 1j)) / 2, side / (size - 1), size)
 
+    @classmethod
+    def spaced(cls, places: np.ndarray, spacing: float, margin: float, max_size: int) -> "Mesh":
+        """The smallest grid ``around`` the places that is at least this fine, or else the largest.
+
+        Sizes are multiples of 32, which keeps the Fourier transforms quick.
+        """
+        side = cls.around(places, 2, margin).spacing
+        return cls.around(places, min(32 * math.ceil((side / spacing + 1) / 32), max_size), margin)
+
+    def part_around(self, places: np.ndarray, margin: int) -> tuple["Mesh", np.ndarray]:
+        """A square of this grid's nodes that covers ``places``, and their numbers in this grid."""
+        rows, columns = np.divmod(self.stencil(places)[0][0], self.size)
+        extent = max(np.ptp(rows), np.ptp(columns)) + 2 * margin
+        size = min(32 * math.ceil(extent / 32), self.size)
+        row, column = (
+            int(np.clip((own.min() + own.max() - size) // 2, 0, self.size - size))
+            for own in (rows, columns)
+        )
+        nodes = np.add.outer((row + np.arange(size)) * self.size, column + np.arange(size))
+        corner = self.corner + complex(row, column) * self.spacing
+        return Mesh(corner, self.spacing, size), nodes.ravel()
+
     def covers(self, places: np.ndarray) -> bool:
         steps = ((places - self.corner) / self.spacing).view(places.real.dtype)
         return bool(steps.min() >= 0 and steps.max() <= self.size - 1)

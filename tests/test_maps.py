@@ -1,5 +1,7 @@
 """Neighbours, affinities and maps of topic mixtures, compared with all-pairs arithmetic."""
 
+import logging
+
 import numpy as np
 import pytest
 
@@ -134,3 +136,16 @@ def test_the_map_keeps_neighbours_together(spark, data_dir, mixes, settings, cel
     rows = np.array(sorted(tuples(plans.tsne_layout(spark, data_dir))))
     assert np.array_equal(rows[:, 0], ids) and np.array_equal(rows[:, 1], vectors.argmax(axis=1))
     assert trustworthiness(vectors, rows[:, 2:]) > 0.95
+
+
+def test_the_layout_runs_until_its_divergence_stops_falling(spark, mixes, settings, caplog):
+    settings(limits.CELL_POINTS, 200)
+    caplog.set_level(logging.INFO, tsne.__name__)
+    vectors = np.unique(mixes[1], axis=0)
+    mapped = tsne.Tsne().layout(points_of(spark, vectors), "id", "vector", 10)
+    logged = [record.args[0] for record in caplog.records if record.name == tsne.__name__]
+    assert logged[-1] < 0.5 * logged[0] and logged[-1] > 0.99 * logged[-2]
+
+    p = plain_affinities(vectors)
+    q = 1 / (1 + squared_distances(np.array(sorted(tuples(mapped.select("id", "x", "y"))))[:, 1:]))
+    assert p[p > 0] @ np.log(p[p > 0] * q.sum() / q[p > 0]) == pytest.approx(logged[-1], rel=0.1)
