@@ -1,10 +1,9 @@
 """Queries that follow files from their listing to their ingested articles and ranks."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.operators import links
+from citeloom.operators.joins import restrict
 from citeloom.sources.link_topic import FolderTopic, read_ledger
 from citeloom.sources.tables import read_table, stream_table
 from citeloom.storage import scratch_folder
@@ -17,7 +16,11 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landed(spark: SparkSession, data_dir: str) -> FileSource:
-    return partial(read_table, spark, data_dir, "citation_files", spread=True)
+    def named(names: DataFrame) -> DataFrame:
+        files = read_table(spark, data_dir, "citation_files", spread=True)
+        return restrict(files, names, "file_name")
+
+    return named
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.dates import leading_year
-from citeloom.jobs.topic_map import LearnedTopics, infer_mixtures
+from citeloom.jobs.topic_map import LearnedTopics, has_saved_topics, infer_mixtures
 from citeloom.operators import mixtures, pca, scores, tsne
 from citeloom.operators.lda import N_TOPICS
 from citeloom.operators.neighbours import neighbour_rows
-from citeloom.operators.preparation import TopicVocabulary
+from citeloom.operators.preparation import Preparation
+from citeloom.operators.tokens import tokenize
 from citeloom.plans import inputs
 from citeloom.sources.tables import read_table, stream_table
-from citeloom.storage import exists, scratch_folder, stage
+from citeloom.storage import scratch_folder, stage
 from citeloom.streaming.models import TopicUpdates
 
 N_NEIGHBOURS = 90
@@ -52,9 +53,10 @@ def topic_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_title_topics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The topic mixtures of the text corpus's titles, under the model saved from the articles."""
+    """The topic mixtures of the text corpus's titles; learns a model only if none is saved."""
     folder = f"{output_dir or scratch_folder(spark, 'lda')}/model"
-    _learn(spark, data_dir).save(folder)
+    if not has_saved_topics(spark, folder):
+        _learn(spark, data_dir).save(folder)
     lines = inputs.title_lines(spark, data_dir).withColumnRenamed("title", "article_title")
     titles = stage(lines.withColumn("doc_id", F.monotonically_increasing_id()))
     inferred = mixtures.with_dominant_topic(infer_mixtures(titles, folder))
@@ -71,14 +73,17 @@ def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lda_update(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn ten topics from the stream of articles; returns the stored model's term weights."""
+    """Update ten topics with each minute of arriving titles; returns the model's term weights.
+
+    Phrases are learned once, from the article table. Terms and topics come from the stream alone.
+    """
     folder = output_dir or scratch_folder(spark, "topic-updates")
-    vocabulary = f"{folder}/vocabulary"
-    if not exists(spark, f"{folder}/checkpoint"):
-        articles = inputs.articles(spark, data_dir)
-        TopicVocabulary.fit(articles, *_language(spark, data_dir))[0].save(vocabulary)
-    job = TopicUpdates(spark, folder, TopicVocabulary.load(spark, vocabulary))
-    job.catch_up(stream_table(spark, data_dir, "articles", spread=True))
+    saved = f"{folder}/preparation"
+    if not Preparation.is_saved(spark, saved):
+        tokens = stage(tokenize(inputs.articles(spark, data_dir)))
+        Preparation.fit(tokens, *_language(spark, data_dir)).save(saved)
+    job = TopicUpdates(spark, folder, Preparation.load(spark, saved))
+    job.catch_up(stream_table(spark, data_dir, "article_stream", spread=True))
     return job.model().topics()
 
 

@@ -21,6 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from citeloom.functions.links import DATA_SUFFIX, scanned_file_name
+from citeloom.operators.joins import few_values, restrict
+from citeloom.sources.tables import SCHEMAS
+from citeloom.storage import existing_children, literal_path, local_table
 
 FILE, RECORD, DELETION = "file", "record", "deletion"
 READABLE = "ok"
@@ -91,15 +94,25 @@ def read_citation_files(spark: SparkSession, folder: str) -> DataFrame:
     return _as_files(spark.read, folder)
 
 
+def read_named_files(folder: str, names: DataFrame) -> DataFrame:
+    """``read_citation_files`` for the given ``file_name`` rows, without listing a large folder."""
+    spark, few = names.sparkSession, few_values(names)
+    if few is None:
+        return restrict(read_citation_files(spark, folder), names, "file_name")
+    if paths := existing_children(spark, folder, few):
+        return _as_files(spark.read, list(map(literal_path, paths)))
+    return local_table(spark, [], SCHEMAS["citation_files"])
+
+
 def watch_citation_files(spark: SparkSession, folder: str) -> DataFrame:
     """``read_citation_files`` as a stream of the files that land in the folder."""
     return _as_files(spark.readStream, folder)
 
 
-def _as_files(reader, folder: str) -> DataFrame:
+def _as_files(reader, where: str | list[str]) -> DataFrame:
     files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     # Taking the name from the metadata column lets a filter on it skip files unread.
-    return files.load(folder, pathGlobFilter=f"*{DATA_SUFFIX}").select(
+    return files.load(where, pathGlobFilter=f"*{DATA_SUFFIX}").select(
         scanned_file_name().alias("file_name"),
         F.col("modificationTime").alias("landed_at"),
         "content",

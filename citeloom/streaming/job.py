@@ -6,8 +6,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Returns the citation files that have landed by now, as ``(file_name, landed_at, content)``.
-FileSource = Callable[[], DataFrame]
+from citeloom.storage import scratch_scope
+
+# Given ``file_name`` rows, returns those that have landed, as ``(file_name, landed_at, content)``.
+FileSource = Callable[[DataFrame], DataFrame]
 
 
 class StreamJob(ABC):
@@ -32,18 +34,22 @@ class StreamJob(ABC):
     def apply(self, rows: DataFrame, delivery: int) -> None:
         """Bring the stored outputs up to date with one delivery of prepared rows."""
 
-    def start(self, stream: DataFrame, interval_seconds: int | None = None) -> StreamingQuery:
-        """Follow ``stream`` until stopped, looking for new rows at a fixed interval."""
-        seconds = self.interval_seconds if interval_seconds is None else interval_seconds
-        return self._writer(stream).trigger(processingTime=f"{seconds} seconds").start()
+    def start(self, stream: DataFrame, interval_seconds: int | None = None) -> list[StreamingQuery]:
+        """Follow ``stream`` until the returned queries are stopped, at a fixed interval."""
+        return [self._start(self._writer(stream), interval_seconds)]
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, then return."""
         self._writer(stream).trigger(availableNow=True).start().awaitTermination()
 
+    def _start(self, writer: DataStreamWriter, interval_seconds: int | None) -> StreamingQuery:
+        seconds = self.interval_seconds if interval_seconds is None else interval_seconds
+        return writer.trigger(processingTime=f"{seconds} seconds").start()
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return (
-            self.prepare(stream)
-            .writeStream.foreachBatch(self.apply)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-        )
+        def deliver(rows: DataFrame, delivery: int) -> None:
+            with scratch_scope(self.spark):
+                self.apply(rows, delivery)
+
+        writer = self.prepare(stream).writeStream.foreachBatch(deliver)
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint")

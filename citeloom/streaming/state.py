@@ -1,5 +1,6 @@
-"""Four ways to write Parquet from ``foreachBatch`` so that a repeated delivery changes nothing."""
+"""Five ways to write Parquet from ``foreachBatch`` so that a repeated delivery changes nothing."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -26,16 +27,18 @@ class _Stored:
 
 
 class DeliveryLog(_Stored):
-    """An append-only table in which each delivery owns, and may rewrite, one partition."""
+    """An append-only output in which each delivery owns, and may rewrite, one partition.
+
+    Reading it opens every delivery, so a job that needs its own past uses a ``TieredLog``.
+    """
 
     def append(self, rows: DataFrame, delivery: int) -> DataFrame:
         """Store a delivery's rows and return them as stored."""
         return storage.save_table(self._conform(rows), f"{self.folder}/delivery={delivery}")
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         rows = storage.read_stored(self.spark, self.folder, f"{self.schema}, delivery long")
-        earlier = rows if before is None else rows.where(F.col("delivery") < before)
-        return earlier.drop("delivery")
+        return rows.drop("delivery")
 
     def follow(self) -> DataFrame:
         """The log as a stream. A rewritten delivery is streamed again."""
@@ -43,6 +46,49 @@ class DeliveryLog(_Stored):
         return reader.parquet(f"{self.folder}/delivery=*", recursiveFileLookup=True)
 
 
+@dataclass(frozen=True)
+class TieredLog(_Stored):
+    """An append-only table that stays cheap to look things up in, however long it gets.
+
+    It is a few runs sorted by ``key``, one for each binary digit 1 in the number of appends so far.
+    An append merges the small runs into the next larger one, as a counter carries. So a row is
+    rewritten a logarithmic number of times, and a filter on the key skips most of each run.
+    """
+
+    key: str
+
+    def append(self, rows: DataFrame, delivery: int) -> None:
+        number = self._appends_before(delivery) + 1
+        tier = (number & -number).bit_length() - 1
+        run = self._conform(rows).union(self._tiers(range(tier)))
+        in_order = run.repartitionByRange(self.key) if tier else run
+        storage.save_table(in_order.sortWithinPartitions(self.key), f"{self.folder}/tier-{tier}")
+        storage.touch(self.spark, f"{self.folder}/tier-{tier}/{_MARKER}{delivery}-{number}")
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """All rows, or those of the deliveries before the latest one or a new one."""
+        return self._tiers(self._live_tiers(before))
+
+    def stored_bytes(self) -> int:
+        folders = (f"{self.folder}/tier-{tier}" for tier in self._live_tiers(math.inf))
+        return sum(storage.stored_bytes(self.spark, folder) for folder in folders)
+
+    def _live_tiers(self, before: float) -> list[int]:
+        appends = self._appends_before(before)
+        return [tier for tier in range(appends.bit_length()) if appends >> tier & 1]
+
+    def _appends_before(self, delivery: float) -> int:
+        markers = storage.paths_matching(self.spark, f"{self.folder}/tier-*/{_MARKER}*")
+        written = (map(int, path.rpartition(_MARKER)[2].split("-")) for path in markers)
+        return max((number for writer, number in written if writer < delivery), default=0)
+
+    def _tiers(self, tiers: Sequence[int]) -> DataFrame:
+        if not tiers:
+            return storage.local_table(self.spark, [], self.schema)
+        folders = (f"{self.folder}/tier-{tier}" for tier in tiers)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+
 class SpanLog(_Stored):
     """An append-only table divided by span of event time, so that late rows can redo one span."""
 
@@ -50,10 +96,12 @@ class SpanLog(_Stored):
         """Store rows that carry a ``batch_ms`` and return the spans they fell into, in order."""
         stamped = self._conform(rows, "batch_ms", F.lit(delivery).alias("delivery"))
         storage.replace_partitions(stamped, self.folder, "batch_ms", "delivery")
-        return self._spans(f"batch_ms=*/delivery={delivery}")
+        return sorted(span for (span,) in rows.select("batch_ms").distinct().collect())
 
     def spans(self) -> list[int]:
-        return self._spans("batch_ms=*")
+        """All spans in order, which takes a listing of the whole log."""
+        paths = storage.paths_matching(self.spark, f"{self.folder}/batch_ms=*")
+        return sorted(int(path.rpartition("=")[2]) for path in paths)
 
     def read(self, spans: Sequence[int]) -> DataFrame:
         """The rows of some spans, from all deliveries. Other spans are not even listed."""
@@ -61,10 +109,6 @@ class SpanLog(_Stored):
         paths = (f"{self.folder}/batch_ms={span}" for span in spans)
         return reader.option("basePath", self.folder).parquet(*paths).drop("delivery")
 
-    def _spans(self, pattern: str) -> list[int]:
-        paths = storage.paths_matching(self.spark, f"{self.folder}/{pattern}")
-        return sorted(int(path.rpartition("batch_ms=")[2].split("/")[0]) for path in paths)
-
 
 class Snapshot(_Stored):
     """A table that every delivery replaces as a whole.
@@ -117,9 +161,7 @@ class MergedTable(_Stored):
 
     def read(self) -> DataFrame:
         recent = self._recent()
-        if not storage.exists(self.spark, recent.folder):
-            return self._base.read()
-        return self._overlaid(recent.read())
+        return self._overlaid(recent.read()) if recent.stored_bytes() else self._base.read()
 
     def merge(self, changes: DataFrame, delivery: int) -> None:
         if self._base.has_applied(delivery):
@@ -129,18 +171,17 @@ class MergedTable(_Stored):
             self._base.replace(combined, delivery)
             return
         recent = self._recent()
-        recent.append(combined, delivery)
-        piled_up = storage.stored_bytes(self.spark, recent.folder)
-        if piled_up * _PILE_RATIO > self._base.stored_bytes():
+        recent.append(storage.stage(combined), delivery)
+        if recent.stored_bytes() * _PILE_RATIO > self._base.stored_bytes():
             self._base.replace(self.read(), delivery)
 
     @property
     def _base(self) -> Snapshot:
         return Snapshot(self.spark, f"{self.folder}/base", self.schema)
 
-    def _recent(self) -> DeliveryLog:
+    def _recent(self) -> TieredLog:
         folder = f"{self.folder}/changes-after-{self._base.last_delivery()}"
-        return DeliveryLog(self.spark, folder, self.schema)
+        return TieredLog(self.spark, folder, self.schema, self.key)
 
     def _overlaid(self, changes: DataFrame) -> DataFrame:
         """Only the rows of changed keys are shuffled, as long as those keys can be broadcast."""
