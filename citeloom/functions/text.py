@@ -51,14 +51,17 @@ def _drop_marks(texts: pa.Array) -> pa.Array:
                 text = text.replace(character, "")
         return unicodedata.normalize("NFC", text)
 
-    accented = pc.invert(pc.string_is_ascii(texts)).fill_null(False)
-    replacements = pa.array(map(plain, texts.filter(accented).to_pylist()), texts.type)
-    return pc.replace_with_mask(texts, accented, replacements)
+    replacements = pa.array(map(plain, texts.drop_null().to_pylist()), texts.type)
+    return pc.replace_with_mask(texts, texts.is_valid(), replacements)
 
 
 def strip_accents(text: Column) -> Column:
-    """Remove non-spacing marks. Spark has no Unicode normalisation, so this is an Arrow UDF."""
-    return F.arrow_udf(_drop_marks, StringType())(text)
+    """Remove non-spacing marks.
+
+    Spark has no Unicode normalisation, so this is an Arrow UDF. ASCII text is not sent to it.
+    """
+    unless_ascii = F.when(F.octet_length(text) > F.length(text), text)
+    return F.coalesce(F.arrow_udf(_drop_marks, StringType())(unless_ascii), text)
 
 
 def word_tokens(text: Column, max_length: int = MAX_TOKEN_LENGTH) -> Column:

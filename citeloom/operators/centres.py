@@ -1,6 +1,6 @@
 """Known centres in term space, ``(cluster, term, weight)``, and the titles nearest to them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeloom.operators.joins import Lookup
@@ -27,6 +27,53 @@ def mean_vectors(vectors: DataFrame, by: str) -> DataFrame:
     return Lookup(sizes, "cluster").join(sums).select("cluster", "term", weight, "n_docs")
 
 
+def place_vectors(
+    vectors: DataFrame, centres: DataFrame, components: DataFrame, k: int
+) -> DataFrame:
+    """Place vectors made with ``keep_empty`` among ``k`` centres and on a plane, in one join.
+
+    Adds ``n_terms``, the nearest ``cluster`` (the smallest on ties), its ``sq_distance``, and the
+    coordinates ``x``, ``y``, ``centre_x`` and ``centre_y`` under the saved ``components``.
+    """
+
+    def dot(one: str, other: str) -> Column:
+        return F.coalesce(F.sum(F.col(one) * F.col(other)), F.lit(0.0))
+
+    names = [f"centre_{cluster}" for cluster in range(k)]
+    by_term = centres.groupBy("term").pivot("cluster", list(range(k))).sum("weight")
+    model = stage(components.join(by_term.toDF("term", *names), "term", "full"))
+    columns = (
+        F.array(dot(name, name), dot(name, "loading_x"), dot(name, "loading_y"))
+        for name in ["mean", *names]
+    )
+    (_, origin_x, origin_y), *marks = model.agg(*columns).first()
+    lengths, marks_x, marks_y = map(list, zip(*marks))
+
+    keys = [name for name in vectors.columns if name not in ("term", "term_id", "weight")]
+    gaps = (dot("weight", "weight") + own - 2 * dot("weight", n) for n, own in zip(names, lengths))
+    terms = Lookup(model, "term")
+    measured = terms.join(terms.ready(vectors), "left").groupBy(*keys).agg(
+        F.count("weight").cast("int").alias("n_terms"),
+        F.array(*gaps).alias("gaps"),
+        (dot("weight", "loading_x") - origin_x).alias("x"),
+        (dot("weight", "loading_y") - origin_y).alias("y"),
+    )
+    least = F.array_min("gaps")
+    is_nearest = F.transform("gaps", lambda gap: gap <= least + _TOLERANCE)
+    cluster = F.col("cluster")
+    first_nearest = F.array_position(is_nearest, True).cast("int") - 1
+    return measured.withColumn("cluster", first_nearest).select(
+        *keys,
+        "n_terms",
+        cluster,
+        F.when(least < _TOLERANCE, 0.0).otherwise(least).alias("sq_distance"),
+        "x",
+        "y",
+        (F.lit(marks_x)[cluster] - origin_x).alias("centre_x"),
+        (F.lit(marks_y)[cluster] - origin_y).alias("centre_y"),
+    )
+
+
 class CentreIndex:
     """Centres filed by term, to find the nearest one without comparing a title with them all.
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.edges import edge_fault, edge_source, edge_target, is_publication_id
 from citeloom.functions.text import is_filled, trim_white_space
-from citeloom.operators.joins import SALT, HotKeys
+from citeloom.operators.components import component_roots
+from citeloom.operators.joins import SALT, HotKeys, Lookup
 from citeloom.operators.ordering import descending_score, top_per_group
-from citeloom.storage import cached, stage
+from citeloom.storage import Relay, cached, stage
 
 DAMPING = 0.85
 
@@ -129,6 +130,23 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
+def connected_parts(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``component``, named by its smallest id, and that one's size."""
+    pairs = stage(edges.select("source", "target").distinct())
+    ends = pairs.select(F.posexplode(F.array("target", "source")).alias("cites", "node"))
+    nodes = ends.groupBy("node").agg(F.sum("cites").alias("out_degree"))
+    members = stage(
+        nodes.join(component_roots(pairs), "node", "left").select(
+            "node", F.coalesce("root", "node").alias("component"), "out_degree"
+        )
+    )
+    sizes = members.groupBy("component").agg(
+        F.count("*").alias("n_nodes"), F.sum("out_degree").alias("n_edges")
+    )
+    sized = Lookup(stage(sizes), "component").join(members)
+    return sized.select("node", "component", "n_nodes", "n_edges")
+
+
 def rank_step(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One undamped PageRank step: every source splits a rank of 1 evenly over its targets.
 
@@ -163,13 +181,13 @@ def damped_ranks(edges: DataFrame, iterations: int = 10, damping: float = DAMPIN
         ends = F.explode(F.array_prepend("targets", F.col("source")))
         nodes = stage(pieces.select(ends.alias("source")).distinct())
         n_nodes = nodes.count()
-        senders, rank = pieces, F.lit(1.0)
+        senders, rank, relay = pieces, F.lit(1.0), Relay(edges.sparkSession)
         if not n_nodes or not iterations:
             return nodes.select("source", rank).toDF("node", "rank")
         for _ in range(iterations):
             sent = senders.select("targets", (rank * F.col("share") * damping).alias("flow"))
             total = Observation()
-            inflows = stage(
+            inflows = relay.stage(
                 sent.select(F.explode("targets").alias("source"), "flow")
                 .groupBy("source")
                 .agg(F.sum("flow").alias("inflow"))

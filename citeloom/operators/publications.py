@@ -1,11 +1,14 @@
-"""Citation weight by publication, publication type and journal, from the flat article table."""
+"""Citation weight by publication, publication type, journal and author."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeloom.functions.edges import cited_ids
 from citeloom.functions.text import is_filled
 from citeloom.operators import graph
+from citeloom.operators.articles import changes, last_change, screen
 from citeloom.operators.joins import HotKeys
+from citeloom.storage import stage
 
 UNKNOWN_JOURNAL = "0"
 
@@ -59,7 +62,7 @@ def journal_flows(articles: DataFrame) -> DataFrame:
     Edges are summed per citing journal and target before the targets are looked up, so a much
     cited paper enters that join once per journal, not once per citation.
     """
-    edges = graph.edges_of_articles(articles)
+    edges = stage(graph.edges_of_articles(articles).drop("source_file"))
     journals = _journals(articles)
     hot = HotKeys.of(edges, ["source"])
     citing = hot.replicate(journals.toDF("source", "citing_journal"))
@@ -77,3 +80,39 @@ def journal_flows(articles: DataFrame) -> DataFrame:
         .groupBy("citing_journal", "cited_journal")
         .agg(F.sum("n_citations").alias("n_citations"), F.sum("weight").alias("weight"))
     )
+
+
+def author_impact(files: DataFrame) -> DataFrame:
+    """``n_articles``, ``n_citations``, ``total_rank`` and ``h_index`` of every ``author``.
+
+    Only the current record of each publication counts, on either end of a citation, and every
+    co-author gets a paper's full credit. Papers are first counted per author and number of
+    citations, so a very common name brings few rows to the h-index's window.
+    """
+    current = last_change(changes(screen(files, ["author_list", "reference_ids"])))
+    papers = stage(
+        current.where(~F.col("is_deleted")).select(
+            F.col("pmid").alias("node"),
+            F.array_distinct("author_list").alias("authors"),
+            cited_ids(F.col("reference_ids")).alias("targets"),
+        )
+    )
+    ranks = graph.rank_step(papers.select("node", F.explode("targets")).toDF("source", "target"))
+    tiers = (
+        papers.join(ranks, "node", "left")
+        .fillna(0, ["n_citers", "rank"])
+        .select(F.explode("authors").alias("author"), "n_citers", "rank")
+        .groupBy("author", "n_citers")
+        .agg(F.count("*").alias("n"), F.sum("rank").alias("rank"))
+    )
+    cited_as_often = F.sum("n").over(Window.partitionBy("author").orderBy(F.desc("n_citers")))
+    return (
+        tiers.withColumn("h", F.least("n_citers", cited_as_often))
+        .groupBy("author")
+        .agg(
+            F.sum("n").alias("n_articles"),
+            F.sum(F.col("n") * F.col("n_citers")).alias("n_citations"),
+            F.sum("rank").alias("total_rank"),
+            F.max("h").cast("int").alias("h_index"),
+        )
+    )

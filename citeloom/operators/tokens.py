@@ -20,7 +20,8 @@ def by_document(documents: DataFrame, keys: Sequence[str] = ("doc_id",)) -> Data
 
 def tokenize(articles: DataFrame) -> DataFrame:
     """The word tokens of each article's scrubbed title."""
-    return articles.select("doc_id", word_tokens(scrub(F.col("article_title"))).alias("tokens"))
+    scrubbed = articles.select("doc_id", scrub(F.col("article_title")).alias("text"))
+    return scrubbed.select("doc_id", word_tokens(F.col("text")).alias("tokens"))
 
 
 def stop_list(stop_words: DataFrame, name: str) -> DataFrame:

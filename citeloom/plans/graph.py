@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.dates import span_end_ms
-from citeloom.operators import graph, publications
+from citeloom.operators import cocitation, graph, publications
 from citeloom.sources import csv_files, line_files
 from citeloom.sources.tables import read_table, stream_table
 from citeloom.storage import scratch_folder
@@ -62,6 +62,16 @@ def citation_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.degrees(_edges(spark, data_dir))
 
 
+def citation_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The connected parts of the citation network: its main body and the papers cut off from it."""
+    return graph.connected_parts(_edges(spark, data_dir))
+
+
+def co_cited_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Related work: the ten papers most often cited together with each paper."""
+    return cocitation.co_cited(_edges(spark, data_dir))
+
+
 def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank of every cited paper after one undamped PageRank step."""
     return graph.rank_step(_edges(spark, data_dir)).select("node", "rank")
@@ -107,6 +117,11 @@ def journal_citation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return publications.journal_flows(read_table(spark, data_dir, "articles"))
 
 
+def author_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's papers, citations, citation weight and h-index, from the citation files."""
+    return publications.author_impact(read_table(spark, data_dir, "citation_files", spread=True))
+
+
 def edge_file_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

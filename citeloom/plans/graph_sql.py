@@ -36,6 +36,18 @@ FROM ({DISTINCT_EDGES})
 GROUP BY ALL
 """
 
+CO_CITED_PAPERS = f"""
+WITH pairs AS ({DISTINCT_EDGES}), shared AS (
+    SELECT a.target AS node, b.target AS related, count(*) AS n_shared
+    FROM pairs a JOIN pairs b ON a.source = b.source AND a.target <> b.target
+    GROUP BY ALL
+)
+SELECT node, row_number() OVER (PARTITION BY node ORDER BY n_shared DESC, related)::INT AS place,
+       related, n_shared
+FROM shared
+QUALIFY place <= 10
+"""
+
 CITATION_DEGREES = f"""
 WITH pairs AS ({DISTINCT_EDGES})
 SELECT node, sum(cited)::BIGINT AS in_degree, sum(1 - cited)::BIGINT AS out_degree,

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.operators import corpus
+from citeloom.operators.tfidf import TfidfModel, count_vocabulary, with_terms
 from citeloom.operators.tokens import stop_list
 from citeloom.sources.tables import read_table
+from citeloom.storage import load_or_save
 
 
 def articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +35,13 @@ def topic_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lexicon")
+
+
+def saved_tfidf(spark: SparkSession, data_dir: str, model_dir: str) -> TfidfModel:
+    """The vocabulary under ``model_dir``, fitted on the articles if no complete one is there."""
+
+    def fit() -> DataFrame:
+        termed = with_terms(documents(spark, data_dir))
+        return count_vocabulary(termed, tfidf_stop_words(spark, data_dir))
+
+    return TfidfModel(load_or_save(spark, f"{model_dir}/vocabulary", fit))

@@ -26,6 +26,14 @@ def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.with_labels(sizes)
 
 
+def category_titles(
+    spark: SparkSession, data_dir: str, category: str = "Research Paper"
+) -> DataFrame:
+    """The titles of one publication type."""
+    documents = corpus.documents(read_table(spark, data_dir, "articles"))
+    return documents.where(F.col("category") == category).drop("category")
+
+
 def category_title_folders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -88,9 +96,19 @@ def lemmatize_pos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contextual_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like ``lemmatize_pos``, but a trained tagger handles the words that the lexicon lacks."""
-    documents = stage(title_tokens(spark, data_dir))
-    return ContextTagger.fit(documents, inputs.lexicon(spark, data_dir)).content_lemmas(documents)
+    """Learn a tagger from annotated titles, then tag and lemmatise the articles' titles in context.
+
+    The annotated titles of the test split are tagged too, as ``held_out`` rows to score it by.
+    """
+    annotated, is_test = read_table(spark, data_dir, "tagged_titles"), F.expr("split <=> 'test'")
+    tagger = ContextTagger.fit(annotated.where(~is_test), inputs.lexicon(spark, data_dir))
+    held_out = annotated.where(is_test).select(
+        F.col("title_id").alias("doc_id"),
+        F.lit(True).alias("held_out"),
+        F.coalesce(F.array_compact("words.token"), F.array()).alias("tokens"),
+    )
+    titles = title_tokens(spark, data_dir).withColumn("held_out", F.lit(False))
+    return tagger.annotate(stage(held_out.unionByName(titles)))
 
 
 def preprocess_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +151,6 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_transform(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Weight the titles of the text corpus with the model saved from the articles."""
-    output_dir = output_dir or scratch_folder(spark, "tfidf")
-    tfidf_vocabulary(spark, data_dir, output_dir)
-    lines = inputs.title_lines(spark, data_dir).drop("category")
-    return TfidfModel.load(spark, f"{output_dir}/vocabulary").transform(with_terms(lines))
+    """Weight the titles of the text corpus with the saved model; fits one only if none is saved."""
+    model = inputs.saved_tfidf(spark, data_dir, output_dir or scratch_folder(spark, "tfidf"))
+    return model.transform(with_terms(inputs.title_lines(spark, data_dir).drop("category")))

@@ -11,6 +11,9 @@ WHERE pub_types <> '' AND article_title <> ''
 
 CATEGORY_SIZES = f"SELECT category, count(*) AS n_docs, label FROM ({LABELLED_CORPUS}) GROUP BY ALL"
 TITLES_BY_CATEGORY = f"SELECT doc_id, category, title FROM ({LABELLED_CORPUS})"
+RESEARCH_PAPER_TITLES = f"""
+SELECT doc_id, title FROM ({LABELLED_CORPUS}) WHERE category = 'Research Paper'
+"""
 
 SCRUBBED_TITLES = f"""
 SELECT doc_id,

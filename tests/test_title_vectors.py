@@ -1,5 +1,7 @@
 """k-means, PCA and scores, compared with dense NumPy arithmetic."""
 
+import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
@@ -8,15 +10,23 @@ import pytest
 
 from citeloom import limits
 from citeloom.jobs import title_clusters
-from citeloom.operators import kmeans, pca, scores
+from citeloom.operators import blocks, kmeans, pca, scores
 from citeloom.operators.centres import CentreIndex
+from citeloom.operators.seeding import Seeds
 from citeloom.plans import inputs, text
 from citeloom.plans import clusters as plans
 from citeloom.sources.line_files import read_points
 from citeloom.sources.title_folders import read_title_folders
 from citeloom.storage import local_table
 from tests import plain_cure
-from tests.support import assert_same_rows, export_articles, tuples, words_of
+from tests.support import (
+    assert_same_rows,
+    export_articles,
+    file_contents,
+    physical_plan,
+    tuples,
+    words_of,
+)
 
 
 @dataclass
@@ -105,6 +115,51 @@ def test_components_projection_and_centres_agree(spark, data_dir, dense):
     assert_same_rows(plans.project_centres(spark, data_dir), expected)
 
 
+def test_new_titles_are_placed_by_saved_models_that_stay_untouched(
+    spark, data_dir, small_dir, dense, tmp_path
+):
+    folder = str(tmp_path)
+    weights = [row[2] for row in sorted(tuples(plans.minibatch_kmeans(spark, data_dir, folder)))]
+    placed = {row[:2]: row[2:] for row in tuples(plans.new_title_clusters(spark, data_dir, folder))}
+    centres = np.reshape(weights, (9, -1))
+    model = numbers(spark.read.parquet(f"{folder}/components"))
+    lines = [row[:2] for row in tuples(text.labelled_dir_scan(spark, data_dir))]
+    vectors, columns = {line: np.zeros(len(model)) for line in lines}, dense.terms
+    for *line, term, weight in tuples(text.tfidf_transform(spark, data_dir, folder)):
+        vectors[tuple(line)][bisect_left(columns, term)] = weight
+    assert placed.keys() == vectors.keys()
+    for line, vector in vectors.items():
+        distances = ((centres - vector) ** 2).sum(axis=1)
+        places = (np.array([vector, centres[distances.argmin()]]) - model[:, 0]) @ model[:, 1:]
+        expected = np.count_nonzero(vector), distances.argmin(), distances.min(), *places.flat
+        assert placed[line] == pytest.approx(expected, abs=1e-9)
+
+    saved = file_contents(tmp_path)
+    for query in (plans.new_title_clusters, text.tfidf_transform):
+        assert query(spark, small_dir, folder).count() > 0
+    assert file_contents(tmp_path) == saved
+
+
+def test_mini_batches_share_out_the_documents_and_read_only_their_own_files(spark):
+    batches = matrix_of(spark, [f"aa t{n}" for n in range(30)]).mini_batches(3)
+    ids = [blocks.collect(b.each(lambda block: [(0, 0, block.doc_ids)]))[0][0] for b in batches]
+    assert list(map(len, ids)) == [10] * 3 and sorted(np.concatenate(ids)) == list(range(30))
+    assert re.search(r"PartitionFilters: \[[^\]]*part#\d+ = 1", physical_plan(batches[1].blocks))
+
+
+def test_a_few_titles_among_many_copies_get_a_seed_of_their_own(spark, settings):
+    settings(limits.BLOCK_ENTRIES, 1_000)
+    matrix = matrix_of(spark, ["aa bb"] * 20_000 + ["cc dd"] * 2)
+    assert matrix.n_blocks > blocks.FAN_IN
+    assert sorted(Seeds.of(matrix, k=2, seed=0).sizes[0]) == [2, 20_000]
+
+
+def test_components_that_do_not_converge_are_an_error(spark):
+    matrix = matrix_of(spark, [f"t{n} t{n * n % 61} t{n % 7}" for n in range(200)])
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        pca.fit_plane(matrix, tolerance=1e-9, max_passes=2)
+
+
 def test_fits_ignore_partitioning_and_where_the_weights_live(spark, small_dir, settings):
     settings(limits.BLOCK_ENTRIES, 60)
     documents = inputs.documents(spark, small_dir)
@@ -112,7 +167,7 @@ def test_fits_ignore_partitioning_and_where_the_weights_live(spark, small_dir, s
 
     def fitted(rows) -> list[list[tuple]]:
         matrix = title_clusters.title_matrix(rows, stop_words)
-        centres = kmeans.fit_centres(matrix, passes=1, batches=2)
+        centres = kmeans.fit_centres(matrix, batches=2, max_passes=1)
         plane = pca.fit_plane(matrix, tolerance=0.3)
         results = kmeans.as_table(centres), kmeans.assign(centres), plane.documents()
         return [sorted(tuples(result)) for result in results]
@@ -219,7 +274,7 @@ def test_the_category_sweep_refits_every_step(spark, data_dir, dense, tmp_path,
 def test_the_cure_job_matches_an_exhaustive_search(spark, data_dir, dense, tmp_path):
     files = export_articles(spark, data_dir, tmp_path / "csv")
     stop_words = inputs.tfidf_stop_words(spark, data_dir)
-    result = numbers(title_clusters.run_cure(files, stop_words, str(tmp_path)))
+    result = numbers(title_clusters.run_cure(files, stop_words, str(tmp_path), chunk_points=600))
     xy, chunks = result[:, :2], defaultdict(dict)
     dense.assert_is_projection(xy)
     assert_same_rows(read_points(spark, f"{tmp_path}/points"), xy.tolist())
