@@ -31,7 +31,7 @@ _CANDIDATE = "n_words long, shingle long, position long, context_start long, con
 
 
 class _ShingleFilter:
-    """A Bloom filter of at most 32 MiB. Once full it lets more through, but never loses a member."""
+    """A Bloom filter of at most 32 MiB. When full it lets more through, but loses no member."""
 
     _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
     _BITS_PER_MEMBER = 512
@@ -173,7 +173,7 @@ class Decontamination:
         return prefixes.select("shingle", "window", "words", "order", "at")
 
     def _candidates(self, texts: DataFrame, orders: list[int], wanted: _ShingleFilter) -> DataFrame:
-        """A row without a shingle for each text, and each prefix shingle with the words around it."""
+        """A row without a shingle for each text, and each prefix shingle with its context."""
 
         def candidates_of(text: bytes) -> Iterator[tuple]:
             words = plain_words(text)

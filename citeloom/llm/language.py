@@ -62,7 +62,7 @@ class LanguageModel:
         idf = _inverse_frequencies(labelled)
 
         def cluster(rows: pa.Table) -> pa.Table:
-            texts = rows.sort_by("lot")["text"].unique()
+            texts = rows.sort_by("lot")["text"]
             vectors = [v for v in _unit_vectors(utf8_list(texts), _kinds(), idf) if len(v[0])]
             centres, usual = _cluster(vectors, centroids_per_language)
             return pa.table(
@@ -104,7 +104,8 @@ class LanguageModel:
             best = int(cosines.argmax())
             similarity = min(float(cosines[best]), 1.0)
             rejected = similarity < reject_below * usual[best][len(buckets).bit_length()]
-            return UNDETERMINED if rejected else languages[best], languages[best], similarity, rejected
+            nearest = languages[best]
+            return UNDETERMINED if rejected else nearest, nearest, similarity, rejected
 
         def describe(texts: list[bytes]) -> list[tuple]:
             kinds, idf, centroids = shared.value

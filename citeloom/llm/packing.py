@@ -96,7 +96,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     ranked = rows.join(lanes.hint("shuffle_hash"), ["length", "lane"]).withColumn(
         "rank", F.col("before") + F.row_number().over(in_lane) - 1
     )
-    placed = ranked.join(F.broadcast(plan), "length").where("first_rank <= rank AND rank < stop_rank")
+    in_run = "first_rank <= rank AND rank < stop_rank"
+    placed = ranked.join(F.broadcast(plan), "length").where(in_run)
     return placed.selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",

@@ -21,7 +21,7 @@ from citeloom.llm.batches import describe_texts, filter_texts, ids_and_texts, ut
 from citeloom.llm.logistic import Classifier, SparseRow
 from citeloom.llm.ngrams import bucket_counts, code_points, plain_words, word_hashes
 from citeloom.llm.sampling import bounded_sample
-from citeloom.storage import local_table, save_table
+from citeloom.storage import local_table, save_table, stage
 
 LABELS = ("quality", "toxic")
 
@@ -132,7 +132,7 @@ class QualityModel:
             .join(documents.select("doc_id"), "doc_id", "left_semi")
         )
         chosen = usable.distinct().orderBy(F.xxhash64("doc_id"), *names).limit(max_rows)
-        examples = ids_and_texts(documents).join(F.broadcast(chosen), "doc_id")
+        examples = stage(ids_and_texts(documents).join(F.broadcast(chosen), "doc_id"))
         sample = bounded_sample(examples, [], max_rows, max_bytes).toArrow().sort_by("lot")
         rows = [features(text) for text in utf8_list(sample["text"])]
         fitted = {name: _fit_label(rows, sample[name]) for name in names}
@@ -150,7 +150,9 @@ class QualityModel:
 
         return describe_texts(documents, describe, _REPORT)
 
-    def drop_rejected(self, documents: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    def drop_rejected(
+        self, documents: DataFrame, thresholds: Thresholds = Thresholds()
+    ) -> DataFrame:
         """The rows that ``report`` marks as kept, with all their columns."""
         shared = self._broadcast(documents.sparkSession)
 

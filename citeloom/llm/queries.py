@@ -104,7 +104,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(
         "doc_id",
         "n_bytes",
-        F.aggregate("removed", nothing, lambda n, span: n + span.end - span.start).alias("n_removed"),
+        F.aggregate("removed", nothing, lambda n, run: n + run.end - run.start).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )

@@ -3,21 +3,29 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.operators.ordering import top_per_group
+from citeloom.operators.joins import Lookup
+from citeloom.storage import stage
 
-# Up to this many rows per group, Spark cuts the groups within each task before it shuffles.
-_ROWS_PER_DRAW = 500
+# This many times the wanted rows pass the first draw, so that chance leaves enough of them.
+_SURPLUS = 1.5
 
 
 def bounded_sample(rows: DataFrame, by: list[str], max_rows: int, max_bytes: int) -> DataFrame:
-    """Whole texts of each group, up to both bounds, with the ``lot`` that drew each.
+    """Distinct rows of each ``by`` group up to both bounds, with whole texts and their ``lot``.
 
-    Lots are hashes of the rows' values, so the sample does not depend on how they are stored.
+    Lots are hashes of the rows' values, so the sample does not depend on how they are stored. Each
+    group is counted first and thinned in the scan, so however large it is, few rows are shuffled.
     """
-    n_draws = -(-max_rows // _ROWS_PER_DRAW)
-    size, room = F.octet_length("text"), max_bytes // n_draws
-    lots = rows.where(size <= room).withColumn("lot", F.xxhash64(*rows.columns))
-    lots = lots.withColumn("draw", F.pmod("lot", F.lit(n_draws)))
-    drawn = top_per_group(lots, [*by, "draw"], ["lot"], max_rows // n_draws)
-    so_far = F.sum(size).over(Window.partitionBy(*by, "draw").orderBy("place"))
-    return drawn.withColumn("fits", so_far <= room).where("fits").select(*rows.columns, "lot")
+    size, share = F.octet_length("text"), F.shiftrightunsigned("lot", 1) / 2.0**63
+    lots = rows.where(size <= max_bytes).withColumns(
+        {"lot": F.xxhash64(*rows.columns), "group": F.xxhash64(F.lit(0), *by)}
+    )
+    sizes = stage(lots.groupBy("group").agg(F.approx_count_distinct("lot").alias("n")))
+    if by:
+        sized = Lookup(sizes, "group").join(lots)
+    else:
+        sized = lots.withColumn("n", sizes.select("n").scalar())
+    drawn = stage(sized.where(share * F.col("n") <= _SURPLUS * max_rows).distinct())
+    so_far = Window.partitionBy("group").orderBy("lot")
+    fits = (F.row_number().over(so_far) <= max_rows) & (F.sum(size).over(so_far) <= max_bytes)
+    return drawn.withColumn("fits", fits).where("fits").select(*rows.columns, "lot")

@@ -173,6 +173,7 @@ def _link_buckets(buckets: pa.ListArray, radius: int) -> pa.RecordBatch:
     places, pairs = np.arange(len(prints)), []
     for gap in range(1, sizes.max()):
         places = places[places + gap < ends[places]]
-        near = places[np.bitwise_count((prints[places] ^ prints[places + gap]).view("u8")) <= radius]
+        differences = (prints[places] ^ prints[places + gap]).view(np.uint64)
+        near = places[np.bitwise_count(differences) <= radius]
         pairs.append(np.stack([prints[near], prints[near + gap]]))
     return stars(*map(pa.array, np.hstack(pairs)))

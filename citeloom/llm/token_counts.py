@@ -207,7 +207,11 @@ def _edit_batch(encoder: Encoder, rows: pa.RecordBatch) -> pa.RecordBatch:
         count = last.number - first.number + 1
         tree.replace(first.number, count, _leaves(sums, count))
 
-    changes = {"n_tokens_before": rows["n_tokens"], "n_edits": n_edits, "n_encoded_chars": n_encoded}
+    changes = {
+        "n_tokens_before": rows["n_tokens"],
+        "n_edits": n_edits,
+        "n_encoded_chars": n_encoded,
+    }
     edited = {"doc_id": rows["doc_id"], "text": pa.array(texts, rows["text"].type)}
     return pa.record_batch(edited | _stored(trees) | changes)
 

@@ -10,8 +10,9 @@ from citeloom.llm.encoding import Encoder, tokenizer_file
 from citeloom.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tests.llm.corpora import plain_ids
 
-AWKWARD = [*" \n\t\r\x0b\x1f\x85\u00a0\u2003\u3000abZ09'.,<|>=é中Σ\u0301\u0338🙂", "'s", "<|endoftext|>"]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(AWKWARD), max_size=14).map("".join), max_size=6)
+SPACES = " \n\t\r\x0b\x1f\x85\u00a0\u2003\u3000"
+AWKWARD = st.sampled_from([*SPACES, *"abZ09'.,<|>=é中Σ\u0301\u0338🙂", "'s", "<|endoftext|>"])
+TEXTS = st.lists(st.none() | st.lists(AWKWARD, max_size=14).map("".join), max_size=6)
 
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])

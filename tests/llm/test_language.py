@@ -15,7 +15,8 @@ SHIFTED = str.maketrans(LATIN, LATIN[7:] + LATIN[:7])
 
 
 def labelled(spark, rows):
-    return local_table(spark, [(*row, "extra") for row in rows], "lang string, text string, lot string")
+    schema = "lang string, text string, lot string"
+    return local_table(spark, [(*row, "extra") for row in rows], schema)
 
 
 @pytest.fixture(scope="module")

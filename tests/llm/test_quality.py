@@ -49,7 +49,8 @@ def test_measures_of_a_small_text():
 def test_held_out_labels_are_predicted_with_honest_probabilities(spark, large_dir, model):
     held_out = queries.read_documents(spark, large_dir).where("doc_id % 4 = 0")
     report = {row["doc_id"]: row for row in records(model.report(held_out))}
-    labelled = [report[row["doc_id"]] | row for row in table(large_dir, "labels") if row["doc_id"] in report]
+    labels = [row for row in table(large_dir, "labels") if row["doc_id"] in report]
+    labelled = [report[row["doc_id"]] | row for row in labels]
     for name in ("quality", "toxic"):
         truth, predicted = np.array([(row[name], row[f"p_{name}"]) for row in labelled]).T
         assert (predicted[truth == 1] > 0.5).mean() > 0.9
@@ -82,9 +83,12 @@ def test_open_thresholds_leave_only_the_base_rules(odd_corpus, model):
     assert_same_rows(kept, with_extras(row for row in ODD_ROWS if not plain_measures(row[1])[-1]))
 
 
-@pytest.mark.parametrize("labels", [[], [(4, 1, None), (4, 0, 1), (None, 1, 1), (0, 0, 0), (77, 1, 0)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(4, 1, None), (4, 0, 1), (None, 1, 1), (0, 0, 0), (77, 1, 0)]]
+)
 def test_too_few_labels_reject_nothing(spark, odd_corpus, labels):
-    unlearned = QualityModel.fit(odd_corpus, local_table(spark, [(*row, "") for row in labels], LABELS))
+    label_rows = local_table(spark, [(*row, "") for row in labels], LABELS)
+    unlearned = QualityModel.fit(odd_corpus, label_rows)
     for row in records(unlearned.report(odd_corpus)):
         assert (row["kept"], row["p_quality"]) == (not row["base_failed"], None)
 

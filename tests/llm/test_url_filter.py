@@ -18,7 +18,7 @@ CASES = [
     ("http://EXAMPLE.com/en/1?q#f", "example.com", "/en/1", "example.com/en/", "block"),
     ("http://example.com/EN/1", "example.com", "/EN/1", "com/", "allow"),
     ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
-    ("http://a.www.example.com/en/#/x", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+    ("x://a.www.example.com/en/#/x", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
     ("http://awww.example.com/en/", "awww.example.com", "/en/", "example.com/en/", "block"),
     ("http://É.net/fr/\n", "É.net", "/fr/\n", "net/fr/", "block"),
     ("x://net/es/://b.com/", "net", "/es/://b.com/", "net/es/", "block"),
@@ -42,7 +42,8 @@ def blocking(spark, patterns):
 
 def pages(spark, urls):
     rows = [(None, url, "extra", "extra", "old") for url in urls]
-    return local_table(spark, rows, "page_id long, url string, token string, row string, rule string")
+    schema = "page_id long, url string, token string, row string, rule string"
+    return local_table(spark, rows, schema)
 
 
 def test_odd_urls_and_rules_get_their_verdicts(spark, either_path):
@@ -67,7 +68,8 @@ def test_the_index_loses_no_pattern(spark):
     addresses = {"h/" + "".join(rng.choices(bits, k=rng.randrange(9))) for _ in range(300)}
     patterns = {"".join(rng.choices([*bits, *"*^^|"], k=rng.randint(2, 6))) for _ in range(300)}
     marks = {"*": ".*", "^": "(^|[^a-z0-9]|$)", "|": "(^|$)"}
-    regexes = {p: re.compile("".join(marks.get(c, re.escape(c)) for c in p), re.I) for p in patterns}
+    sources = {p: "".join(marks.get(c, re.escape(c)) for c in p) for p in patterns}
+    regexes = {pattern: re.compile(source, re.IGNORECASE) for pattern, source in sources.items()}
     expected = []
     for address in addresses:
         fitting = [pattern for pattern, regex in regexes.items() if regex.search(address)]
