@@ -3,12 +3,17 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns they were given,
 including any beyond the usual ones, and an empty input gives an empty output.
+
+Run it as ``python corpus_pipeline.py --data tables/ --output out/``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.llm.decontamination import Decontamination
+from citeloom.llm.packing import sequences
 from citeloom.llm.quality import QualityModel
 from citeloom.llm.queries import pack_for_training, read_documents, read_input
 from citeloom.llm.repeats import RepeatSearch
@@ -78,3 +83,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--output", required=True, help="new folder for the training sequences")
+    options = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False)
+    sequences(run(builder.getOrCreate(), options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
