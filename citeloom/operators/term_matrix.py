@@ -334,7 +334,8 @@ class TableWeights(TermWeights):
         width = self.width
 
         def run(own: pa.Table, received: pa.Table) -> pa.Table:
-            block = Block(*blocks.parts(own)[0])
+            (payload,) = blocks.parts(own).values()
+            block = Block(*payload)
             return task(block, blocks.as_matrix(received.sort_by("term_id")["values"], width))
 
         routed = salted_join(matrix.routes, self.table.drop("fit"), ["term_id"])
