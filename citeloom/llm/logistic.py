@@ -11,10 +11,10 @@ SparseRow = tuple[np.ndarray, np.ndarray]
 
 _MIN_EXAMPLES = 5
 _FOLDS = 3
-_RIDGE = 0.1
+_RIDGE = 0.5
 _MAX_WEIGHTS = 400
-# A feature needs this chi-squared statistic, which chance gives to about one in a million.
-_MIN_EVIDENCE = 24.0
+# A feature needs this chi-squared statistic, which chance gives to about one in ten thousand.
+_MIN_EVIDENCE = 15.0
 _SETTLED = 1e-4
 
 

@@ -27,9 +27,9 @@ LABELS = ("quality", "toxic")
 
 _BUCKET_BITS = 19
 _N_FEATURES = 2 << _BUCKET_BITS
-_WORD_ORDERS, _CHARACTER_ORDERS = (1, 2), (2, 3)
+_WORD_ORDERS, _CHARACTER_ORDERS = (1, 2), (3, 6)
 # The length of a text's vector of character n-grams, where a word n-gram that occurs counts 1.
-_CHARACTER_WEIGHT = 10.0
+_CHARACTER_WEIGHT = 30.0
 _REPEAT_WINDOW = 8
 _SYMBOLS = b"#*$%&|<>"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -117,7 +117,7 @@ class QualityModel:
         documents: DataFrame,
         labels: DataFrame,
         max_rows: int = 6_000,
-        max_bytes: int = 32 << 20,
+        max_bytes: int = 24 << 20,
     ) -> "QualityModel":
         """Learn from at most ``max_rows`` labelled documents with ``max_bytes`` of text in all.
 
@@ -134,7 +134,8 @@ class QualityModel:
         chosen = usable.distinct().orderBy(F.xxhash64("doc_id"), *names).limit(max_rows)
         examples = stage(ids_and_texts(documents).join(F.broadcast(chosen), "doc_id"))
         sample = bounded_sample(examples, [], max_rows, max_bytes).toArrow().sort_by("lot")
-        rows = [features(text) for text in utf8_list(sample["text"])]
+        described = map(features, utf8_list(sample["text"]))
+        rows = [(places, values.astype(np.float16)) for places, values in described]
         fitted = {name: _fit_label(rows, sample[name]) for name in names}
         return cls({name: model for name, model in fitted.items() if model is not None})
 
