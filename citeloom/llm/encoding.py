@@ -8,6 +8,7 @@ looked up instead of being encoded again. The ids are those of the uncut text.
 import os
 import string
 from dataclasses import dataclass
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,8 @@ ID_TYPE = np.dtype("<u4")
 # Whether a text can be cut before a character depends on this many characters to either side.
 CUT_CONTEXT = 1
 
-_REMEMBERED_SEGMENTS = 1_000_000
+_SEGMENTS_AT_ONCE = 4_096
+_REMEMBERED_SEGMENTS = 650_000
 _REMEMBERED_SEGMENT_BYTES = 32
 
 _SPACE, _VISIBLE, _LETTER, _PUNCTUATION = 1, 2, 4, 8
@@ -127,10 +129,11 @@ def _look_up(tokenizer: Tokenizer, known: dict[bytes, bytes], segments: list[byt
         # Common segments are met first, so the later half is the one to forget.
         for _ in range(len(known) // 2):
             known.popitem()
-    texts = [segments[place].decode(errors="replace") for place in missing]
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    for place, encoding in zip(missing, encodings, strict=True):
-        found[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-        if len(segments[place]) <= _REMEMBERED_SEGMENT_BYTES:
-            known[segments[place]] = found[place]
+    for places in batched(missing, _SEGMENTS_AT_ONCE):
+        texts = [segments[place].decode(errors="replace") for place in places]
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        for place, encoding in zip(places, encodings, strict=True):
+            found[place] = np.array(encoding.ids, ID_TYPE).tobytes()
+            if len(segments[place]) <= _REMEMBERED_SEGMENT_BYTES:
+                known[segments[place]] = found[place]
     return found
