@@ -9,13 +9,11 @@ from citeloom.operators.joins import Lookup
 def row_key() -> Column:
     """A join key that is never null and that only rows with the same id and text share.
 
-    It sorts by ``doc_id``, with null ids last.
+    It sorts by ``doc_id``, with null ids last. Its type is the one that it has after being stored,
+    as a join of two different types would shuffle rows that are already in place.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("anonymous"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    parts = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    return parts.cast("struct<anonymous boolean, doc_id long, text_hash long>")
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from citeloom.llm.simhash import SimHash, covering_masks
 from citeloom.operators.components import component_roots
 from citeloom.storage import local_table, stage
 from tests.llm.corpora import ODD_ROWS, corpus, prose, utf8, with_extras
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 def plain_fingerprint(text) -> int:
@@ -74,6 +74,7 @@ def test_exactly_one_row_of_each_group_stays(spark, at_scale):
     near_copy = (20, prose(4, 30_000) + " and three more")
     rows = [*ODD_ROWS, near_copy, *[(100 + n, "one") for n in range(60)]]
     kept = SimHash().drop_duplicates(corpus(spark, rows))
+    assert "hashpartitioning(cast(" not in physical_plan(kept)
     first_of_group = [ODD_ROWS[place] for place in (0, 3, 4, 7, 8, 9, 10, 11, 12, 13, 14)]
     assert_same_rows(kept, with_extras(first_of_group))
 
