@@ -26,6 +26,8 @@ _MAX_HOT_KEYS = 100_000
 _MAX_SALTS = 1 << 20
 _SAMPLED_ROWS_PER_SALT = 100
 _ROW_OVERHEAD_BYTES = 32
+# A longer list of keys costs more to plan than it lets a scan skip.
+_MAX_PUSHED_KEYS = 500
 
 
 @dataclass(frozen=True)
@@ -165,8 +167,8 @@ def restrict(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """
     keys = wanted.select(key).distinct()
     values = few_values(keys)
-    if values is not None:
+    if values is not None and len(values) <= _MAX_PUSHED_KEYS:
         return table.where(is_among(F.col(key), values))
-    low, high = keys.agg(F.min(key), F.max(key)).first()
+    low, high = (values[0], values[-1]) if values else keys.agg(F.min(key), F.max(key)).first()
     in_range = table.where(F.col(key).between(F.lit(low), F.lit(high)))
     return Lookup(keys, key).join(in_range, "left_semi").select(*table.columns)

@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructF
 from citeloom.functions.links import DATA_SUFFIX, scanned_file_name
 from citeloom.operators.joins import few_values, restrict
 from citeloom.sources.tables import SCHEMAS
-from citeloom.storage import existing_children, literal_path, local_table
+from citeloom.storage import existing_children, listing_by_cores, literal_path, local_table
 
 FILE, RECORD, DELETION = "file", "record", "deletion"
 READABLE = "ok"
@@ -100,7 +100,8 @@ def read_named_files(folder: str, names: DataFrame) -> DataFrame:
     if few is None:
         return restrict(read_citation_files(spark, folder), names, "file_name")
     if paths := existing_children(spark, folder, few):
-        return _as_files(spark.read, list(map(literal_path, paths)))
+        with listing_by_cores(spark):
+            return _as_files(spark.read, list(map(literal_path, paths)))
     return local_table(spark, [], SCHEMAS["citation_files"])
 
 

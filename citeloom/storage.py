@@ -214,12 +214,12 @@ def read_stored(
     """Read a table by its schema; one that was never written is empty."""
     if not exists(spark, folder):
         return local_table(spark, [], schema)
-    with _listing_by_cores(spark):
+    with listing_by_cores(spark):
         return spark.read.format(file_format).schema(schema).options(**options or {}).load(folder)
 
 
 @contextmanager
-def _listing_by_cores(spark: SparkSession) -> Iterator[None]:
+def listing_by_cores(spark: SparkSession) -> Iterator[None]:
     """Unless told otherwise, list partitions with a task per core instead of a task per folder."""
     if spark.conf.get(_LISTING_TASKS, None) is not None:
         yield
