@@ -1,9 +1,11 @@
 """Shuffling many tiny records as few compressed rows.
 
 A Spark row costs some thirty bytes before any content. Records that go from one group of a job to
-the same other group therefore travel as one row, field by field and compressed.
+the same other group therefore travel as one row, field by field and compressed. Among very many
+groups they go by way of relays, so that those rows stay full.
 """
 
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +17,35 @@ from citeloom.llm.batches import bounds_of
 SCHEMA = "recipient long, sender long, records binary"
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way to ``radix ** n_hops`` destinations, by settling one digit of the address per hop.
+
+    A group sends to ``radix`` groups and hears from about as many, however many there are. With
+    one hop, records go straight to their destination.
+    """
+
+    radix: int
+    n_hops: int
+
+    @classmethod
+    def to(cls, n_destinations: int, fan_out: int) -> "Route":
+        """The shortest route to at least ``n_destinations`` whose radix is within ``fan_out``."""
+        n_hops = 1
+        while fan_out**n_hops < n_destinations:
+            n_hops += 1
+        return cls(next(r for r in range(1, fan_out + 1) if r**n_hops >= n_destinations), n_hops)
+
+    def destinations(self, hashes: np.ndarray) -> np.ndarray:
+        """The destinations of 64-bit hashes, which are cut into equal, ascending ranges."""
+        return ((hashes >> 32) * np.uint64(self.radix**self.n_hops) >> 32).astype(np.int64)
+
+    def stops(self, hop: int, origin: int, destinations: np.ndarray) -> np.ndarray:
+        """Where hop number ``hop`` (from 0) takes records; greater destinations never go lower."""
+        unsettled = self.radix ** (self.n_hops - 1 - hop)
+        return destinations - destinations % unsettled + origin % unsettled
+
+
 def pack(sender: int, recipients: np.ndarray, records: np.ndarray) -> pa.Table:
     """One row for each recipient, with its share of a structured array in unchanged order."""
     order = np.argsort(recipients, kind="stable")

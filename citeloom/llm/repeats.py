@@ -14,11 +14,15 @@ out in a way that brings equal windows together:
    common anchor are dealt out window by window instead, so no bucket grows with its frequency.
 4. A bucket finds its equal windows with ``suffix_arrays`` and tells the blocks what to remove.
 
+Where there are very many blocks, counts and passages travel by way of relays, which add up the
+former and fold copies of the latter. So not even a passage that every block holds swells a task.
+
 Hashes decide only where a window is compared; what is removed is decided on the bytes.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +44,13 @@ from citeloom.llm.batches import (
     text_slices,
     utf8_buffer,
 )
+from citeloom.llm.parcels import Route
 from citeloom.llm.suffix_arrays import SEPARATOR, window_classes, words_at_every_byte
 from citeloom.storage import checkpoint
 
 _REPORT = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
 
-_TALLY = np.dtype([("tag", "<u4"), ("count", "<u4")])
+_TALLY = np.dtype([("counter", "<i4"), ("tag", "<u4"), ("count", "<u4")])
 _FREQUENCY = np.dtype([("level", "u1")])
 _SPAN = np.dtype([("start", "<i4"), ("length", "<i4")])
 _SHARED, _COMMON = 1, 2
@@ -67,16 +72,20 @@ class RepeatSearch:
     anything. A very long text is searched whole. An empty corpus gives no rows.
 
     ``block_bytes`` is the text that a task holds at once. An anchor of more than ``common_above``
-    passages counts as very common.
+    passages counts as very common. ``fan_out`` is the most groups to which one group sends counts
+    or passages; by default, a relay is added at 2 GiB of text and another at 2 TiB.
     """
 
     window: int = 50
     block_bytes: int = 4 << 20
     common_above: int = 4096
+    fan_out: int = 1024
 
     def __post_init__(self):
         if self.window < 16:
             raise ValueError("A window must have at least 16 bytes.")
+        if self.fan_out < 2:
+            raise ValueError("The fan-out must be at least 2.")
 
     def report(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_bytes``, the ``removed`` byte ranges and the ``kept`` bytes.
@@ -99,28 +108,52 @@ class RepeatSearch:
         apply_spans: Callable[[pa.RecordBatch, np.ndarray], pa.Table],
         schema: StructType | str,
     ) -> DataFrame:
-        def by(rows: DataFrame, key: str) -> GroupedData:
-            return rows.repartition(shuffle_width(documents.sparkSession), key).groupBy(key)
-
         def finish(block: pa.Table, verdicts: pa.Table) -> pa.Table:
             return apply_spans(_load(block), parcels.unpack(verdicts, _SPAN)[1])
 
         stored = _store_blocks(documents, self.block_bytes)
         n_blocks = 1 + (stored.agg(F.sum("n_bytes")).first()[0] or 0) // self.block_bytes
-        steps = _Steps(self.window, self.common_above, n_blocks)
-        blocks = by(stored, "block")
-
-        tallies = stored.mapInArrow(steps.tally_anchors, parcels.SCHEMA)
-        levels = by(tallies, "recipient").applyInArrow(
-            lambda received: steps.count_anchors(received), parcels.SCHEMA
-        )
-        passages = blocks.cogroup(by(levels, "recipient")).applyInArrow(
-            lambda block, answers: steps.deal_passages(block, answers), parcels.SCHEMA
+        steps = _Steps(
+            self.window,
+            self.common_above,
+            to_counters=Route.to(1 + n_blocks // _BLOCKS_PER_COUNTER, self.fan_out),
+            to_buckets=Route.to(_BUCKETS_PER_BLOCK * n_blocks, self.fan_out),
         )
-        spans = by(passages, "recipient").applyInArrow(
-            lambda received: steps.search_bucket(received), parcels.SCHEMA
-        )
-        return blocks.cogroup(by(spans, "recipient")).applyInArrow(finish, schema)
+        blocks = _grouped(stored, "block")
+
+        levels = _anchor_levels(steps, stored.mapInArrow(steps.tally_anchors, parcels.SCHEMA))
+        passages = _on_answers(blocks, levels, steps.deal_passages)
+        for hop in range(1, steps.to_buckets.n_hops):
+            passages = _on_receipt(_grouped(passages), partial(steps.fold_passages, hop))
+        spans = _on_receipt(_grouped(passages), steps.search_bucket)
+        verdicts = spans.withColumn("recipient", F.bitwise_not("recipient"))
+        return _on_answers(blocks, verdicts, finish, schema)
+
+
+def _grouped(rows: DataFrame, key: str = "recipient") -> GroupedData:
+    return rows.repartition(shuffle_width(rows.sparkSession), key).groupBy(key)
+
+
+def _on_receipt(groups: GroupedData, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    return groups.applyInArrow(lambda received: step(received), parcels.SCHEMA)
+
+
+def _on_answers(
+    groups: GroupedData,
+    answers: DataFrame,
+    step: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str = parcels.SCHEMA,
+) -> DataFrame:
+    return groups.cogroup(_grouped(answers)).applyInArrow(lambda own, got: step(own, got), schema)
+
+
+def _anchor_levels(steps: "_Steps", tallies: DataFrame, hop: int = 1) -> DataFrame:
+    """Add tallies up on their way to the counters, and bring the answers back the same way."""
+    received = _grouped(tallies)
+    if hop == steps.to_counters.n_hops:
+        return _on_receipt(received, steps.count_anchors)
+    sums = _on_receipt(received, partial(steps.add_tallies, hop))
+    return _on_answers(received, _anchor_levels(steps, sums, hop + 1), steps.pass_levels_back)
 
 
 def _store_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
@@ -150,7 +183,8 @@ class _Steps:
 
     window: int
     common_above: int
-    n_blocks: int
+    to_counters: Route
+    to_buckets: Route
 
     @property
     def anchor_bytes(self) -> int:
@@ -164,69 +198,77 @@ class _Steps:
     @property
     def passage(self) -> np.dtype:
         text = ("text", "u1", (self.window + self.passage_windows,))
-        return np.dtype([text, ("doc_id", "<i8"), ("start", "<i4"), ("count", "<i4")])
+        origin = [("doc_id", "<i8"), ("block", "<i8"), ("start", "<i4")]
+        return np.dtype([text, *origin, ("count", "<i4"), ("bucket", "<i4")])
 
     def tally_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each block's anchor counts to counters, under a tag of 32 bits.
 
         Anchors that share a tag seem more frequent than they are, which only costs time.
         """
-        n_counters = 1 + self.n_blocks // _BLOCKS_PER_COUNTER
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             anchors, counts = np.unique(self._cut(_load(block))[0], return_counts=True)
-            tallies = np.rec.fromarrays([anchors.astype(np.uint32), counts], _TALLY)
-            sender = block["block"][0].as_py()
-            yield from parcels.pack(sender, _share(anchors, n_counters), tallies).to_batches()
+            counters = self.to_counters.destinations(anchors)
+            tallies = np.rec.fromarrays([counters, anchors.astype(np.uint32), counts], _TALLY)
+            number = block["block"][0].as_py()
+            stops = self.to_counters.stops(0, _scrambled(number), counters)
+            yield from parcels.pack(number, stops, tallies).to_batches()
+
+    def add_tallies(self, hop: int, received: pa.Table) -> pa.Table:
+        """At a relay, send on one tally for each anchor."""
+        relay = received["recipient"][0].as_py()
+        sums = self._summed(received)[2]
+        return parcels.pack(relay, self.to_counters.stops(hop, relay, sums["counter"]), sums)
 
     def count_anchors(self, received: pa.Table) -> pa.Table:
         """Answer each tally with whether its anchor is unique, shared or very common."""
-        senders, tallies = parcels.unpack(received, _TALLY)
-        kinds = np.unique(tallies["tag"], return_inverse=True)[1]
-        totals = np.bincount(kinds, tallies["count"])[kinds]
+        senders, kinds, sums = self._summed(received)
+        totals = sums["count"][kinds]
         levels = np.select([totals > self.common_above, totals > 1], [_COMMON, _SHARED])
         return parcels.pack(received["recipient"][0].as_py(), senders, levels.astype(_FREQUENCY))
 
-    def deal_passages(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        """Send the passages that may repeat to their buckets.
+    def pass_levels_back(self, received: pa.Table, answers: pa.Table) -> pa.Table:
+        """At a relay, give each tally the answer to the sum that it went into."""
+        senders, kinds, _ = self._summed(received)
+        return parcels.pack(received["recipient"][0].as_py(), senders, _as_asked(answers)[kinds])
 
-        The later copies of a passage within the block are already known to go. Their spans take
-        the same route under the address ``~block``, from which they are simply sent back.
-        """
+    def deal_passages(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        """Send the passages that may repeat towards their buckets."""
         number, rows = block["block"][0].as_py(), _load(block)
         data, _ = utf8_buffer(rows["text"])
         data = np.pad(data, (0, self.passage.itemsize))
         anchors, *places = self._cut(rows)
-        answered = parcels.unpack(answers.sort_by("sender"), _FREQUENCY)[1]["level"]
-        levels = answered[np.unique(anchors, return_inverse=True)[1]]
-
-        def send(routes, doc_ids, starts, counts) -> list[pa.Table]:
-            passages = self._passages(data, doc_ids, starts, counts)
-            kinds, holders = _distinct_passages(passages)
-            first = doc_ids == holders[kinds]
-            buckets = _share(routes[first], _BUCKETS_PER_BLOCK * self.n_blocks)
-            copies = self._spans(starts[~first], counts[~first])
-            return [
-                parcels.pack(number, buckets, passages[first]),
-                parcels.pack(number, np.full(len(copies), ~number), copies),
-            ]
-
-        sent = send(*(column[levels == _SHARED] for column in (anchors, *places)))
+        levels = _as_asked(answers)["level"][np.unique(anchors, return_inverse=True)[1]]
+
+        def send(hashes, doc_ids, starts, counts) -> pa.Table:
+            texts, buckets = self._texts(data, starts, counts), self.to_buckets.destinations(hashes)
+            fields = [texts, doc_ids, np.full(len(starts), number), starts, counts, buckets]
+            return self._forward(0, _scrambled(number), np.rec.fromarrays(fields, self.passage))
+
+        sent = [send(*(column[levels == _SHARED] for column in (anchors, *places)))]
         doc_ids, starts, counts = (column[levels == _COMMON] for column in places)
         for first, stop in groups_by_size(counts, _SINGLE_WINDOWS_AT_ONCE):
             singles = ranges(starts[first:stop], counts[first:stop])
             holders = np.repeat(doc_ids[first:stop], counts[first:stop])
             words = words_at_every_byte(data)
             offsets = [*range(0, self.window - 8, 8), self.window - 8]
-            routes = _hash([words[singles + offset] for offset in offsets])
-            sent += send(routes, holders, singles, np.ones_like(singles))
+            hashes = _hash([words[singles + offset] for offset in offsets])
+            sent.append(send(hashes, holders, singles, np.ones_like(singles)))
         return pa.concat_tables(sent)
 
+    def fold_passages(self, hop: int, received: pa.Table) -> pa.Table:
+        """At a relay, let only the earliest of equal passages go on."""
+        relay = received["recipient"][0].as_py()
+        if relay < 0:
+            return received
+        return self._forward(hop, relay, parcels.unpack(received, self.passage)[1])
+
     def search_bucket(self, received: pa.Table) -> pa.Table:
         """Tell each block which of its windows a document with a smaller id holds too."""
         bucket = received["recipient"][0].as_py()
         if bucket < 0:
-            return received.set_column(0, "recipient", received["sender"])
-        senders, passages = parcels.unpack(received, self.passage)
+            return received
+        passages = parcels.unpack(received, self.passage)[1]
         kinds, holders = _distinct_passages(passages)
         distinct = passages[np.unique(kinds, return_index=True)[1]]
         counts = distinct["count"]
@@ -240,7 +282,29 @@ class _Steps:
         owners, edges = np.nonzero(np.diff(is_repeat, prepend=False, append=False))
         owners, first, stop = owners[::2], edges[::2], edges[1::2]
         spans = self._spans(passages["start"][owners] + first, stop - first)
-        return parcels.pack(bucket, senders[owners], spans)
+        return parcels.pack(bucket, ~passages["block"][owners], spans)
+
+    def _summed(self, received: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each tally's sender and its place among the sums, and those sums in order of counter."""
+        senders, tallies = parcels.unpack(received, _TALLY)
+        keys = tallies["counter"].astype(np.int64) << 32 | tallies["tag"]
+        keys, kinds = np.unique(keys, return_inverse=True)
+        # Counting on beyond "very common" would tell nothing more, and could overflow.
+        totals = np.minimum(np.bincount(kinds, tallies["count"]), self.common_above + 1)
+        return senders, kinds, np.rec.fromarrays([keys >> 32, keys & 0xFFFFFFFF, totals], _TALLY)
+
+    def _forward(self, hop: int, origin: int, passages: np.ndarray) -> pa.Table:
+        """Send on the earliest of equal passages.
+
+        The later ones are already known to go. Their spans get the address ``~block``, which every
+        further step hands on untouched.
+        """
+        kinds, holders = _distinct_passages(passages)
+        first = passages["doc_id"] == holders[kinds]
+        stops = self.to_buckets.stops(hop, origin, passages["bucket"][first])
+        copies = self._spans(passages["start"][~first], passages["count"][~first])
+        onward = parcels.pack(origin, stops, passages[first])
+        return pa.concat_tables([onward, parcels.pack(origin, ~passages["block"][~first], copies)])
 
     def _cut(self, rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         """The anchor, ``doc_id``, first byte and number of windows of each passage of a block."""
@@ -278,13 +342,11 @@ class _Steps:
         # Least hashes are small numbers, so they are hashed again to spread them evenly.
         return np.concatenate(positions), _hash([np.concatenate(anchors)])
 
-    def _passages(
-        self, data: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, counts: np.ndarray
-    ) -> np.ndarray:
+    def _texts(self, data: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         width = self.window + self.passage_windows
         text = sliding_window_view(data, width)[starts]
         text[np.arange(width) >= (counts + self.window - 1)[:, None]] = SEPARATOR
-        return np.rec.fromarrays([text, doc_ids, starts, counts], self.passage)
+        return text
 
     def _spans(self, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return np.rec.fromarrays([starts, counts + self.window - 1], _SPAN)
@@ -299,9 +361,14 @@ def _hash(columns: list[np.ndarray]) -> np.ndarray:
     return hashes
 
 
-def _share(hashes: np.ndarray, n_shares: int) -> np.ndarray:
-    """Which of ``n_shares`` equal ranges each hash lies in."""
-    return ((hashes >> 32) * np.uint64(n_shares) >> 32).astype(np.int64)
+def _scrambled(block: int) -> int:
+    """Block numbers come in short runs with regular gaps, which would favour a few relays."""
+    return int(_hash([np.array([block], np.uint64)] * 2)[0] >> 32)
+
+
+def _as_asked(answers: pa.Table) -> np.ndarray:
+    """The levels that came back, in the order of the tallies that were sent."""
+    return parcels.unpack(answers.sort_by("sender"), _FREQUENCY)[1]
 
 
 def _least_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
