@@ -37,6 +37,9 @@ BLOCK_ENTRIES = Limit("citeloom.blockEntries", 1_000_000)
 # The number of vectors in one cell of a neighbour search or a t-SNE layout, at every size.
 CELL_POINTS = Limit("citeloom.cellPoints", 4_096)
 
+# A cell whose visitors in a neighbour search exceed this size answers them in several tasks.
+VISITOR_BYTES = Limit("citeloom.visitorBytes", 16 << 20)
+
 # The longest reference list whose pairs are all counted in a search for co-cited papers.
 SHORT_LIST = Limit("citeloom.shortList", 500)
 

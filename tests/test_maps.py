@@ -8,7 +8,7 @@ import pytest
 from citeloom import limits
 from citeloom.operators import pca, tsne
 from citeloom.operators.mesh import Mesh
-from citeloom.operators.neighbours import neighbour_rows
+from citeloom.operators.neighbours import in_shifts, neighbour_rows
 from citeloom.plans import topics as plans
 from citeloom.storage import local_table
 from tests.support import assert_same_rows, squared_distances, table, trustworthiness, tuples
@@ -80,6 +80,26 @@ def test_copies_and_ties_go_to_the_smallest_ids(spark, either_path, settings):
     assert_same_rows(found, plain_neighbours(np.arange(600), vectors, 5))
 
 
+def test_neighbours_are_exact_when_cells_answer_in_shifts(spark, settings):
+    settings(limits.CELL_POINTS, 50)
+    settings(limits.VISITOR_BYTES, 1_000)
+    vectors = crowded(600)
+    found = neighbour_rows(points_of(spark, vectors), 3, 5)
+    assert_same_rows(found, plain_neighbours(np.arange(600), vectors, 5))
+
+
+def test_a_busy_cell_is_split_and_every_shift_has_its_host(spark, settings):
+    settings(limits.VISITOR_BYTES, 3_000)
+    visits = [(0, home, bytes(100)) for home in range(301)] + [(1, 1, b""), (1, 2, bytes(100))]
+    spread = in_shifts(local_table(spark, visits, "key int, part int, payload binary"))
+    shifts = {}
+    for key, home, _ in tuples(spread):
+        shifts.setdefault(key, []).append(home)
+    assert sorted(shifts.pop(1)) == [1, 2]
+    assert all(homes.count(0) == 1 and len(homes) < 60 for homes in shifts.values())
+    assert sorted(sum(shifts.values(), [])) == [0] * 10 + list(range(1, 301))
+
+
 def test_affinities_of_the_mixtures(spark, data_dir, mixes):
     assert_are_affinities(plans.tsne_affinities(spark, data_dir), *mixes)
 
