@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,12 +13,22 @@ SparseRow = tuple[np.ndarray, np.ndarray]
 _MIN_EXAMPLES = 5
 _FOLDS = 3
 _RIDGE = 0.5
-_MAX_WEIGHTS = 400
-# A feature needs this chi-squared statistic, which chance gives to about one in ten thousand.
-_MIN_EVIDENCE = 15.0
 _SETTLED = 1e-4
 
 
+class _Bar(NamedTuple):
+    """The rows and the chi-squared statistic that a feature needs, and how many may pass."""
+
+    min_rows: int
+    min_evidence: float
+    max_features: int
+
+
+# Chance lifts about one feature in ten thousand over the first bar. The second is for the few rows
+# that a first model misses, where the statistic overrates rare features.
+_FIRST_BAR, _SECOND_BAR = _Bar(5, 15.0, 400), _Bar(3, 25.0, 100)
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A linear model whose logistic output is a probability."""
@@ -64,7 +75,26 @@ def calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def _regress(rows: Sequence[SparseRow], labels: np.ndarray, n_features: int) -> Classifier:
-    chosen = _telling_features(rows, labels, n_features)
+    """Fit once, then again with the features that tell the missed rows of the rarer class.
+
+    A small part of that class, such as its texts in one language, stands out only when the rows
+    that are already explained are set aside.
+    """
+    chosen = _telling_features(rows, labels, n_features, _FIRST_BAR)
+    model = _weigh(chosen, rows, labels, n_features)
+    is_rare = labels == (labels.mean() < 0.5)
+    is_missed = is_rare & (np.array([model.score(row) > 0 for row in rows]) != labels)
+    if is_missed.sum() < _SECOND_BAR.min_rows:
+        return model
+    rest = is_missed | ~is_rare
+    telling = _telling_features(list(compress(rows, rest)), labels[rest], n_features, _SECOND_BAR)
+    widened = np.union1d(chosen, telling)
+    return _weigh(widened, rows, labels, n_features) if len(widened) > len(chosen) else model
+
+
+def _weigh(
+    chosen: np.ndarray, rows: Sequence[SparseRow], labels: np.ndarray, n_features: int
+) -> Classifier:
     columns = np.full(n_features, len(chosen), np.int16)
     columns[chosen] = np.arange(len(chosen))
     inputs = np.zeros((len(rows), len(chosen) + 1))
@@ -76,7 +106,9 @@ def _regress(rows: Sequence[SparseRow], labels: np.ndarray, n_features: int) ->
     return Classifier(weights, bias)
 
 
-def _telling_features(rows: Sequence[SparseRow], labels: np.ndarray, n_features: int) -> np.ndarray:
+def _telling_features(
+    rows: Sequence[SparseRow], labels: np.ndarray, n_features: int, bar: _Bar
+) -> np.ndarray:
     """The features that most clearly occur more in one class. All others keep weight zero.
 
     Without this, the many words of a long text would add up to a score by chance alone.
@@ -84,12 +116,12 @@ def _telling_features(rows: Sequence[SparseRow], labels: np.ndarray, n_features:
     counts = np.zeros((2, n_features), np.float32)
     for (places, _), label in zip(rows, labels, strict=True):
         counts[int(label)][places] += 1
-    seen = np.flatnonzero(counts.sum(axis=0) >= _MIN_EXAMPLES)
+    seen = np.flatnonzero(counts.sum(axis=0) >= bar.min_rows)
     present, share = counts[:, seen].sum(axis=0), labels.mean()
     variance = present * (1 - present / (len(rows) + 1)) * share * (1 - share)
     evidence = np.maximum(np.abs(counts[1, seen] - present * share) - 0.5, 0) ** 2 / variance
-    strongest = np.argsort(-evidence, kind="stable")[:_MAX_WEIGHTS]
-    return seen[strongest[evidence[strongest] > _MIN_EVIDENCE]]
+    strongest = np.argsort(-evidence, kind="stable")[: bar.max_features]
+    return seen[strongest[evidence[strongest] > bar.min_evidence]]
 
 
 def _newton(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:

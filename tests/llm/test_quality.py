@@ -68,6 +68,15 @@ def test_calibration_recovers_the_true_odds_and_ignores_useless_scores():
     assert logistic.calibrate(-scores, labels)[0] == 0
 
 
+def test_a_small_part_of_the_rare_class_is_learned_too():
+    # Feature 1 marks forty true rows, feature 2 just four others, and feature 0 is in all rows.
+    marks = [[0, 1]] * 40 + [[0, 2]] * 4 + [[0]] * 300
+    rows = [(np.array(places), np.ones(len(places), np.float32)) for places in marks]
+    model = logistic.fit(rows, np.arange(len(rows)) < 44, n_features=3)
+    assert model.probability(rows[0]) > 0.9
+    assert model.probability(rows[40]) > 10 * model.probability(rows[-1])
+
+
 def test_odd_rows_are_measured_and_judged_alone(odd_corpus, model):
     report = model.report(odd_corpus)
     expected = [(doc_id, *plain_measures(text)) for doc_id, text in ODD_ROWS]
