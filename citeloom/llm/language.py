@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from citeloom.llm.batches import describe_texts, text_slices, utf8_list
 from citeloom.llm.ngrams import bucket_counts, code_points
 from citeloom.llm.sampling import bounded_sample
-from citeloom.storage import local_table, save_table, stage
+from citeloom.storage import local_table, stage
 
 UNDETERMINED = "und"
 
@@ -114,9 +114,10 @@ class LanguageModel:
         return describe_texts(documents, describe, _REPORT)
 
     def save(self, folder: str) -> None:
+        """Write the model under ``folder``. One that is already there is never replaced."""
         idf = local_table(self.centroids.sparkSession, [(self.idf,)], "idf array<float>")
-        save_table(idf, f"{folder}/idf")
-        save_table(self.centroids, f"{folder}/centroids")
+        idf.write.parquet(f"{folder}/idf")
+        self.centroids.write.parquet(f"{folder}/centroids")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":

@@ -21,7 +21,7 @@ from citeloom.llm.batches import describe_texts, filter_texts, ids_and_texts, ut
 from citeloom.llm.logistic import Classifier, SparseRow
 from citeloom.llm.ngrams import bucket_counts, code_points, plain_words, word_hashes
 from citeloom.llm.sampling import bounded_sample
-from citeloom.storage import local_table, save_table, stage
+from citeloom.storage import local_table, stage
 
 LABELS = ("quality", "toxic")
 
@@ -164,11 +164,12 @@ class QualityModel:
         return filter_texts(documents, accepts)
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to ``folder``, which must be new."""
         rows = []
         for name, model in self.classifiers.items():
             places = np.flatnonzero(model.weights)
             rows.append((name, model.bias, places.tolist(), model.weights[places].tolist()))
-        save_table(local_table(spark, rows, _SAVED), folder)
+        local_table(spark, rows, _SAVED).write.parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "QualityModel":

@@ -2,6 +2,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from citeloom.llm import queries
 from citeloom.llm.language import LanguageModel
@@ -66,6 +67,8 @@ def test_odd_rows_are_judged_by_their_text_also_after_saving(spark, model, odd_c
     alone = predictions(spark, model, [text for _, text in ODD_ROWS])
     assert all(0 <= row["similarity"] <= 1 for row in alone)
     model.save(str(tmp_path))
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(str(tmp_path))
     expected = [(row | {"doc_id": doc_id}).values() for row, (doc_id, _) in zip(alone, ODD_ROWS)]
     assert_same_rows(LanguageModel.load(spark, str(tmp_path)).predict(odd_corpus), expected)
 

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from citeloom.llm import logistic, queries
 from citeloom.llm.quality import QualityModel, Thresholds, measure
@@ -103,8 +104,11 @@ def test_too_few_labels_reject_nothing(spark, odd_corpus, labels):
 
 
 def test_a_saved_model_judges_alike(spark, odd_corpus, model, tmp_path):
-    model.save(spark, str(tmp_path))
-    loaded = QualityModel.load(spark, str(tmp_path))
+    folder = str(tmp_path / "model")
+    model.save(spark, folder)
+    with pytest.raises(AnalysisException, match="already exists"):
+        QualityModel({}).save(spark, folder)
+    loaded = QualityModel.load(spark, folder)
     assert_same_rows(loaded.report(odd_corpus), tuples(model.report(odd_corpus)))
 
 
