@@ -2,5 +2,6 @@
 
 A corpus is a DataFrame with a ``doc_id`` (an integer) and a ``text`` column. Reports return one
 row for each input row and ignore all other columns, whatever their names. Filters, named
-``drop_*``, return the columns that they were given.
+``drop_*``, return the columns that they were given. The operators on embeddings read ``vec_id`` and
+``embedding`` instead.
 """

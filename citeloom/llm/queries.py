@@ -1,19 +1,22 @@
-"""Ready-made queries over the tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""Ready-made queries over ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
 
-Each is a function of ``(spark, data_dir)`` that applies one operator to a whole table. Texts and
+Each applies one operator to a whole table, which it is given or reads from ``data_dir``. Texts and
 ids are reported as digests, so that results are small and two runs can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.llm import packing, sharding, token_files, url_filter
 from citeloom.llm.decontamination import Decontamination
 from citeloom.llm.encoding import Encoder, tokenizer_file
+from citeloom.llm.hard_negatives import HardNegatives
 from citeloom.llm.language import LanguageModel
 from citeloom.llm.quality import QualityModel
 from citeloom.llm.repeats import RepeatSearch
 from citeloom.llm.simhash import SimHash
+from citeloom.llm.vector_index import Hnsw
+from citeloom.llm.whitening import Whitening
 from citeloom.sources.tables import spread_out
 from citeloom.storage import local_table, scratch_folder
 
@@ -163,3 +166,46 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the 20 nearest of each one whose id is divisible by 20."""
+    embeddings = read_input(spark, data_dir, "embeddings")
+    return Hnsw().index(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Five positives with three hard negatives each, for the rows whose id is divisible by 50."""
+    return HardNegatives().mine(embeddings, F.col("vec_id") % 50 == 0)
+
+
+def whitened_components(embeddings: DataFrame, n_components: int = 32) -> DataFrame:
+    """Whiten integer embeddings, and list each one's components with figures on the fit.
+
+    ``deviation`` is a vector's squared distance from the mean times ``n`` squared, which makes it
+    a whole number. It is exact, or null if it does not fit 64 bits.
+    """
+    model = Whitening.fit(embeddings)
+    rows = model.usable(embeddings.select("vec_id", F.col("embedding").cast("array<long>")))
+    by_dimension = rows.select(F.posexplode("embedding")).groupBy("pos").sum("col").collect()
+    sums = F.lit([total for _, total in sorted(by_dimension)]).cast("array<long>")
+
+    def squared_gap(value: Column, total: Column) -> Column:
+        gap = F.try_subtract(F.try_multiply(value, F.lit(model.n)), total)
+        return F.try_multiply(gap, gap)
+
+    squares = F.zip_with("embedding", sums, squared_gap)
+    measured = rows.withColumn("deviation", F.aggregate(squares, F.lit(0).cast("long"), F.try_add))
+    # A plain explode would make Catalyst whiten twice, just to filter out empty arrays.
+    entries = model.transform(measured, n_components).select(
+        "vec_id", "deviation", F.posexplode_outer("whitened").alias("pos", "whitened")
+    )
+    return entries.dropna(subset="pos").select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error(rows, n_components)).alias("identity_error"),
+    )
