@@ -40,9 +40,18 @@ CELL_POINTS = Limit("citeloom.cellPoints", 4_096)
 # A cell whose visitors in a neighbour search exceed this size answers them in several tasks.
 VISITOR_BYTES = Limit("citeloom.visitorBytes", 16 << 20)
 
+# A level of a t-SNE map's repulsion grid with more tiles than this stays on the cluster.
+BROADCAST_TILES = Limit("citeloom.broadcastTiles", 4_096)
+
 # The longest reference list whose pairs are all counted in a search for co-cited papers.
 SHORT_LIST = Limit("citeloom.shortList", 500)
 
+# The most comparisons that long reference lists may cost such a search. It never changes a result.
+CIRCLE_PAIRS = Limit("citeloom.circlePairs", 10**13)
+
+# The number of circles of one long reference list that a task compares with as many others.
+TILE_CIRCLES = Limit("citeloom.tileCircles", 4_096)
+
 # The number of links that one task reduces in a search for connected components.
 LINKS_PER_TASK = Limit("citeloom.linksPerTask", 1_000_000)
 

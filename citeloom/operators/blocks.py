@@ -123,21 +123,32 @@ def collect(blocks: DataFrame) -> dict[int, list]:
     return payloads
 
 
+def reduce(blocks: DataFrame, n_parts: int, combine: Callable[[list], Any]) -> dict[int, Any]:
+    """Combine each key's parts into one payload of bounded size, and fetch it."""
+    few = collect(reduce_parts(blocks, n_parts, FAN_IN, combine))
+    return {key: combine(payloads) for key, payloads in few.items()}
+
+
 def to_rows(
     blocks: DataFrame, schema: str, task: Callable[[int, Any], Iterable[np.ndarray]]
 ) -> DataFrame:
     """Turn blocks back into ordinary rows. ``task`` gives one array per column of ``schema``."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    as_batch = batch_maker(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, _, payload in _unpack(batch):
-                columns = [as_column(array) for array in task(key, payload)]
-                yield pa.record_batch(columns, arrow_schema.names).cast(arrow_schema)
+                yield as_batch(task(key, payload))
 
     return blocks.mapInArrow(run, schema)
 
 
+def batch_maker(schema: str) -> Callable[[Iterable[np.ndarray]], pa.RecordBatch]:
+    """A function that turns one array per column of ``schema`` into an Arrow batch."""
+    types = to_arrow_schema(StructType.fromDDL(schema))
+    return lambda arrays: pa.record_batch(list(map(as_column, arrays)), types.names).cast(types)
+
+
 def as_column(array: np.ndarray) -> pa.Array:
     """A vector as an Arrow column of values, a matrix as a column of lists."""
     if array.ndim == 1:

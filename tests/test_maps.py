@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from citeloom import limits
-from citeloom.operators import pca, tsne
-from citeloom.operators.mesh import Mesh
+from citeloom.operators import blocks, pca, tsne
+from citeloom.operators.cell_index import CellIndex
 from citeloom.operators.neighbours import in_shifts, neighbour_rows
+from citeloom.operators.repulsion import SURROUNDINGS, Repulsion, summary
 from citeloom.plans import topics as plans
-from citeloom.storage import local_table
+from citeloom.storage import local_table, stage
 from tests.support import assert_same_rows, squared_distances, table, trustworthiness, tuples
 
 
@@ -100,6 +101,33 @@ def test_a_busy_cell_is_split_and_every_shift_has_its_host(spark, settings):
     assert sorted(sum(shifts.values(), [])) == [0] * 10 + list(range(1, 301))
 
 
+def test_a_saved_index_gives_other_vectors_their_exact_neighbours(spark, either_path, settings, tmp_path):
+    settings(limits.CELL_POINTS, 30)
+    vectors, asking = crowded(600), np.vstack([crowded(150), np.full((1, 3), 9.0)])
+    CellIndex.build(points_of(spark, vectors), 3, 12, str(tmp_path))
+    found = CellIndex.load(spark, str(tmp_path)).nearest(points_of(spark, asking).toDF("query", "vector"))
+    squares = ((asking[:, None] - vectors) ** 2).sum(axis=2)
+    nearest = np.argsort(squares, axis=1, kind="stable")[:, :12]
+    assert_same_rows(found, [(i, n + 1, j, squares[i, j]) for (i, n), j in np.ndenumerate(nearest)])
+
+
+@pytest.mark.parametrize("n_mapped", [0, 1, 300])
+def test_new_points_land_among_their_kind_whatever_comes_with_them(spark, tmp_path, n_mapped):
+    rng = np.random.default_rng(0)
+    vectors, new = rng.random((n_mapped, 2)), 0.1 + 0.8 * rng.random((40, 2))
+    index = CellIndex.build(points_of(spark, vectors), 2, 90, str(tmp_path))
+    places = points_of(spark, 30 * vectors).selectExpr("id", "vector[0] AS x", "vector[1] AS y")
+
+    def placed(rows: np.ndarray) -> np.ndarray:
+        found = sorted(tuples(tsne.place_on_map(points_of(spark, rows), "vector", index, places).drop("vector")))
+        assert [len(row[1]) for row in found] == [min(n_mapped, 90)] * len(rows)
+        return np.array([row[2:] for row in found])
+
+    alone, in_company = placed(new), placed(np.vstack([new, new, vectors]))
+    assert np.array_equal(in_company, np.vstack([alone, alone, 30 * vectors]))
+    assert n_mapped < 300 or np.hypot(*(alone - 30 * new).T).mean() < 1
+
+
 def test_affinities_of_the_mixtures(spark, data_dir, mixes):
     assert_are_affinities(plans.tsne_affinities(spark, data_dir), *mixes)
 
@@ -138,26 +166,69 @@ def test_a_direction_without_variance_gives_zero(spark):
     assert tuples(pca.project_dense(copies, "vector", 3).select("x", "y")) == [(0, 0)] * 3
 
 
-def test_the_grid_approximates_the_repulsion_of_all_pairs():
-    places = np.random.default_rng(0).normal(0, 3, (500, 2)) @ [1, 1j]
+def surveyed(spark, places: np.ndarray, masses: np.ndarray, max_tiles: int):
+    """The repulsion of points that are dealt to 40 cells, and the push that each one feels."""
+
+    def announce(cell, _):
+        yield cell, cell, (places[cell::40], masses[cell::40])
+        yield summary(cell, places[cell::40], masses[cell::40], max_tiles, tally=cell)
+
+    def feel(cell, inbox):
+        yield cell, 0, repulsion.on(*inbox[cell], inbox.get(SURROUNDINGS, []))(inbox[cell][0])
+
+    news = stage(blocks.build(spark.range(40).selectExpr("int(id) AS key"), 40, announce))
+    repulsion, inboxes = Repulsion.of(news, 40, max_tiles)
+    pushes = np.empty_like(places)
+    for cell, [own] in blocks.collect(blocks.gather(inboxes, 40, feel)).items():
+        pushes[cell::40] = own
+    return repulsion, pushes
+
+
+@pytest.mark.parametrize("width", [30, 1_000_000])
+def test_the_grids_give_the_repulsion_of_all_pairs_on_a_map_of_any_width(spark, width):
+    rng = np.random.default_rng(0)
+    clumps = rng.uniform(-width, width, (6, 2)).repeat(300, axis=0)
+    places = (clumps + rng.normal(0, 3, clumps.shape)) @ [1, 1j]
+    masses = np.where(np.arange(len(places)) % 300, 1.0, 50.0)
     offsets = places[:, None] - places
-    similarity = 1 / (1 + np.abs(offsets) ** 2)
-    exact = (offsets * similarity**2).sum(axis=1)
-    mesh = Mesh.around(places, 128, margin=0.1)
-    density = mesh.density(places)
-    assert np.abs(mesh.sample(mesh.push(density), places) - exact).sum() < 0.1 * np.abs(exact).sum()
-    assert mesh.closeness(density) == pytest.approx(similarity.sum(), rel=0.02)
+    similarity = 1 / (1 + np.abs(offsets) ** 2) - np.eye(len(places))
+    exact = offsets * similarity**2 @ masses
 
+    (_, broadcast), (tiled, joined) = (surveyed(spark, places, masses, n) for n in (4_096, 4))
+    assert np.abs(joined - exact).sum() < 0.05 * np.abs(exact).sum()
+    assert joined == pytest.approx(broadcast, abs=1e-3)
+    assert tiled.closeness == pytest.approx(masses @ similarity @ masses, rel=0.002)
+    assert tiled.tally == sum(range(40))
+    assert all(level > 3 and len(keys) <= 4 for level, keys, _ in tiled.coarse.value)
 
-@pytest.mark.parametrize("cell_points", [40, 10_000])
-def test_the_map_keeps_neighbours_together(spark, data_dir, mixes, settings, cell_points):
+
+@pytest.mark.parametrize(("cell_points", "max_tiles"), [(40, 4_096), (400, 4), (10_000, 4_096)])
+def test_the_map_keeps_neighbours_together(spark, data_dir, mixes, settings, cell_points, max_tiles):
     settings(limits.CELL_POINTS, cell_points)
+    settings(limits.BROADCAST_TILES, max_tiles)
     ids, vectors = mixes
     rows = np.array(sorted(tuples(plans.tsne_layout(spark, data_dir))))
     assert np.array_equal(rows[:, 0], ids) and np.array_equal(rows[:, 1], vectors.argmax(axis=1))
     assert trustworthiness(vectors, rows[:, 2:]) > 0.95
 
 
+def test_more_copies_of_a_vector_claim_more_room(spark):
+    others, clearances = np.random.default_rng(0).random((600, 3)), []
+    for n_copies in (100, 3_000):
+        points = points_of(spark, np.vstack([others, np.full((n_copies, 3), 0.5)]))
+        mapped = tsne.Tsne().layout(points, "id", "vector", 3).select("id", "x", "y")
+        places = np.array(sorted(tuples(mapped)))[:, 1:]
+        assert len(np.unique(places[600:], axis=0)) == 1
+        assert trustworthiness(others, places[:600]) > 0.95
+        clearances.append(np.hypot(*(places[:600] - places[600]).T).min())
+    assert clearances[1] > 1.5 * clearances[0]
+
+
+def test_a_map_that_does_not_converge_is_an_error(spark):
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        tsne.Tsne(max_exchanges=2).layout(points_of(spark, crowded(60)), "id", "vector", 3)
+
+
 def test_the_layout_runs_until_its_divergence_stops_falling(spark, mixes, settings, caplog):
     settings(limits.CELL_POINTS, 200)
     caplog.set_level(logging.INFO, tsne.__name__)
