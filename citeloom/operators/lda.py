@@ -4,12 +4,16 @@ MLlib's online LDA keeps all topics in one process and cannot continue from a st
 one runs on ``TermMatrix``, so its vocabulary may have any size and a stream can keep training it.
 """
 
+import math
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.operators.joins import Lookup
 from citeloom.operators.seeding import Seeds
 from citeloom.operators.sparse import Block, noise
 from citeloom.operators.term_matrix import TermMatrix, TermWeights
@@ -33,6 +37,14 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return np.log(far) - 0.5 / far - r * (1 / 12 - r * (1 / 120 - r / 252)) - skipped
 
 
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """The logarithm of the gamma function for positive numbers, in the manner of ``digamma``."""
+    far = x + 4
+    r, outer = 1 / (far * far), x * (x + 3)
+    series = math.log(math.tau) / 2 + (1 / 12 - r * (1 / 360 - r / 1260)) / far
+    return (far - 0.5) * np.log(far) - far + series - np.log(outer * (outer + 2))
+
+
 @dataclass(frozen=True)
 class Lda:
     """The settings of a model. Its state is one column of term ``strengths`` per topic."""
@@ -50,13 +62,9 @@ class Lda:
 
         From flat topics, short titles tend to settle with subjects merged or split.
         """
-        seeds = Seeds.of(matrix, self.n_topics, self.seed)
-
-        def initial(fit: int, ids: np.ndarray) -> np.ndarray:
-            flat = 1 + _START_SPREAD * noise(ids, self.n_topics, self.seed)
-            return flat + seeds.centres(fit, ids) * seeds.sizes[fit]
-
-        return matrix.new_weights(initial, peak_width=2 * self.n_topics)
+        k, seeds = self.n_topics, Seeds.of(matrix, self.n_topics, self.seed)
+        flat = matrix.new_weights(lambda _, ids: noise(ids, k, self.seed), peak_width=2 * k)
+        return flat.beside(seeds.sums).update(lambda _, r: 1 + _START_SPREAD * r[:, :k] + r[:, k:])
 
     def resume(self, matrix: TermMatrix, model: "TopicModel") -> TermWeights:
         """The strengths of a stored model, for documents counted by that model's dictionary."""
@@ -64,31 +72,43 @@ class Lda:
         return matrix.stored_weights(table, self.n_topics, peak_width=2 * self.n_topics)
 
     def fit(self, matrix: TermMatrix) -> TermWeights:
-        """Visit all documents ``passes`` times, updating the topics ``batches`` times a pass.
+        """The strengths after the last of the ``passes_over`` the documents."""
+        return deque(self.passes_over(matrix), maxlen=1).pop()
+
+    def passes_over(self, matrix: TermMatrix) -> Iterator[TermWeights]:
+        """The strengths after each pass over all documents, with ``batches`` updates a pass.
 
         Update ``t`` moves the topics by the share ``(2 + t) ** -decay`` toward what its batch
         says. The last pass counts all documents at once, so that each weighs the same in the end.
         """
         strengths, shares = self.start(matrix), matrix.mini_batches(self.batches)
-        for number, batch in enumerate(shares * (self.passes - 1)):
-            counts, rate = self.expected_counts(strengths, batch), (2 + number) ** -self.decay
-            strengths = self._blend(strengths, 1 - rate, counts, rate * self.batches)
-        return self._blend(strengths, 0, self.expected_counts(strengths), 1)
-
-    def absorb(self, strengths: TermWeights) -> TermWeights:
+        for done in range(self.passes - 1):
+            for number, batch in enumerate(shares, done * self.batches):
+                counts, rate = self.expected_counts(strengths, batch), (2 + number) ** -self.decay
+                strengths = self._blend(strengths, 1 - rate, counts, rate * self.batches)
+            yield strengths
+        yield self._blend(strengths, 0, self.expected_counts(strengths), 1)
+
+    def absorb(self, strengths: TermWeights, totals: np.ndarray) -> TermWeights:
         """Add what new documents teach to what is known (Broderick et al., 2013).
 
         The known strengths act as the prior, so neither the size of the whole stream nor a
-        learning rate is needed.
+        learning rate is needed. Only those of the documents' own terms are, with each topic's
+        ``totals`` over the whole vocabulary.
         """
-        posterior = strengths
+        posterior, rest = strengths, totals - _topic_totals(strengths)
         for _ in range(self.passes):
-            posterior = self._blend(strengths, 1, self.expected_counts(posterior), 1)
+            posterior = self._blend(strengths, 1, self.expected_counts(posterior, rest=rest), 1)
         return posterior
 
-    def expected_counts(self, strengths: TermWeights, batch: TermMatrix | None = None):
-        """How often each topic is expected to have produced each term, in a batch or in all."""
-        totals = _topic_totals(strengths)
+    def expected_counts(
+        self, strengths: TermWeights, batch: TermMatrix | None = None, rest: np.ndarray | float = 0
+    ) -> TermWeights:
+        """How often each topic is expected to have produced each term, in a batch or in all.
+
+        ``rest`` is each topic's strength in terms that the matrix does not have.
+        """
+        totals = _topic_totals(strengths) + rest
 
         def expect(block: Block, rows: np.ndarray):
             term_odds = _odds(rows, totals)
@@ -100,14 +120,53 @@ class Lda:
         return strengths.sweep(expect, batch)[0]
 
     def mixtures(self, strengths: TermWeights) -> DataFrame:
-        """``(doc_id, weights)``: each document's share of every topic, by topic number."""
+        """``(doc_id, weights, n_tokens)``: each document's share of every topic, and its length."""
+        totals = _topic_totals(strengths)
+
+        def columns(block: Block, rows: np.ndarray) -> tuple:
+            return block.doc_ids, self._mixtures(block, rows, totals), _n_tokens(block)
+
+        return strengths.visit(columns, "doc_id long, weights array<double>, n_tokens int")
+
+    def word_topics(self, strengths: TermWeights) -> DataFrame:
+        """``(doc_id, term, n, topic, shares)``: which topics a document's terms stand for there.
+
+        A share is the document's weight for the topic times the term's weight in it, scaled so
+        that the shares add up to 1. ``topic`` has the largest, and is the first on ties.
+        """
         totals = _topic_totals(strengths)
 
-        def mixture(block: Block, rows: np.ndarray) -> np.ndarray:
-            counts = self._infer(block, _odds(rows, totals))
-            return counts / counts.sum(axis=1, keepdims=True)
+        def columns(block: Block, rows: np.ndarray) -> tuple:
+            shares = self._mixtures(block, rows, totals)[block.rows] * (rows / totals)[block.columns]
+            shares /= shares.sum(axis=1, keepdims=True)
+            uses = block.doc_ids[block.rows], block.terms[block.columns], block.values
+            return *uses, shares.argmax(axis=1), shares
+
+        terms = Lookup(strengths.matrix.terms.select("term_id", "term"), "term_id")
+        schema = "doc_id long, term_id long, n int, topic int, shares array<double>"
+        named = terms.join(terms.ready(strengths.visit(columns, schema)))
+        return named.select("doc_id", "term", "n", "topic", "shares")
+
+    def bounds(self, strengths: TermWeights) -> DataFrame:
+        """``(doc_id, n_tokens, log_bound)``: a lower bound on each document's log probability.
+
+        It is the mean-field bound (Blei, Ng and Jordan, 2003) with the term probabilities fixed.
+        """
+        totals, prior = _topic_totals(strengths), np.full(self.n_topics, self.prior)
 
-        return strengths.per_document(mixture).select("doc_id", F.col("values").alias("weights"))
+        def columns(block: Block, rows: np.ndarray) -> tuple:
+            counts = self._infer(block, chances := rows / totals)
+            logs = digamma(counts) - digamma(counts.sum(axis=1, keepdims=True))
+            by_use = np.log(np.einsum("nk,nk->n", np.exp(logs)[block.rows], chances[block.columns]))
+            from_prior = ((counts - prior) * logs).sum(axis=1) + _log_beta(prior) - _log_beta(counts)
+            likelihood = np.bincount(block.rows, block.values * by_use, block.n_docs)
+            return block.doc_ids, _n_tokens(block), np.minimum(likelihood - from_prior, 0)
+
+        return strengths.visit(columns, "doc_id long, n_tokens int, log_bound double")
+
+    def _mixtures(self, block: Block, rows: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        counts = self._infer(block, _odds(rows, totals))
+        return counts / counts.sum(axis=1, keepdims=True)
 
     def _blend(self, old: TermWeights, kept: float, counts: TermWeights, scale: float):
         k, floor = self.n_topics, (1 - kept) * self.prior
@@ -142,6 +201,14 @@ def _topic_totals(strengths: TermWeights) -> np.ndarray:
     return strengths.total(lambda _, rows: rows.sum(axis=0))[0]
 
 
+def _n_tokens(block: Block) -> np.ndarray:
+    return np.bincount(block.rows, block.values, block.n_docs)
+
+
+def _log_beta(counts: np.ndarray) -> np.ndarray:
+    return log_gamma(counts).sum(axis=-1) - log_gamma(counts.sum(axis=-1))
+
+
 def _odds(strengths: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return np.exp(digamma(strengths) - digamma(totals))
 

@@ -1,134 +1,163 @@
-"""A first clustering of all documents in one pass, from which k-means and LDA start.
+"""The first clustering from which k-means and LDA start, by k-means‖ (Bahmani et al., 2012).
 
-Every block clusters its own documents. The centres, weighted by their sizes, are then clustered in
-turn, level by level (Guha et al., "Clustering Data Streams", 2003). So every document has a say,
-and no task sees more than a block or a few hundred centres.
+A few passes draw many more candidates than there are clusters, each document with a chance that
+grows with its distance from those drawn before. Every document then joins its nearest candidate,
+and these cells are clustered in turn. A single title says little, so a cell counts by the mean of
+its members. Only the cells' inner products are collected. The seeds themselves are summed on the
+cluster, so they keep every term however large the vocabulary is.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
 from citeloom.operators import blocks
-from citeloom.operators.sparse import Block
-from citeloom.operators.term_matrix import TermMatrix
+from citeloom.operators.sparse import Block, noise, scramble
+from citeloom.operators.term_matrix import TermMatrix, TermWeights, add_sparse
 
-# A summary has this many times more clusters than are wanted, so that merging has a choice.
-_SPARE_CLUSTERS = 2
-_MERGE_TRIES = 3
-_CANDIDATES_PER_SEED = 4
-_REFINEMENTS = 15
-# A centre is passed on with its heaviest terms only; the passes that follow fill in the rest.
-_TERMS_PER_CENTRE = 500
+_DRAWS = 3
+_CANDIDATES_PER_CLUSTER = 5
+_GROUPING_TRIES = 8
+_TERMS_PER_SHARD = 4_096
+_NO_DISTANCE = 1e-9
 
-# The sizes of some clusters, and their centres' entries: cluster, term id and value.
-_Summary = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# A drawn document: its lot, its id, and the term ids and values of its unit vector.
+_Candidate = tuple[float, int, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Seeds:
-    """For each fit, the sizes of ``k`` clusters and the entries of their centres."""
+    """For each fit, the summed vectors of some clusters and their sizes."""
 
+    sums: TermWeights
     sizes: np.ndarray
-    entries: dict[int, list[np.ndarray]]
 
     @classmethod
     def of(cls, matrix: TermMatrix, k: int, seed: int) -> "Seeds":
-        """Cluster each fit's documents, scaled to unit vectors."""
-        ample = _SPARE_CLUSTERS * k
-
-        def summarise(block: Block) -> Iterator[blocks.Row]:
-            rng = np.random.default_rng([seed, block.index])
-            summary = _summarise(block.normalized(), np.ones(block.n_docs), ample, rng, tries=1)
-            yield block.fit, block.index, summary
-
-        def conclude(fit: int, summaries: blocks.Parts) -> Iterator[blocks.Row]:
-            yield fit, 0, _merge(list(summaries.values()), k, seed)
-
-        few = blocks.reduce_parts(
-            matrix.each(summarise),
-            int(matrix.blocks_per_fit.max()),
-            at_most=blocks.FAN_IN,
-            combine=lambda summaries: _merge(summaries, ample, seed),
-        )
-        seeds = cls(np.zeros((matrix.n_fits, k)), {})
-        for fit, [summary] in blocks.collect(blocks.gather(few, matrix.n_fits, conclude)).items():
-            seeds.sizes[fit], *seeds.entries[fit] = summary
-        return seeds
-
-    def centres(self, fit: int, term_ids: np.ndarray) -> np.ndarray:
-        """The centres' entries for some terms, as a terms-by-k array."""
-        dense = np.zeros((len(term_ids), self.sizes.shape[1]))
-        if fit in self.entries:
-            clusters, terms, values = self.entries[fit]
-            asked, order = np.isin(terms, term_ids), np.argsort(term_ids)
-            rows = order[np.searchsorted(term_ids, terms[asked], sorter=order)]
-            dense[rows, clusters[asked]] = values[asked]
-        return dense
-
-
-def _merge(summaries: list[_Summary], k: int, seed: int) -> _Summary:
-    sizes, _, terms, values = map(np.concatenate, zip(*summaries))
-    ids = np.concatenate([n * len(own) + ids for n, (own, ids, _, _) in enumerate(summaries)])
-    filled = np.flatnonzero(sizes)
-    centres = Block.of(
-        0,
-        0,
-        np.append(ids, filled),
-        np.append(terms, np.full(len(filled), -1)),
-        np.append(values, np.zeros(len(filled))),
-    )
-    return _summarise(centres, sizes[centres.doc_ids], k, np.random.default_rng(seed), _MERGE_TRIES)
-
-
-def _summarise(
-    points: Block, weights: np.ndarray, k: int, rng: np.random.Generator, tries: int
-) -> _Summary:
-    """The best of several clusterings of weighted points."""
-    starts = (_spread_seeds(points, weights, k, rng) for _ in range(tries))
-    outcomes = (_refine(points, weights, start, rng) for start in starts)
-    centres, sizes = min(outcomes, key=lambda o: weights @ _distances(points, o[0]).min(axis=1))
-    heaviest = np.argsort(-centres, axis=0, kind="stable")[:_TERMS_PER_CENTRE]
-    values = np.take_along_axis(centres, heaviest, axis=0)
-    kept = (values > 0) & (sizes > 0)
-    return sizes, np.nonzero(kept)[1], points.terms[heaviest[kept]], values[kept]
-
-
-def _distances(points: Block, centres: np.ndarray) -> np.ndarray:
-    squared = points.squared_lengths[:, None] - 2 * points.times(centres) + (centres**2).sum(axis=0)
-    return np.maximum(squared, 0)
-
-
-def _spread_seeds(points: Block, weights: np.ndarray, k: int, rng: np.random.Generator):
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
-    seeds = points.vectors(rng.choice(points.n_docs, 1, p=weights / weights.sum()))
-    gaps = _distances(points, seeds)[:, 0]
-    while seeds.shape[1] < k:
-        odds = weights * gaps / (weights @ gaps) if gaps.any() else None
-        candidates = points.vectors(rng.choice(points.n_docs, _CANDIDATES_PER_SEED, p=odds))
-        outcomes = np.minimum(_distances(points, candidates), gaps[:, None])
-        best = (weights @ outcomes).argmin()
-        seeds, gaps = np.column_stack([seeds, candidates[:, best]]), outcomes[:, best]
-    return seeds
-
-
-def _refine(points: Block, weights: np.ndarray, centres: np.ndarray, rng: np.random.Generator):
-    """Improve seeds by Hartigan's rule, moving a random half of the points at a time.
-
-    Short titles mostly share no term with any seed. Nearest-centre steps would then pour them all
-    into the first cluster, whose short mean keeps attracting the rest. Hartigan's rule charges a
-    point the true change in cost of joining or leaving a cluster, which lets small ones grow.
+        """Cluster each fit's documents, scaled to unit vectors. Those without terms are left out."""
+        candidates = {fit: [] for fit in range(matrix.n_fits)}
+        for draw in range(_DRAWS):
+            more = _draw(matrix, candidates, _CANDIDATES_PER_CLUSTER * k, seed * _DRAWS + draw)
+            candidates = {fit: known + more.get(fit, []) for fit, known in candidates.items()}
+        clusters = {
+            fit: best_grouping(products, sizes, k, seed)
+            for fit, (sizes, products) in _measure_cells(matrix, candidates).items()
+        }
+
+        def add_up(block: Block, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            if not len(block.terms):
+                return np.zeros((0, k)), np.zeros(k)
+            unit = block.normalized()
+            members = clusters[block.fit][_nearest(unit, candidates[block.fit])[0]]
+            return unit.sums_by(members, k)[0], np.bincount(members, np.diff(block.starts) > 0, k)
+
+        zeros = matrix.new_weights(lambda _, ids: np.zeros((len(ids), k)), peak_width=2 * k)
+        return cls(*zeros.sweep(add_up))
+
+    def centres(self) -> TermWeights:
+        """The clusters' means; zero for an empty one."""
+        sizes = np.maximum(self.sizes, 1)
+        return self.sums.update(lambda fit, rows: rows / sizes[fit])
+
+    def products(self) -> np.ndarray:
+        """For each fit, the inner products between the sums."""
+        return self.sums.total(lambda _, rows: rows.T @ rows)
+
+
+def explained(products: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> float:
+    """By how much the means of groups of cells lower the summed squared distances.
+
+    Cells are known by their ``sizes`` and by the ``products`` between their summed vectors.
     """
-    k, own = centres.shape[1], weights[:, None]
-    costs = _distances(points, centres)
-    clusters = (costs + 1e-9 * rng.random(costs.shape)).argmin(axis=1)
-    weighted = points.scaled(weights)
-    for _ in range(_REFINEMENTS):
-        sums, sizes = weighted.sums_by(clusters, k)[0], np.bincount(clusters, weights, k)
-        centres = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
-        is_own = clusters[:, None] == np.arange(k)
-        charge = sizes / np.where(is_own, np.maximum(sizes - own, 1), sizes + own)
-        cheapest = (_distances(points, centres) * charge - 1e-12 * is_own).argmin(axis=1)
-        clusters = np.where(rng.random(points.n_docs) < 0.5, cheapest, clusters)
-    return centres, sizes
+    members = np.eye(groups.max() + 1)[groups]
+    return float(((products @ members * members).sum(axis=0) / np.maximum(sizes @ members, 1)).sum())
+
+
+def best_grouping(products: np.ndarray, sizes: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """A group below ``k`` for each cell, chosen to make ``explained`` large.
+
+    From several random starts, the cell that gains most by a move is moved until none does. Each
+    move is charged its true change in cost (Hartigan's rule), which lets small groups grow.
+    """
+    rng, tries, lengths = np.random.default_rng(seed), np.arange(_GROUPING_TRIES), products.diagonal()
+    groups = np.zeros((len(tries), len(sizes)), np.intp)
+    groups[:, sizes > 0] = [rng.permutation(np.count_nonzero(sizes)) % k for _ in tries]
+    while True:
+        members = np.eye(k)[groups]
+        shared, sign, totals = products @ members, 1 - 2 * members, (sizes @ members)[:, None]
+        squares = (shared * members).sum(axis=1, keepdims=True)
+        changes = squares + 2 * sign * shared + lengths[:, None]
+        changes /= np.maximum(totals + sign * sizes[:, None], 1)
+        changes -= squares / np.maximum(totals, 1)
+        gains = (changes + (changes * members).sum(axis=2, keepdims=True)) * (1 - members)
+        cells, targets = np.divmod(gains.reshape(len(tries), -1).argmax(axis=1), k)
+        if not (moves := gains[tries, cells, targets] > 1e-12 * sizes.sum()).any():
+            return max(groups, key=lambda own: explained(products, sizes, own))
+        groups[tries[moves], cells[moves]] = targets[moves]
+
+
+def _nearest(unit: Block, candidates: list[_Candidate]) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's nearest candidate and squared distance. If all are as far, any will do."""
+    nearest = (scramble(unit.doc_ids) % np.uint64(max(len(candidates), 1))).astype(np.intp)
+    best, by_term = np.zeros(unit.n_docs), np.argsort(unit.columns)
+    term_ids, rows, values = unit.terms[unit.columns[by_term]], unit.rows[by_term], unit.values[by_term]
+    for number, (_, _, terms, weights) in enumerate(candidates):
+        starts, stops = np.searchsorted(term_ids, [terms, terms + 1])
+        counts = stops - starts
+        held = np.repeat(stops - np.cumsum(counts), counts) + np.arange(counts.sum())
+        products = np.bincount(rows[held], values[held] * weights.repeat(counts), unit.n_docs)
+        nearest[products > best], best = number, np.maximum(products, best)
+    return nearest, 2 - 2 * best
+
+
+def _draw(
+    matrix: TermMatrix, candidates: dict[int, list[_Candidate]], count: int, seed: int
+) -> dict[int, list[_Candidate]]:
+    """Sample by squared distance in one pass: the lowest of lots drawn at that rate win."""
+
+    def lowest(lists: list[list[_Candidate]]) -> list[_Candidate]:
+        return sorted(chain(*lists), key=lambda candidate: candidate[:2])[:count]
+
+    def task(block: Block) -> Iterator[blocks.Row]:
+        unit = block.normalized()
+        gaps = _nearest(unit, candidates[block.fit])[1]
+        rows = np.flatnonzero((gaps > _NO_DISTANCE) & (np.diff(block.starts) > 0))
+        lots = -np.log((1 - noise(block.doc_ids[rows], 1, seed)[:, 0]) / 2) / gaps[rows]
+        winners, drawn = np.argsort(lots)[:count], []
+        for lot, row in zip(lots[winners], rows[winners], strict=True):
+            own = slice(block.starts[row], block.starts[row + 1])
+            drawn.append((lot, block.doc_ids[row], block.terms[block.columns[own]], unit.values[own]))
+        yield block.fit, block.index, drawn
+
+    return blocks.reduce(matrix.each(task), int(matrix.blocks_per_fit.max()), lowest)
+
+
+def _measure_cells(matrix: TermMatrix, candidates: dict[int, list[_Candidate]]) -> dict[int, tuple]:
+    """For each fit, the cells' sizes and the products of their sums, added up by shard of terms."""
+    n_fits, first_terms = matrix.n_fits, matrix.bounds
+    n_shards = 1 + int(np.diff(matrix.bounds).max()) // _TERMS_PER_SHARD
+
+    def by_shard(block: Block) -> Iterator[blocks.Row]:
+        unit, n_cells = block.normalized(), len(candidates[block.fit])
+        cells, terms = _nearest(unit, candidates[block.fit])[0], block.terms - first_terms[block.fit]
+        # Row 0 of the first shard counts the members, and the terms follow.
+        members = cells[np.diff(block.starts) > 0]
+        places = np.append(members, (1 + terms[block.columns]) * n_cells + cells[block.rows])
+        places, entries = np.unique(places, return_inverse=True)
+        sums = np.bincount(entries, np.append(np.ones(len(members)), unit.values))[:, None]
+        for shard, run in blocks.runs(places // max(_TERMS_PER_SHARD * n_cells, 1)):
+            yield shard * n_fits + block.fit, block.index, (places[run], sums[run])
+
+    def multiply(key: int, pieces: blocks.Parts) -> Iterator[blocks.Row]:
+        (shard, fit), (places, sums) = divmod(key, n_fits), add_sparse(list(pieces.values()))
+        rows = np.zeros((_TERMS_PER_SHARD, len(candidates[fit])))
+        rows.flat[places % rows.size] = sums
+        counts, terms = np.split(rows, [int(shard == 0)])
+        yield fit, shard, np.vstack([counts.sum(axis=0), terms.T @ terms])
+
+    n_blocks = int(matrix.blocks_per_fit.max())
+    few = blocks.reduce_parts(matrix.each(by_shard), n_blocks, blocks.FAN_IN, add_sparse)
+    totals = blocks.reduce(blocks.gather(few, n_shards * n_fits, multiply), n_shards, sum)
+    return {fit: (total[0], total[1:]) for fit, total in totals.items()}

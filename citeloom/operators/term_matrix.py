@@ -10,7 +10,7 @@ term ids. They then share every pass over the data.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -38,6 +38,7 @@ _DOCUMENT_SCHEMA = "fit int, doc_id long, values array<double>"
 Aggregate = Callable[[str], Column]
 PerTerm = Callable[[int, np.ndarray], np.ndarray]
 PerDocument = Callable[[Block, np.ndarray], np.ndarray]
+Visitor = Callable[[Block, np.ndarray], Iterable[np.ndarray]]
 Kernel = Callable[[Block, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -187,9 +188,21 @@ class TermWeights(ABC):
         """
 
     @abstractmethod
+    def visit(self, function: Visitor, schema: str) -> DataFrame:
+        """The rows of ``function(block, weights of its terms)``, which gives an array per column."""
+
     def per_document(self, function: PerDocument) -> DataFrame:
         """``(fit, doc_id, values)`` from ``function(block, weights of its terms)``."""
 
+        def columns(block: Block, weights: np.ndarray) -> tuple:
+            return np.full(block.n_docs, block.fit), block.doc_ids, function(block, weights)
+
+        return self.visit(columns, _DOCUMENT_SCHEMA)
+
+    def over(self, matrix: TermMatrix) -> "TermWeights":
+        """The same weights for other documents with the same terms."""
+        return replace(self, matrix=matrix)
+
     @abstractmethod
     def to_table(self) -> DataFrame:
         """The matrix's table of terms, with each term's weights as ``values``."""
@@ -200,7 +213,8 @@ def _rows(fit: int, ids: np.ndarray, values: np.ndarray, id_name: str = "term_id
     return pa.table({"fit": fits, id_name: ids, "values": blocks.as_column(values.astype(float))})
 
 
-def _add_sparse(pieces: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def add_sparse(pieces: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up rows by id. Each piece has distinct ids and a row for each."""
     ids = np.unique(np.concatenate([piece_ids for piece_ids, _ in pieces]))
     sums = np.zeros((len(ids), pieces[0][1].shape[1]))
     for piece_ids, values in pieces:
@@ -251,7 +265,7 @@ class BroadcastWeights(TermWeights):
         copies = min(MODEL_BYTES.of(spark) // max(2 * self.values.nbytes, 1), blocks.FAN_IN)
         n_parts = int(self.matrix.blocks_per_fit.max())
         partials = (batch or self.matrix).each(task)
-        collected = blocks.collect(blocks.reduce_parts(partials, n_parts, copies, _add_sparse))
+        collected = blocks.collect(blocks.reduce_parts(partials, n_parts, copies, add_sparse))
         shared.destroy()
         sums, tallies = np.zeros_like(self.values), np.zeros((self.matrix.n_fits, self.width))
         for key, pieces in collected.items():
@@ -259,15 +273,14 @@ class BroadcastWeights(TermWeights):
                 (tallies if key <= _TALLY else sums)[ids] += values
         return BroadcastWeights(self.matrix, sums), tallies
 
-    def per_document(self, function: PerDocument) -> DataFrame:
+    def visit(self, function: Visitor, schema: str) -> DataFrame:
         shared = self.matrix.blocks.sparkSession.sparkContext.broadcast(self.values)
 
-        def task(_: int, payload: tuple):
+        def task(_: int, payload: tuple) -> Iterable[np.ndarray]:
             block = Block(*payload)
-            values = function(block, shared.value[block.terms])
-            return np.full(block.n_docs, block.fit), block.doc_ids, values
+            return function(block, shared.value[block.terms])
 
-        return blocks.to_rows(self.matrix.blocks, _DOCUMENT_SCHEMA, task)
+        return blocks.to_rows(self.matrix.blocks, schema, task)
 
     def to_table(self) -> DataFrame:
         shared = self.matrix.blocks.sparkSession.sparkContext.broadcast(self.values)
@@ -360,11 +373,9 @@ class TableWeights(TermWeights):
         per_term = sums.where(F.col("term_id") != _TALLY)
         return TableWeights(self.matrix, per_term, self.width), tallies
 
-    def per_document(self, function: PerDocument) -> DataFrame:
-        def task(block: Block, weights: np.ndarray) -> pa.Table:
-            return _rows(block.fit, block.doc_ids, function(block, weights), "doc_id")
-
-        return self._visit(self.matrix, task, _DOCUMENT_SCHEMA)
+    def visit(self, function: Visitor, schema: str) -> DataFrame:
+        as_batch = blocks.batch_maker(schema)
+        return self._visit(self.matrix, lambda *given: pa.table(as_batch(function(*given))), schema)
 
     def to_table(self) -> DataFrame:
         return self.matrix.terms.join(self.table, ["fit", "term_id"])

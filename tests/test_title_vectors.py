@@ -24,6 +24,7 @@ from tests.support import (
     export_articles,
     file_contents,
     physical_plan,
+    planted_titles,
     tuples,
     words_of,
 )
@@ -154,6 +155,37 @@ def test_a_few_titles_among_many_copies_get_a_seed_of_their_own(spark, settings)
     assert sorted(Seeds.of(matrix, k=2, seed=0).sizes[0]) == [2, 20_000]
 
 
+def test_seeds_are_whole_means_of_all_titles(spark, either_path, settings):
+    settings(limits.BLOCK_ENTRIES, 6_000)
+    titles = [f"{title} w{n}" for n, title in planted_titles(6_000)]
+    matrix = matrix_of(spark, [*titles, "the"])
+    seeds = Seeds.of(matrix, k=3, seed=0)
+    sums = {term: np.array(own) for term, own in tuples(seeds.sums.to_table().select("term", "values"))}
+    assert seeds.sizes.tolist() == [[2_000] * 3]
+    assert all(np.count_nonzero(own) == 1 for own in sums.values()) and len(sums) == 6_024
+    assert len({(n % 3, sums[f"w{n}"].argmax()) for n in range(6_000)}) == 3
+
+
+def test_a_starved_centre_moves_to_a_cluster_that_should_be_two(spark):
+    matrix = matrix_of(spark, [*(title for _, title in planted_titles(600)), "zzz"])
+    initials = {term_id: term[0] for term_id, term in tuples(matrix.terms.select("term_id", "term"))}
+    weights = {"a": [0.1, 0, 0], "b": [0.1, 0, 0], "c": [0, 0.2, 0], "z": [0, 0, 1.0]}
+    start = matrix.new_weights(lambda _, ids: np.array([weights[initials[n]] for n in ids]), 6)
+    clusters = numbers(kmeans.assign(kmeans.fit_centres(matrix, 3, start=start)).drop("fit")).ravel()
+    assert len({(n % 3, clusters[n]) for n in range(600)}) == len(set(clusters[:600])) == 3
+
+
+def test_a_small_cluster_keeps_its_centre_if_it_has_no_better_use(spark):
+    centres = kmeans.fit_centres(matrix_of(spark, ["aa bb"] * 1_000 + ["cc dd"] * 2), k=2)
+    assert sorted(Counter(row[-1] for row in tuples(kmeans.assign(centres))).values()) == [2, 1_000]
+
+
+def test_centres_that_do_not_converge_are_an_error(spark):
+    matrix = matrix_of(spark, [f"t{n} t{n * n % 61} t{n % 7}" for n in range(600)])
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        kmeans.fit_centres(matrix, tolerance=0, max_passes=1)
+
+
 def test_components_that_do_not_converge_are_an_error(spark):
     matrix = matrix_of(spark, [f"t{n} t{n * n % 61} t{n % 7}" for n in range(200)])
     with pytest.raises(ArithmeticError, match="did not converge"):
@@ -167,7 +199,7 @@ def test_fits_ignore_partitioning_and_where_the_weights_live(spark, small_dir, s
 
     def fitted(rows) -> list[list[tuple]]:
         matrix = title_clusters.title_matrix(rows, stop_words)
-        centres = kmeans.fit_centres(matrix, batches=2, max_passes=1)
+        centres = kmeans.fit_centres(matrix, batches=2, tolerance=1.0)
         plane = pca.fit_plane(matrix, tolerance=0.3)
         results = kmeans.as_table(centres), kmeans.assign(centres), plane.documents()
         return [sorted(tuples(result)) for result in results]
