@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.operators import corpus
+from citeloom.operators.tagger import ContextTagger
 from citeloom.operators.tfidf import TfidfModel, count_vocabulary, with_terms
 from citeloom.operators.tokens import stop_list
 from citeloom.sources.tables import read_table
 from citeloom.storage import load_or_save
 
+IS_TEST_TITLE = "split <=> 'test'"
+
 
 def articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "articles", spread=True)
@@ -37,6 +40,19 @@ def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lexicon")
 
 
+def tagger(spark: SparkSession, data_dir: str) -> ContextTagger:
+    """A tagger learned from the annotated titles that are not held out."""
+    annotated = read_table(spark, data_dir, "tagged_titles").where(f"NOT {IS_TEST_TITLE}")
+    return ContextTagger.fit(annotated, lexicon(spark, data_dir))
+
+
+def saved_tagger(spark: SparkSession, data_dir: str, model_dir: str) -> ContextTagger:
+    """The tagger under ``model_dir``, which is learned only if no complete one is there."""
+    if not ContextTagger.is_saved(spark, f"{model_dir}/tagger"):
+        tagger(spark, data_dir).save(f"{model_dir}/tagger")
+    return ContextTagger.load(spark, f"{model_dir}/tagger")
+
+
 def saved_tfidf(spark: SparkSession, data_dir: str, model_dir: str) -> TfidfModel:
     """The vocabulary under ``model_dir``, fitted on the articles if no complete one is there."""
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from citeloom.functions.text import scrub
 from citeloom.operators import corpus, preparation, tokens
 from citeloom.operators.phrases import Phrases, score_pairs
-from citeloom.operators.tagger import ContextTagger
 from citeloom.operators.tfidf import TfidfModel, with_terms
 from citeloom.plans import inputs
 from citeloom.sources.tables import read_table
@@ -100,15 +99,13 @@ def contextual_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The annotated titles of the test split are tagged too, as ``held_out`` rows to score it by.
     """
-    annotated, is_test = read_table(spark, data_dir, "tagged_titles"), F.expr("split <=> 'test'")
-    tagger = ContextTagger.fit(annotated.where(~is_test), inputs.lexicon(spark, data_dir))
-    held_out = annotated.where(is_test).select(
+    held_out = read_table(spark, data_dir, "tagged_titles").where(inputs.IS_TEST_TITLE).select(
         F.col("title_id").alias("doc_id"),
         F.lit(True).alias("held_out"),
         F.coalesce(F.array_compact("words.token"), F.array()).alias("tokens"),
     )
     titles = title_tokens(spark, data_dir).withColumn("held_out", F.lit(False))
-    return tagger.annotate(stage(held_out.unionByName(titles)))
+    return inputs.tagger(spark, data_dir).annotate(stage(held_out.unionByName(titles)))
 
 
 def preprocess_titles(spark: SparkSession, data_dir: str) -> DataFrame:

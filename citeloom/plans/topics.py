@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.dates import leading_year
+from citeloom.jobs import topic_map
 from citeloom.jobs.topic_map import LearnedTopics, has_saved_topics, infer_mixtures
 from citeloom.operators import mixtures, pca, scores, tsne
-from citeloom.operators.lda import N_TOPICS
+from citeloom.operators.lda import N_TOPICS, Lda
 from citeloom.operators.neighbours import neighbour_rows
-from citeloom.operators.preparation import Preparation
+from citeloom.operators.preparation import (
+    Preparation,
+    TopicVocabulary,
+    build_dictionary,
+    term_counts,
+)
 from citeloom.operators.tokens import tokenize
 from citeloom.plans import inputs
 from citeloom.sources.tables import read_table, stream_table
-from citeloom.storage import scratch_folder, stage
+from citeloom.storage import scratch_folder, scratch_scope, stage
 from citeloom.streaming.models import TopicUpdates
 
 N_NEIGHBOURS = 90
@@ -26,6 +32,11 @@ def _learn(spark: SparkSession, data_dir: str) -> LearnedTopics:
     return LearnedTopics.fit(inputs.articles(spark, data_dir), *_language(spark, data_dir))
 
 
+def _new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = inputs.title_lines(spark, data_dir).withColumnRenamed("title", "article_title")
+    return stage(lines.withColumn("doc_id", F.monotonically_increasing_id()))
+
+
 def _confident(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixtures.confident(read_table(spark, data_dir, "topic_mixes"))
 
@@ -42,7 +53,35 @@ def lda_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
 
 def topic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mixture of the ten topics in every prepared title."""
-    return _learn(spark, data_dir).mixtures()
+    return _learn(spark, data_dir).mixtures().drop("n_tokens")
+
+
+def word_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every term of every prepared title, the topic that it most likely stands for there."""
+    return _learn(spark, data_dir).word_topics()
+
+
+def lda_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the topics predict the streamed titles, which they never see, after each pass."""
+    held_out = read_table(spark, data_dir, "article_stream", spread=True)
+    articles = inputs.articles(spark, data_dir)
+    return topic_map.perplexity_by_pass(articles, held_out, *_language(spark, data_dir))
+
+
+def contextual_topics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each title's words, tags, lemmas, terms and mixture when a saved tagger does the lemmas.
+
+    A tagger is learned only if none is saved.
+    """
+    tagger = inputs.saved_tagger(spark, data_dir, output_dir or scratch_folder(spark, "tagging"))
+    tokens = stage(tokenize(inputs.articles(spark, data_dir)))
+    preparation, lda = Preparation.fit(tokens, *_language(spark, data_dir), tagger), Lda()
+    titles = stage(preparation.transform(tokens))
+    counts = stage(term_counts(titles))
+    matrix = TopicVocabulary(preparation, build_dictionary(counts)).matrix(counts)
+    return titles.join(lda.mixtures(lda.fit(matrix)).drop("n_tokens"), "doc_id", "left")
 
 
 def topic_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +96,25 @@ def new_title_topics(
     folder = f"{output_dir or scratch_folder(spark, 'lda')}/model"
     if not has_saved_topics(spark, folder):
         _learn(spark, data_dir).save(folder)
-    lines = inputs.title_lines(spark, data_dir).withColumnRenamed("title", "article_title")
-    titles = stage(lines.withColumn("doc_id", F.monotonically_increasing_id()))
+    titles = _new_titles(spark, data_dir)
     inferred = mixtures.with_dominant_topic(infer_mixtures(titles, folder))
     return titles.join(inferred, "doc_id").select("file_path", "line_no", "weights", "topic")
 
 
+def new_title_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Place the text corpus's titles on the saved topic map, each with its nearest mapped titles.
+
+    The articles are mapped only if ``output_dir`` holds no complete map.
+    """
+    folder = output_dir or scratch_folder(spark, "topic-map")
+    if not topic_map.has_saved_map(spark, folder):
+        with scratch_scope(spark):
+            topic_map.save_map(_learn(spark, data_dir), folder)
+    titles = _new_titles(spark, data_dir)
+    lines = titles.select("doc_id", "file_path", "line_no")
+    return lines.join(topic_map.place_titles(titles, folder), "doc_id").drop("doc_id")
+
+
 def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the weight of each topic changes over the years of publication."""
     year = leading_year(F.col("pubmed_pub_date")).alias("year")

@@ -40,11 +40,6 @@ class DeliveryLog(_Stored):
         rows = storage.read_stored(self.spark, self.folder, f"{self.schema}, delivery long")
         return rows.drop("delivery")
 
-    def follow(self) -> DataFrame:
-        """The log as a stream. A rewritten delivery is streamed again."""
-        reader = self.spark.readStream.schema(self.schema).option("ignoreMissingFiles", True)
-        return reader.parquet(f"{self.folder}/delivery=*", recursiveFileLookup=True)
-
 
 @dataclass(frozen=True)
 class TieredLog(_Stored):
@@ -69,6 +64,10 @@ class TieredLog(_Stored):
         """All rows, or those of the deliveries before the latest one or a new one."""
         return self._tiers(self._live_tiers(before))
 
+    def has_applied(self, delivery: int) -> bool:
+        """Whether that delivery, or a later one, has appended."""
+        return self._appends_before(math.inf) > self._appends_before(delivery)
+
     def stored_bytes(self) -> int:
         folders = (f"{self.folder}/tier-{tier}" for tier in self._live_tiers(math.inf))
         return sum(storage.stored_bytes(self.spark, folder) for folder in folders)
@@ -163,6 +162,9 @@ class MergedTable(_Stored):
         recent = self._recent()
         return self._overlaid(recent.read()) if recent.stored_bytes() else self._base.read()
 
+    def has_applied(self, delivery: int) -> bool:
+        return self._base.has_applied(delivery) or self._recent().has_applied(delivery)
+
     def merge(self, changes: DataFrame, delivery: int) -> None:
         if self._base.has_applied(delivery):
             return
