@@ -9,6 +9,7 @@ from citeloom.sources.tables import read_table, stream_table
 from citeloom.storage import scratch_folder
 from citeloom.streaming.feed import CitationIngest, FeedChain, LinkDiscovery, LinkSubscription
 from citeloom.streaming.job import FileSource
+from citeloom.streaming.overdue import OverdueFiles
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +63,16 @@ def subscribe_links(spark: SparkSession, data_dir: str, output_dir: str | None =
     return job.links.read()
 
 
+def stream_overdue_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Match the streams of announcements and landings; returns each file's delay and status."""
+    job = OverdueFiles(spark, output_dir or scratch_folder(spark, "overdue-files"))
+    messages = stream_table(spark, data_dir, "link_messages")
+    job.catch_up(messages, stream_table(spark, data_dir, "citation_files"))
+    return job.final_report()
+
+
 def stream_citation_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

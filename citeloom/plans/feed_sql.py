@@ -43,3 +43,13 @@ FROM (SELECT href AS file_name, 'listing' AS station FROM ({EXTRACTED_LINKS})
 WHERE ends_with(file_name, '.xml.gz')
 GROUP BY ALL
 """
+
+DOWNLOAD_DELAYS = f"""
+SELECT file_name, announced_at, landed_at, epoch_us(landed_at) - epoch_us(announced_at) AS delay_us,
+       CASE WHEN delay_us <= 60_000_000 THEN 'on_time'
+            WHEN delay_us IS NOT NULL THEN 'late' ELSE 'missing' END AS status
+FROM (SELECT file_name, min(sent_at) AS announced_at
+      FROM ({DECODED_MESSAGES}) JOIN link_messages USING (msg_partition, msg_offset)
+      GROUP BY ALL)
+LEFT JOIN (FROM citation_files WHERE content <> ''::BLOB) USING (file_name)
+"""

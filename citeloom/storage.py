@@ -23,6 +23,23 @@ _GLOB_CHARACTERS = re.compile(r"[\\{}\[\]*?]")
 # Beyond this many paths, listing their folder once is cheaper than asking about each.
 _PATHS_ASKED_SINGLY = 100
 
+# The Hadoop file systems that PyArrow can open too, and the schemes by which it knows them.
+_ARROW_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "viewfs": "viewfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
+
+
+class UnreachableError(ValueError):
+    """A path that Spark's readers can open, but Python code cannot."""
+
 
 class _OpenScope:
     """The folders made in the current ``scratch_scope``. A copy sent along with a task is blank."""
@@ -172,6 +189,26 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """What a path means to this session, in the form in which Spark reports paths."""
+    return _qualified(spark, path).toString()
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """What a path means to this session, as a URI that PyArrow can open on any machine."""
+    scheme, rest = _qualified(spark, path).toUri().toASCIIString().split(":", 1)
+    if scheme not in _ARROW_SCHEMES:
+        raise UnreachableError(f"{path} is on none of these: {', '.join(_ARROW_SCHEMES)}.")
+    return f"{_ARROW_SCHEMES[scheme]}:{rest}"
+
+
+def _qualified(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if location.toUri().getScheme() and location.toUri().getAuthority():
+        return location
+    return _locate(spark, path)[0].makeQualified(location)
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, location = _locate(spark, path)

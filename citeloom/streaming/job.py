@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from citeloom.storage import scratch_scope
+from citeloom.storage import paths_matching, scratch_scope
 
 # Given ``file_name`` rows, returns those that have landed, as ``(file_name, landed_at, content)``.
 FileSource = Callable[[DataFrame], DataFrame]
@@ -27,29 +27,43 @@ class StreamJob(ABC):
         self.folder = folder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs in the streaming plan, ahead of ``apply``."""
+        """The part of the job that runs in the streaming plan, ahead of ``apply``.
+
+        A job that follows several streams takes them all here, and makes them one.
+        """
         return stream
 
     @abstractmethod
     def apply(self, rows: DataFrame, delivery: int) -> None:
         """Bring the stored outputs up to date with one delivery of prepared rows."""
 
-    def start(self, stream: DataFrame, interval_seconds: int | None = None) -> list[StreamingQuery]:
-        """Follow ``stream`` until the returned queries are stopped, at a fixed interval."""
-        return [self._start(self._writer(stream), interval_seconds)]
+    def start(
+        self, *streams: DataFrame, interval_seconds: int | None = None
+    ) -> list[StreamingQuery]:
+        """Follow ``streams`` until the returned queries are stopped, at a fixed interval."""
+        return [self._start(self._writer(*streams), interval_seconds)]
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame) -> None:
         """Process what has arrived since the last run, then return."""
-        self._writer(stream).trigger(availableNow=True).start().awaitTermination()
+        # From a Python source, a run takes either the delivery that a crash cut off or a new one.
+        for _ in range(2 if self._was_cut_off() else 1):
+            self._writer(*streams).trigger(availableNow=True).start().awaitTermination()
+
+    def _was_cut_off(self) -> bool:
+        def last_in(log: str) -> int:
+            paths = paths_matching(self.spark, f"{self.folder}/checkpoint/{log}/[0-9]*")
+            return max((int(path.rpartition("/")[2]) for path in paths), default=-1)
+
+        return last_in("offsets") > last_in("commits")
 
     def _start(self, writer: DataStreamWriter, interval_seconds: int | None) -> StreamingQuery:
         seconds = self.interval_seconds if interval_seconds is None else interval_seconds
         return writer.trigger(processingTime=f"{seconds} seconds").start()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _writer(self, *streams: DataFrame) -> DataStreamWriter:
         def deliver(rows: DataFrame, delivery: int) -> None:
             with scratch_scope(self.spark):
                 self.apply(rows, delivery)
 
-        writer = self.prepare(stream).writeStream.foreachBatch(deliver)
+        writer = self.prepare(*streams).writeStream.foreachBatch(deliver)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
