@@ -5,17 +5,26 @@ simply counted. Long lists are not expanded. Papers that are in just the same lo
 *circle*, and those lists add the same count to all pairs between two circles. A paper's best
 partners are therefore among its partners in short lists and the first few members of the circles
 that overlap its own the most.
+
+Finding those compares the circles of each long list with each other, as matrix products in tiles
+that emit only each circle's best. That is quadratic where many long lists overlap, so its cost is
+measured first, and refused above ``citeloom.circlePairs``.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.limits import SHORT_LIST
-from citeloom.operators.joins import Lookup, salted_join
+from citeloom.limits import CIRCLE_PAIRS, SHORT_LIST, TILE_CIRCLES, shuffle_width
+from citeloom.operators.joins import Lookup
 from citeloom.operators.ordering import top_per_group
 from citeloom.operators.tokens import by_document
 from citeloom.storage import stage
 
+_AT_ONCE = 256
+
 
 def co_cited(edges: DataFrame, k: int = 10) -> DataFrame:
     """``(node, place, related, n_shared)``: the ``k`` papers that share the most citers with each.
@@ -35,14 +44,18 @@ def co_cited(edges: DataFrame, k: int = 10) -> DataFrame:
     return best.select("node", "place", "related", "n_shared")
 
 
+def count_pairs(lists: DataFrame) -> DataFrame:
+    """``(first, second, count)``: how many of the sorted lists ``items`` hold each pair."""
+    places = lists.select("items", F.posexplode("items").alias("pos", "first"))
+    later = F.explode(F.slice("items", F.col("pos") + 2, F.size("items"))).alias("second")
+    return places.select("first", later).groupBy("first", "second").count()
+
+
 def _pairs_of_short_lists(pairs: DataFrame) -> DataFrame:
     """Each pair is counted in one order and then mirrored, which halves the shuffle."""
     lists = by_document(pairs, ["source"]).groupBy("source")
-    places = lists.agg(F.sort_array(F.collect_list("node")).alias("nodes")).select(
-        "nodes", F.posexplode("nodes").alias("pos", "node")
-    )
-    later = F.explode(F.slice("nodes", F.col("pos") + 2, F.size("nodes"))).alias("related")
-    counts = places.select("node", later).groupBy("node", "related").count()
+    counts = count_pairs(lists.agg(F.sort_array(F.collect_list("node")).alias("items")))
+    counts = counts.toDF("node", "related", "count")
     mirrored = F.struct(F.col("related").alias("node"), F.col("node").alias("related"))
     both = F.inline(F.array(F.struct("node", "related"), mirrored))
     return counts.select(both, F.col("count").alias("n_shared"))
@@ -57,10 +70,7 @@ def _with_long_lists(short: DataFrame, long_pairs: DataFrame, k: int) -> DataFra
     summary = F.min("node").alias("circle"), F.collect_list("node").alias("firsts")
     circles = stage(firsts.agg(*summary))
 
-    postings = circles.select("circle", F.explode("citers").alias("source"))
-    meetings = salted_join(postings, postings.toDF("other", "source"), ["source"])
-    overlaps = meetings.groupBy("circle", "other").count()
-    closest = stage(top_per_group(overlaps, ["circle"], [F.desc("count"), "other"], k + 1))
+    closest = stage(_closest_circles(circles.drop("firsts"), k + 1))
     offered = Lookup(circles.drop("citers").toDF("other", "firsts"), "other").join(closest)
     offers = offered.select("circle", "count", F.explode("firsts").alias("related"))
     best = top_per_group(offers, ["circle"], [F.desc("count"), "related"], k + 1)
@@ -73,3 +83,58 @@ def _with_long_lists(short: DataFrame, long_pairs: DataFrame, k: int) -> DataFra
     in_long = F.coalesce(F.array_size(F.array_intersect("citers", "their_citers")), F.lit(0))
     described = theirs.join(own.join(own.ready(candidates), "left"), "left")
     return described.select("node", "related", (F.col("n") + in_long).alias("n_shared"))
+
+
+def _closest_circles(circles: DataFrame, k: int) -> DataFrame:
+    """``(circle, other, count)`` for the ``k`` circles that share the most long lists with each."""
+    spark = circles.sparkSession
+    postings = circles.select("*", F.explode("citers").alias("source"))
+    sizes = stage(postings.groupBy("source").count())
+    (n_pairs,) = sizes.agg(F.sum(F.pow("count", 2))).first()
+    if n_pairs > CIRCLE_PAIRS.of(spark):
+        raise ValueError(f"Long lists need {n_pairs:.3g} comparisons, over {CIRCLE_PAIRS.key}.")
+
+    n_chunks = F.ceil(F.col("count") / TILE_CIRCLES.of(spark))
+    chunked = Lookup(sizes, "source").join(postings).select(
+        *postings.columns,
+        F.pmod(F.xxhash64("circle"), n_chunks).alias("own"),
+        F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("facing"),
+    )
+    rows, columns = (
+        chunked.toDF(*chunked.columns).repartition(shuffle_width(spark), *tile).groupBy(*tile)
+        for tile in (("source", "own", "facing"), ("source", "facing", "own"))
+    )
+    found = rows.cogroup(columns).applyInArrow(
+        lambda left, right: _best_of_tile(left, right.sort_by("circle"), k),
+        "circle string, other string, count long",
+    )
+    # Several lists may find one pair. Equal rows share a dense rank, which is cut before the shuffle.
+    order = Window.partitionBy("circle").orderBy(F.desc("count"), "other")
+    return found.withColumn("place", F.dense_rank().over(order)).where(f"place <= {k}").distinct()
+
+
+def _best_of_tile(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
+    """For each left circle, the ``k`` right ones that it overlaps most; the earlier on ties."""
+    lists, width = pc.unique(pc.list_flatten(right["citers"])), len(right)
+
+    def memberships(circles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        numbers = pc.index_in(pc.list_flatten(circles["citers"]), lists).fill_null(-1).to_numpy()
+        return np.arange(len(circles)).repeat(pc.list_value_length(circles["citers"])), numbers
+
+    def incidence(rows: np.ndarray, numbers: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        matrix, held = np.zeros((rows[-1] + 1, len(wanted)), np.float32), np.isin(numbers, wanted)
+        matrix[rows[held], np.searchsorted(wanted, numbers[held])] = 1
+        return matrix
+
+    theirs, keys = memberships(right), np.empty((len(left), min(k, width)), np.int64)
+    for first in range(0, len(left) if width else 0, _AT_ONCE):
+        ours = memberships(left.slice(first, _AT_ONCE))
+        shared = np.unique(ours[1])
+        steps = np.split(shared, range(_AT_ONCE, len(shared), _AT_ONCE))
+        overlaps = sum(incidence(*ours, some) @ incidence(*theirs, some).T for some in steps)
+        ranks = np.arange(width) - width * overlaps.astype(np.int64)
+        ranks.partition(keys.shape[1] - 1)
+        keys[first : first + _AT_ONCE] = ranks[:, : keys.shape[1]]
+    negated, others = np.divmod(keys.ravel(), max(width, 1))
+    circles = left["circle"].take(np.arange(len(left)).repeat(keys.shape[1]))
+    return pa.table({"circle": circles, "other": right["circle"].take(others), "count": -negated})

@@ -1,4 +1,4 @@
-"""Citation weight by publication, publication type, journal and author."""
+"""Citation weight by publication, publication type, journal and author, and shared headings."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,7 +7,8 @@ from citeloom.functions.edges import cited_ids
 from citeloom.functions.text import is_filled
 from citeloom.operators import graph
 from citeloom.operators.articles import changes, last_change, screen
-from citeloom.operators.joins import HotKeys
+from citeloom.operators.cocitation import count_pairs
+from citeloom.operators.joins import HotKeys, Lookup
 from citeloom.storage import stage
 
 UNKNOWN_JOURNAL = "0"
@@ -116,3 +117,21 @@ def author_impact(files: DataFrame) -> DataFrame:
             F.max("h").cast("int").alias("h_index"),
         )
     )
+
+
+def heading_network(files: DataFrame) -> DataFrame:
+    """Each pair of subject headings that share a publication, with its counts and its ``lift``.
+
+    The lift is how many times more often the two are given together than chance would have it.
+    Only the current record of each publication counts, and names are exact text. Pairs are counted
+    within each task first, so a heading that most papers have swells no shuffle.
+    """
+    current = last_change(changes(screen(files, ["heading_list"]))).where(~F.col("is_deleted"))
+    names = F.sort_array(F.array_distinct("heading_list")).alias("items")
+    lists = stage(current.where(F.size("heading_list") > 0).select(names))
+    uses = lists.select(F.explode("items")).groupBy("col").count().toDF("heading_a", "n_a")
+    first = Lookup(stage(uses), "heading_a")
+    second = first.renamed({"heading_a": "heading_b", "n_a": "n_b"})
+    pairs = first.ready(count_pairs(lists).toDF("heading_a", "heading_b", "n_both"))
+    lift = F.col("n_both") / F.col("n_a") * lists.count() / F.col("n_b")
+    return second.join(first.join(pairs)).select(*pairs.columns, "n_a", "n_b", lift.alias("lift"))

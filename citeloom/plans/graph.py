@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.dates import span_end_ms
-from citeloom.operators import cocitation, graph, publications
+from citeloom.operators import cocitation, communities, graph, publications
 from citeloom.sources import csv_files, line_files
 from citeloom.sources.tables import read_table, stream_table
 from citeloom.storage import scratch_folder
@@ -67,6 +67,11 @@ def citation_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.connected_parts(_edges(spark, data_dir))
 
 
+def citation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Research communities: groups of papers that cite each other more than by chance."""
+    return communities.communities(_edges(spark, data_dir))
+
+
 def co_cited_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Related work: the ten papers most often cited together with each paper."""
     return cocitation.co_cited(_edges(spark, data_dir))

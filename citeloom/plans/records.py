@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.jobs.backfill import backfill
-from citeloom.operators import articles
+from citeloom.operators import articles, publications
 from citeloom.sources import csv_files
 from citeloom.sources.tables import ARTICLE_COLUMNS, ARTICLE_SCHEMA, read_table, stream_table
 from citeloom.storage import save_table, scratch_folder
@@ -79,6 +79,11 @@ def record_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.record_columns(_files(spark, data_dir), "reference_ids", "reference_list")
 
 
+def heading_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which subject headings are given to the same papers, and how much more than by chance."""
+    return publications.heading_network(_files(spark, data_dir))
+
+
 def article_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -74,9 +74,10 @@ def test_long_chains_and_hubs_are_each_one_component(spark, settings, links_per_
     assert_same_rows(graph.connected_parts(edges_of(spark, pairs)), expected)
 
 
-@pytest.mark.parametrize("short_list", [0, 12, 1000])
-def test_co_citation_is_exact_whichever_lists_count_as_long(spark, settings, short_list):
+@pytest.mark.parametrize(("short_list", "tile"), [(0, 4_096), (0, 9), (12, 1), (1000, 4_096)])
+def test_co_citation_is_exact_whichever_lists_count_as_long(spark, settings, short_list, tile):
     settings(limits.SHORT_LIST, short_list)
+    settings(limits.TILE_CIRCLES, tile)
     rng = random.Random(0)
     lists = [rng.sample(range(150), n) for n in [120, 90, 40, 1, *rng.choices(range(2, 9), k=30)]]
     shared = defaultdict(Counter)
@@ -92,6 +93,21 @@ def test_co_citation_is_exact_whichever_lists_count_as_long(spark, settings, sho
     assert_same_rows(co_cited(edges, k=4), expected)
 
 
+def test_many_overlapping_long_lists_are_exact_or_refused_at_once(spark, settings):
+    is_cited = np.random.default_rng(0).random((16, 4_000)) < 0.5
+    edges = edges_of(spark, np.argwhere(is_cited) + [0, 1_000])
+    shared = is_cited.T.astype(np.float32) @ is_cited - 17 * np.eye(4_000, dtype=np.float32)
+    best = np.argsort(-shared.astype(np.int8), axis=1, kind="stable")[:, :10]
+    expected = [
+        (str(1_000 + node), place + 1, str(1_000 + other), int(shared[node, other]))
+        for (node, place), other in np.ndenumerate(best)
+    ]
+    assert_same_rows(co_cited(edges), expected)
+    settings(limits.CIRCLE_PAIRS, 10**7)
+    with pytest.raises(ValueError, match="comparisons"):
+        co_cited(edges)
+
+
 def test_an_empty_graph_has_no_ranks(spark):
     nothing = edges_of(spark, [])
     assert graph.damped_ranks(nothing, iterations=2).isEmpty()
