@@ -10,12 +10,15 @@ out in a way that brings equal windows together:
    *passage*.
 2. Anchors are counted over the whole corpus. A passage whose anchor occurs once cannot repeat and
    stays where it is.
-3. The other passages go to the bucket of their anchor, each only once per block. Those of a very
-   common anchor are dealt out window by window instead, so no bucket grows with its frequency.
-4. A bucket finds its equal windows with ``suffix_arrays`` and tells the blocks what to remove.
+3. The other passages are sorted with ``suffix_arrays`` in their own block, which settles the
+   repeats within it. Of equal windows, only the first in the earliest document is left open.
+4. Those go to the bucket of their anchor. If that is very common they are dealt out one by one
+   instead, so no bucket grows with its frequency.
+5. A bucket finds its equal windows with ``suffix_arrays`` too, and tells the blocks what to remove.
 
 Where there are very many blocks, counts and passages travel by way of relays, which add up the
-former and fold copies of the latter. So not even a passage that every block holds swells a task.
+former and settle the repeats among the latter. So not even a passage that every block holds swells
+a task.
 
 Hashes decide only where a window is compared; what is removed is decided on the bytes.
 """
@@ -52,12 +55,14 @@ _REPORT = "doc_id long, n_bytes long, removed array<struct<start long, end long>
 
 _TALLY = np.dtype([("counter", "<i4"), ("tag", "<u4"), ("count", "<u4")])
 _FREQUENCY = np.dtype([("level", "u1")])
-_SPAN = np.dtype([("start", "<i4"), ("length", "<i4")])
+# Windows that are repeats or, given a distance, that fare like those so many bytes before them.
+_VERDICT = np.dtype([("start", "<i4"), ("count", "<i4"), ("distance", "<i4")])
 _SHARED, _COMMON = 1, 2
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_AT_ONCE = 1 << 15
-_SINGLE_WINDOWS_AT_ONCE = 1 << 18
+_WINDOWS_PER_SORT = 1 << 19
+_JOINED_BYTES = 1 << 12
 _BLOCKS_PER_COUNTER = 4
 _BUCKETS_PER_BLOCK = 2
 
@@ -105,11 +110,12 @@ class RepeatSearch:
     def _finish(
         self,
         documents: DataFrame,
-        apply_spans: Callable[[pa.RecordBatch, np.ndarray], pa.Table],
+        apply_spans: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.Table],
         schema: StructType | str,
     ) -> DataFrame:
         def finish(block: pa.Table, verdicts: pa.Table) -> pa.Table:
-            return apply_spans(_load(block), parcels.unpack(verdicts, _SPAN)[1])
+            starts, stops = _repeated_windows(parcels.unpack(verdicts, _VERDICT)[1])
+            return apply_spans(_load(block), starts, stops + self.window - 1)
 
         stored = _store_blocks(documents, self.block_bytes)
         n_blocks = 1 + (stored.agg(F.sum("n_bytes")).first()[0] or 0) // self.block_bytes
@@ -123,10 +129,9 @@ class RepeatSearch:
 
         levels = _anchor_levels(steps, stored.mapInArrow(steps.tally_anchors, parcels.SCHEMA))
         passages = _on_answers(blocks, levels, steps.deal_passages)
-        for hop in range(1, steps.to_buckets.n_hops):
-            passages = _on_receipt(_grouped(passages), partial(steps.fold_passages, hop))
-        spans = _on_receipt(_grouped(passages), steps.search_bucket)
-        verdicts = spans.withColumn("recipient", F.bitwise_not("recipient"))
+        for hop in range(1, steps.to_buckets.n_hops + 1):
+            passages = _on_receipt(_grouped(passages), partial(steps.search_passages, hop))
+        verdicts = passages.withColumn("recipient", F.bitwise_not("recipient"))
         return _on_answers(blocks, verdicts, finish, schema)
 
 
@@ -233,56 +238,70 @@ class _Steps:
         return parcels.pack(received["recipient"][0].as_py(), senders, _as_asked(answers)[kinds])
 
     def deal_passages(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        """Send the passages that may repeat towards their buckets."""
+        """Settle the repeats within a block, and send what may still repeat towards its buckets."""
         number, rows = block["block"][0].as_py(), _load(block)
         data, _ = utf8_buffer(rows["text"])
         data = np.pad(data, (0, self.passage.itemsize))
         anchors, *places = self._cut(rows)
         levels = _as_asked(answers)["level"][np.unique(anchors, return_inverse=True)[1]]
-
-        def send(hashes, doc_ids, starts, counts) -> pa.Table:
-            texts, buckets = self._texts(data, starts, counts), self.to_buckets.destinations(hashes)
-            fields = [texts, doc_ids, np.full(len(starts), number), starts, counts, buckets]
-            return self._forward(0, _scrambled(number), np.rec.fromarrays(fields, self.passage))
-
-        sent = [send(*(column[levels == _SHARED] for column in (anchors, *places)))]
-        doc_ids, starts, counts = (column[levels == _COMMON] for column in places)
-        for first, stop in groups_by_size(counts, _SINGLE_WINDOWS_AT_ONCE):
-            singles = ranges(starts[first:stop], counts[first:stop])
-            holders = np.repeat(doc_ids[first:stop], counts[first:stop])
-            words = words_at_every_byte(data)
-            offsets = [*range(0, self.window - 8, 8), self.window - 8]
-            hashes = _hash([words[singles + offset] for offset in offsets])
-            sent.append(send(hashes, holders, singles, np.ones_like(singles)))
+        columns = [column[levels > 0] for column in (anchors, levels == _COMMON, *places)]
+        sent = [parcels.pack(number, np.empty(0), np.empty(0, _VERDICT))]
+        for first, stop in groups_by_size(columns[-1], _WINDOWS_PER_SORT):
+            sent += self._deal(number, data, *(column[first:stop] for column in columns))
         return pa.concat_tables(sent)
 
-    def fold_passages(self, hop: int, received: pa.Table) -> pa.Table:
-        """At a relay, let only the earliest of equal passages go on."""
-        relay = received["recipient"][0].as_py()
-        if relay < 0:
-            return received
-        return self._forward(hop, relay, parcels.unpack(received, self.passage)[1])
+    def search_passages(self, hop: int, received: pa.Table) -> pa.Table:
+        """Tell each block which of its windows a document with a smaller id holds too.
 
-    def search_bucket(self, received: pa.Table) -> pa.Table:
-        """Tell each block which of its windows a document with a smaller id holds too."""
-        bucket = received["recipient"][0].as_py()
-        if bucket < 0:
+        Verdicts get the address ``~block``, which every further step hands on untouched. A relay
+        also sends on the passages that are not settled yet.
+        """
+        here = received["recipient"][0].as_py()
+        if here < 0:
             return received
         passages = parcels.unpack(received, self.passage)[1]
-        kinds, holders = _distinct_passages(passages)
-        distinct = passages[np.unique(kinds, return_index=True)[1]]
-        counts = distinct["count"]
+        counts, texts = passages["count"], passages["text"]
+        text = texts[np.arange(texts.shape[1]) < (counts + self.window)[:, None]]
+        classes = window_classes(text, counts, self.window)
+        doc_ids = passages["doc_id"].repeat(counts)
 
-        classes = window_classes(distinct["text"], counts, self.window)
-        earliest = np.full((len(distinct), self.passage_windows), np.iinfo(np.int64).max)
-        is_window = np.arange(self.passage_windows) < counts[:, None]
-        earliest[is_window] = _least_by(classes, np.repeat(holders, counts))[classes]
-
-        is_repeat = earliest[kinds] < passages["doc_id"][:, None]
+        is_repeat = np.arange(self.passage_windows) < counts[:, None]
+        is_repeat[is_repeat] = _least_by(classes, doc_ids)[classes] < doc_ids
         owners, edges = np.nonzero(np.diff(is_repeat, prepend=False, append=False))
         owners, first, stop = owners[::2], edges[::2], edges[1::2]
-        spans = self._spans(passages["start"][owners] + first, stop - first)
-        return parcels.pack(bucket, ~passages["block"][owners], spans)
+        fields = [passages["start"][owners] + first, stop - first, np.zeros_like(first)]
+        sent = [parcels.pack(here, ~passages["block"][owners], np.rec.fromarrays(fields, _VERDICT))]
+        if hop < self.to_buckets.n_hops:
+            sent.append(self._forward(hop, here, passages[is_repeat.sum(axis=1) < counts]))
+        return pa.concat_tables(sent)
+
+    def _deal(self, block: int, data: np.ndarray, *passages: np.ndarray) -> Iterator[pa.Table]:
+        anchors, is_common, doc_ids, starts, counts = passages
+        owners, positions = np.arange(len(counts)).repeat(counts), ranges(starts, counts)
+        classes = self._classes_in_block(data, starts, counts)
+        is_open, verdicts = _settle(classes, doc_ids[owners], positions)
+        yield parcels.pack(block, np.full(len(verdicts), ~block), verdicts)
+
+        # A passage shrinks to the span of its open windows, and a common one falls apart into them.
+        owners, positions = owners[is_open], positions[is_open]
+        begins = (np.diff(owners, prepend=-1) > 0) | is_common[owners]
+        owners, starts = owners[begins], positions[begins]
+        counts = positions[np.roll(begins, -1)] - starts + 1
+        words, offsets = words_at_every_byte(data), [*range(0, self.window - 8, 8), self.window - 8]
+        of_windows = _hash([words[starts + offset] for offset in offsets])
+        hashes = np.where(is_common[owners], of_windows, anchors[owners])
+        texts, buckets = self._texts(data, starts, counts), self.to_buckets.destinations(hashes)
+        fields = [texts, doc_ids[owners], np.full(len(starts), block), starts, counts, buckets]
+        yield self._forward(0, _scrambled(block), np.rec.fromarrays(fields, self.passage))
+
+    def _classes_in_block(self, data: np.ndarray, starts: np.ndarray, counts: np.ndarray):
+        """``window_classes``, with adjoining passages joined so that no byte is sorted twice."""
+        adjoins = (np.diff(starts) == counts[:-1]) & (np.diff(starts // _JOINED_BYTES) == 0)
+        firsts = np.flatnonzero(np.append(True, ~adjoins))
+        counts = np.add.reduceat(counts, firsts)
+        text = data[ranges(starts[firsts], counts + self.window)]
+        text[np.cumsum(counts + self.window) - 1] = SEPARATOR
+        return window_classes(text, counts, self.window)
 
     def _summed(self, received: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each tally's sender and its place among the sums, and those sums in order of counter."""
@@ -294,17 +313,8 @@ class _Steps:
         return senders, kinds, np.rec.fromarrays([keys >> 32, keys & 0xFFFFFFFF, totals], _TALLY)
 
     def _forward(self, hop: int, origin: int, passages: np.ndarray) -> pa.Table:
-        """Send on the earliest of equal passages.
-
-        The later ones are already known to go. Their spans get the address ``~block``, which every
-        further step hands on untouched.
-        """
-        kinds, holders = _distinct_passages(passages)
-        first = passages["doc_id"] == holders[kinds]
-        stops = self.to_buckets.stops(hop, origin, passages["bucket"][first])
-        copies = self._spans(passages["start"][~first], passages["count"][~first])
-        onward = parcels.pack(origin, stops, passages[first])
-        return pa.concat_tables([onward, parcels.pack(origin, ~passages["block"][~first], copies)])
+        stops = self.to_buckets.stops(hop, origin, passages["bucket"])
+        return parcels.pack(origin, stops, passages)
 
     def _cut(self, rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         """The anchor, ``doc_id``, first byte and number of windows of each passage of a block."""
@@ -348,9 +358,6 @@ class _Steps:
         text[np.arange(width) >= (counts + self.window - 1)[:, None]] = SEPARATOR
         return text
 
-    def _spans(self, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return np.rec.fromarrays([starts, counts + self.window - 1], _SPAN)
-
 
 def _hash(columns: list[np.ndarray]) -> np.ndarray:
     hashes = np.zeros(len(columns[0]), np.uint64)
@@ -377,12 +384,32 @@ def _least_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     return least
 
 
-def _distinct_passages(passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each passage that equal ones share, and the smallest id for each number."""
-    text = np.ascontiguousarray(passages["text"])
-    texts = binary_array(text.ravel(), np.arange(len(text) + 1) * text.shape[1])
-    kinds = texts.dictionary_encode().indices.to_numpy()
-    return kinds, _least_by(kinds, passages["doc_id"])
+def _settle(classes: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> tuple:
+    """Which windows are the first of a class in its earliest document; verdicts for the rest."""
+    earliest = np.flatnonzero(_least_by(classes, doc_ids)[classes] == doc_ids)
+    earliest = np.sort(classes[earliest].astype(np.int64) << 32 | earliest) & 0xFFFFFFFF
+    is_open, distances = np.zeros(len(classes), bool), np.zeros_like(positions)
+    is_open[earliest] = np.diff(classes[earliest], prepend=-1) > 0
+    distances[earliest] = np.diff(positions[earliest], prepend=0)
+
+    positions, distances = positions[~is_open], distances[~is_open]
+    follows = (np.diff(positions, prepend=-2) == 1) & (np.diff(distances, prepend=0) == 0)
+    firsts = np.flatnonzero(~follows)
+    fields = [positions[firsts], np.diff(firsts, append=len(positions)), distances[firsts]]
+    return is_open, np.rec.fromarrays(fields, _VERDICT)
+
+
+def _repeated_windows(verdicts: np.ndarray) -> np.ndarray:
+    """The starts and the stops of the runs of a block's windows that are repeats."""
+    direct, copied = verdicts[verdicts["distance"] == 0], verdicts[verdicts["distance"] > 0]
+    changes = np.zeros((verdicts["start"] + verdicts["count"]).max(initial=0) + 1, np.int8)
+    np.add.at(changes, direct["start"], np.int8(1))
+    np.subtract.at(changes, direct["start"] + direct["count"], np.int8(1))
+    is_repeat = np.cumsum(changes, dtype=np.int8) > 0
+    for start, count, distance in copied[np.argsort(copied["start"])].tolist():
+        period = is_repeat[start - distance :][: min(count, distance)]
+        is_repeat[start : start + count] = np.tile(period, -(-count // distance))[:count]
+    return np.flatnonzero(np.diff(is_repeat, prepend=False)).reshape(-1, 2).T
 
 
 def _cut_out(
@@ -406,20 +433,19 @@ def _cut_out(
     return removed, binary_array(data[is_kept], bounds - bounds_of(ends - starts)[span_bounds])
 
 
-def _report_block(rows: pa.RecordBatch, spans: np.ndarray) -> pa.Table:
+def _report_block(rows: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
     data, bounds = utf8_buffer(rows["text"])
-    removed, kept = _cut_out(data, bounds, spans["start"], spans["start"] + spans["length"])
+    removed, kept = _cut_out(data, bounds, starts, ends)
     return pa.table(
         {"doc_id": rows["doc_id"], "n_bytes": np.diff(bounds), "removed": removed, "kept": kept}
     )
 
 
-def _shorten_block(rows: pa.RecordBatch, spans: np.ndarray) -> pa.Table:
+def _shorten_block(rows: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
     texts = rows["text"]
     data, bounds = utf8_buffer(texts)
     can_cut = np.append(starts_character(data), True)
     can_cut[bounds] = True
-    starts, ends = spans["start"], spans["start"] + spans["length"]
     while not (can_cut[starts].all() and can_cut[ends].all()):
         starts, ends = starts - ~can_cut[starts], ends + ~can_cut[ends]
     removed, kept = _cut_out(data, bounds, starts, ends)

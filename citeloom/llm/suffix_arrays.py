@@ -15,6 +15,8 @@ from citeloom.llm.batches import bounds_of, groups_by_size, ranges
 SEPARATOR = 0xFF
 
 _SHARD_BYTES = 250_000
+# Long passages are measured in stretches of this many windows, so that many advance together.
+_STRETCH = 32
 
 
 class _SortedWindows(NamedTuple):
@@ -23,14 +25,15 @@ class _SortedWindows(NamedTuple):
 
 
 def window_classes(
-    passages: np.ndarray, counts: np.ndarray, window: int, shard_bytes: int = _SHARD_BYTES
+    text: np.ndarray, counts: np.ndarray, window: int, shard_bytes: int = _SHARD_BYTES
 ) -> np.ndarray:
     """A number for each window of each passage, the same exactly for equal windows.
 
-    Row ``i`` of the byte matrix ``passages`` holds ``counts[i]`` windows and then separators.
+    In ``text`` the passages follow each other, each with ``counts[i]`` windows and a separator.
     """
+    bounds = bounds_of(counts + window)
     runs = [
-        _sort_shard(passages[first:stop], counts[first:stop], window)
+        _sort_shard(text[bounds[first] : bounds[stop]], counts[first:stop], window)
         for first, stop in groups_by_size(counts + window, shard_bytes)
     ]
     while len(runs) > 1:
@@ -115,17 +118,18 @@ def words_at_every_byte(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
 
 
-def _sort_shard(passages: np.ndarray, counts: np.ndarray, window: int) -> _SortedWindows:
-    lengths = counts + window
-    text = passages[np.arange(passages.shape[1]) < lengths[:, None]]
-    starts = bounds_of(lengths)[:-1]
+def _sort_shard(text: np.ndarray, counts: np.ndarray, window: int) -> _SortedWindows:
+    starts = bounds_of(counts + window)[:-1]
     positions = ranges(starts, counts)
     is_window = np.zeros(len(text), bool)
     is_window[positions] = True
 
     order = suffix_array(text)
     ascending = order[is_window[order]]
-    is_new = common_prefixes(text, order, starts, counts, window)[ascending] < window
+    n_stretches = -(-counts // _STRETCH)
+    firsts = ranges(starts, n_stretches, _STRETCH)
+    lengths = np.minimum(np.repeat(starts + counts, n_stretches) - firsts, _STRETCH)
+    is_new = common_prefixes(text, order, firsts, lengths, window)[ascending] < window
     class_at = np.empty(len(text), np.int32)
     class_at[ascending] = np.cumsum(is_new) - 1
     distinct = sliding_window_view(text, window)[ascending[is_new]]

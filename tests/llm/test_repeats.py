@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from itertools import compress
 from os.path import commonprefix
 
@@ -9,11 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from citeloom.llm import queries
+from citeloom.llm import queries, repeats
 from citeloom.llm.parcels import Route
 from citeloom.llm.repeats import RepeatSearch
 from citeloom.llm.suffix_arrays import SEPARATOR, common_prefixes, suffix_array, window_classes
 from tests.llm.corpora import ODD_ROWS, SHARED, corpus, prose, utf8, with_extras
+from tests.llm.local_search import removed_bytes
 from tests.support import assert_same_rows, records
 
 
@@ -59,7 +61,8 @@ def test_equal_windows_share_a_class_across_shards(shard_bytes):
     passages[np.arange(14) >= (counts + 8)[:, None]] = SEPARATOR
     windows = [row[at : at + 9].tobytes() for row, n in zip(passages, counts) for at in range(n)]
     distinct = sorted(set(windows))
-    classes = window_classes(passages, counts, 9, shard_bytes)
+    text = passages[np.arange(14) < (counts + 9)[:, None]]
+    classes = window_classes(text, counts, 9, shard_bytes)
     assert [distinct[number] for number in classes] == windows
 
 
@@ -129,6 +132,43 @@ def test_shortened_texts_are_valid_and_emptied_documents_go(spark):
     assert_same_rows(shortened, with_extras([*unchanged, (2, "left  right")]))
 
 
+def test_repeats_within_a_document_go_only_if_an_earlier_one_holds_them(monkeypatch):
+    monkeypatch.setattr(repeats, "_WINDOWS_PER_SORT", 700)
+    periodic = f"{SHARED}|" * 5 + "abc" * 200 + "=" * 300 + prose(9, 30) * 3
+    earlier = SHARED[20:90] + "bca" * 17
+    blocks = [[(5, periodic), (5, periodic[9:]), (6, periodic)], [(1, earlier)]]
+    expected = [size - len(kept) for _, size, _, kept in exhaustive(blocks[0] + blocks[1])]
+    assert removed_bytes(blocks) == expected
+
+
+def test_without_the_suffix_arrays_nothing_is_removed(monkeypatch):
+    blocks = [[(n, SHARED + "=" * 99) for n in range(first, 9, 2)] for first in (0, 1)]
+    assert sum(removed_bytes(blocks)) == 8 * len(utf8(SHARED) + b"=" * 99)
+    monkeypatch.setattr(repeats, "window_classes", lambda _, counts, __: np.arange(counts.sum()))
+    assert sum(removed_bytes(blocks)) == 0
+
+
+@pytest.mark.parametrize(
+    "blocks",
+    [[[(7, "=" * 4_000_000)]], [[(7, "=" * 10 + SHARED[:50])] * 25_000] * 4],
+    ids=["periodic text", "identical rows"],
+)
+def test_no_task_swells_with_the_copies_in_one_document(blocks):
+    peaks = {}
+
+    def measured(task, *given):
+        tracemalloc.start()
+        result = task(*given)
+        peaks[task.__name__] = max(peaks.get(task.__name__, 0), tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        return result
+
+    (_, text), *_ = blocks[0]
+    first, *others = removed_bytes([[(1, text[:100])], *blocks], measured)
+    assert first == 0 and set(others) == {len(utf8(text))}
+    assert peaks["search_passages"] < 1 << 20 and max(peaks.values()) < 80 << 20
+
+
 def test_corpora_without_windows(spark, empty_corpus):
     assert RepeatSearch().report(empty_corpus).collect() == []
     assert reported(RepeatSearch().report(corpus(spark, [(1, None)]))) == [(1, 0, [], b"")]
