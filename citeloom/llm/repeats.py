@@ -10,10 +10,10 @@ out in a way that brings equal windows together:
    *passage*.
 2. Anchors are counted over the whole corpus. A passage whose anchor occurs once cannot repeat and
    stays where it is.
-3. The other passages are sorted with ``suffix_arrays`` in their own block, which settles the
-   repeats within it. Of equal windows, only the first in the earliest document is left open.
-4. Those go to the bucket of their anchor. If that is very common they are dealt out one by one
-   instead, so no bucket grows with its frequency.
+3. Passages whose anchor recurs in their own block are sorted there with ``suffix_arrays``, which
+   settles the repeats among them. Of equal windows, the first in the earliest document stays open.
+4. Open windows go to the bucket of their anchor. If that is very common they are dealt out one by
+   one instead, so no bucket grows with its frequency.
 5. A bucket finds its equal windows with ``suffix_arrays`` too, and tells the blocks what to remove.
 
 Where there are very many blocks, counts and passages travel by way of relays, which add up the
@@ -62,7 +62,8 @@ _SHARED, _COMMON = 1, 2
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_AT_ONCE = 1 << 15
 _WINDOWS_PER_SORT = 1 << 19
-_JOINED_BYTES = 1 << 12
+# Copies stay tied in a suffix sort for as long as they are joined, so joins are kept short.
+_JOINED_BYTES = 256
 _BLOCKS_PER_COUNTER = 4
 _BUCKETS_PER_BLOCK = 2
 
@@ -243,12 +244,26 @@ class _Steps:
         data, _ = utf8_buffer(rows["text"])
         data = np.pad(data, (0, self.passage.itemsize))
         anchors, *places = self._cut(rows)
-        levels = _as_asked(answers)["level"][np.unique(anchors, return_inverse=True)[1]]
-        columns = [column[levels > 0] for column in (anchors, levels == _COMMON, *places)]
-        sent = [parcels.pack(number, np.empty(0), np.empty(0, _VERDICT))]
-        for first, stop in groups_by_size(columns[-1], _WINDOWS_PER_SORT):
-            sent += self._deal(number, data, *(column[first:stop] for column in columns))
-        return pa.concat_tables(sent)
+        _, kinds, in_block = np.unique(anchors, return_inverse=True, return_counts=True)
+        levels = _as_asked(answers)["level"][kinds]
+        recurs = (in_block[kinds] > 1) | (levels == _COMMON)
+
+        def send(hashes, doc_ids, starts, counts) -> pa.Table:
+            texts, buckets = self._texts(data, starts, counts), self.to_buckets.destinations(hashes)
+            fields = [texts, doc_ids, np.full(len(starts), number), starts, counts, buckets]
+            return self._forward(0, _scrambled(number), np.rec.fromarrays(fields, self.passage))
+
+        def in_stretches(is_chosen: np.ndarray, *columns: np.ndarray) -> Iterator[list]:
+            chosen = np.flatnonzero(is_chosen)
+            for first, stop in groups_by_size(columns[-1][chosen], _WINDOWS_PER_SORT):
+                yield [column[chosen[first:stop]] for column in columns]
+
+        sent = [send(*own) for own in in_stretches((levels == _SHARED) & ~recurs, anchors, *places)]
+        for own in in_stretches(recurs, levels == _COMMON, anchors, *places):
+            verdicts, still_open = self._search_block(data, *own)
+            sent.append(parcels.pack(number, np.full(len(verdicts), ~number), verdicts))
+            sent.append(send(*still_open))
+        return pa.concat_tables(sent or [send(*(column[:0] for column in (anchors, *places)))])
 
     def search_passages(self, hop: int, received: pa.Table) -> pa.Table:
         """Tell each block which of its windows a document with a smaller id holds too.
@@ -275,12 +290,12 @@ class _Steps:
             sent.append(self._forward(hop, here, passages[is_repeat.sum(axis=1) < counts]))
         return pa.concat_tables(sent)
 
-    def _deal(self, block: int, data: np.ndarray, *passages: np.ndarray) -> Iterator[pa.Table]:
-        anchors, is_common, doc_ids, starts, counts = passages
+    def _search_block(self, data: np.ndarray, *passages: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """Verdicts on some passages of a block, and what is open with the hashes to deal it by."""
+        is_common, anchors, doc_ids, starts, counts = passages
         owners, positions = np.arange(len(counts)).repeat(counts), ranges(starts, counts)
         classes = self._classes_in_block(data, starts, counts)
         is_open, verdicts = _settle(classes, doc_ids[owners], positions)
-        yield parcels.pack(block, np.full(len(verdicts), ~block), verdicts)
 
         # A passage shrinks to the span of its open windows, and a common one falls apart into them.
         owners, positions = owners[is_open], positions[is_open]
@@ -290,9 +305,7 @@ class _Steps:
         words, offsets = words_at_every_byte(data), [*range(0, self.window - 8, 8), self.window - 8]
         of_windows = _hash([words[starts + offset] for offset in offsets])
         hashes = np.where(is_common[owners], of_windows, anchors[owners])
-        texts, buckets = self._texts(data, starts, counts), self.to_buckets.destinations(hashes)
-        fields = [texts, doc_ids[owners], np.full(len(starts), block), starts, counts, buckets]
-        yield self._forward(0, _scrambled(block), np.rec.fromarrays(fields, self.passage))
+        return verdicts, (hashes, doc_ids[owners], starts, counts)
 
     def _classes_in_block(self, data: np.ndarray, starts: np.ndarray, counts: np.ndarray):
         """``window_classes``, with adjoining passages joined so that no byte is sorted twice."""

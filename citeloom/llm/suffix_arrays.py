@@ -7,7 +7,6 @@ common prefixes, which sort its distinct windows. The shards are then merged by
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from citeloom.llm.batches import bounds_of, groups_by_size, ranges
 
@@ -132,8 +131,8 @@ def _sort_shard(text: np.ndarray, counts: np.ndarray, window: int) -> _SortedWin
     is_new = common_prefixes(text, order, firsts, lengths, window)[ascending] < window
     class_at = np.empty(len(text), np.int32)
     class_at[ascending] = np.cumsum(is_new) - 1
-    distinct = sliding_window_view(text, window)[ascending[is_new]]
-    return _SortedWindows(distinct.view(f"S{window}").ravel(), class_at[positions])
+    windows = np.ndarray(len(text) - window, f"S{window}", text, strides=(1,))
+    return _SortedWindows(windows[ascending[is_new]], class_at[positions])
 
 
 def _merge(left: _SortedWindows, right: _SortedWindows) -> _SortedWindows:
