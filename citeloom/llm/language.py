@@ -10,6 +10,7 @@ than labelled texts of its length are from theirs.
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.llm.batches import describe_texts, text_slices, utf8_list
-from citeloom.llm.ngrams import bucket_counts, code_points
+from citeloom.llm.ngrams import bucket_counts, code_points, decoded_chunks
 from citeloom.llm.sampling import bounded_sample
 from citeloom.storage import local_table, stage
 
@@ -139,11 +140,22 @@ def _kinds() -> np.ndarray:
 
 def _ngram_counts(text: bytes, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Count the n-grams of the lower-cased words with single spaces around them."""
-    characters = code_points(f" {text.decode(errors='replace').lower()} ")
-    kind = kinds[characters]
-    in_word = kind != _OTHER
-    is_needed = (in_word | np.append(True, in_word[:-1])) & (kind.max() == _LETTER)
-    return bucket_counts(np.where(in_word, characters, ord(" "))[is_needed], _ORDERS, _BUCKET_BITS)
+    has_letter = []
+
+    def spaced() -> Iterator[np.ndarray]:
+        opening, follows_word = " ", True
+        for chunk, following in pairwise(chain(decoded_chunks(text), [None])):
+            # The final sigma is the one lower-case form that depends on what follows.
+            lowered = chunk.lower().replace("ς", "σ")
+            characters = code_points(opening + lowered + " " * (following is None))
+            kind = kinds[characters]
+            in_word = np.append(follows_word, kind != _OTHER)
+            has_letter.append(_LETTER in kind)
+            yield np.where(in_word[1:], characters, ord(" "))[in_word[1:] | in_word[:-1]]
+            opening, follows_word = "", in_word[-1]
+
+    buckets, counts = bucket_counts(spaced(), _ORDERS, _BUCKET_BITS)
+    return (buckets, counts) if any(has_letter) else (buckets[:0], counts[:0])
 
 
 def _unit_vectors(

@@ -1,32 +1,32 @@
-"""Calibrated logistic regression on a bounded sample of sparse rows."""
+"""Calibrated logistic regression on a bounded sample of sparse rows.
 
-from collections.abc import Sequence
+Every feature may get a weight. An elastic-net penalty leaves most at zero, so that the many words
+of a long text do not add up to a score by chance. The solver works on the features that have a
+weight and those that most want one, and stops only when no other feature wants any.
+"""
+
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import compress
-from typing import NamedTuple
 
 import numpy as np
 
+from citeloom.llm.batches import bounds_of, groups_by_size, ranges
+
 # The places and the values of a row's non-zero features.
 SparseRow = tuple[np.ndarray, np.ndarray]
 
-_MIN_EXAMPLES = 5
-_FOLDS = 3
-_RIDGE = 0.5
-_SETTLED = 1e-4
-
-
-class _Bar(NamedTuple):
-    """The rows and the chi-squared statistic that a feature needs, and how many may pass."""
-
-    min_rows: int
-    min_evidence: float
-    max_features: int
-
+LASSO, RIDGE = 1.0, 1.0
+# With fewer rows in a class, both are eased in proportion, or nothing could overcome them.
+_ENOUGH_ROWS = 10
+_CALIBRATION_RIDGE = 0.1
 
-# Chance lifts about one feature in ten thousand over the first bar. The second is for the few rows
-# that a first model misses, where the statistic overrates rare features.
-_FIRST_BAR, _SECOND_BAR = _Bar(5, 15.0, 400), _Bar(3, 25.0, 100)
+_FOLDS = 3
+_FIRST_FEATURES = 128
+_ENTRIES_AT_ONCE = 1 << 16
+_REMEMBERED_STEPS = 12
+# A fit is done when no weight's slope is steeper than this.
+_FLAT = 0.02
 
 
 @dataclass(frozen=True)
@@ -44,22 +44,68 @@ class Classifier:
         return float(_sigmoid(self.score(row)))
 
 
-def fit(rows: Sequence[SparseRow], labels: np.ndarray, n_features: int) -> Classifier | None:
-    """Learn boolean ``labels``; None if a class has under five rows.
-
-    The model is calibrated on the scores that each row gets from a model fitted without it.
+@dataclass(frozen=True)
+class Columns:
+    """Sparse rows filed by feature: the entries of ``features[j]`` start at ``bounds[j]``."""
+
+    shape: tuple[int, int]
+    features: np.ndarray
+    bounds: np.ndarray
+    rows: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, rows: Sequence[SparseRow], n_features: int) -> "Columns":
+        counts = np.zeros(n_features, np.int32)
+        for places, _ in rows:
+            counts[places] += 1
+        ends = bounds_of(counts)
+        owners = np.empty(ends[-1], np.min_scalar_type(len(rows)))
+        entries = np.empty(ends[-1], np.float32)
+        for number, (places, values) in enumerate(rows):
+            slots = ends[places]
+            owners[slots], entries[slots], ends[places] = number, values, slots + 1
+        features = np.flatnonzero(counts)
+        return cls((len(rows), n_features), features, bounds_of(counts[features]), owners, entries)
+
+    def take(self, columns: np.ndarray) -> "Columns":
+        counts = self.bounds[columns + 1] - self.bounds[columns]
+        held = ranges(self.bounds[columns], counts)
+        entries = self.rows[held].astype(np.intp), self.values[held]
+        return Columns(self.shape, self.features[columns], bounds_of(counts), *entries)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        products = weights.repeat(np.diff(self.bounds)) * self.values
+        return np.bincount(self.rows, products, self.shape[0])
+
+    def transposed_times(self, by_row: np.ndarray) -> np.ndarray:
+        sums = np.empty(len(self.features))
+        for first, stop in groups_by_size(np.diff(self.bounds), _ENTRIES_AT_ONCE):
+            held = slice(self.bounds[first], self.bounds[stop])
+            products = by_row.take(self.rows[held]) * self.values[held]
+            sums[first:stop] = np.add.reduceat(products, self.bounds[first:stop] - held.start)
+        return sums
+
+
+def fit(inputs: Columns, labels: np.ndarray) -> Classifier | None:
+    """Learn ``labels`` of 0 and 1, where NaN is no label; None unless both values occur.
+
+    The model is calibrated on the scores that each row gets from a model fitted without it. A
+    class of one row cannot be held out, so there the model's own scores have to do.
     """
-    if min(labels.sum(), (~labels).sum()) < _MIN_EXAMPLES:
+    is_true, is_false = labels == 1, labels == 0
+    if not (rarer := min(is_true.sum(), is_false.sum())):
         return None
-    folds = np.where(labels, np.cumsum(labels), np.cumsum(~labels)) % _FOLDS
-    scores = np.zeros(len(rows))
-    for fold in range(_FOLDS):
-        others = folds != fold
-        model = _regress(list(compress(rows, others)), labels[others], n_features)
-        scores[~others] = [model.score(row) for row in compress(rows, ~others)]
-    slope, intercept = calibrate(scores, labels)
-    model = _regress(rows, labels, n_features)
-    return Classifier(slope * model.weights, slope * model.bias + intercept)
+    is_known = is_true | is_false
+    weights, bias, scores = regress(inputs, is_true, is_known)
+    folds = np.where(is_true, np.cumsum(is_true), np.cumsum(is_false)) % _FOLDS
+    for fold in range(_FOLDS if rarer > 1 else 0):
+        *_, unbiased = regress(inputs, is_true, is_known & (folds != fold), (weights, bias))
+        scores[folds == fold] = unbiased[folds == fold]
+    slope, intercept = calibrate(scores[is_known], is_true[is_known])
+    by_feature = np.zeros(inputs.shape[1], np.float32)
+    by_feature[inputs.features] = slope * weights
+    return Classifier(by_feature, slope * bias + intercept)
 
 
 def calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -70,79 +116,82 @@ def calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """
     n_true, n_false = labels.sum(), (~labels).sum()
     targets = np.where(labels, (n_true + 1) / (n_true + 2), 1 / (n_false + 2))
-    slope, intercept = _newton(scores[:, None], targets).tolist()
+    column = Columns.of([([0], [score]) for score in scores], 1)
+    loss = _log_loss(column, targets, np.ones(len(scores)), _CALIBRATION_RIDGE)
+    slope, intercept = _descend(loss, np.zeros(2), np.zeros(2)).tolist()
     return (slope, intercept) if slope > 0 else (0.0, float(np.log(n_true / n_false)))
 
 
-def _regress(rows: Sequence[SparseRow], labels: np.ndarray, n_features: int) -> Classifier:
-    """Fit once, then again with the features that tell the missed rows of the rarer class.
-
-    A small part of that class, such as its texts in one language, stands out only when the rows
-    that are already explained are set aside.
-    """
-    chosen = _telling_features(rows, labels, n_features, _FIRST_BAR)
-    model = _weigh(chosen, rows, labels, n_features)
-    is_rare = labels == (labels.mean() < 0.5)
-    is_missed = is_rare & (np.array([model.score(row) > 0 for row in rows]) != labels)
-    if is_missed.sum() < _SECOND_BAR.min_rows:
-        return model
-    rest = is_missed | ~is_rare
-    telling = _telling_features(list(compress(rows, rest)), labels[rest], n_features, _SECOND_BAR)
-    widened = np.union1d(chosen, telling)
-    return _weigh(widened, rows, labels, n_features) if len(widened) > len(chosen) else model
-
-
-def _weigh(
-    chosen: np.ndarray, rows: Sequence[SparseRow], labels: np.ndarray, n_features: int
-) -> Classifier:
-    columns = np.full(n_features, len(chosen), np.int16)
-    columns[chosen] = np.arange(len(chosen))
-    inputs = np.zeros((len(rows), len(chosen) + 1))
-    for dense, (places, values) in zip(inputs, rows, strict=True):
-        dense[columns.take(places)] = values
-    *learned, bias = _newton(inputs[:, :-1], labels).tolist()
-    weights = np.zeros(n_features, np.float32)
-    weights[chosen] = learned
-    return Classifier(weights, bias)
-
-
-def _telling_features(
-    rows: Sequence[SparseRow], labels: np.ndarray, n_features: int, bar: _Bar
-) -> np.ndarray:
-    """The features that most clearly occur more in one class. All others keep weight zero.
-
-    Without this, the many words of a long text would add up to a score by chance alone.
-    """
-    counts = np.zeros((2, n_features), np.float32)
-    for (places, _), label in zip(rows, labels, strict=True):
-        counts[int(label)][places] += 1
-    seen = np.flatnonzero(counts.sum(axis=0) >= bar.min_rows)
-    present, share = counts[:, seen].sum(axis=0), labels.mean()
-    variance = present * (1 - present / (len(rows) + 1)) * share * (1 - share)
-    evidence = np.maximum(np.abs(counts[1, seen] - present * share) - 0.5, 0) ** 2 / variance
-    strongest = np.argsort(-evidence, kind="stable")[: bar.max_features]
-    return seen[strongest[evidence[strongest] > bar.min_evidence]]
-
-
-def _newton(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The weights, and last the bias, with the least log loss plus a ridge penalty."""
-    inputs = np.column_stack([inputs, np.ones(len(inputs))])
-    ridge = np.append(np.full(inputs.shape[1] - 1, _RIDGE), 1e-9)
-
-    def loss(weights: np.ndarray) -> float:
-        odds = inputs @ weights
-        return (np.logaddexp(0, odds) - targets * odds).sum() + ridge @ weights**2 / 2
-
-    weights, step = np.zeros(len(ridge)), np.ones(len(ridge))
-    while np.abs(step).max() > _SETTLED:
-        predicted = _sigmoid(inputs @ weights)
-        scaled = inputs * np.sqrt(predicted * (1 - predicted))[:, None]
-        gradient = inputs.T @ (predicted - targets) + ridge * weights
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), gradient)
-        while np.abs(step).max() > _SETTLED and loss(weights - step) >= loss(weights):
-            step /= 2
-        weights = weights - step
-    return weights
+def regress(
+    inputs: Columns, labels: np.ndarray, counts: np.ndarray, start: tuple | None = None
+) -> tuple[np.ndarray, float, np.ndarray]:
+    """The weights and the bias with the least penalised loss on the rows that count; all scores."""
+    share = labels[counts].mean()
+    ease = min(counts.sum() * min(share, 1 - share) / _ENOUGH_ROWS, 1)
+    weights, bias = start or (np.zeros(len(inputs.features)), np.log(share / (1 - share)))
+    weights, working = weights.copy(), np.flatnonzero(weights)
+    while True:
+        part, penalties = inputs.take(working), np.append(np.full(len(working), ease * LASSO), 0)
+        loss = _log_loss(part, labels, counts, ease * RIDGE)
+        best = _descend(loss, np.append(weights[working], bias), penalties)
+        weights[working], bias = best[:-1], float(best[-1])
+        scores = part.times(weights[working]) + bias
+        wants = np.abs(inputs.transposed_times(counts * (_sigmoid(scores) - labels))) - ease * LASSO
+        wants[working] = 0
+        if not len(eager := np.flatnonzero(wants > 2 * _FLAT)):
+            return weights, bias, scores
+        working = np.flatnonzero(weights)
+        in_order = eager[np.argsort(-wants[eager], kind="stable")]
+        working = np.union1d(working, in_order[: max(2 * len(working), _FIRST_FEATURES)])
+
+
+def _log_loss(inputs: Columns, targets: np.ndarray, counts: np.ndarray, ridge: float) -> Callable:
+    """The log loss plus the ridge penalty, and its gradient, by weights that end with the bias."""
+
+    def evaluate(point: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, odds = point[:-1], inputs.times(point[:-1]) + point[-1]
+        loss = (counts * (np.logaddexp(0, odds) - targets * odds)).sum()
+        errors = counts * (_sigmoid(odds) - targets)
+        slopes = inputs.transposed_times(errors) + ridge * weights
+        return loss + ridge * (weights @ weights) / 2, np.append(slopes, errors.sum())
+
+    return evaluate
+
+
+def _descend(evaluate: Callable, point: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Minimise a function plus weighted absolute values by OWL-QN (Andrew and Gao, 2007)."""
+    (loss, gradient), history = evaluate(point), deque(maxlen=_REMEMBERED_STEPS)
+    while True:
+        at_zero = gradient - np.clip(gradient, -penalties, penalties)
+        slopes = np.where(point == 0, at_zero, gradient + penalties * np.sign(point))
+        if np.abs(slopes).max() <= _FLAT:
+            return point
+        step, signs = -_newton_step(slopes, history), np.sign(np.where(point == 0, -slopes, point))
+        while True:
+            trial = np.where((signs * (point + step) <= 0) & (penalties > 0), 0, point + step)
+            new_loss, new_gradient = evaluate(trial)
+            if new_loss + penalties @ np.abs(trial) < loss + penalties @ np.abs(point):
+                break
+            if np.abs(step := step / 2).max() < 1e-12:
+                return point
+        if (trial - point) @ (new_gradient - gradient) > 0:
+            history.append((trial - point, (new_gradient - gradient) * (trial != point)))
+        point, loss, gradient = trial, new_loss, new_gradient
+
+
+def _newton_step(slopes: np.ndarray, history: Sequence[tuple]) -> np.ndarray:
+    """The slopes divided by the curvature that the last moves and their turns have shown."""
+    if not history:
+        return slopes / np.linalg.norm(slopes)
+    step, shares = slopes.copy(), []
+    for move, turn in reversed(history):
+        shares.append(move @ step / (move @ turn))
+        step -= shares[-1] * turn
+    move, turn = history[-1]
+    step *= move @ turn / (turn @ turn)
+    for move, turn in history:
+        step += (shares.pop() - turn @ step / (move @ turn)) * move
+    return step
 
 
 def _sigmoid(odds):

@@ -1,12 +1,18 @@
-"""Words and hashed n-grams of one text."""
+"""Words and hashed n-grams of one text, which is read in chunks however long it is."""
 
+import codecs
+import re
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import xxhash
 
+# Changes how much memory a long text takes, never a result.
+CHUNK_BYTES = 1 << 18
+
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_WHITE_SPACE = re.compile(rb"\s")
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _FOLD = bytes.maketrans(
@@ -15,9 +21,29 @@ _FOLD = bytes.maketrans(
 )
 
 
+def folded(text: bytes) -> bytes:
+    """A-Z lower-cased, and spaces for all other ASCII characters but letters and digits."""
+    return text.translate(_FOLD)
+
+
 def plain_words(text: bytes) -> list[bytes]:
     """The runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased."""
-    return text.translate(_FOLD).split()
+    return folded(text).split()
+
+
+def chunks(text: bytes, ending: re.Pattern = _WHITE_SPACE) -> Iterator[bytes]:
+    """One or more pieces of a text, each but the last cut just after an ``ending``."""
+    start = 0
+    while cut := ending.search(text, start + CHUNK_BYTES):
+        yield text[start : (start := cut.end())]
+    yield text[start:]
+
+
+def decoded_chunks(text: bytes) -> Iterator[str]:
+    """One or more pieces of a UTF-8 text, cut between characters."""
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    for start in range(0, max(len(text), 1), CHUNK_BYTES):
+        yield decoder.decode(text[start : start + CHUNK_BYTES], start + CHUNK_BYTES >= len(text))
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -38,9 +64,24 @@ def ngram_hashes(symbols: np.ndarray, order: int) -> np.ndarray:
     return hashes
 
 
+def chunked_ngrams(pieces: Iterable[np.ndarray], orders: Sequence[int]) -> Iterator[np.ndarray]:
+    """For each piece of a sequence of symbols, the hashes of the n-grams that end in it."""
+    before = np.empty(0, np.uint64)
+    for piece in pieces:
+        symbols = np.concatenate([before, piece])
+        by_order = [ngram_hashes(symbols[max(len(before) - n + 1, 0) :], n) for n in orders]
+        yield np.concatenate(by_order)
+        before = symbols[-max(orders) :]
+
+
 def bucket_counts(
-    symbols: np.ndarray, orders: Iterable[int], bits: int
+    pieces: Iterable[np.ndarray], orders: Sequence[int], bits: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of the given orders hashed into ``2 ** bits`` buckets: buckets and counts."""
-    hashes = np.concatenate([ngram_hashes(symbols, order) for order in orders])
-    return np.unique((hashes >> (64 - bits)).astype(np.int32), return_counts=True)
+    shifted = (hashes >> (64 - bits) for hashes in chunked_ngrams(pieces, orders))
+    counted = (np.unique(buckets.astype(np.int32), return_counts=True) for buckets in shifted)
+    buckets, counts = next(counted)
+    for more, their_counts in counted:
+        buckets, places = np.unique(np.concatenate([buckets, more]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, their_counts])).astype(np.int64)
+    return buckets, counts

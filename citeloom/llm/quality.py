@@ -5,21 +5,20 @@ documents and calibrated by cross-validation. Scoring is one pass over Arrow bat
 no shuffle, and the model has a fixed size of 4 MiB per label.
 """
 
-from collections import Counter
-from collections.abc import Mapping
+import re
+import warnings
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.llm import logistic
+from citeloom.llm import logistic, ngrams
 from citeloom.llm.batches import describe_texts, filter_texts, ids_and_texts, utf8_list
 from citeloom.llm.logistic import Classifier, SparseRow
-from citeloom.llm.ngrams import bucket_counts, code_points, plain_words, word_hashes
+from citeloom.llm.ngrams import bucket_counts, chunks, word_hashes
 from citeloom.llm.sampling import bounded_sample
 from citeloom.storage import local_table, stage
 
@@ -32,6 +31,7 @@ _WORD_ORDERS, _CHARACTER_ORDERS = (1, 2), (3, 6)
 _CHARACTER_WEIGHT = 30.0
 _REPEAT_WINDOW = 8
 _SYMBOLS = b"#*$%&|<>"
+_LINE_END = re.compile(b"\n")
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 _SAVED = "label string, bias double, places array<int>, weights array<float>"
@@ -52,24 +52,36 @@ class Measures(NamedTuple):
 
 
 def measure(text: bytes) -> Measures:
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
+    """Lines and runs of words are compared by 64-bit hashes, which is all that is kept of them."""
+    words, word_chars = [], 0
+    for chunk in chunks(text):
+        words.append(word_hashes(own := chunk.split()))
+        word_chars += len(b"".join(own).translate(None, _CONTINUATION_BYTES))
+    by_chunk = (list(filter(bytes.strip, chunk.split(b"\n"))) for chunk in chunks(text, _LINE_END))
     return Measures(
-        n_words=len(words),
-        word_chars=len(b"".join(words).translate(None, _CONTINUATION_BYTES)),
+        n_words=sum(map(len, words)),
+        word_chars=word_chars,
         n_symbols=len(text) - len(text.translate(None, _SYMBOLS)),
-        n_dup_lines=len(lines) - len(set(lines)),
-        n_repeat_words=_count_repeat_words(words),
+        n_dup_lines=len(_repetitions(list(map(word_hashes, by_chunk)))),
+        n_repeat_words=_count_repeat_words(list(ngrams.chunked_ngrams(words, [_REPEAT_WINDOW]))),
     )
 
 
-def _count_repeat_words(words: list[bytes]) -> int:
-    windows = list(zip(*(words[offset:] for offset in range(_REPEAT_WINDOW))))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
-        return 0
-    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
-    return _REPEAT_WINDOW + int(np.minimum(np.diff(starts), _REPEAT_WINDOW).sum())
+def _repetitions(pieces: list[np.ndarray]) -> np.ndarray:
+    """In ascending order, each occurrence of a hash but its first."""
+    hashes = np.concatenate(pieces)
+    hashes.sort()
+    return hashes[1:][hashes[1:] == hashes[:-1]]
+
+
+def _count_repeat_words(windows: list[np.ndarray]) -> int:
+    repeated, count, last = _repetitions(windows), 0, -_REPEAT_WINDOW
+    for piece in windows if len(repeated) else ():
+        is_repeated = repeated.take(np.searchsorted(repeated, piece), mode="clip") == piece
+        starts = np.append(last, np.flatnonzero(is_repeated))
+        count += int(np.minimum(np.diff(starts), _REPEAT_WINDOW).sum())
+        last = starts[-1] - len(piece)
+    return count
 
 
 def features(text: bytes) -> SparseRow:
@@ -79,17 +91,24 @@ def features(text: bytes) -> SparseRow:
     A word that repeats the one before it is replaced by the length of the run so far, so that
     stuffing is learned for all words at once.
     """
-    hashes = word_hashes(plain_words(text))
-    positions = np.arange(len(hashes), dtype=np.uint64)
-    repeats = positions - np.maximum.accumulate(positions * (hashes != np.roll(hashes, 1)))
-    words, _ = bucket_counts(np.where(repeats > 0, repeats, hashes), _WORD_ORDERS, _BUCKET_BITS)
-    characters = code_points(text.decode(errors="replace"))
+    words, _ = bucket_counts(_words_and_runs(text), _WORD_ORDERS, _BUCKET_BITS)
+    characters = map(ngrams.code_points, ngrams.decoded_chunks(text))
     grams, counts = bucket_counts(characters, _CHARACTER_ORDERS, _BUCKET_BITS)
     shares = _CHARACTER_WEIGHT * np.sqrt(counts / counts.sum())
     places = np.concatenate([words, grams + (1 << _BUCKET_BITS)])
     return places, np.concatenate([np.ones(len(words)), shares], dtype=np.float32)
 
 
+def _words_and_runs(text: bytes) -> Iterator[np.ndarray]:
+    last_word, run = np.zeros(1, np.uint64), 0
+    for chunk in chunks(ngrams.folded(text)):
+        hashes = np.concatenate([last_word, word_hashes(chunk.split())])
+        positions = np.arange(run + 1, run + len(hashes), dtype=np.uint64)
+        repeats = positions - np.maximum.accumulate(positions * (hashes[1:] != hashes[:-1]))
+        yield np.where(repeats > 0, repeats, hashes[1:])
+        last_word, run = hashes[-1:], int(repeats[-1]) if len(repeats) else run
+
+
 @dataclass(frozen=True)
 class Thresholds:
     """What a document must reach. The first two are the base rules, which need no model."""
@@ -122,8 +141,8 @@ class QualityModel:
         """Learn from at most ``max_rows`` labelled documents with ``max_bytes`` of text in all.
 
         ``labels`` has ``doc_id``, ``quality`` and optionally ``toxic``, each 0 or 1. Null labels,
-        null texts and ids that only one table has are passed over. A label with fewer than five
-        examples of either value is not learned.
+        null texts and ids that only one table has are passed over. A label of which the sample
+        lacks either value cannot be learned, which draws a warning.
         """
         names = [name for name in LABELS if name in labels.columns]
         usable = (
@@ -136,8 +155,14 @@ class QualityModel:
         sample = bounded_sample(examples, [], max_rows, max_bytes).toArrow().sort_by("lot")
         described = map(features, utf8_list(sample["text"]))
         rows = [(places, values.astype(np.float16)) for places, values in described]
-        fitted = {name: _fit_label(rows, sample[name]) for name in names}
-        return cls({name: model for name, model in fitted.items() if model is not None})
+        inputs, classifiers = logistic.Columns.of(rows, _N_FEATURES), {}
+        rows.clear()
+        for name in names:
+            if model := logistic.fit(inputs, sample[name].cast("double").to_numpy()):
+                classifiers[name] = model
+            else:
+                warnings.warn(f"No model for {name!r}: it needs both values.", stacklevel=2)
+        return cls(classifiers)
 
     def report(self, documents: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
         """Per row: ``doc_id``, the ``Measures``, ``base_failed``, ``kept`` and both probabilities.
@@ -185,11 +210,6 @@ class QualityModel:
         return spark.sparkContext.broadcast(plain)
 
 
-def _fit_label(rows: list[SparseRow], labels: pa.ChunkedArray) -> Classifier | None:
-    labelled = list(compress(rows, labels.is_valid().to_pylist()))
-    return logistic.fit(labelled, np.array(labels.drop_null().to_pylist(), bool), _N_FEATURES)
-
-
 def _judge(text: bytes, models: Mapping[str, tuple], limits: Thresholds) -> tuple:
     counts, row = measure(text), features(text)
     quality, toxicity = (

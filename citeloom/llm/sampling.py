@@ -1,6 +1,7 @@
 """Training samples that are bounded in rows and in bytes, and the same on every run."""
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.joins import Lookup
@@ -15,7 +16,17 @@ def bounded_sample(rows: DataFrame, by: list[str], max_rows: int, max_bytes: int
 
     Lots are hashes of the rows' values, so the sample does not depend on how they are stored. Each
     group is counted first and thinned in the scan, so however large it is, few rows are shuffled.
+    A text that does not fit into the bytes that are left is passed over, and later ones still may.
     """
+
+    def fitting(group: pa.Table) -> pa.Table:
+        group, taken, room = group.sort_by("lot"), [], max_bytes
+        for row, n_bytes in enumerate(group["n_bytes"].to_pylist()):
+            if n_bytes <= room and len(taken) < max_rows:
+                taken.append(row)
+                room -= n_bytes
+        return group.take(taken)
+
     size, share = F.octet_length("text"), F.shiftrightunsigned("lot", 1) / 2.0**63
     lots = rows.where(size <= max_bytes).withColumns(
         {"lot": F.xxhash64(*rows.columns), "group": F.xxhash64(F.lit(0), *by)}
@@ -26,6 +37,6 @@ def bounded_sample(rows: DataFrame, by: list[str], max_rows: int, max_bytes: int
     else:
         sized = lots.withColumn("n", sizes.select("n").scalar())
     drawn = stage(sized.where(share * F.col("n") <= _SURPLUS * max_rows).distinct())
-    so_far = Window.partitionBy("group").orderBy("lot")
-    fits = (F.row_number().over(so_far) <= max_rows) & (F.sum(size).over(so_far) <= max_bytes)
-    return drawn.withColumn("fits", fits).where("fits").select(*rows.columns, "lot")
+    measured = drawn.select("group", "lot", size.alias("n_bytes"))
+    chosen = measured.groupBy("group").applyInArrow(fitting, measured.schema.toNullable())
+    return drawn.join(chosen, ["group", "lot"], "left_semi").select(*rows.columns, "lot")

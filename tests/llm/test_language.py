@@ -2,12 +2,14 @@ import zlib
 
 import numpy as np
 import pytest
+import regex
 from pyspark.errors import AnalysisException
 
 from citeloom.llm import queries
 from citeloom.llm.language import LanguageModel
 from citeloom.storage import local_table
 from tests.llm.corpora import ODD_ROWS, corpus, prose
+from tests.llm.plain_ngrams import plain_buckets
 from tests.support import assert_same_rows, records, table, tuples
 
 LATIN = "abdefghijklmnoprstuvwz"
@@ -40,6 +42,28 @@ def predictions(spark, model, texts) -> list[dict]:
     return sorted(rows, key=lambda row: row["doc_id"])
 
 
+def plain_counts(text: str) -> np.ndarray:
+    words = regex.findall(r"[\p{L}\p{M}]+", text.lower().replace("ς", "σ"))
+    counts = plain_buckets(list(map(ord, f" {' '.join(words)} ")), (1, 2, 3), 16)
+    return np.bincount(list(counts), list(counts.values()), 2**16)
+
+
+def test_languages_scores_and_rejections_are_those_of_plain_arithmetic(spark, examples, model):
+    known = [plain_counts(text) for lang, text, _ in tuples(examples) if lang in ("aa", "bb")]
+    idf = 1 + np.log((1 + len(known)) / (1 + np.count_nonzero(known, axis=0)))
+    languages, _, centroids, usual = zip(*sorted(tuples(model.centroids)))
+    texts = [prose(n, n * n).translate(own) for n in (1, 4, 40) for own in ({}, CYRILLIC, SHIFTED)]
+    texts += ["ΑΛΛΗΣ γλώσσας ba " * 9, "It's 12 o'clock, e\u0301h?"]
+    for text, row in zip(texts, predictions(spark, model, texts), strict=True):
+        counts = plain_counts(text)
+        vector = (1 + np.log(np.maximum(counts, 1))) * idf * (counts > 0)
+        cosines = np.array(centroids) @ vector / np.linalg.norm(vector)
+        best, band = cosines.argmax(), int(np.count_nonzero(counts)).bit_length()
+        assert row["nearest_lang"] == languages[best]
+        assert row["similarity"] == pytest.approx(cosines[best], abs=1e-5)
+        assert row["rejected"] == (cosines[best] < 0.5 * usual[best][band])
+
+
 def test_each_script_of_a_language_gets_centroids_of_its_own(spark, examples, model):
     text = prose(999, 80)
     texts = [text, text.translate(CYRILLIC), text.translate(SHIFTED).upper()]
