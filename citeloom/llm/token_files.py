@@ -4,6 +4,7 @@ Each task encodes one range of ids and streams it into files of ``plane_format``
 ``manifest``, which Spark commits last, says which files belong to the corpus, in what order, and
 how many ids come before each. What a failed or repeated task leaves behind is therefore never
 read. The folder may be on any file system that PyArrow reaches: mounted, HDFS, S3, GCS or Azure.
+Any other is refused before work begins.
 """
 
 import uuid
@@ -27,7 +28,7 @@ from citeloom.llm.batches import (
 )
 from citeloom.llm.encoding import ID_TYPE, Encoder
 from citeloom.llm.plane_format import DOCUMENT, Layout, PlaneReader, PlaneWriter
-from citeloom.storage import exists, full_uri, local_table, stage
+from citeloom.storage import arrow_uri, exists, local_table, stage
 
 _FILES = "file string, n_documents long, n_tokens long, start long"
 _IDS_PER_BATCH = 1 << 20
@@ -56,7 +57,7 @@ def write_token_files(
     if exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files.")
     layout = Layout(block_ids, max(encoder.n_ids - 1, end_id, 1).bit_length(), plane_bits)
-    location = full_uri(spark, folder)
+    location = arrow_uri(spark, folder)
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(location)
@@ -95,7 +96,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: ``doc_id``, ``start`` (the ids before it), ``n_tokens`` and its ``ids``."""
-    location = full_uri(spark, folder)
+    location = arrow_uri(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(location)
@@ -111,7 +112,7 @@ def read_id_range(spark: SparkSession, folder: str, start: int, stop: int) -> np
     """The ids of the corpus from ``start`` up to ``stop``, as a trainer would fetch a sample."""
     overlaps = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
     entries = read_manifest(spark, folder).where(overlaps & F.lit(start < stop)).collect()
-    file_system, root = FileSystem.from_uri(full_uri(spark, folder))
+    file_system, root = FileSystem.from_uri(arrow_uri(spark, folder))
     parts = [np.empty(0, ID_TYPE)]
     for entry in sorted(entries, key=lambda entry: entry.start):
         with file_system.open_input_file(f"{root}/{entry.file}") as source:
