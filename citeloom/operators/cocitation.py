@@ -108,7 +108,7 @@ def _closest_circles(circles: DataFrame, k: int) -> DataFrame:
         lambda left, right: _best_of_tile(left, right.sort_by("circle"), k),
         "circle string, other string, count long",
     )
-    # Several lists may find one pair. Equal rows share a dense rank, which is cut before the shuffle.
+    # Several lists may find one pair. Equal rows share a dense rank, so they take one place.
     order = Window.partitionBy("circle").orderBy(F.desc("count"), "other")
     return found.withColumn("place", F.dense_rank().over(order)).where(f"place <= {k}").distinct()
 

@@ -137,7 +137,8 @@ class Lda:
         totals = _topic_totals(strengths)
 
         def columns(block: Block, rows: np.ndarray) -> tuple:
-            shares = self._mixtures(block, rows, totals)[block.rows] * (rows / totals)[block.columns]
+            weights, chances = self._mixtures(block, rows, totals), rows / totals
+            shares = weights[block.rows] * chances[block.columns]
             shares /= shares.sum(axis=1, keepdims=True)
             uses = block.doc_ids[block.rows], block.terms[block.columns], block.values
             return *uses, shares.argmax(axis=1), shares
@@ -158,7 +159,8 @@ class Lda:
             counts = self._infer(block, chances := rows / totals)
             logs = digamma(counts) - digamma(counts.sum(axis=1, keepdims=True))
             by_use = np.log(np.einsum("nk,nk->n", np.exp(logs)[block.rows], chances[block.columns]))
-            from_prior = ((counts - prior) * logs).sum(axis=1) + _log_beta(prior) - _log_beta(counts)
+            from_prior = ((counts - prior) * logs).sum(axis=1)
+            from_prior += _log_beta(prior) - _log_beta(counts)
             likelihood = np.bincount(block.rows, block.values * by_use, block.n_docs)
             return block.doc_ids, _n_tokens(block), np.minimum(likelihood - from_prior, 0)
 

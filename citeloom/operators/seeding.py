@@ -36,7 +36,7 @@ class Seeds:
 
     @classmethod
     def of(cls, matrix: TermMatrix, k: int, seed: int) -> "Seeds":
-        """Cluster each fit's documents, scaled to unit vectors. Those without terms are left out."""
+        """Cluster each fit's documents, scaled to unit vectors. Empty ones are left out."""
         candidates = {fit: [] for fit in range(matrix.n_fits)}
         for draw in range(_DRAWS):
             more = _draw(matrix, candidates, _CANDIDATES_PER_CLUSTER * k, seed * _DRAWS + draw)
@@ -72,7 +72,8 @@ def explained(products: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> fl
     Cells are known by their ``sizes`` and by the ``products`` between their summed vectors.
     """
     members = np.eye(groups.max() + 1)[groups]
-    return float(((products @ members * members).sum(axis=0) / np.maximum(sizes @ members, 1)).sum())
+    squares = (products @ members * members).sum(axis=0)
+    return float((squares / np.maximum(sizes @ members, 1)).sum())
 
 
 def best_grouping(products: np.ndarray, sizes: np.ndarray, k: int, seed: int) -> np.ndarray:
@@ -81,7 +82,8 @@ def best_grouping(products: np.ndarray, sizes: np.ndarray, k: int, seed: int) ->
     From several random starts, the cell that gains most by a move is moved until none does. Each
     move is charged its true change in cost (Hartigan's rule), which lets small groups grow.
     """
-    rng, tries, lengths = np.random.default_rng(seed), np.arange(_GROUPING_TRIES), products.diagonal()
+    rng, tries = np.random.default_rng(seed), np.arange(_GROUPING_TRIES)
+    lengths = products.diagonal()
     groups = np.zeros((len(tries), len(sizes)), np.intp)
     groups[:, sizes > 0] = [rng.permutation(np.count_nonzero(sizes)) % k for _ in tries]
     while True:
@@ -102,7 +104,8 @@ def _nearest(unit: Block, candidates: list[_Candidate]) -> tuple[np.ndarray, np.
     """Each document's nearest candidate and squared distance. If all are as far, any will do."""
     nearest = (scramble(unit.doc_ids) % np.uint64(max(len(candidates), 1))).astype(np.intp)
     best, by_term = np.zeros(unit.n_docs), np.argsort(unit.columns)
-    term_ids, rows, values = unit.terms[unit.columns[by_term]], unit.rows[by_term], unit.values[by_term]
+    term_ids = unit.terms[unit.columns[by_term]]
+    rows, values = unit.rows[by_term], unit.values[by_term]
     for number, (_, _, terms, weights) in enumerate(candidates):
         starts, stops = np.searchsorted(term_ids, [terms, terms + 1])
         counts = stops - starts
@@ -128,7 +131,8 @@ def _draw(
         winners, drawn = np.argsort(lots)[:count], []
         for lot, row in zip(lots[winners], rows[winners], strict=True):
             own = slice(block.starts[row], block.starts[row + 1])
-            drawn.append((lot, block.doc_ids[row], block.terms[block.columns[own]], unit.values[own]))
+            terms = block.terms[block.columns[own]]
+            drawn.append((lot, block.doc_ids[row], terms, unit.values[own]))
         yield block.fit, block.index, drawn
 
     return blocks.reduce(matrix.each(task), int(matrix.blocks_per_fit.max()), lowest)
@@ -141,7 +145,8 @@ def _measure_cells(matrix: TermMatrix, candidates: dict[int, list[_Candidate]])
 
     def by_shard(block: Block) -> Iterator[blocks.Row]:
         unit, n_cells = block.normalized(), len(candidates[block.fit])
-        cells, terms = _nearest(unit, candidates[block.fit])[0], block.terms - first_terms[block.fit]
+        cells = _nearest(unit, candidates[block.fit])[0]
+        terms = block.terms - first_terms[block.fit]
         # Row 0 of the first shard counts the members, and the terms follow.
         members = cells[np.diff(block.starts) > 0]
         places = np.append(members, (1 + terms[block.columns]) * n_cells + cells[block.rows])

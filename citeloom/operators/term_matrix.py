@@ -189,7 +189,7 @@ class TermWeights(ABC):
 
     @abstractmethod
     def visit(self, function: Visitor, schema: str) -> DataFrame:
-        """The rows of ``function(block, weights of its terms)``, which gives an array per column."""
+        """The rows of ``function(block, weights of its terms)``, an array for each column."""
 
     def per_document(self, function: PerDocument) -> DataFrame:
         """``(fit, doc_id, values)`` from ``function(block, weights of its terms)``."""

@@ -183,12 +183,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """What a path means to this session, as a URI that other libraries and machines can open."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
-
-
 def full_path(spark: SparkSession, path: str) -> str:
     """What a path means to this session, in the form in which Spark reports paths."""
     return _qualified(spark, path).toString()

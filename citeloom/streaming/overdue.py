@@ -19,8 +19,8 @@ _ANNOUNCED = "file_name string, announced_at timestamp"
 class OverdueFiles(StreamJob):
     """Report how long each announced file took to land, and which files are overdue.
 
-    Takes two streams: link messages, and ``(file_name, landed_at, content)`` rows. A file's deadline
-    runs from its earliest announcement, and a download without content is no landing.
+    Takes two streams: link messages, and ``(file_name, landed_at, content)`` rows. A file's
+    deadline runs from its earliest announcement, and a download without content is no landing.
 
     This is an outer join of the streams with a time limit. Spark's own would drop the rows behind
     its watermark, and that watermark would stand still just when downloads stop. So the job keeps
@@ -45,8 +45,8 @@ class OverdueFiles(StreamJob):
             F.when(F.col("reason").isNull(), F.col("file_name")).alias("file_name"),
             F.col("sent_at").alias("announced_at"),
         )
-        has_content = F.length("content") > 0
-        landings = files.select(F.when(has_content, F.col("file_name")).alias("file_name"), "landed_at")
+        with_content = F.when(F.length("content") > 0, F.col("file_name"))
+        landings = files.select(with_content.alias("file_name"), "landed_at")
         return announcements.unionByName(landings, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, delivery: int) -> None:
@@ -70,11 +70,11 @@ class OverdueFiles(StreamJob):
         self.waiting.replace(files.where(is_open & ~has_expired), delivery)
 
     def report(self) -> DataFrame:
-        """Each announced file as things stand: ``on_time``, ``late``, ``overdue`` or ``waiting``."""
+        """Each announced file as of now: ``on_time``, ``late``, ``overdue`` or ``waiting``."""
         return self._report(F.when(F.col("alerted"), "overdue").otherwise("waiting"))
 
     def final_report(self) -> DataFrame:
-        """The ``report`` once the streams have ended, when whatever has not landed is ``missing``."""
+        """The ``report`` once the streams have ended, when what has not landed is ``missing``."""
         return self._report(F.lit("missing"))
 
     def _advance_clock(self, events: DataFrame, delivery: int) -> int | None:

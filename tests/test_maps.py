@@ -101,11 +101,12 @@ def test_a_busy_cell_is_split_and_every_shift_has_its_host(spark, settings):
     assert sorted(sum(shifts.values(), [])) == [0] * 10 + list(range(1, 301))
 
 
-def test_a_saved_index_gives_other_vectors_their_exact_neighbours(spark, either_path, settings, tmp_path):
+def test_a_saved_index_finds_exact_neighbours(spark, either_path, settings, tmp_path):
     settings(limits.CELL_POINTS, 30)
     vectors, asking = crowded(600), np.vstack([crowded(150), np.full((1, 3), 9.0)])
     CellIndex.build(points_of(spark, vectors), 3, 12, str(tmp_path))
-    found = CellIndex.load(spark, str(tmp_path)).nearest(points_of(spark, asking).toDF("query", "vector"))
+    queries = points_of(spark, asking).toDF("query", "vector")
+    found = CellIndex.load(spark, str(tmp_path)).nearest(queries)
     squares = ((asking[:, None] - vectors) ** 2).sum(axis=2)
     nearest = np.argsort(squares, axis=1, kind="stable")[:, :12]
     assert_same_rows(found, [(i, n + 1, j, squares[i, j]) for (i, n), j in np.ndenumerate(nearest)])
@@ -119,7 +120,8 @@ def test_new_points_land_among_their_kind_whatever_comes_with_them(spark, tmp_pa
     places = points_of(spark, 30 * vectors).selectExpr("id", "vector[0] AS x", "vector[1] AS y")
 
     def placed(rows: np.ndarray) -> np.ndarray:
-        found = sorted(tuples(tsne.place_on_map(points_of(spark, rows), "vector", index, places).drop("vector")))
+        result = tsne.place_on_map(points_of(spark, rows), "vector", index, places)
+        found = sorted(tuples(result.drop("vector")))
         assert [len(row[1]) for row in found] == [min(n_mapped, 90)] * len(rows)
         return np.array([row[2:] for row in found])
 
@@ -203,7 +205,7 @@ def test_the_grids_give_the_repulsion_of_all_pairs_on_a_map_of_any_width(spark,
 
 
 @pytest.mark.parametrize(("cell_points", "max_tiles"), [(40, 4_096), (400, 4), (10_000, 4_096)])
-def test_the_map_keeps_neighbours_together(spark, data_dir, mixes, settings, cell_points, max_tiles):
+def test_the_map_keeps_neighbours_close(spark, data_dir, mixes, settings, cell_points, max_tiles):
     settings(limits.CELL_POINTS, cell_points)
     settings(limits.BROADCAST_TILES, max_tiles)
     ids, vectors = mixes

@@ -49,7 +49,8 @@ def plain_network(lists) -> list[tuple]:
     uses = Counter(name for names in lists for name in names)
     pairs = Counter(pair for names in lists for pair in combinations(names, 2))
     return [
-        (a, b, n, uses[a], uses[b], n * len(lists) / uses[a] / uses[b]) for (a, b), n in pairs.items()
+        (a, b, n, uses[a], uses[b], n * len(lists) / uses[a] / uses[b])
+        for (a, b), n in pairs.items()
     ]
 
 
