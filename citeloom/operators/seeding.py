@@ -1,6 +1,6 @@
 """The first clustering from which k-means and LDA start, by k-means‖ (Bahmani et al., 2012).
 
-A few passes draw many more candidates than there are clusters, each document with a chance that
+Two passes draw many more candidates than there are clusters, each document with a chance that
 grows with its distance from those drawn before. Every document then joins its nearest candidate,
 and these cells are clustered in turn. A single title says little, so a cell counts by the mean of
 its members. Only the cells' inner products are collected. The seeds themselves are summed on the
@@ -17,8 +17,8 @@ from citeloom.operators import blocks
 from citeloom.operators.sparse import Block, noise, scramble
 from citeloom.operators.term_matrix import TermMatrix, TermWeights, add_sparse
 
-_DRAWS = 3
-_CANDIDATES_PER_CLUSTER = 5
+_DRAWS = 2
+_CANDIDATES_PER_CLUSTER = 7
 _GROUPING_TRIES = 8
 _TERMS_PER_SHARD = 4_096
 _NO_DISTANCE = 1e-9
