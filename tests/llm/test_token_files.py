@@ -90,3 +90,8 @@ def test_the_query_matches_encoding_each_text_whole(spark, data_dir, stored_rows
         expected.append((doc_id, start, len(ids), id_checksum(ids)))
         start += len(ids)
     assert_same_rows(queries.token_file_roundtrip(spark, data_dir), expected)
+
+
+def test_a_folder_that_tasks_cannot_reach_is_refused_at_once(odd_corpus, encoder):
+    with pytest.raises(ValueError, match="s3a"):
+        write_token_files(odd_corpus, "ftp://host/tokens", encoder, end_id=2)
