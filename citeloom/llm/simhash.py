@@ -6,7 +6,7 @@ Negatives", 2016). No pair within the radius is missed. Equal fingerprints are f
 crowded bucket is split by a further covering family over the bits that its mask hides.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import repeat
@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.llm.batches import ids_and_texts, text_slices, utf8_list
-from citeloom.llm.rows import keyed_rows, row_key
+from citeloom.llm.ngrams import chunks
+from citeloom.llm.rows import keyed_rows, row_key, without_keys
 from citeloom.operators.components import component_roots, stars
 from citeloom.operators.joins import Lookup
 from citeloom.storage import local_table, stage
@@ -34,12 +35,21 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     Words are parted by ASCII white space, and A-Z is lower-cased. Repeated shingles count each
     time. A text with too few words is one shingle, and one without words has fingerprint zero.
     """
-    words = text.lower().split()
-    shifted = (words[offset:] for offset in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
+    words, votes, n_shingles = [], 0, 0
+    for chunk in chunks(text):
+        words += chunk.lower().split()
+        complete = max(len(words) - shingle_words + 1, 0)
+        votes += _votes(zip(*(words[offset:] for offset in range(shingle_words))))
+        words, n_shingles = words[complete:], n_shingles + complete
+    if words and not n_shingles:
+        votes = _votes([words])
+    return int.from_bytes(np.packbits(votes > n_shingles // 2).tobytes(), signed=True)
+
+
+def _votes(shingles: Iterable[Iterable[bytes]]) -> np.ndarray:
+    texts = map(b" ".join, shingles)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, texts, repeat(_SEED)), ">u8")
+    return np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
 
 
 def covering_masks(radius: int, shown: int = 0) -> list[int]:
@@ -94,11 +104,19 @@ class SimHash:
         return labelled.select("key.doc_id", "fingerprint", "component_id")
 
     def drop_duplicates(self, documents: DataFrame) -> DataFrame:
-        """Exactly one row of each group, with all its columns: that with the smallest id."""
-        classes = self._classes(self._fingerprints(documents))
-        leaders = classes.groupBy("root").agg(F.min("key").alias("key"))
-        rows = keyed_rows(documents).dropDuplicates(["key"])
-        return rows.join(leaders, "key", "left_semi").select("row.*")
+        """Exactly one row of each group, with all its columns: that with the smallest id.
+
+        The rows that go are listed and left out. Only rows that occur several times are regrouped.
+        """
+        prints = self._fingerprints(documents)
+        leaders = self._classes(prints).groupBy("root").agg(F.min("key").alias("key"))
+        keys = prints.groupBy("key").count().join(leaders, "key", "left")
+        listed = stage(keys.where("root IS NULL OR count > 1"))
+        kept, repeated = without_keys(documents, listed.select("key")), listed.dropna(subset="root")
+        if repeated.isEmpty():
+            return kept
+        copies = Lookup(repeated, "key").join(keyed_rows(documents), "left_semi")
+        return kept.union(copies.dropDuplicates(["key"]).select("row.*"))
 
     def links(self, prints: DataFrame) -> DataFrame:
         """Pairs of distinct ``fingerprint`` values that connect each group.

@@ -18,7 +18,7 @@ from citeloom.llm.quality import QualityModel
 from citeloom.llm.queries import pack_for_training, read_documents, read_input
 from citeloom.llm.repeats import RepeatSearch
 from citeloom.llm.simhash import SimHash
-from citeloom.storage import stage
+from citeloom.storage import Relay, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,10 +78,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to ``documents``, storing each result as Parquet for the next to read.
+
+    Only the last two results and the running stage's own scratch data are on disk at any time.
+    """
+    docs, results = read_documents(spark, sf_dir), Relay(spark)
     for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = results.stage(step(spark, docs, sf_dir))
     return docs
 
 

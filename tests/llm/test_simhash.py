@@ -70,7 +70,7 @@ def test_odd_rows_match_comparing_all_pairs(odd_corpus):
     assert_same_rows(found, exhaustive(ODD_ROWS))
 
 
-def test_exactly_one_row_of_each_group_stays(spark, at_scale):
+def test_exactly_one_row_of_each_group_stays(spark, either_path):
     near_copy = (20, prose(4, 30_000) + " and three more")
     rows = [*ODD_ROWS, near_copy, *[(100 + n, "one") for n in range(60)]]
     kept = SimHash().drop_duplicates(corpus(spark, rows))
@@ -79,6 +79,12 @@ def test_exactly_one_row_of_each_group_stays(spark, at_scale):
     assert_same_rows(kept, with_extras(first_of_group))
 
 
+def test_dropping_a_few_rows_shuffles_no_text(spark):
+    kept = SimHash().drop_duplicates(corpus(spark, [(1, "a b"), (2, "a b"), (3, "c")]))
+    assert "Exchange hashpartitioning" not in physical_plan(kept)
+    assert_same_rows(kept, with_extras([(1, "a b"), (3, "c")]))
+
+
 def test_an_empty_corpus_gives_no_rows(empty_corpus):
     assert SimHash().groups(empty_corpus).collect() == []
 
