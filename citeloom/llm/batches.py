@@ -1,5 +1,7 @@
 """Running Python over the texts of a corpus in Arrow batches of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -27,6 +29,14 @@ def text_slices(
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for first, stop in groups_by_size(sizes, limit):
             yield batch.slice(first, stop - first)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back, or a worker that waits for its next task keeps its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def groups_by_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -43,6 +43,7 @@ from citeloom.llm.batches import (
     groups_by_size,
     ids_and_texts,
     ranges,
+    release_memory,
     starts_character,
     text_slices,
     utf8_buffer,
@@ -115,6 +116,7 @@ class RepeatSearch:
         schema: StructType | str,
     ) -> DataFrame:
         def finish(block: pa.Table, verdicts: pa.Table) -> pa.Table:
+            release_memory()
             starts, stops = _repeated_windows(parcels.unpack(verdicts, _VERDICT)[1])
             return apply_spans(_load(block), starts, stops + self.window - 1)
 
