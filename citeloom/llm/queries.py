@@ -7,7 +7,7 @@ ids are reported as digests, so that results are small and two runs can be compa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.llm import packing, sharding, token_files, url_filter
+from citeloom.llm import packing, sharding, token_counts, token_files, url_filter
 from citeloom.llm.decontamination import Decontamination
 from citeloom.llm.encoding import Encoder, tokenizer_file
 from citeloom.llm.hard_negatives import HardNegatives
@@ -18,7 +18,7 @@ from citeloom.llm.simhash import SimHash
 from citeloom.llm.vector_index import Hnsw
 from citeloom.llm.whitening import Whitening
 from citeloom.sources.tables import spread_out
-from citeloom.storage import local_table, scratch_folder
+from citeloom.storage import local_table, scratch_folder, stage
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -47,6 +47,24 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_out(documents, files[0]) if len(files) == 1 else documents
 
 
+def token_counts_across_edits(
+    documents: DataFrame, edits: Column, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Index and store all documents, edit each, and report its tokens before and after.
+
+    ``edits`` gives a document's list of ``token_counts.EDITS`` from its ``doc_id`` and ``text``.
+    """
+    encoder = Encoder(documents.sparkSession, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    index = stage(token_counts.build_index(documents, encoder))
+    return token_counts.apply_edits(index.withColumn("edits", edits), encoder).select(
+        "doc_id",
+        F.col("n_tokens_before").alias("n_tokens"),
+        F.col("n_tokens").alias("n_tokens_edited"),
+        "n_edits",
+        "n_encoded_chars",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word window of a benchmark item."""
     benchmark = read_input(spark, data_dir, "benchmark")
