@@ -18,7 +18,7 @@ from citeloom.llm.simhash import SimHash
 from citeloom.llm.vector_index import Hnsw
 from citeloom.llm.whitening import Whitening
 from citeloom.sources.tables import spread_out
-from citeloom.storage import local_table, scratch_folder, stage
+from citeloom.storage import local_table, read_stored, scratch_folder, stage
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -95,11 +95,15 @@ def token_file_roundtrip(
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by the site rules, and failing those by the unwanted patterns."""
+    """Allow or block each page by the site rules, and failing those by patterns.
+
+    The patterns are the unwanted ones and those of the table ``url_patterns``, if there is one.
+    """
     sites = local_table(spark, SITE_RULES, "verdict string, host string, path string")
     unwanted = [(url_filter.BLOCK, pattern) for pattern in url_filter.UNWANTED_PATTERNS]
     patterns = local_table(spark, unwanted, "verdict string, pattern string")
-    rules = url_filter.site_rules(sites).unionByName(url_filter.pattern_rules(patterns))
+    stored = read_stored(spark, f"{data_dir}/url_patterns.parquet", patterns.schema)
+    rules = url_filter.site_rules(sites).union(url_filter.pattern_rules(patterns.union(stored)))
     pages = read_input(spark, data_dir, "pages").select("page_id", "url")
     judged = url_filter.judge_urls(pages, rules)
     return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")

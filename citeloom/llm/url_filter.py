@@ -5,14 +5,17 @@ fits must contain, the one that is rarest among the URLs being judged. A URL fet
 under its own tokens, and only those are tried on it.
 
 Rules are rows, so they can be many. ``site_rules`` and ``pattern_rules`` compile the two kinds
-into one form, and their results can be united.
+into one form, and their results can be united. A large index is joined to the distinct URLs; a
+small one is looked up within each row, so that no page is shuffled.
 """
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.limits import INLINE_VALUES
 from citeloom.operators.joins import Lookup
 from citeloom.storage import stage
 
@@ -39,6 +42,8 @@ _TOKEN = "[a-z0-9]+"
 _WHOLE_TOKEN = f"(?<=[^a-z0-9*]){_TOKEN}(?=[^a-z0-9*])"
 # Every URL has this token. Rules without a whole token of their own are filed under it.
 _ANY_TOKEN = ""
+# Spark searches a map from its start, so one with more keys is slower than a join.
+_MAX_MAPPED_RULES = 256
 
 
 def host_of(url: Column) -> Column:
@@ -97,20 +102,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         F.struct("*").alias("row"), address.alias("address")
     )
     tokens = F.array_append(_tokens(F.col("address"), _TOKEN), _ANY_TOKEN)
-    addresses = stage(rows.select("address").distinct())
-    postings = addresses.select("address", F.explode(tokens).alias("token"))
-
-    candidates = Lookup(stage(index_rules(rules, postings)), "token").join(postings)
-    strength = F.struct(F.length("name"), "verdict", "name")
-    winners = (
-        candidates.where(F.regexp_like("address", "regex"))
-        .groupBy("address")
-        .agg(
-            F.max(F.when(F.col("is_site"), strength)).alias("site"),
-            F.max(F.when(~F.col("is_site"), strength)).alias("other"),
-        )
-    )
-    return Lookup(stage(winners), "address").join(rows, "left").select(
+    uses = rows.select(F.explode(tokens).alias("token"))
+    index = stage(index_rules(rules, uses))
+    is_small = index.count() <= min(_MAX_MAPPED_RULES, INLINE_VALUES.of(pages.sparkSession))
+    return (_winners_by_map if is_small else _winners_by_join)(rows, tokens, index).select(
         "row.*",
         host_of(F.col("row.url")).alias("host"),
         path_of(F.col("row.url")).alias("path"),
@@ -134,6 +129,36 @@ def index_rules(rules: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
+def _winners_by_map(rows: DataFrame, tokens: Column, index: DataFrame) -> DataFrame:
+    filed = index.groupBy("token").agg(F.collect_list(F.struct("*")))
+    by_token = filed.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
+    fetched = F.flatten(F.array_compact(F.transform(tokens, lambda own: F.col("by_token")[own])))
+    fitting = F.filter(fetched, lambda rule: F.regexp_like("address", rule["regex"]))
+    winners = {
+        name: F.array_max(F.transform("fitting", _strength(is_site)))
+        for name, is_site in (("site", True), ("other", False))
+    }
+    return rows.withColumn("by_token", by_token).withColumn("fitting", fitting).withColumns(winners)
+
+
+def _winners_by_join(rows: DataFrame, tokens: Column, index: DataFrame) -> DataFrame:
+    postings = stage(rows.select("address").distinct()).withColumn("token", F.explode(tokens))
+    fitting = Lookup(index, "token").join(postings).where(F.regexp_like("address", "regex"))
+    site, other = (F.max(_strength(is_site)(F.struct(*index.columns))) for is_site in (True, False))
+    winners = fitting.groupBy("address").agg(site.alias("site"), other.alias("other"))
+    return Lookup(stage(winners), "address").join(rows, "left")
+
+
+def _strength(is_site: bool) -> Callable[[Column], Column]:
+    """What orders the rules of one kind; null for a rule of the other."""
+
+    def of(rule: Column) -> Column:
+        order = F.length(rule["name"]), rule["verdict"].alias("verdict"), rule["name"].alias("name")
+        return F.when(rule["is_site"] == is_site, F.struct(*order))
+
+    return of
+
+
 def _compiled(
     rules: DataFrame, name: Column, regex: Column, pattern: Column, is_site: bool
 ) -> DataFrame:

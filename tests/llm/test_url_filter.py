@@ -4,9 +4,15 @@ import random
 import re
 
 from citeloom.llm import queries, queries_sql
-from citeloom.llm.url_filter import index_rules, judge_urls, pattern_rules, site_rules
+from citeloom.llm.url_filter import (
+    UNWANTED_PATTERNS,
+    index_rules,
+    judge_urls,
+    pattern_rules,
+    site_rules,
+)
 from citeloom.storage import local_table
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, table
 
 LONG_PATH = "/en/" + "a/" * 20_000
 CASES = [
@@ -46,6 +52,11 @@ def pages(spark, urls):
     return local_table(spark, rows, schema)
 
 
+def plain_regex(pattern: str) -> re.Pattern:
+    marks = {"*": ".*", "^": "(^|[^a-z0-9]|$)", "|": "(^|$)"}
+    return re.compile("".join(marks.get(c, re.escape(c)) for c in pattern), re.IGNORECASE)
+
+
 def test_odd_urls_and_rules_get_their_verdicts(spark, either_path):
     unusable = [("block", None, "/"), (None, "org", "/"), ("block", "com", "?x"), ("block", "", "")]
     rules = sites(spark, [*queries.SITE_RULES * 2, *unusable])
@@ -67,9 +78,7 @@ def test_the_index_loses_no_pattern(spark):
     bits = ["a", "B", "ab", "1", ".", "/", "-", "\\", "("]
     addresses = {"h/" + "".join(rng.choices(bits, k=rng.randrange(9))) for _ in range(300)}
     patterns = {"".join(rng.choices([*bits, *"*^^|"], k=rng.randint(2, 6))) for _ in range(300)}
-    marks = {"*": ".*", "^": "(^|[^a-z0-9]|$)", "|": "(^|$)"}
-    sources = {p: "".join(marks.get(c, re.escape(c)) for c in p) for p in patterns}
-    regexes = {pattern: re.compile(source, re.IGNORECASE) for pattern, source in sources.items()}
+    regexes = {pattern: plain_regex(pattern) for pattern in patterns}
     expected = []
     for address in addresses:
         fitting = [pattern for pattern, regex in regexes.items() if regex.search(address)]
@@ -95,3 +104,24 @@ def test_the_query_matches_its_sql_without_python(spark, data_dir):
     result = queries.url_verdicts(spark, data_dir)
     assert_matches_sql(result, queries_sql.URL_VERDICTS, data_dir)
     assert not re.search("Python|Arrow|NestedLoop|html", physical_plan(result))
+
+
+def test_the_query_with_stored_patterns_matches_trying_every_rule(spark, data_dir, tmp_path):
+    (tmp_path / "pages.parquet").symlink_to(f"{data_dir}/pages.parquet")
+    stored = local_table(spark, [("block", "/de/")], "verdict string, pattern string")
+    stored.write.parquet(str(tmp_path / "url_patterns.parquet"))
+    regexes, expected = list(map(plain_regex, ["/de/", *UNWANTED_PATTERNS])), []
+    for page in table(data_dir, "pages"):
+        host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
+        fitting = [
+            (site + start, verdict)
+            for verdict, site, start in queries.SITE_RULES
+            if f".{host.lower()}".endswith(f".{site}") and path.startswith(start)
+        ]
+        by_pattern = None, "block" if any(r.search(page["url"]) for r in regexes) else "allow"
+        decision = max(fitting, key=lambda rule: len(rule[0]), default=by_pattern)
+        expected.append((page["page_id"], host.lower(), path, *decision))
+    result = queries.url_verdicts(spark, str(tmp_path))
+    assert_same_rows(result.drop("pattern"), expected)
+    assert (None, "block") in {row[-2:] for row in expected}
+    assert "Join" not in physical_plan(result)
