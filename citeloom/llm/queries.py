@@ -178,11 +178,15 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     ``law`` names what the shards balance. ``grown_shard`` is null, because adding a shard moves
     every cut.
     """
-    documents = read_input(spark, data_dir, "documents").select("doc_id", "text")
-    return sharding.assign_shards(documents, N_SHARDS).select(
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    measured = read_input(spark, data_dir, "documents").select(
+        "doc_id", F.octet_length("text").alias("n_bytes"), checksum.alias("text_crc32")
+    )
+    slots = sharding.assign_shards(measured, N_SHARDS, text_bytes="n_bytes", text_hash="text_crc32")
+    return slots.select(
         "doc_id",
         "size",
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -5,7 +5,7 @@ each range, and a running sum within it the bytes before each document. The line
 cut at equal distances, and a document goes to the shard that holds its middle.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.storage import local_table, stage
@@ -13,7 +13,13 @@ from citeloom.storage import local_table, stage
 _ADDED = ("size", "shard", "slot")
 
 
-def assign_shards(documents: DataFrame, n_shards: int, row_bytes: int = 16) -> DataFrame:
+def assign_shards(
+    documents: DataFrame,
+    n_shards: int,
+    row_bytes: int = 16,
+    text_bytes: str = "octet_length(text)",
+    text_hash: str = "xxhash64(text)",
+) -> DataFrame:
     """Add ``size``, ``shard`` (from 0) and ``slot`` (from 0 within the shard, without gaps).
 
     A document's size is the UTF-8 bytes of its text plus ``row_bytes``; null and empty texts have
@@ -24,10 +30,14 @@ def assign_shards(documents: DataFrame, n_shards: int, row_bytes: int = 16) -> D
     each other in a fixed order. Equal texts are not kept together, as one large group of copies
     would unbalance the shards. An empty corpus gives no rows. Other columns are kept, unless they
     bear one of the three new names.
+
+    Only two things are read of a text. To place documents without moving their texts, take those
+    beforehand and name their columns as ``text_bytes`` and ``text_hash``.
     """
     if n_shards < 1 or row_bytes < 1:
         raise ValueError("There must be a shard, and a row must count for at least one byte.")
-    ranges = _sorted_ranges(documents.drop(*_ADDED), row_bytes)
+    size = F.coalesce(F.expr(text_bytes), F.lit(0)).cast("long") + row_bytes
+    ranges = _sorted_ranges(documents.drop(*_ADDED), size, F.expr(text_hash))
     stretches = F.broadcast(_stretches(ranges.drop("row"), n_shards))
     placed = ranges.join(stretches, "range").where("serial BETWEEN first_serial AND last_serial")
     return placed.selectExpr("row.*", "size", "shard", "first_slot + serial - first_serial AS slot")
@@ -38,15 +48,15 @@ def write_shards(documents: DataFrame, folder: str, n_shards: int, row_bytes: in
     assign_shards(documents, n_shards, row_bytes).write.partitionBy("shard").parquet(folder)
 
 
-def _sorted_ranges(documents: DataFrame, row_bytes: int) -> DataFrame:
+def _sorted_ranges(documents: DataFrame, size: Column, text_hash: Column) -> DataFrame:
     """Each ``row`` with its ``size``, its ``range`` and a ``serial`` that counts up within it."""
     # The input partition breaks the last ties, so that even identical rows spread over ranges.
     order = ["doc_id", "text_hash", "origin"]
     rows = documents.select(
         F.struct("*").alias("row"),
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + row_bytes).alias("size"),
+        size.alias("size"),
         "doc_id",
-        F.xxhash64("text").alias("text_hash"),
+        text_hash.alias("text_hash"),
         F.spark_partition_id().alias("origin"),
     )
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
