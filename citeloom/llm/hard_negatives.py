@@ -148,7 +148,8 @@ class HardNegatives:
             best = vectors.best_per_query(found, count)
         owners = own_ids[np.searchsorted(firsts, best[0], side="right") - 1]
         positives = pc.struct_field(bands, "positive").take(best[0])
-        return pa.table([owners, positives, *best[1:]], ["anchor_id", "positive", "vec_id", "score"])
+        names = ["anchor_id", "positive", "vec_id", "score"]
+        return pa.table([owners, positives, *best[1:]], names)
 
 
 def _band(positive: Column, low: Column, high: Column) -> Column:

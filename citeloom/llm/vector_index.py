@@ -138,7 +138,8 @@ class VectorIndex:
                 best = vectors.best_per_query([best, *shard.search(own_ids, asked, k)], k)
             return pa.table({"query_id": own_ids[best[0]], "vec_id": best[1], "score": best[2]})
 
-        found = vectors.in_tiles(self.shards, last + 1, asking.distinct(), n_batches, answer, _FOUND)
+        distinct = asking.distinct()
+        found = vectors.in_tiles(self.shards, last + 1, distinct, n_batches, answer, _FOUND)
         merged = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
         return merged.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 

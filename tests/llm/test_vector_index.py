@@ -112,7 +112,8 @@ def test_the_graph_has_layers_of_bounded_degree_and_a_search_sees_little_of_it(m
     built = Graph.over(points, 8)
     built.insert(0, len(points))
     graph = Graph.over(points, 8, built.flat())
-    assert [layer.shape for layer in graph.layers] == [(5_000, 16), (625, 8), (79, 8), (10, 8), (2, 8)]
+    shapes = [layer.shape for layer in graph.layers]
+    assert shapes == [(5_000, 16), (625, 8), (79, 8), (10, 8), (2, 8)]
     assert all(0 <= layer.min() and layer.max() < len(layer) for layer in graph.layers)
     assert sorted(graph.search(points[:1], len(points))[0]) == list(range(len(points)))
 
