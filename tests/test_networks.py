@@ -3,8 +3,6 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 
-import pytest
-
 from citeloom.operators.communities import communities
 from citeloom.operators.publications import heading_network
 from citeloom.plans import graph, records
