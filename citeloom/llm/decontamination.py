@@ -10,8 +10,10 @@ The corpus is scanned twice and never shuffled: a Bloom filter of bounded size k
 its shingles from becoming rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +22,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from citeloom.llm.batches import ids_and_texts, text_slices, utf8_list
-from citeloom.llm.ngrams import ngram_hashes, plain_words, word_hashes
+from citeloom.llm.batches import groups_by_size, ids_and_texts, text_slices, utf8_list
+from citeloom.llm.ngrams import (
+    chunked_ngrams,
+    ngram_hashes,
+    plain_word_chunks,
+    plain_words,
+    word_hashes,
+)
 from citeloom.llm.rows import row_key, without_keys
 from citeloom.operators.joins import Lookup
 from citeloom.storage import stage
 
 _WINDOW = "words array<binary>, shingles array<long>"
 _CANDIDATE = "n_words long, shingle long, position long, context_start long, context array<binary>"
+_ROWS_AT_ONCE = 1 << 13
+_SHINGLES_AT_ONCE = 1 << 19
 
 
 class _ShingleFilter:
@@ -81,10 +91,10 @@ class Decontamination:
     where a stretch of the same length has at least the share ``containment`` of its shingles in
     their places; at 1.0, where the words are equal.
 
-    Null and empty texts have no words, on either side. Long texts are searched whole. A repeated
-    item counts once, and an item without an id hits words without being listed. Rows with a null
-    or repeated ``doc_id`` are judged by their own texts. An empty benchmark hits nothing, an empty
-    corpus gives no rows, and other columns of either table play no part.
+    Null and empty texts have no words, on either side. Long texts are searched whole, a chunk at a
+    time. A repeated item counts once, and an item without an id hits words without being listed.
+    Rows with a null or repeated ``doc_id`` are judged by their own texts. An empty benchmark hits
+    nothing, an empty corpus gives no rows, and other columns of either table play no part.
     """
 
     window_words: int = 10
@@ -102,22 +112,18 @@ class Decontamination:
         counted from 0 and without their end.
         """
         rows, occurrences, windows = self._search(documents, benchmark)
-        covered = F.sequence("start", F.col("start") + F.col("length") - 1)
-        hit = F.array_sort(F.array_distinct(F.flatten(F.collect_set(covered))))
-        words = occurrences.groupBy("key").agg(hit.alias("hit"))
         owners = Lookup(stage(windows.select("window", "item_id").distinct()), "window")
         items = (
             owners.join(occurrences.select("key", "window").distinct())
             .groupBy("key")
             .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
         )
-        found = rows.join(words, "key", "left").join(items, "key", "left")
-        hit = F.coalesce("hit", F.array())
+        found = rows.join(_merged(occurrences), "key", "left").join(items, "key", "left")
         return found.select(
             "key.doc_id",
             "n_words",
-            F.size(hit).cast("long").alias("n_hit"),
-            _runs(hit).alias("spans"),
+            F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+            F.coalesce("spans", F.array()).alias("spans"),
             F.coalesce("item_ids", F.array()).alias("item_ids"),
         )
 
@@ -133,7 +139,7 @@ class Decontamination:
         texts = ids_and_texts(documents).select(row_key().alias("key"), "text")
         windows = stage(self._windows(benchmark))
         order = F.least(F.size("words"), F.lit(self.shingle_words))
-        orders = [length for (length,) in windows.select(order).distinct().collect()]
+        orders = [length for (length,) in windows.select(order).distinct().collect()] or [1]
 
         shingles = windows.dropDuplicates(["window"]).select(
             "window", "words", order.alias("order"), F.posexplode("shingles").alias("at", "shingle")
@@ -142,7 +148,8 @@ class Decontamination:
         frequencies = stage(_count_shingles(texts, orders, _ShingleFilter(wanted)))
         prefixes = stage(self._prefixes(Lookup(frequencies, "shingle").join(shingles, "left")))
 
-        scanned = stage(self._candidates(texts, orders, _ShingleFilter(prefixes)))
+        candidates_of = partial(self._candidates, orders, _ShingleFilter(prefixes).passing)
+        scanned = stage(_rows_of_texts(texts, candidates_of, _CANDIDATE))
         matches = Lookup(prefixes, "shingle").join(scanned.where("shingle IS NOT NULL"))
         rows = scanned.where("shingle IS NULL").select("key", "n_words")
         return rows, stage(self._verified(matches)), windows
@@ -172,22 +179,24 @@ class Decontamination:
         prefixes = ranked.where(F.col("rank") <= _n_shingles() - self._needed() + 1)
         return prefixes.select("shingle", "window", "words", "order", "at")
 
-    def _candidates(self, texts: DataFrame, orders: list[int], wanted: _ShingleFilter) -> DataFrame:
-        """A row without a shingle for each text, and each prefix shingle with its context."""
+    def _candidates(
+        self, orders: list[int], passing: Callable[[np.ndarray], np.ndarray], text: bytes
+    ) -> Iterator[tuple]:
+        """Each prefix shingle of a text with its context, and last a row without a shingle.
 
-        def candidates_of(text: bytes) -> Iterator[tuple]:
-            words = plain_words(text)
-            hashes = word_hashes(words)
-            yield len(words), None, None, None, None
+        ``n_words`` counts the words read so far: all, or at least a whole window from the shingle.
+        """
+        for skipped, words, own in _stretches(text, self.window_words - 1):
+            n_words, hashes = skipped + len(words), word_hashes(words)
             for order in orders:
                 # Shorter shingles come only from items that are no longer themselves.
                 reach = self.window_words - order if order == self.shingle_words else 0
                 shingles = _shingles(hashes, order)
-                for at in wanted.passing(shingles).tolist():
+                for at in (own.start + passing(shingles[own])).tolist():
                     first = max(at - reach, 0)
-                    yield len(words), shingles[at], at, first, words[first : at + order + reach]
-
-        return _rows_of_texts(texts, candidates_of, _CANDIDATE)
+                    context = words[first : at + order + reach]
+                    yield n_words, shingles[at], skipped + at, skipped + first, context
+        yield n_words, None, None, None, None
 
     def _verified(self, matches: DataFrame) -> DataFrame:
         start, length = F.col("position") - F.col("at"), F.size("words")
@@ -213,16 +222,31 @@ def _shingles(hashes: np.ndarray, order: int) -> np.ndarray:
     return ngram_hashes(hashes, order).view(np.int64)
 
 
+def _stretches(text: bytes, margin: int) -> Iterator[tuple[int, list[bytes], slice]]:
+    """Overlapping lists of a text's words, each with the number before it and its own part.
+
+    Every word is in one own part, and has ``margin`` words to either side if the text has them.
+    """
+    skipped, words, start = 0, [], 0
+    for more, following in pairwise(chain(plain_word_chunks(text), [None])):
+        words += more
+        stop = len(words) if following is None else max(len(words) - margin, start)
+        yield skipped, words, slice(start, stop)
+        n_spent = max(stop - margin, 0)
+        skipped, words, start = skipped + n_spent, words[n_spent:], stop - n_spent
+
+
 def _count_shingles(texts: DataFrame, orders: list[int], wanted: _ShingleFilter) -> DataFrame:
     """The ``frequency`` of each wanted ``shingle`` in the whole corpus."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            hashed = (word_hashes(plain_words(text)) for text in utf8_list(part["text"]))
-            each = [_shingles(hashes, order) for hashes in hashed for order in orders]
-            shingles = np.concatenate([np.empty(0, np.int64), *each])
-            found, counts = np.unique(shingles[wanted.passing(shingles)], return_counts=True)
-            yield pa.record_batch({"shingle": found, "n": counts})
+            hashed = (map(word_hashes, plain_word_chunks(text)) for text in utf8_list(part["text"]))
+            each = [found for pieces in hashed for found in chunked_ngrams(pieces, orders)]
+            for first, stop in groups_by_size(np.array(list(map(len, each))), _SHINGLES_AT_ONCE):
+                shingles = np.concatenate(each[first:stop]).view(np.int64)
+                found, counts = np.unique(shingles[wanted.passing(shingles)], return_counts=True)
+                yield pa.record_batch({"shingle": found, "n": counts})
 
     counts = texts.select("text").mapInArrow(task, "shingle long, n long")
     return counts.groupBy("shingle").agg(F.sum("n").alias("frequency"))
@@ -235,17 +259,33 @@ def _rows_of_texts(texts: DataFrame, rows_of, columns: str) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            each = [list(rows_of(text)) for text in utf8_list(part["text"])]
-            owners = np.repeat(np.arange(len(each)), list(map(len, each)))
-            rows = pa.array([row for found in each for row in found], row_type)
-            batch = pa.RecordBatch.from_struct_array(rows)
-            yield batch.add_column(0, label.name, part.column(0).take(owners))
+            numbered = enumerate(utf8_list(part["text"]))
+            found = ((owner, row) for owner, text in numbered for row in rows_of(text))
+            for some in batched(found, _ROWS_AT_ONCE):
+                owners, rows = zip(*some)
+                batch = pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+                yield batch.add_column(0, label.name, part.column(0).take(list(owners)))
 
     return texts.mapInArrow(task, StructType([label, *fields]))
 
 
-def _runs(numbers: Column) -> Column:
-    """The maximal runs among ascending whole numbers, as ``start`` and ``end``."""
-    following = F.transform(numbers, lambda number: number + 1)
-    starts, ends = F.array_except(numbers, following), F.array_except(following, numbers)
-    return F.arrays_zip(starts.alias("start"), ends.alias("end"))
+def _merged(occurrences: DataFrame) -> DataFrame:
+    """Per ``key``, the ``spans`` that touching occurrences make, and their total length ``n_hit``.
+
+    A sorted sweep merges them, so only finished spans are ever gathered in one row.
+    """
+    end = F.max(F.col("start") + F.col("length")).alias("end")
+    in_order = Window.partitionBy("key").orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = (
+        occurrences.groupBy("key", "start")
+        .agg(end)
+        .withColumn("follows_gap", F.col("start") > reached)
+        .withColumn("span", F.count_if("follows_gap").over(in_order))
+        .groupBy("key", "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )
+    return spans.groupBy("key").agg(
+        F.sum(F.col("end") - F.col("start")).alias("n_hit"),
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
+    )

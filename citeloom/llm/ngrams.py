@@ -15,6 +15,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _WHITE_SPACE = re.compile(rb"\s")
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+_SEPARATOR = re.compile(b"[%s]" % re.escape(_SEPARATORS))
 _FOLD = bytes.maketrans(
     string.ascii_uppercase.encode() + _SEPARATORS,
     string.ascii_lowercase.encode() + b" " * len(_SEPARATORS),
@@ -39,6 +40,11 @@ def chunks(text: bytes, ending: re.Pattern = _WHITE_SPACE) -> Iterator[bytes]:
     yield text[start:]
 
 
+def plain_word_chunks(text: bytes) -> Iterator[list[bytes]]:
+    """A text's ``plain_words`` in one or more lists."""
+    return map(plain_words, chunks(text, _SEPARATOR))
+
+
 def decoded_chunks(text: bytes) -> Iterator[str]:
     """One or more pieces of a UTF-8 text, cut between characters."""
     decoder = codecs.getincrementaldecoder("utf-8")("replace")
