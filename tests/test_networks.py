@@ -6,7 +6,7 @@ from itertools import combinations
 from citeloom.operators.communities import communities
 from citeloom.operators.publications import heading_network
 from citeloom.plans import graph, records
-from citeloom.storage import local_table
+from citeloom.storage import local_table, stage
 from tests import citation_cases as cases
 from tests.plain_louvain import louvain, modularity
 from tests.support import START, assert_same_rows, table, tuples
@@ -42,6 +42,20 @@ def test_without_links_the_modularity_is_zero(spark):
     assert tuples(communities(edges_of(spark, [(1, 1)]))) == [("1", 0, "1", 1, 0.0)]
 
 
+def test_communities_never_store_a_link_in_both_directions(spark, monkeypatch):
+    sizes = []
+
+    def measured(rows):
+        sizes.append((stored := stage(rows)).count())
+        return stored
+
+    monkeypatch.setattr("citeloom.operators.communities.stage", measured)
+    pairs = [pair for first in (10, 20) for pair in combinations(range(first, first + 4), 2)]
+    found = tuples(communities(edges_of(spark, pairs)))
+    assert {row[2:4] for row in found} == {("10", 4), ("20", 4)}
+    assert max(sizes) == len(pairs)
+
+
 def plain_network(lists) -> list[tuple]:
     lists = [sorted(set(names)) for names in lists if names]
     uses = Counter(name for names in lists for name in names)
