@@ -1,7 +1,5 @@
 """Running Python over the texts of a corpus in Arrow batches of bounded size."""
 
-import ctypes
-import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -13,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from citeloom.memory import release_memory
+
 SLICE_BYTES = 2 << 20
 
 
@@ -32,13 +32,6 @@ def text_slices(
     release_memory()
 
 
-def release_memory() -> None:
-    """Give freed memory back, or a worker that waits for its next task keeps its peak size."""
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-        trim(0)
-
-
 def groups_by_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """The index ranges of items that begin within the same stretch of ``limit`` units."""
     stretch = bounds_of(sizes)[:-1] // limit

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from citeloom.memory import release_memory
+
 Row = tuple[int, int, Any]
 Parts = dict[int, Any]
 
@@ -71,7 +73,9 @@ def build(rows: DataFrame, n_keys: int, task: Callable[[int, pa.Table], Iterable
     """Turn the ordinary rows of each ``key`` into block rows."""
 
     def run(table: pa.Table) -> pa.Table:
-        return _pack(task(table["key"][0].as_py(), table))
+        packed = _pack(task(table["key"][0].as_py(), table))
+        release_memory()
+        return packed
 
     return deal(rows, n_keys).groupBy("key").applyInArrow(run, _SCHEMA)
 
@@ -83,6 +87,7 @@ def each(blocks: DataFrame, task: Callable[[int, Any], Iterable[Row]]) -> DataFr
         for batch in batches:
             for key, _, payload in _unpack(batch):
                 yield from _pack(task(key, payload)).to_batches()
+        release_memory()
 
     return blocks.mapInArrow(run, _SCHEMA)
 
@@ -151,6 +156,7 @@ def to_rows(
         for batch in batches:
             for key, _, payload in _unpack(batch):
                 yield as_batch(task(key, payload))
+        release_memory()
 
     return blocks.mapInArrow(run, schema)
 

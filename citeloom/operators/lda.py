@@ -113,7 +113,7 @@ class Lda:
         def expect(block: Block, rows: np.ndarray):
             term_odds = _odds(rows, totals)
             topic_odds = np.exp(digamma(self._infer(block, term_odds)))
-            chance = np.einsum("nk,nk->n", topic_odds[block.rows], term_odds[block.columns])
+            chance = block.entry_products(topic_odds, term_odds)
             explained = replace(block, values=block.values / (chance + _TINY))
             return explained.transposed_times(topic_odds) * term_odds, np.zeros(self.n_topics)
 
@@ -158,7 +158,7 @@ class Lda:
         def columns(block: Block, rows: np.ndarray) -> tuple:
             counts = self._infer(block, chances := rows / totals)
             logs = digamma(counts) - digamma(counts.sum(axis=1, keepdims=True))
-            by_use = np.log(np.einsum("nk,nk->n", np.exp(logs)[block.rows], chances[block.columns]))
+            by_use = np.log(block.entry_products(np.exp(logs), chances))
             from_prior = ((counts - prior) * logs).sum(axis=1)
             from_prior += _log_beta(prior) - _log_beta(counts)
             likelihood = np.bincount(block.rows, block.values * by_use, block.n_docs)
@@ -176,6 +176,10 @@ class Lda:
 
     def _infer(self, block: Block, term_odds: np.ndarray) -> np.ndarray:
         """Each document's topic counts, prior included. A document's result ignores the others."""
+        return np.hstack([self._settle(*piece) for piece in block.pieces(term_odds)]).T
+
+    def _settle(self, block: Block, term_odds: np.ndarray) -> np.ndarray:
+        """Topic counts by documents. It takes several numbers per entry and topic."""
         result = np.full((self.n_topics, block.n_docs), self.prior)
         lengths = np.diff(block.starts)
         docs = np.flatnonzero(lengths)
@@ -196,7 +200,7 @@ class Lda:
                 odds, uses, counts = odds.compress(held, 1), uses[held], counts.compress(is_open, 1)
                 docs, lengths, is_open = docs[is_open], lengths[is_open], is_open[is_open]
         result[:, docs] = counts
-        return result.T
+        return result
 
 
 def _topic_totals(strengths: TermWeights) -> np.ndarray:

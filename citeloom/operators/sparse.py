@@ -1,10 +1,15 @@
 """One block of a document-term matrix, as a task sees it."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, fields, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
+# Few enough that a row of numbers for each entry stays in the processor's cache.
+_PIECE_ENTRIES = 32_768
+
 
 def scramble(numbers: np.ndarray) -> np.ndarray:
     """The SplitMix64 hash, which maps distinct 64-bit numbers to distinct, random-looking ones."""
@@ -76,7 +81,16 @@ class Block:
 
     def mini_batch(self, number: int, of: int) -> "Block":
         """One of ``of`` runs of the documents, each a random sample, with just its own terms."""
-        start, stop = self.n_docs * number // of, self.n_docs * (number + 1) // of
+        return self._run(self.n_docs * number // of, self.n_docs * (number + 1) // of)
+
+    def pieces(self, per_term: np.ndarray) -> Iterator[tuple["Block", np.ndarray]]:
+        """Runs of whole documents with a bounded number of entries, each with its terms' rows."""
+        firsts = np.flatnonzero(np.diff(self.starts[:-1] // _PIECE_ENTRIES)) + 1
+        for start, stop in pairwise([0, *firsts, self.n_docs]):
+            piece = self._run(start, stop)
+            yield piece, per_term[np.searchsorted(self.terms, piece.terms)]
+
+    def _run(self, start: int, stop: int) -> "Block":
         starts = self.starts[start : stop + 1]
         held = slice(starts[0], starts[-1])
         used, columns = np.unique(self.columns[held], return_inverse=True)
@@ -88,6 +102,7 @@ class Block:
             self.terms[used],
             columns.astype(np.int32),
             self.values[held],
+            None if self.labels is None else self.labels[start:stop],
         )
 
     @cached_property
@@ -116,6 +131,15 @@ class Block:
         sums = np.bincount(cells, self.values, len(self.terms) * k).reshape(-1, k)
         return sums, np.bincount(groups, minlength=k)
 
+    def entry_products(self, per_document: np.ndarray, per_term: np.ndarray) -> np.ndarray:
+        """For each entry, the inner product of its document's row and its term's row."""
+        products = np.empty(len(self.values))
+        for first in range(0, len(products), _PIECE_ENTRIES):
+            held = slice(first, first + _PIECE_ENTRIES)
+            factors = per_document[self.rows[held]], per_term[self.columns[held]]
+            products[held] = np.einsum("nk,nk->n", *factors)
+        return products
+
     def times(self, per_term: np.ndarray) -> np.ndarray:
         """The block multiplied by a terms-by-k array."""
         return self._product(per_term, self.columns.astype(np.intp), self.rows, self.n_docs)

@@ -1,6 +1,7 @@
 """Weights that stay on the cluster, compared with those that the driver holds."""
 
 import pickle
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from citeloom import limits
 from citeloom.operators import blocks, kmeans, pca
+from citeloom.operators.lda import Lda
+from citeloom.operators.sparse import Block
 from citeloom.operators.term_matrix import TermMatrix
 from tests.support import tuples
 
@@ -63,3 +66,18 @@ def test_large_matrices_are_clustered_without_collecting_weights(spark, settings
     sharded_model, sharded_clusters = fit()
     assert np.allclose(sharded_model, model, atol=1e-9) and sharded_clusters == clusters
     assert sum(collected) < model.nbytes / 2
+
+
+def test_inferring_topics_never_holds_a_number_for_every_entry_and_topic():
+    rng, lda, n = np.random.default_rng(0), Lda(max_iterations=3), 600_000
+    block = Block.of(0, 0, np.arange(n) // 10, rng.integers(5_000, size=n), np.ones(n))
+    odds = rng.random((len(block.terms), lda.n_topics))
+    tracemalloc.start()
+    try:
+        counts = lda._infer(block, odds)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * n * lda.n_topics / 2
+    last = block.mini_batch(99, 100)
+    assert np.allclose(counts[-last.n_docs :], lda._infer(last, odds[last.terms]), rtol=1e-12)
