@@ -150,12 +150,19 @@ def to_rows(
     blocks: DataFrame, schema: str, task: Callable[[int, Any], Iterable[np.ndarray]]
 ) -> DataFrame:
     """Turn blocks back into ordinary rows. ``task`` gives one array per column of ``schema``."""
+    return to_row_pieces(blocks, schema, lambda key, payload: [task(key, payload)])
+
+
+def to_row_pieces(
+    blocks: DataFrame, schema: str, task: Callable[[int, Any], Iterable[Iterable[np.ndarray]]]
+) -> DataFrame:
+    """``to_rows`` for a task that yields its rows piece by piece, and so never holds them all."""
     as_batch = batch_maker(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, _, payload in _unpack(batch):
-                yield as_batch(task(key, payload))
+                yield from map(as_batch, task(key, payload))
         release_memory()
 
     return blocks.mapInArrow(run, schema)

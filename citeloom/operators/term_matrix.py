@@ -390,11 +390,11 @@ class ShardedWeights(TermWeights):
 def _visit_in_place(
     matrix: TermMatrix, look_up: Callable[[np.ndarray], np.ndarray], function: Visitor, schema: str
 ) -> DataFrame:
-    def task(_: int, payload: tuple) -> Iterable[np.ndarray]:
+    def task(_: int, payload: tuple) -> Iterator[Iterable[np.ndarray]]:
         block = Block(*payload)
-        return function(block, look_up(block.terms))
+        return (function(*piece) for piece in block.pieces(look_up(block.terms)))
 
-    return blocks.to_rows(matrix.blocks, schema, task)
+    return blocks.to_row_pieces(matrix.blocks, schema, task)
 
 
 @dataclass(frozen=True)

@@ -81,3 +81,17 @@ def test_inferring_topics_never_holds_a_number_for_every_entry_and_topic():
     assert peak < 8 * n * lda.n_topics / 2
     last = block.mini_batch(99, 100)
     assert np.allclose(counts[-last.n_docs :], lda._infer(last, odds[last.terms]), rtol=1e-12)
+
+
+def test_a_large_block_is_visited_in_pieces(spark):
+    entries = spark.range(100_000).selectExpr("id div 10 doc_id", "id % 50 term_id", "1 weight")
+    terms = spark.range(50).selectExpr("id AS term_id", "string(id) AS term")
+    matrix = TermMatrix.of(entries, terms, F.lit(1))
+    weights = matrix.new_weights(lambda _, ids: ids[:, None] * 1.0, peak_width=1)
+
+    def describe(block, rows):
+        return np.array([len(block.values)]), np.array([block.times(rows).sum()])
+
+    sizes, sums = zip(*tuples(weights.visit(describe, "n long, total double")))
+    assert matrix.n_blocks == 1 and max(sizes) < 40_000
+    assert (sum(sizes), sum(sums)) == (100_000, 2_000 * sum(range(50)))
