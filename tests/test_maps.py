@@ -12,7 +12,14 @@ from citeloom.operators.neighbours import NeighbourGraph, in_shifts, neighbour_r
 from citeloom.operators.repulsion import SURROUNDINGS, Repulsion, summary
 from citeloom.plans import topics as plans
 from citeloom.storage import local_table, stage
-from tests.support import assert_same_rows, squared_distances, table, trustworthiness, tuples
+from tests.support import (
+    assert_same_rows,
+    physical_plan,
+    squared_distances,
+    table,
+    trustworthiness,
+    tuples,
+)
 
 
 @pytest.fixture(scope="module")
@@ -255,3 +262,9 @@ def test_a_search_shuffles_far_less_than_its_lists(spark, settings, monkeypatch)
     monkeypatch.setattr(blocks, "gather", measured)
     NeighbourGraph.of(points_of(spark, np.random.default_rng(0).random((n, 2))), 2, k)
     assert 0 < shuffled[0] < 2 * n * k
+
+
+def test_neighbour_lists_are_not_passed_on_to_a_second_worker(spark):
+    rows = neighbour_rows(points_of(spark, np.random.default_rng(0).random((50, 2))), 2, 5)
+    assert "MapInArrow" not in physical_plan(rows)
+    assert rows.count() == 250
