@@ -49,6 +49,9 @@ BROADCAST_TILES = Limit("citeloom.broadcastTiles", 4_096)
 # The longest reference list whose pairs are all counted in a search for co-cited papers.
 SHORT_LIST = Limit("citeloom.shortList", 500)
 
+# A paper in more short lists than this has its partners counted by a shuffle, not in one task.
+TASK_CITERS = Limit("citeloom.taskCiters", 10_000)
+
 # The most comparisons that long reference lists may cost such a search. It never changes a result.
 CIRCLE_PAIRS = Limit("citeloom.circlePairs", 10**13)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from citeloom import limits
-from citeloom.operators import graph
+from citeloom.operators import cocitation, graph
 from citeloom.operators.cocitation import co_cited
 from citeloom.plans import graph as plans
 from citeloom.storage import local_table
@@ -108,6 +108,27 @@ def test_many_overlapping_long_lists_are_exact_or_refused_at_once(spark, setting
         co_cited(edges)
 
 
+def test_only_pairs_within_long_lists_are_matched_against_them(spark, settings, monkeypatch):
+    settings(limits.SHORT_LIST, 10)
+    settings(limits.TASK_CITERS, 25)
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rng, matched, with_long_lists = random.Random(0), [], cocitation._with_long_lists
+    lists = [range(12), *([n % 2 * 40, *rng.sample(range(1, 40), 7)] for n in range(100))]
+    shared = Counter(pair for cited in lists for pair in permutations(map(str, cited), 2))
+    partners = defaultdict(list)
+    for (node, other), n in sorted(shared.items(), key=lambda item: (-item[1], item[0])):
+        partners[node].append((node, len(partners[node]) + 1, other, n))
+
+    def recorded(short, *arguments):
+        matched.extend(int(end) for row in tuples(short) for end in row[:2])
+        return with_long_lists(short, *arguments)
+
+    monkeypatch.setattr(cocitation, "_with_long_lists", recorded)
+    edges = edges_of(spark, [(source, n) for source, cited in enumerate(lists) for n in cited])
+    assert_same_rows(co_cited(edges), [row for rows in partners.values() for row in rows[:10]])
+    assert max(matched) == 11
+
+
 def test_an_empty_graph_has_no_ranks(spark):
     nothing = edges_of(spark, [])
     assert graph.damped_ranks(nothing, iterations=2).isEmpty()
