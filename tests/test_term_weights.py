@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citeloom import limits
 from citeloom.operators import blocks, kmeans, pca
-from citeloom.operators.lda import Lda
+from citeloom.operators.lda import Lda, TopicModel
 from citeloom.operators.sparse import Block
 from citeloom.operators.term_matrix import TermMatrix
 from tests.support import tuples
@@ -95,3 +95,18 @@ def test_a_large_block_is_visited_in_pieces(spark):
     sizes, sums = zip(*tuples(weights.visit(describe, "n long, total double")))
     assert matrix.n_blocks == 1 and max(sizes) < 40_000
     assert (sum(sizes), sum(sums)) == (100_000, 2_000 * sum(range(50)))
+
+
+def test_a_large_batch_updates_stored_topics_without_collecting_them(spark, settings, collected):
+    matrix, lda = matrix_of(spark, n_fits=1), Lda(n_topics=2, passes=2)
+    strengths = F.expr("array(1D + term_id % 3, 1D + term_id % 5)")
+    model = TopicModel(matrix.terms.withColumn("strengths", strengths))
+
+    def learn() -> np.ndarray:
+        return values_of(lda.absorb(lda.resume(matrix, model), np.full(2, 4.0 * N_TERMS)))
+
+    expected = learn()
+    settings(limits.COLLECTED_ENTRIES, 1_000)
+    collected.clear()
+    assert np.allclose(learn(), expected, rtol=1e-9)
+    assert sum(collected) < expected.nbytes / 100
