@@ -34,6 +34,9 @@ MODEL_BYTES = Limit("citeloom.modelBytes", 256 << 20)
 # A document-term matrix with more entries than this adds up its weights without the driver.
 COLLECTED_ENTRIES = Limit("citeloom.collectedEntries", 2_000_000)
 
+# So does one with more terms than this, however few its documents are.
+COLLECTED_TERMS = Limit("citeloom.collectedTerms", 250_000)
+
 # The number of non-zero entries in one block of a document-term matrix.
 BLOCK_ENTRIES = Limit("citeloom.blockEntries", 1_000_000)
 

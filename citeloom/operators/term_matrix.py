@@ -3,9 +3,9 @@
 k-means, PCA and LDA all repeat one pattern: give each block the current weights of its terms,
 compute sums per term, add them up, and derive new weights. The matrix is shuffled into blocks
 once. The weights of a small matrix are broadcast and summed on the driver. Beyond
-``citeloom.collectedEntries`` they are summed by a shuffle and stored in shards that the tasks read.
-Weights over ``citeloom.modelBytes`` are a table that is joined to the blocks, so the vocabulary is
-never limited by one machine.
+``citeloom.collectedEntries`` or ``citeloom.collectedTerms`` they are summed by a shuffle and stored
+in shards that the tasks read. Weights over ``citeloom.modelBytes`` are a table that is joined to
+the blocks, so the vocabulary is never limited by one machine.
 
 A matrix may hold several independent problems, numbered by ``fit``, each with its own range of
 term ids. They then share every pass over the data.
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.limits import BLOCK_ENTRIES, COLLECTED_ENTRIES, MODEL_BYTES
+from citeloom.limits import BLOCK_ENTRIES, COLLECTED_ENTRIES, COLLECTED_TERMS, MODEL_BYTES
 from citeloom.operators import blocks
 from citeloom.operators.blocks import Row
 from citeloom.operators.joins import salted_join
@@ -161,7 +161,8 @@ class TermMatrix:
 
     def _is_sharded(self) -> bool:
         spark = self.blocks.sparkSession
-        return self.n_entries > COLLECTED_ENTRIES.of(spark) and can_share(spark)
+        is_wide = np.diff(self.bounds).max() > COLLECTED_TERMS.of(spark)
+        return (is_wide or self.n_entries > COLLECTED_ENTRIES.of(spark)) and can_share(spark)
 
     def _can_broadcast(self, width: int) -> bool:
         return self.bounds[-1] <= broadcast_capacity(self.blocks.sparkSession, width)
