@@ -63,13 +63,16 @@ def numbered(spark: SparkSession, n_keys: int) -> DataFrame:
     return rows.withColumn("payload", F.lit(pickle.dumps(None)))
 
 
-def deal(rows: DataFrame, n_keys: int) -> DataFrame:
+def deal(rows: DataFrame, n_keys: int, min_tasks: int = 1) -> DataFrame:
     """Partition by ``key`` in turn. Hashing so few keys would leave some tasks with several."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartitionById(max(1, min(n_keys, cores), n_keys // _KEYS_PER_TASK), "key")
+    n_tasks = max(1, min_tasks, min(n_keys, cores), n_keys // _KEYS_PER_TASK)
+    return rows.repartitionById(n_tasks, "key")
 
 
-def build(rows: DataFrame, n_keys: int, task: Callable[[int, pa.Table], Iterable[Row]]):
+def build(
+    rows: DataFrame, n_keys: int, task: Callable[[int, pa.Table], Iterable[Row]], min_tasks: int = 1
+) -> DataFrame:
     """Turn the ordinary rows of each ``key`` into block rows."""
 
     def run(table: pa.Table) -> pa.Table:
@@ -77,7 +80,7 @@ def build(rows: DataFrame, n_keys: int, task: Callable[[int, pa.Table], Iterable
         release_memory()
         return packed
 
-    return deal(rows, n_keys).groupBy("key").applyInArrow(run, _SCHEMA)
+    return deal(rows, n_keys, min_tasks).groupBy("key").applyInArrow(run, _SCHEMA)
 
 
 def each(blocks: DataFrame, task: Callable[[int, Any], Iterable[Row]]) -> DataFrame:

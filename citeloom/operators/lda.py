@@ -26,6 +26,8 @@ _START_SPREAD = 0.1 * 3**0.5
 # A document is done once its topic counts move less than this on average.
 _SETTLED = 1e-3
 _TINY = 1e-100
+# ``digamma`` holds about eight arrays of the size of its argument, so it gets this many rows.
+_ROWS_AT_ONCE = 4_096
 
 
 def digamma(x: np.ndarray) -> np.ndarray:
@@ -112,9 +114,10 @@ class Lda:
 
         def expect(block: Block, rows: np.ndarray):
             term_odds = _odds(rows, totals)
-            topic_odds = np.exp(digamma(self._infer(block, term_odds)))
+            topic_odds = _exp_digamma(self._infer(block, term_odds))
             chance = block.entry_products(topic_odds, term_odds)
-            explained = replace(block, values=block.values / (chance + _TINY))
+            chance += _TINY
+            explained = replace(block, values=np.divide(block.values, chance, out=chance))
             return explained.transposed_times(topic_odds) * term_odds, np.zeros(self.n_topics)
 
         return strengths.sweep(expect, batch)[0]
@@ -216,7 +219,15 @@ def _log_beta(counts: np.ndarray) -> np.ndarray:
 
 
 def _odds(strengths: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    return np.exp(digamma(strengths) - digamma(totals))
+    return _exp_digamma(strengths, digamma(totals))
+
+
+def _exp_digamma(rows: np.ndarray, less: np.ndarray | float = 0) -> np.ndarray:
+    result = np.empty_like(rows, dtype=float)
+    for first in range(0, len(rows), _ROWS_AT_ONCE):
+        held = slice(first, first + _ROWS_AT_ONCE)
+        result[held] = np.exp(digamma(rows[held]) - less)
+    return result
 
 
 @dataclass(frozen=True)

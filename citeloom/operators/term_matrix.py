@@ -81,8 +81,8 @@ class TermMatrix:
         for fit, *sizes in terms.groupBy("fit").agg(F.count("*"), size).collect():
             n_terms[fit], n_entries[fit] = sizes
         even_share = max(-(-n_entries.sum() // _MIN_BLOCKS), _MIN_BLOCK_ENTRIES)
-        block_entries = min(even_share, BLOCK_ENTRIES.of(entries.sparkSession))
-        per_fit = np.maximum(-(-n_entries // block_entries), 1)
+        largest = BLOCK_ENTRIES.of(entries.sparkSession)
+        per_fit = np.maximum(-(-n_entries // min(even_share, largest)), 1)
         first_key = np.cumsum(per_fit) - per_fit
         carried = ["label"] if "label" in entries.columns else []
 
@@ -97,7 +97,9 @@ class TermMatrix:
         offset = F.pmod(F.xxhash64("doc_id"), F.lit(per_fit.tolist())[fit])
         key = (F.lit(first_key.tolist())[fit] + offset).cast("int").alias("key")
         keyed = entries.select(key, "doc_id", "term_id", F.col("weight").cast("double"), *carried)
-        packed = checkpoint(blocks.build(keyed, int(per_fit.sum()), pack))
+        # The blocks of a partition reach a Python worker together, so a full one gets its own.
+        n_tasks = int(-(-n_entries.sum() // largest))
+        packed = checkpoint(blocks.build(keyed, int(per_fit.sum()), pack, n_tasks))
         return cls(packed, terms, np.cumsum([0, *n_terms]), per_fit, int(n_entries.sum()))
 
     @property

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 import unicodedata
 from datetime import UTC, datetime, timedelta
 from itertools import groupby
@@ -38,6 +39,15 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def with_peak_bytes(function):
+    """The result of a call, and the most memory that it held at once."""
+    tracemalloc.start()
+    try:
+        return function(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in records(rows)]
 

@@ -2,6 +2,7 @@
 
 import pickle
 import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from citeloom.operators import blocks, kmeans, pca
 from citeloom.operators.lda import Lda, TopicModel
 from citeloom.operators.sparse import Block
 from citeloom.operators.term_matrix import TermMatrix
-from tests.support import tuples
+from tests.support import tuples, with_peak_bytes
 
 N_TERMS = 20_000
 
@@ -83,6 +84,13 @@ def test_inferring_topics_never_holds_a_number_for_every_entry_and_topic():
     assert np.allclose(counts[-last.n_docs :], lda._infer(last, odds[last.terms]), rtol=1e-12)
 
 
+def test_a_task_gets_one_full_block_however_many_there_are(spark, settings):
+    n_blocks = 2 * spark.sparkContext.defaultParallelism + 8
+    settings(limits.BLOCK_ENTRIES, -(-2 * N_TERMS // n_blocks))
+    per_task = matrix_of(spark, n_fits=1).blocks.groupBy(F.spark_partition_id()).count()
+    assert [n for _, n in tuples(per_task)] == [1] * n_blocks
+
+
 def test_a_large_block_is_visited_in_pieces(spark):
     entries = spark.range(100_000).selectExpr("id div 10 doc_id", "id % 50 term_id", "1 weight")
     terms = spark.range(50).selectExpr("id AS term_id", "string(id) AS term")
@@ -121,3 +129,19 @@ def test_a_large_stored_model_is_not_sent_to_every_worker_for_a_few_titles(spark
     found = lda.mixtures(lda.resume(matrix, TopicModel(terms.withColumn("strengths", strengths))))
     weights = [weights for _, weights, _ in sorted(tuples(found))]
     assert np.allclose(weights, [[11 / 12, 1 / 12], [1 / 12, 11 / 12]] * 10)
+
+
+def random_block(n_entries: int, n_terms: int) -> Block:
+    term_ids = np.random.default_rng(0).integers(n_terms, size=n_entries)
+    return Block.of(0, 0, np.arange(n_entries) // 5, term_ids, np.ones(n_entries))
+
+
+def test_a_pass_over_short_titles_holds_few_numbers_per_title_and_topic():
+    block, lda = random_block(600_000, 5_000), Lda(max_iterations=2)
+    rows = 1 + np.random.default_rng(1).random((len(block.terms), lda.n_topics))
+    strengths = SimpleNamespace(
+        total=lambda function: [function(0, rows)], sweep=lambda kernel, _: kernel(block, rows)
+    )
+    counts, peak = with_peak_bytes(lambda: lda.expected_counts(strengths))
+    assert np.allclose(counts.sum(axis=1), np.bincount(block.columns, block.values))
+    assert peak < 5 * 8 * block.n_docs * lda.n_topics
