@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citeloom import limits
-from citeloom.operators import blocks, kmeans, pca
+from citeloom.operators import blocks, kmeans, pca, seeding
 from citeloom.operators.lda import Lda, TopicModel
 from citeloom.operators.sparse import Block
 from citeloom.operators.term_matrix import TermMatrix
@@ -145,3 +145,14 @@ def test_a_pass_over_short_titles_holds_few_numbers_per_title_and_topic():
     counts, peak = with_peak_bytes(lambda: lda.expected_counts(strengths))
     assert np.allclose(counts.sum(axis=1), np.bincount(block.columns, block.values))
     assert peak < 5 * 8 * block.n_docs * lda.n_topics
+
+
+def test_titles_find_their_nearest_seed_without_a_sorted_copy_of_the_block():
+    unit = random_block(600_000, 20).normalized()
+    vectors = np.random.default_rng(1).random((3, 20))
+    candidates = [(0.0, n, unit.terms, vector) for n, vector in enumerate(vectors)]
+    (nearest, gaps), peak = with_peak_bytes(lambda: seeding._nearest(unit, candidates))
+    products = unit.times(vectors.T)
+    assert np.array_equal(nearest, products.argmax(axis=1))
+    assert np.allclose(gaps, 2 - 2 * products.max(axis=1))
+    assert peak < 2 * unit.values.nbytes
