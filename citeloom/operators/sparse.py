@@ -38,6 +38,12 @@ def sums_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys[is_first], sums
 
 
+def _places(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """``searchsorted``, which is quicker when it is asked in order and only once for each value."""
+    distinct, back = np.unique(wanted, return_inverse=True)
+    return np.searchsorted(ascending, distinct)[back]
+
+
 @dataclass(frozen=True)
 class Block:
     """Documents in compressed sparse rows, in a fixed pseudo-random order.
@@ -69,15 +75,19 @@ class Block:
 
         A negative term id only says that its document exists.
         """
-        _, first, rows = np.unique(scramble(doc_ids), return_index=True, return_inverse=True)
-        real = np.flatnonzero(term_ids >= 0)
-        terms, columns = np.unique(term_ids[real], return_inverse=True)
-        cells, cell = np.unique(rows[real] * len(terms) + columns, return_inverse=True)
-        rows, columns = np.divmod(cells, max(len(terms), 1))
-        starts = np.searchsorted(rows, np.arange(len(first) + 1))
-        sums = np.bincount(cell, values[real]).astype(float)
+        first = np.unique(doc_ids, return_index=True)[1]
+        hashes, order = np.unique(scramble(doc_ids[first]), return_index=True)
+        first, terms = first[order], np.unique(term_ids[term_ids >= 0])
+        cells, width = np.empty(len(doc_ids), dtype=np.int64), max(len(terms), 1)
+        for start in range(0, len(cells), _PIECE_ENTRIES):
+            held = slice(start, start + _PIECE_ENTRIES)
+            rows, columns = _places(hashes, scramble(doc_ids[held])), _places(terms, term_ids[held])
+            cells[held] = np.where(term_ids[held] >= 0, rows * width + columns, -1)
+        cells, sums = sums_by_key(cells, values)
+        starts = np.searchsorted(cells, np.arange(len(first) + 1) * width)
+        columns, sums = (cells[starts[0] :] % width).astype(np.int32), sums[starts[0] :]
         own = None if labels is None else labels[first]
-        return cls(fit, index, doc_ids[first], starts, terms, columns.astype(np.int32), sums, own)
+        return cls(fit, index, doc_ids[first], starts - starts[0], terms, columns, sums, own)
 
     def payload(self) -> tuple:
         """The block as plain values, in the order that the constructor takes them."""

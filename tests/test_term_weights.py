@@ -156,3 +156,16 @@ def test_titles_find_their_nearest_seed_without_a_sorted_copy_of_the_block():
     assert np.array_equal(nearest, products.argmax(axis=1))
     assert np.allclose(gaps, 2 - 2 * products.max(axis=1))
     assert peak < 2 * unit.values.nbytes
+
+
+def test_a_block_is_built_with_few_numbers_per_entry():
+    rng, n = np.random.default_rng(0), 600_000
+    doc_ids, term_ids, values = rng.permutation(n) // 10, rng.integers(-1, 200, size=n), np.ones(n)
+    term_ids[doc_ids == 7] = -1
+    block, peak = with_peak_bytes(lambda: Block.of(0, 0, doc_ids, term_ids, values, doc_ids))
+    cells, counts = np.unique((doc_ids * 200 + term_ids)[term_ids >= 0], return_counts=True)
+    found = block.doc_ids[block.rows] * 200 + block.terms[block.columns]
+    assert np.array_equal(np.sort(found), cells)
+    assert np.array_equal(block.values[np.argsort(found)], counts)
+    assert block.n_docs == n // 10 and np.array_equal(block.labels, block.doc_ids)
+    assert peak < 5 * 8 * n
