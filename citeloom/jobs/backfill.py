@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.links import source_file_of
 from citeloom.operators import articles
+from citeloom.sources.source_outputs import replace_sources
 from citeloom.sources.tables import ARTICLE_COLUMNS, ARTICLE_SCHEMA
-from citeloom.storage import cached, read_stored, replace_partitions
+from citeloom.storage import cached, read_stored
 
 
 def backfill(files: DataFrame, folder: str) -> DataFrame:
@@ -23,7 +24,7 @@ def backfill(files: DataFrame, folder: str) -> DataFrame:
         }
         loaded = screened.select(source_file)
         for name, rows in outputs.items():
-            replace_partitions(rows, f"{folder}/{name}", "source_file", covering=loaded)
+            replace_sources(rows, f"{folder}/{name}", loaded)
     return read_articles(files.sparkSession, folder)
 
 
