Stop storing and rereading the partners in co_cited_papers

Symptom: co_cited_papers read 37.1 million rows for an input of 3.1 million edges.
Evidence: All 6.8 million partner rows were stored and scanned twice, the distinct pairs were scanned five times, and the paper table was measured twice.
Fix: Papers in no long reference list go from counting straight to the result, papers are coded in one pass over the pairs, and a small paper table is measured once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1700 -> 1766 s, shuffle 6.55 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.45 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 8448 -> 6098 s, shuffle 39.93 -> 39.90 GB, spill 0.68 -> 0.86 GB, read 25.95 -> 20.55 GB, longest task 53 -> 36 s, peak JVM execution memory of a task 1275 -> 1242 MB; with hot keys, at 1 GB of input CPU 3574 -> 2922 s, shuffle 15.00 -> 15.07 GB, spill 0.37 -> 0.39 GB, read 9.55 -> 8.95 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 1011 -> 1011 MB.

@@ -28,6 +28,7 @@ from citeloom.operators.tokens import by_document
 from citeloom.storage import stage
 
 _AT_ONCE = 256
+_BOTH_IN_LONG_LISTS = "own % 2 = 1 AND code % 2 = 1"
 _CODE_BITS = 40
 _PARTNERS = "node string, own long, code long, n_shared long, place int"
 
@@ -39,23 +40,28 @@ def co_cited(edges: DataFrame, k: int = 10) -> DataFrame:
     """
     pairs = stage(edges.select("source", F.col("target").alias("node")).distinct())
     is_long = F.col("count") > SHORT_LIST.of(edges.sparkSession)
-    long_sources = stage(pairs.groupBy("source").count().where(is_long).select("source"))
-    has_long_lists, lookup = not long_sources.isEmpty(), Lookup(long_sources, "source")
-    short_pairs, long_pairs = lookup.join(pairs, "left_anti"), lookup.join(pairs, "left_semi")
-    papers = _coded_papers(short_pairs, long_pairs)
-    partners = stage(_partners_in_short_lists(Lookup(papers, "node").join(short_pairs), k))
+    long_sources = stage(pairs.groupBy("source").count().where(is_long))
+    lookup = Lookup(long_sources.selectExpr("source", "1 AS in_long"), "source")
+    papers = Lookup(_coded_papers(lookup.join(pairs, "left")), "node")
+    postings = _postings(papers.join(lookup.join(pairs, "left_anti")))
+    usual, of_hubs = postings.where("NOT is_hub"), _partners_of_hubs(postings.where("is_hub"), k)
+    names = papers.narrowed(["bigint(code) AS code", "node AS related"], "code")
+
+    def named(partners: DataFrame) -> DataFrame:
+        return names.join(names.ready(partners))
 
-    names = Lookup(papers.selectExpr("bigint(code) AS code", "node AS related"), "code")
     columns = "node", "place", "related", "n_shared"
-    best = names.join(partners.where("own % 2 = 0")).select(*columns)
-    if not has_long_lists:
-        return best
-    rest = stage(names.join(partners.where("own % 2 = 1")))
-    counted = "node", "related", "n_shared"
-    complete, partial = (rest.where(F.col("code") % 2 == odd).select(*counted) for odd in (0, 1))
+    if long_sources.isEmpty():
+        return named(_partners(usual, k).unionByName(of_hubs)).select(*columns)
+    # Papers in no long list have their final partners at once, which need not be stored.
+    best = named(_partners(usual.where("own % 2 = 0"), k))
+    rest = stage(named(_partners(usual.where("own % 2 = 1"), k).unionByName(of_hubs)))
+    counted, is_partial = ("node", "related", "n_shared"), F.expr(_BOTH_IN_LONG_LISTS)
+    complete, partial = (rest.where(kind).select(*counted) for kind in (~is_partial, is_partial))
+    long_pairs = lookup.join(pairs, "left_semi")
     counts = complete.union(_with_long_lists(partial, long_pairs, k))
     others = top_per_group(counts, ["node"], [F.desc("n_shared"), "related"], k)
-    return best.union(others.select(*columns))
+    return best.select(*columns).union(others.select(*columns))
 
 
 def count_pairs(lists: DataFrame) -> DataFrame:
@@ -65,9 +71,9 @@ def count_pairs(lists: DataFrame) -> DataFrame:
     return places.select("first", later).groupBy("first", "second").count()
 
 
-def _coded_papers(short_pairs: DataFrame, long_pairs: DataFrame) -> DataFrame:
+def _coded_papers(pairs: DataFrame) -> DataFrame:
     """``(node, code, is_hub)``. Codes ascend with the ids, and are odd for papers in long lists."""
-    uses = short_pairs.selectExpr("node", "0 AS in_long").union(long_pairs.selectExpr("node", "1"))
+    uses = pairs.fillna(0, "in_long")
     is_hub = F.count_if(F.col("in_long") == 0) > TASK_CITERS.of(uses.sparkSession)
     papers = uses.groupBy("node").agg(F.max("in_long").alias("in_long"), is_hub.alias("is_hub"))
     numbered = number_rows(papers, ["node"], "number")
@@ -75,26 +81,34 @@ def _coded_papers(short_pairs: DataFrame, long_pairs: DataFrame) -> DataFrame:
     return numbered.select("node", code.alias("code"), "is_hub")
 
 
-def _partners_in_short_lists(coded: DataFrame, k: int) -> DataFrame:
+def _postings(coded: DataFrame) -> DataFrame:
+    """``(codes, node, own, is_hub)``: the codes of each short list, once for each of its papers."""
+    cited = F.collect_list(F.struct("node", F.col("code").alias("own"), "is_hub")).alias("cited")
+    lists = stage(coded.groupBy("source").agg(cited).where(F.size("cited") > 1).drop("source"))
+    return lists.select(F.col("cited.own").alias("codes"), F.inline("cited"))
+
+
+def _partners(postings: DataFrame, k: int) -> DataFrame:
     """For each ``node`` with the code ``own``, the ``code`` of partners and the short lists shared.
 
     Where both codes are odd, long lists may add to the count, so all such pairs are kept and their
     ``place`` means nothing. Of the others, only a paper's best ``k`` are.
     """
-    cited = F.collect_list(F.struct("node", F.col("code").alias("own"), "is_hub")).alias("cited")
-    lists = stage(coded.groupBy("source").agg(cited).where(F.size("cited") > 1).drop("source"))
-    postings = lists.select(F.col("cited.own").alias("codes"), F.inline("cited"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_count_partners(rows, k) for rows in _whole_papers(batches))
 
-    usual = by_document(postings.where("NOT is_hub").drop("is_hub"), ["own"])
-    of_usual = usual.sortWithinPartitions("own").mapInArrow(count, _PARTNERS)
-    pairs = postings.where("is_hub").select("node", "own", F.explode("codes").alias("code"))
+    gathered = by_document(postings.drop("is_hub"), ["own"])
+    return gathered.sortWithinPartitions("own").mapInArrow(count, _PARTNERS)
+
+
+def _partners_of_hubs(postings: DataFrame, k: int) -> DataFrame:
+    """``_partners`` for papers in more short lists than one task should count."""
+    pairs = postings.select("node", "own", F.explode("codes").alias("code"))
     counts = pairs.where("own != code").groupBy(*pairs.columns).agg(F.count("*").alias("n_shared"))
-    apart = counts.withColumn("undecided", F.expr("if(own % 2 = 1 AND code % 2 = 1, code, NULL)"))
-    of_hubs = top_per_group(apart, ["own", "undecided"], [F.desc("n_shared"), "code"], k)
-    return of_usual.unionByName(of_hubs.drop("undecided"))
+    apart = counts.withColumn("undecided", F.expr(f"if({_BOTH_IN_LONG_LISTS}, code, NULL)"))
+    best = top_per_group(apart, ["own", "undecided"], [F.desc("n_shared"), "code"], k)
+    return best.drop("undecided")
 
 
 def _whole_papers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

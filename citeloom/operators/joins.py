@@ -137,6 +137,12 @@ class Lookup:
         other.is_small = self.is_small
         return other
 
+    def narrowed(self, columns: Sequence[str], *keys: str) -> "Lookup":
+        """Some of the table's columns under other keys. Only a large table is measured again."""
+        other = Lookup(self.table.selectExpr(*columns), *keys)
+        other.is_small = self.is_small or other.is_small
+        return other
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
