@@ -119,7 +119,8 @@ def preprocess_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term of the prepared titles, with a stable number and how often it is used."""
-    return preparation.build_dictionary(preparation.term_counts(preprocess_titles(spark, data_dir)))
+    titles = tokens.stage_documents(preprocess_titles(spark, data_dir))
+    return preparation.build_dictionary(preparation.term_counts(titles))
 
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,15 @@ from statistics import mean
 import pytest
 
 from citeloom.functions.text import index_terms, scrub, word_tokens
-from citeloom.operators import preparation, tokens
+from citeloom.limits import shuffle_width
+from citeloom.operators import ordering, phrases, preparation, tokens
 from citeloom.operators.phrases import Phrases, score_pairs
 from citeloom.operators.tagger import ContextTagger
 from citeloom.operators.tfidf import TfidfModel, with_terms
 from citeloom.plans import text as plans
 from citeloom.sources.tables import SCHEMAS
 from citeloom.sources.word_lists import LEXICON_SCHEMA
-from citeloom.storage import local_table
+from citeloom.storage import local_table, stage
 from tests.support import (
     assert_same_rows,
     evaluate,
@@ -118,6 +119,56 @@ def test_preparation_chains_its_steps_with_one_shuffle(spark, tmp_path):
     assert texts_of(prepared) == ["aa_bb_cc_dd ray", ""]
 
 
+def test_the_dictionary_shuffles_titles_by_document_once(spark, small_dir, monkeypatch):
+    written = []
+
+    def recording(write):
+        def recorded(rows, *options):
+            written.append(physical_plan(rows))
+            return write(rows, *options)
+
+        return recorded
+
+    for module in (ordering, phrases, preparation):
+        monkeypatch.setattr(module, "stage", recording(stage))
+    monkeypatch.setattr(tokens, "stage_bucketed", recording(tokens.stage_bucketed))
+    written.append(physical_plan(plans.build_dictionary(spark, small_dir)))
+    assert "".join(written).count("Exchange hashpartitioning(doc_id") == 1
+
+
+def test_staged_documents_leave_a_file_per_bucket_and_the_session_as_it_was(spark, settings):
+    settings("spark.sql.shuffle.partitions", 2 * shuffle_width(spark))
+    settings("spark.sql.maxConcurrentOutputFileWriters", 7)
+    listed, texts = spark.catalog.listTables(), [f"aa {n}" for n in range(5_000)]
+    staged = tokens.stage_documents(tokens.by_document(documents_of(spark, texts)))
+    assert spark.catalog.listTables() == listed
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "7"
+    assert len(staged.inputFiles()) == shuffle_width(spark)
+    assert texts_of(staged) == texts
+
+
+def test_staged_documents_are_counted_in_place_however_they_were_partitioned(spark):
+    rows = [(n % 20 or None, ["aa", "bb", "aa", None]) for n in range(60)] + [(1, None), (2, [])]
+    documents = local_table(spark, rows, "doc_id long, tokens array<string>").repartition(3)
+    counts = preparation.term_counts(tokens.stage_documents(documents))
+    assert "Exchange" not in physical_plan(counts)
+    assert_same_rows(counts, [(n, *use) for n in range(1, 20) for use in (("aa", 6), ("bb", 3))])
+
+
+def test_the_dictionary_of_null_empty_and_repeated_rows(spark, either_path):
+    def dictionary(articles):
+        titles = preparation.prepare_titles(articles, words_of(spark, "of"), lexicon)
+        return preparation.build_dictionary(preparation.term_counts(tokens.stage_documents(titles)))
+
+    lexicon = local_table(spark, [("mice", "mouse", "NOUN")], LEXICON_SCHEMA)
+    rows = [(1, "Sleep of mice"), (1, "Sleep of mice"), (2, None), (3, ""), (None, "lost sleep")]
+    rows += [(4, "Café sleep"), (5, "Café sleep"), (6, "of 12")]
+    articles = local_table(spark, rows, "doc_id long, article_title string")
+    expected = [("mouse", 0, 1, 2), ("sleep", 1, 3, 4), ("cafe", 2, 2, 2)]
+    assert_same_rows(dictionary(articles), expected)
+    assert dictionary(articles.limit(0)).isEmpty()
+
+
 def test_tfidf_counts_documents_without_terms(spark, either_path):
     titles = list(enumerate(["gene gene cell", "cell virus", "the"]))
     documents = with_terms(local_table(spark, titles, "doc_id long, title string"))
