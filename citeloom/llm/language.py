Count n-grams with fewer copies in language identification

Symptom: Language identification (predicted_languages) took 201 CPU seconds a GB, 164 of them in Python.
Evidence: In a profile, counting a text's n-grams took about ten times as long as scoring it, and np.unique spent more time around its sort than in it.
Fix: Hashes are shifted and sorted in place and counted by run lengths, and spacing the words and starting the hashes take cheaper array steps. Buckets and counts are unchanged.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 377 -> 363 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.44 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2899 -> 2102 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 24.20 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 271 -> 227 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -148,10 +148,11 @@ def _ngram_counts(text: bytes, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarra
             # The final sigma is the one lower-case form that depends on what follows.
             lowered = chunk.lower().replace("ς", "σ")
             characters = code_points(opening + lowered + " " * (following is None))
-            kind = kinds[characters]
-            in_word = np.append(follows_word, kind != _OTHER)
-            has_letter.append(_LETTER in kind)
-            yield np.where(in_word[1:], characters, ord(" "))[in_word[1:] | in_word[:-1]]
+            kind = kinds.take(characters.view(np.int64))
+            in_word = np.concatenate([[follows_word], kind != _OTHER])
+            has_letter.append(kind.max(initial=_OTHER) == _LETTER)
+            # Letters and marks lie above the space. Unlike ``np.where``, this does not branch.
+            yield np.maximum(characters * in_word[1:], ord(" "))[in_word[1:] | in_word[:-1]]
             opening, follows_word = "", in_word[-1]
 
     buckets, counts = bucket_counts(spaced(), _ORDERS, _BUCKET_BITS)

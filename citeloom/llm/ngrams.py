@@ -63,8 +63,9 @@ def code_points(text: str) -> np.ndarray:
 def ngram_hashes(symbols: np.ndarray, order: int) -> np.ndarray:
     """A 64-bit hash of every ``order`` consecutive symbols. Its high bits are the best mixed."""
     count = max(len(symbols) - order + 1, 0)
-    hashes = np.full(count, order << 32, np.uint64)
-    for offset in range(order):
+    hashes = symbols[:count] ^ np.uint64(order << 32)
+    hashes *= _MIXER
+    for offset in range(1, order):
         hashes ^= symbols[offset : offset + count]
         hashes *= _MIXER
     return hashes
@@ -74,7 +75,7 @@ def chunked_ngrams(pieces: Iterable[np.ndarray], orders: Sequence[int]) -> Itera
     """For each piece of a sequence of symbols, the hashes of the n-grams that end in it."""
     before = np.empty(0, np.uint64)
     for piece in pieces:
-        symbols = np.concatenate([before, piece])
+        symbols = np.concatenate([before, piece]) if len(before) else piece
         by_order = [ngram_hashes(symbols[max(len(before) - n + 1, 0) :], n) for n in orders]
         yield np.concatenate(by_order)
         before = symbols[-max(orders) :]
@@ -84,10 +85,20 @@ def bucket_counts(
     pieces: Iterable[np.ndarray], orders: Sequence[int], bits: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of the given orders hashed into ``2 ** bits`` buckets: buckets and counts."""
-    shifted = (hashes >> (64 - bits) for hashes in chunked_ngrams(pieces, orders))
-    counted = (np.unique(buckets.astype(np.int32), return_counts=True) for buckets in shifted)
+    counted = (_count_by_bucket(hashes, bits) for hashes in chunked_ngrams(pieces, orders))
     buckets, counts = next(counted)
     for more, their_counts in counted:
         buckets, places = np.unique(np.concatenate([buckets, more]), return_inverse=True)
         counts = np.bincount(places, np.concatenate([counts, their_counts])).astype(np.int64)
     return buckets, counts
+
+
+def _count_by_bucket(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Overwrites ``hashes``. On one text, ``np.unique`` spends more around its sort than in it."""
+    hashes >>= np.uint64(64 - bits)
+    buckets = hashes.astype(np.int32)
+    buckets.sort()
+    is_bound = np.ones(len(buckets) + 1, bool)
+    np.not_equal(buckets[1:], buckets[:-1], out=is_bound[1:-1])
+    (bounds,) = is_bound.nonzero()
+    return buckets.take(bounds[:-1]), bounds[1:] - bounds[:-1]
