Learn language n-gram frequencies without sorting every text

Symptom: Language identification (predicted_languages) still took 136 Python seconds a GB, much of it in the pass that learns document frequencies.
Evidence: That pass sorted and counted all n-grams of each training text and then threw the counts away; it needs only which buckets occur.
Fix: Each text adds one to its buckets as they come, unsorted. Both passes share the word spacing, which now looks for a letter first.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 377 -> 363 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.44 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2899 -> 2102 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 24.20 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 271 -> 227 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.llm.batches import describe_texts, text_slices, utf8_list
-from citeloom.llm.ngrams import bucket_counts, code_points, decoded_chunks
+from citeloom.llm.ngrams import bucket_counts, code_points, decoded_chunks, occupied_buckets
 from citeloom.llm.sampling import bounded_sample
 from citeloom.storage import local_table, stage
 
@@ -29,7 +29,7 @@ _ORDERS = (1, 2, 3)
 _BUCKET_BITS = 16
 _MAX_MODEL_BYTES = 256 << 20
 _KMEANS_STEPS = 25
-_OTHER, _MARK, _LETTER = range(3)
+_LETTER = regex.compile(r"\p{L}")
 # Texts are compared with labelled ones whose number of distinct n-grams has as many binary digits.
 _LENGTH_BANDS = _BUCKET_BITS + 2
 
@@ -128,35 +128,33 @@ class LanguageModel:
 
 
 def _kinds() -> np.ndarray:
-    """For every code point, whether it is a letter, a combining mark or neither."""
+    """For every code point, whether it is of a kind that makes words: a letter or a mark."""
     everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
     characters = everything.decode("utf-32-le", "surrogatepass")
-    kinds = np.full(len(characters), _OTHER, np.uint8)
-    for kind, pattern in ((_MARK, r"\p{M}+"), (_LETTER, r"\p{L}+")):
-        for run in regex.finditer(pattern, characters):
-            kinds[run.start() : run.end()] = kind
+    kinds = np.zeros(len(characters), bool)
+    for run in regex.finditer(r"[\p{L}\p{M}]+", characters):
+        kinds[run.start() : run.end()] = True
     return kinds
 
 
+def _spaced_words(text: bytes, kinds: np.ndarray) -> Iterator[np.ndarray]:
+    """In pieces, the lower-cased words with single spaces around them; empty without a letter."""
+    if not any(map(_LETTER.search, decoded_chunks(text))):
+        yield code_points("")
+        return
+    opening, follows_word = " ", True
+    for chunk, following in pairwise(chain(decoded_chunks(text), [None])):
+        # The final sigma is the one lower-case form that depends on what follows.
+        lowered = chunk.lower().replace("ς", "σ")
+        characters = code_points(opening + lowered + " " * (following is None))
+        in_word = np.concatenate([[follows_word], kinds.take(characters.view(np.int64))])
+        # Letters and marks lie above the space. Unlike ``np.where``, this does not branch.
+        yield np.maximum(characters * in_word[1:], ord(" "))[in_word[1:] | in_word[:-1]]
+        opening, follows_word = "", in_word[-1]
+
+
 def _ngram_counts(text: bytes, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Count the n-grams of the lower-cased words with single spaces around them."""
-    has_letter = []
-
-    def spaced() -> Iterator[np.ndarray]:
-        opening, follows_word = " ", True
-        for chunk, following in pairwise(chain(decoded_chunks(text), [None])):
-            # The final sigma is the one lower-case form that depends on what follows.
-            lowered = chunk.lower().replace("ς", "σ")
-            characters = code_points(opening + lowered + " " * (following is None))
-            kind = kinds.take(characters.view(np.int64))
-            in_word = np.concatenate([[follows_word], kind != _OTHER])
-            has_letter.append(kind.max(initial=_OTHER) == _LETTER)
-            # Letters and marks lie above the space. Unlike ``np.where``, this does not branch.
-            yield np.maximum(characters * in_word[1:], ord(" "))[in_word[1:] | in_word[:-1]]
-            opening, follows_word = "", in_word[-1]
-
-    buckets, counts = bucket_counts(spaced(), _ORDERS, _BUCKET_BITS)
-    return (buckets, counts) if any(has_letter) else (buckets[:0], counts[:0])
+    return bucket_counts(_spaced_words(text, kinds), _ORDERS, _BUCKET_BITS)
 
 
 def _unit_vectors(
@@ -178,7 +176,9 @@ def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
         for part in text_slices(batches):
             counts[n_buckets] += len(part)
             for text in utf8_list(part["text"]):
-                counts[_ngram_counts(text, kinds.value)[0]] += 1
+                words = _spaced_words(text, kinds.value)
+                # NumPy adds once to a place that is named several times.
+                counts[occupied_buckets(words, _ORDERS, _BUCKET_BITS)] += 1
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     partial = labelled.select("text").mapInArrow(task, "bucket long, n long")

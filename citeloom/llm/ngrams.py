@@ -4,6 +4,7 @@ import codecs
 import re
 import string
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import xxhash
@@ -81,6 +82,13 @@ def chunked_ngrams(pieces: Iterable[np.ndarray], orders: Sequence[int]) -> Itera
         before = symbols[-max(orders) :]
 
 
+def occupied_buckets(pieces: Iterable[np.ndarray], orders: Sequence[int], bits: int) -> np.ndarray:
+    """The buckets of ``bucket_counts``, in any order and perhaps repeated, which saves the sort."""
+    hashed = chunked_ngrams(pieces, orders)
+    shifted = (np.right_shift(hashes, 64 - bits, out=hashes) for hashes in hashed)
+    return reduce(np.union1d, shifted).view(np.int64)
+
+
 def bucket_counts(
     pieces: Iterable[np.ndarray], orders: Sequence[int], bits: int
 ) -> tuple[np.ndarray, np.ndarray]:

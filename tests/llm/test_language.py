@@ -60,6 +60,16 @@ def test_ngram_counts_of_odd_texts_are_those_of_plain_counting(monkeypatch, chun
         buckets, counts = language._ngram_counts(text.encode(), kinds)
         assert buckets.tolist() == np.flatnonzero(expected).tolist()
         assert counts.tolist() == expected[buckets].tolist()
+        words = language._spaced_words(text.encode(), kinds)
+        assert set(ngrams.occupied_buckets(words, (1, 2, 3), 16)) == set(buckets)
+
+
+def test_a_text_adds_one_to_a_frequency_however_long_and_repetitive(spark):
+    texts = [*ODD_TEXTS, "a", "first " + "ab, " * ngrams.CHUNK_BYTES + "last"]
+    rows = [("aa", text) for text in [*texts, None]] + [(None, "no label")]
+    known = [plain_counts(text) for text in texts if any(map(str.isalpha, text))]
+    idf = 1 + np.log((1 + len(known)) / (1 + np.count_nonzero(known, axis=0)))
+    assert np.array_equal(LanguageModel.fit(labelled(spark, rows)).idf, idf.astype(np.float32))
 
 
 def test_counting_holds_few_copies_of_the_hashes():
