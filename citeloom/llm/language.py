Look for a letter at the start of a training text first

Symptom: Language identification (predicted_languages) took 39 JVM seconds a GB, most of it in the three scans of the training texts.
Evidence: Each scan decoded every whole text only to match one letter; timed alone, that was a quarter or more of a scan's CPU.
Fix: The pattern is tried on the first 32 characters, and on the whole text only if those hold no letter, so the same rows pass.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 377 -> 363 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.44 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2899 -> 2102 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 24.20 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 271 -> 227 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -15,7 +15,7 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.llm.batches import describe_texts, text_slices, utf8_list
@@ -58,7 +58,7 @@ class LanguageModel:
         Equal texts count once among them, and few texts give fewer centroids.
         """
         labelled = documents.select("lang", "text").where(
-            F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+            F.col("lang").isNotNull() & _has_letter(F.col("text"))
         )
         idf = _inverse_frequencies(labelled)
 
@@ -127,6 +127,11 @@ class LanguageModel:
         return cls(np.array(idf, np.float32), centroids)
 
 
+def _has_letter(text: Column) -> Column:
+    """Spark decodes a whole text before it matches a pattern, so its start is tried first."""
+    return text.substr(1, 32).rlike(_LETTER.pattern) | text.rlike(_LETTER.pattern)
+
+
 def _kinds() -> np.ndarray:
     """For every code point, whether it is of a kind that makes words: a letter or a mark."""
     everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()

@@ -11,7 +11,7 @@ from citeloom.llm.language import LanguageModel
 from citeloom.storage import local_table
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 from tests.llm.plain_ngrams import plain_buckets
-from tests.support import assert_same_rows, records, table, tuples
+from tests.support import assert_same_rows, evaluate, records, table, tuples
 
 LATIN = "abdefghijklmnoprstuvwz"
 CYRILLIC = str.maketrans(LATIN, "абдефгхийклмнопрстувшз")
@@ -72,6 +72,12 @@ def test_a_text_adds_one_to_a_frequency_however_long_and_repetitive(spark):
     assert np.array_equal(LanguageModel.fit(labelled(spark, rows)).idf, idf.astype(np.float32))
 
 
+def test_a_letter_is_found_wherever_it_stands(spark):
+    texts = [*ODD_TEXTS, "1 " * 200, *("🙂" * n + "𝛼" for n in range(70))]
+    expected = [any(map(str.isalpha, text)) for text in texts]
+    assert evaluate(spark, language._has_letter, [*texts, None]) == [*expected, None]
+
+
 def test_counting_holds_few_copies_of_the_hashes():
     text, kinds = prose(0, 5_000).encode(), language._kinds()
     tracemalloc.start()
