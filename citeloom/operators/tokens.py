@@ -19,12 +19,12 @@ def by_document(documents: DataFrame, keys: Sequence[str] = ("doc_id",)) -> Data
     return documents.repartition(shuffle_width(documents.sparkSession), *keys)
 
 
-def stage_documents(documents: DataFrame) -> DataFrame:
+def stage_documents(documents: DataFrame, split: int = 1) -> DataFrame:
     """Store rows that come from ``by_document``, so that no reader has to shuffle them again.
 
     Spark forgets how rows are partitioned when they pass a Python function or a plain ``stage``.
     """
-    return stage_bucketed(documents, "doc_id", shuffle_width(documents.sparkSession))
+    return stage_bucketed(documents, "doc_id", shuffle_width(documents.sparkSession), split)
 
 
 def tokenize(articles: DataFrame) -> DataFrame:

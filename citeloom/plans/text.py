@@ -119,7 +119,8 @@ def preprocess_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term of the prepared titles, with a stable number and how often it is used."""
-    titles = tokens.stage_documents(preprocess_titles(spark, data_dir))
+    # Without a shuffle, one task holds the partial and the final counts, so it gets half the rows.
+    titles = tokens.stage_documents(preprocess_titles(spark, data_dir), split=2)
     return preparation.build_dictionary(preparation.term_counts(titles))
 
 

@@ -116,20 +116,22 @@ def stage_by(rows: DataFrame, column: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
-def stage_bucketed(rows: DataFrame, column: str, n_buckets: int) -> DataFrame:
+def stage_bucketed(rows: DataFrame, column: str, n_partitions: int, split: int = 1) -> DataFrame:
     """Like ``stage``, but grouping by ``column`` then needs no shuffle.
 
-    Pass rows that are already hashed by it into as many partitions, or every task writes a file
-    for every bucket. Spark learns of buckets only from the catalog, so the table is listed there
-    until it has been opened. It is an external table, whose files stay when it is dropped.
+    Pass rows that are already hashed by it into ``n_partitions``, each of which becomes ``split``
+    buckets. Otherwise every task writes a file for every bucket.
+
+    Spark learns of buckets only from the catalog, so the table is listed there until it has been
+    opened. It is an external table, whose files stay when it is dropped.
     """
     spark, name = rows.sparkSession, f"citeloom_stage_{uuid.uuid4().hex}"
     folder = full_path(spark, _scoped(scratch_folder(spark, "stage")))
     open_files = spark.conf.get(_OPEN_FILES)
-    # A task then sorts its rows by bucket only if it meets a second one.
-    spark.conf.set(_OPEN_FILES, 2)
+    # A task then sorts its rows by bucket only if it meets more than its own buckets.
+    spark.conf.set(_OPEN_FILES, split + 1)
     try:
-        rows.write.bucketBy(n_buckets, column).saveAsTable(name, "parquet", path=folder)
+        rows.write.bucketBy(n_partitions * split, column).saveAsTable(name, "parquet", path=folder)
         return spark.table(name)
     finally:
         spark.conf.set(_OPEN_FILES, open_files)
